@@ -1,0 +1,12 @@
+"""Aggregates that use a fixed amount of memory, however many rows they see."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def frequent_items(value: Column, limit: int) -> Column:
+    """Aggregate to the `limit` most frequent values, as an array of `(item, count)`.
+
+    Among N rows, a count is never too low, and is too high by less than `0.35 * N / limit`.
+    """
+    return F.call_function("approx_top_k", value, F.lit(limit), F.lit(10 * limit))

@@ -1,0 +1,35 @@
+"""Size checks behind the choice of a join strategy or a number of tasks."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Input below this many bytes per core is too small for Spark to split over all cores by itself.
+_SMALL_BYTES_PER_CORE = 16 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's size estimate, which rests on the sizes of the files that are read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """Choose how many tasks share `rows` rows.
+
+    No task averages more than `most` rows. Idle cores are used while each gets `least` rows.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
+    return max(math.ceil(rows / most), busy_cores, 1)
+
+
+def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread a small input over all cores ahead of costly per-row work; leave a large one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores, *key)
+    return rows

@@ -16,27 +16,30 @@ import numpy as np
 _RATINGS_PER_BATCH = 2048
 
 
-class Links(NamedTuple):
-    """Parallel arrays: who rated what, the mean rating, and the number of rows behind that mean.
+class Tile(NamedTuple):
+    """Some users' links, where a link is a distinct pair of user and movie.
 
-    Users and movies are numbered from 0 without gaps.
+    The last four arrays run in parallel, with one entry per link: the positions of its two ids in
+    `user_ids` and `movie_ids`, its mean rating, and the number of rows behind that mean.
     """
 
+    user_ids: np.ndarray
+    movie_ids: np.ndarray
     user: np.ndarray
     movie: np.ndarray
     rating: np.ndarray
     weight: np.ndarray
 
 
-def solve_users(links: Links, movies: np.ndarray, regularization: float) -> np.ndarray:
+def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
     """Return the user vectors that minimize the loss exactly, given the movie vectors."""
     rank = movies.shape[1]
-    users = np.empty((links.user.max() + 1, rank), np.float32)
-    for members, positions, weight in _padded_groups(links.user, links.weight):
+    users = np.empty((tile.user.max() + 1, rank), np.float32)
+    for members, positions, weight in _padded_groups(tile.user, tile.weight):
         scale = np.sqrt(weight / weight.sum(axis=1, keepdims=True))[..., None]
-        rated = movies[links.movie[positions]]
+        rated = movies[tile.movie[positions]]
         rated *= scale
-        ratings = links.rating[positions][..., None] * scale
+        ratings = tile.rating[positions][..., None] * scale
         # Both forms give the same answer. The first solves one equation per rating and the second
         # one per factor, and most users have far fewer ratings than there are factors.
         if positions.shape[1] < rank:
@@ -47,38 +50,36 @@ def solve_users(links: Links, movies: np.ndarray, regularization: float) -> np.n
     return users
 
 
-def movie_sums(links: Links, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """Sum up, for each movie, what `step_movies` needs to know about its ratings.
+def movie_sums(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    """Sum up, for each movie, what `movie_steps` needs to know about its ratings.
 
-    A row holds the sums of error * u, of u, of v, of |u|^2 and of 1, side by side. Its length
-    doesn't depend on the number of ratings, and rows from different tasks can simply be added.
+    A row holds the sums of error * u, of u, of |u|^2 and of 1, side by side. Its length doesn't
+    depend on the number of ratings, and rows from different tasks can simply be added.
     """
-    rank = movies.shape[1]
-    pulls = np.empty((len(movies), 2, rank), np.float32)
-    for members, positions, weight in _padded_groups(links.movie, links.weight):
-        raters = users[links.user[positions]]
-        errors = links.rating[positions] - (raters @ movies[members, :, None])[..., 0]
+    pulls = np.empty((len(movies), 2, movies.shape[1]), np.float32)
+    for members, positions, weight in _padded_groups(tile.movie, tile.weight):
+        raters = users[tile.user[positions]]
+        errors = tile.rating[positions] - (raters @ movies[members, :, None])[..., 0]
         pulls[members] = np.stack([errors * weight, weight], axis=1) @ raters
-    squares = np.bincount(links.movie, links.weight * np.vecdot(users, users)[links.user])
-    rows = np.bincount(links.movie, links.weight).astype(np.float32)
-    sums = [pulls[:, 0], pulls[:, 1], movies * rows[:, None], squares.astype(np.float32), rows]
-    return np.column_stack(sums)
+    squares = np.bincount(tile.movie, tile.weight * np.vecdot(users, users)[tile.user])
+    rows = np.bincount(tile.movie, tile.weight)
+    return np.hstack([pulls[:, 0], pulls[:, 1], squares[:, None], rows[:, None]], dtype=np.float32)
 
 
-def step_movies(sums: np.ndarray, regularization: float) -> np.ndarray:
-    """Move each movie's vector by an approximate Newton step, given its total `movie_sums`.
+def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) -> np.ndarray:
+    """Return an approximate Newton step for each movie's vector, given its total `movie_sums`.
 
     The curvature of a movie's loss is m m' + C + regularization, where m is the mean and C the
     covariance of its raters' vectors. Replacing C by half its trace needs no rank-by-rank matrix,
-    and never underestimates the curvature by more than half, so the loss cannot rise.
+    and never underestimates the curvature by more than half, so the step cannot raise the loss.
     """
     means = sums[:, :-1] / sums[:, -1:]
-    pull, rater, movies = np.split(means[:, :-1], 3, axis=1)
+    pull, rater = np.split(means[:, :-1], 2, axis=1)
     rater_square = np.vecdot(rater, rater)[:, None]
     curvature = np.maximum(means[:, -1:] - rater_square, 0) / 2 + regularization
     descent = pull - regularization * movies
     along_rater = np.vecdot(rater, descent)[:, None] / (curvature + rater_square)
-    return movies + (descent - rater * along_rater) / curvature
+    return (descent - rater * along_rater) / curvature
 
 
 def _solve_ridge(grams: np.ndarray, targets: np.ndarray, regularization: float) -> np.ndarray:
@@ -106,4 +107,4 @@ def _padded_groups(
             members = alike[first : first + step]
             is_real = columns < sizes[members, None]
             positions = order[starts[members, None] + columns * is_real]
-            yield members, positions, weight[positions] * is_real
+            yield members, positions, (weight[positions] * is_real).astype(np.float32)

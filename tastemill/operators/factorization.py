@@ -1,46 +1,44 @@
 """Fit a matrix factorization to ratings.
 
-The ratings are cut once into tiles of bounded size, each holding a share of the users. One
-iteration is a join and two groupings:
+The ratings are cut once into tiles, each holding a share of the users. In one iteration:
 
-1. Join the movie vectors to the tiles.
-2. In each tile, solve the users' vectors, and reduce them to one short row of sums per movie.
-3. Add up each movie's rows and improve its vector.
+1. The movie vectors go to the tiles: by broadcast if they pass the size check, else by a join.
+2. Each tile solves its users' vectors, and reduces them to one short row of sums per movie.
+3. Each movie's rows are added up, and its vector is improved.
 
 User vectors never leave their tile until the end, and a movie sends one row per tile however many
 ratings it has. MLlib's ALS minimizes the same loss, but brings all raters of a movie into one task,
 shuffles the user vectors in every iteration, and needs ids that fit in 32 bits.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.least_squares import Links, movie_sums, solve_users, step_movies
+from tastemill.functions.least_squares import Tile, movie_steps, movie_sums, solve_users
 from tastemill.functions.vectors import to_lists, to_matrix, to_packed
-from tastemill.operators.joins import keep_matching, lookup_join, repeated_join
+from tastemill.operators.joins import drop_matching, keep_matching
 from tastemill.operators.model import RatingModel
-from tastemill.operators.sizing import task_count
+from tastemill.operators.rating_tiles import MovieVectors, RatingTiles
+from tastemill.operators.sizing import fits_broadcast
 from tastemill.settings import ModelSettings
 from tastemill.sources.scratch import materialize
 
-# A link is a distinct pair of user and movie. A user with more links than one shard holds is fitted
-# in several shards, whose vectors are averaged at the end.
-LEAST_LINKS_PER_TILE = 10_000
-MOST_LINKS_PER_TILE = 500_000
-LINKS_PER_USER_SHARD = 100_000
+# Up to this size, the sums of all tiles are collected and added directly, which saves a shuffle.
+MOST_COLLECTED_BYTES = 32 << 20
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# After the large first steps, a movie keeps this share of its last move. That speeds up the slow
+# end of the fit, above all on noisy ratings.
+_MOMENTUM = 0.6
+_ITERATIONS_WITHOUT_MOMENTUM = 5
 
 
-class Factorization(ExitStack):
-    """A fit in progress, used in a `with` block that keeps its tiles cached.
+class Factorization:
+    """A fit in progress.
 
     `ratings` must not hold null ratings; repeated rows count as often as they occur. With `start`,
     an earlier model of the same rank, the fit goes on from that model's movie vectors.
@@ -49,82 +47,62 @@ class Factorization(ExitStack):
     def __init__(
         self, ratings: DataFrame, settings: ModelSettings, start: RatingModel | None = None
     ) -> None:
-        super().__init__()
-        links = _links(ratings)
         self._regularization = settings.regularization
         self._iterations = 0
-        self._movies = materialize(_starting_movies(links, settings, start))
-        self._counts = self._movies.select("movie_id", "rows_count")
-        self._tiles_with = self.enter_context(repeated_join(_tiles(links), self._movies, "movie_id"))
+        self._tiles = RatingTiles(ratings)
+        movies = materialize(_starting_movies(self._tiles.links, settings, start))
+        self._counts = movies.select("movie_id", "rows_count")
+        at_rest = F.array_repeat(F.lit(0).cast("float"), settings.rank).alias("last_move")
+        self._movies = _movie_vectors(movies, at_rest)
 
     def iterate_until(self, iterations: int) -> Self:
         """Go on until this many iterations have run in all."""
         while self._iterations < iterations:
+            momentum = _MOMENTUM if self._iterations >= _ITERATIONS_WITHOUT_MOMENTUM else 0.0
+            summed = _with_total_sums(self._movies, self._tiles, self._regularization)
+            self._movies = _move_movies(summed, self._regularization, momentum)
             self._iterations += 1
-            self._movies = _improve_movies(self._tiles_with(self._movies), self._regularization)
-            if (iterations - self._iterations) % _ITERATIONS_PER_CHECKPOINT == 0:
-                self._movies = materialize(self._movies)
         return self
 
     def movies(self) -> DataFrame:
         """Return the current `movie_id`, `rows_count` and `factors`, without solving the users."""
-        return materialize(self._counts.join(self._movies.drop("rows_count"), "movie_id"))
+        movies = self._movies.select(["movie_id", "factors"])
+        if isinstance(movies, pa.Table):
+            movies = self._counts.sparkSession.createDataFrame(movies)
+        return materialize(self._counts.join(movies, "movie_id"))
 
     def model(self) -> RatingModel:
-        """Return the current model, which stays usable after the `with` block."""
-        users = _user_vectors(self._tiles_with(self._movies), self._regularization)
-        return RatingModel(materialize(users), self.movies())
+        """Return the current model."""
+        users = _user_vectors(self._tiles, self._movies, self._regularization)
+        return RatingModel(users, self.movies())
 
 
 def fit(
     ratings: DataFrame, settings: ModelSettings, start: RatingModel | None = None
 ) -> RatingModel:
     """Run a whole `Factorization` and return its model."""
-    with Factorization(ratings, settings, start) as factorization:
-        return factorization.iterate_until(settings.iterations).model()
+    return Factorization(ratings, settings, start).iterate_until(settings.iterations).model()
 
 
 def fit_movies(ratings: DataFrame, settings: ModelSettings) -> DataFrame:
     """Run a whole `Factorization` and return only its movie vectors."""
-    with Factorization(ratings, settings) as factorization:
-        return factorization.iterate_until(settings.iterations).movies()
+    return Factorization(ratings, settings).iterate_until(settings.iterations).movies()
 
 
 def fold_in(ratings: DataFrame, movies: DataFrame, regularization: float) -> DataFrame:
-    """Give the users of `ratings` their `rows_count` and best `factors` for fixed movie vectors.
+    """Give the users of `ratings` their `rows_count` and best `factors` for stored movie vectors.
 
     Ratings of movies without a vector are ignored.
     """
-    tiles = _tiles(_links(keep_matching(ratings, movies, "movie_id")))
-    return _user_vectors(lookup_join(tiles, movies, "movie_id"), regularization)
+    tiles = RatingTiles(keep_matching(ratings, movies, "movie_id"))
+    return _user_vectors(tiles, _movie_vectors(movies), regularization)
 
 
-def _links(ratings: DataFrame) -> DataFrame:
-    """Fold repeats of a pair into one weighted row, which leaves the best vectors unchanged."""
-    pairs = ratings.groupBy("user_id", "movie_id")
-    return materialize(pairs.agg(F.avg("rating").alias("rating"), F.count("*").alias("weight")))
-
-
-def _tiles(links: DataFrame) -> DataFrame:
-    """Deal the users out to tiles, with one row per tile and movie that lists the raters."""
-    count = task_count(links.sparkSession, links.count(), LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
-    sharded = (
-        links.groupBy("user_id")
-        .agg(F.ceil(F.count("*") / LINKS_PER_USER_SHARD).alias("shards"))
-        .where(F.col("shards") > 1)
-    )
-    shard = F.coalesce(F.pmod(F.xxhash64("movie_id"), "shards"), F.lit(0))
-    tile = (F.pmod(F.xxhash64("user_id"), count) + shard) % count
-    rater = F.struct("user_id", F.col("rating").cast("float").alias("rating"), "weight")
-    return (
-        lookup_join(links, sharded, "user_id", "left")
-        .select(tile.cast("int").alias("tile"), "movie_id", rater.alias("rater"))
-        .repartitionById(count, "tile")
-        .groupBy("tile", "movie_id")
-        .agg(F.collect_list("rater").alias("raters"))
-        .select("tile", "movie_id", "raters.user_id", "raters.rating", "raters.weight")
-        .sortWithinPartitions("tile")
-    )
+def _movie_vectors(stored: DataFrame, *more: Column) -> MovieVectors:
+    vectors = stored.select("movie_id", "factors", *more)
+    if fits_broadcast(stored) and len(table := vectors.toArrow()):
+        return table.sort_by("movie_id")
+    return vectors
 
 
 def _starting_movies(
@@ -147,81 +125,81 @@ def _starting_movies(
     return movies.select("movie_id", "rows_count", factors.alias("factors"))
 
 
-def _improve_movies(tiles: DataFrame, regularization: float) -> DataFrame:
-    """Run one iteration on tiles that carry the current movie vectors."""
-
-    def sum_tile(tile: pa.Table) -> pa.Table:
-        _, links, movies = _open_tile(tile)
-        sums = movie_sums(links, solve_users(links, movies, regularization), movies)
-        return pa.table({"movie_id": tile["movie_id"], "sums": to_packed(sums)})
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for movie_ids, sums in _add_up_sorted(batches):
-            factors = to_lists(step_movies(sums, regularization))
-            yield pa.record_batch({"movie_id": movie_ids, "factors": factors})
+def _with_total_sums(movies: MovieVectors, tiles: RatingTiles, regularization: float) -> MovieVectors:
+    """Make one pass over the tiles, and add to each movie the `sums` of all its ratings."""
 
-    return (
-        tiles.groupBy("tile")
-        .applyInArrow(sum_tile, "movie_id BIGINT, sums BINARY")
-        .repartition("movie_id")
-        .sortWithinPartitions("movie_id")
-        .mapInArrow(step, "movie_id BIGINT, factors ARRAY<FLOAT>")
-    )
-
-
-def _user_vectors(tiles: DataFrame, regularization: float) -> DataFrame:
-    """Solve every user's vector from tiles that carry the final movie vectors."""
+    def sum_tile(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
+        sums = movie_sums(tile, solve_users(tile, vectors, regularization), vectors)
+        return _sums_batch(tile.movie_ids, sums)
 
-    def solve_tile(tile: pa.Table) -> pa.Table:
-        user_ids, links, movies = _open_tile(tile)
-        rows = np.bincount(links.user, pc.list_flatten(tile["weight"])).astype(np.int64)
-        factors = to_lists(solve_users(links, movies, regularization))
-        return pa.table({"user_id": user_ids, "rows": rows, "factors": factors})
+    sums = tiles.map(sum_tile, movies, "movie_id BIGINT, sums BINARY")
+    # A row of sums is about as long as a movie's row, with its vector and its last move.
+    if isinstance(movies, pa.Table) and movies.nbytes * tiles.count <= MOST_COLLECTED_BYTES:
+        batches = _add_up_sorted(sums.toArrow().sort_by("movie_id").to_batches())
+        return movies.append_column("sums", pa.Table.from_batches(batches)["sums"])
 
-    users = (
-        tiles.groupBy("tile")
-        .applyInArrow(solve_tile, "user_id BIGINT, rows BIGINT, factors ARRAY<FLOAT>")
-        .groupBy("user_id")
-        .agg(
-            F.sum("rows").alias("rows_count"),
-            F.collect_list(F.struct("rows", "factors")).alias("shards"),
-        )
-    )
-    first = F.col("shards")[0]["factors"]
-    average = F.transform(
-        first,
-        lambda _, index: F.aggregate(
-            "shards", F.lit(0.0), lambda total, shard: total + shard.rows * shard.factors[index]
-        )
-        / F.col("rows_count"),
-    )
-    factors = F.when(F.size("shards") == 1, first).otherwise(average.cast("array<float>"))
-    return users.select("user_id", "rows_count", factors.alias("factors"))
-
-
-def _open_tile(tile: pa.Table) -> tuple[np.ndarray, Links, np.ndarray]:
-    """Return a tile's user ids, its links and its movie vectors."""
-    user_ids, users = np.unique(pc.list_flatten(tile["user_id"]), return_inverse=True)
-    links = Links(
-        user=users,
-        movie=np.repeat(np.arange(len(tile)), pc.list_value_length(tile["user_id"])),
-        rating=pc.list_flatten(tile["rating"]).to_numpy(),
-        weight=pc.list_flatten(tile["weight"]).to_numpy().astype(np.float32),
-    )
-    return user_ids, links, to_matrix(tile["factors"])
+    by_movie = sums.repartition("movie_id").sortWithinPartitions("movie_id")
+    totals = by_movie.mapInArrow(_add_up_sorted, sums.schema)
+    if isinstance(movies, pa.Table):
+        return movies.append_column("sums", totals.toArrow().sort_by("movie_id")["sums"])
+    return movies.join(totals, "movie_id")
 
 
-def _add_up_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up `sums` by `movie_id` over sorted batches, holding only one batch at a time."""
     ids = totals = None
-    for batch in batches:
+    for batch in filter(len, batches):
         next_ids, starts = np.unique(batch["movie_id"], return_index=True)
-        next_totals = np.add.reduceat(to_matrix(batch["sums"]), starts, dtype=np.float64)
+        next_totals = np.add.reduceat(to_matrix(batch["sums"]), starts)
         if ids is not None:
             if ids[-1] == next_ids[0]:
                 next_totals[0] += totals[-1]
                 ids, totals = ids[:-1], totals[:-1]
-            yield ids, totals
+            yield _sums_batch(ids, totals)
         ids, totals = next_ids, next_totals
     if ids is not None:
-        yield ids, totals
+        yield _sums_batch(ids, totals)
+
+
+def _sums_batch(movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"movie_id": movie_ids, "sums": to_packed(sums)})
+
+
+def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -> MovieVectors:
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums, factors, last = (to_matrix(batch[name]) for name in ("sums", "factors", "last_move"))
+            moves = movie_steps(sums, factors, regularization) + momentum * last
+            columns = [batch["movie_id"], to_lists(factors + moves), to_lists(moves)]
+            yield pa.record_batch(columns, ["movie_id", "factors", "last_move"])
+
+    if isinstance(summed, pa.Table):
+        return pa.Table.from_batches(move(summed.to_batches()))
+    return materialize(summed.mapInArrow(move, summed.drop("sums").schema))
+
+
+def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: float) -> DataFrame:
+    """Solve every user's vector. A sharded user gets the weighted mean of their shards' vectors."""
+
+    def solve_tile(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
+        rows = np.bincount(tile.user, tile.weight).astype(np.int64)
+        factors = to_lists(solve_users(tile, vectors, regularization))
+        return pa.record_batch({"user_id": tile.user_ids, "rows_count": rows, "factors": factors})
+
+    schema = "user_id BIGINT, rows_count BIGINT, factors ARRAY<FLOAT>"
+    users = materialize(tiles.map(solve_tile, movies, schema))
+    if tiles.sharded_users is None:
+        return users
+
+    rows = F.col("rows_count")
+    averaged = (
+        keep_matching(users, tiles.sharded_users, "user_id")
+        .select("user_id", rows, F.posexplode("factors").alias("index", "value"))
+        .groupBy("user_id", "index")
+        .agg(F.sum(rows).alias("rows_count"), F.sum(rows * F.col("value")).alias("total"))
+        .withColumn("factor", F.struct("index", (F.col("total") / rows).cast("float").alias("mean")))
+        .groupBy("user_id", rows)
+        .agg(F.sort_array(F.collect_list("factor"))["mean"].alias("factors"))
+    )
+    whole = drop_matching(users, tiles.sharded_users, "user_id")
+    return whole.unionByName(materialize(averaged))

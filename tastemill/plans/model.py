@@ -4,7 +4,6 @@ They learn from the non-null ratings of catalog movies by active raters. Test ro
 fit, and predictions aren't clamped to the rating scale.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,14 +111,11 @@ def tune_rating_model(
     train, test = catalog_split(spark, data_dir, split)
     trials = []
     for rank in sorted(set(ranks)):
-        settings = replace(ModelSettings(), rank=rank, regularization=regularization)
-        with Factorization(train, settings) as factorization:
-            for iterations in sorted(set(iteration_counts)):
-                errors = _train_and_test_errors(
-                    factorization.iterate_until(iterations).model(), train, test
-                )
-                setting = F.lit(rank).alias("model_rank"), F.lit(iterations).alias("iterations")
-                trials.append(errors.select(*setting, "*"))
+        factorization = Factorization(train, ModelSettings(rank, regularization=regularization))
+        for iterations in sorted(set(iteration_counts)):
+            model = factorization.iterate_until(iterations).model()
+            setting = F.lit(rank).alias("model_rank"), F.lit(iterations).alias("iterations")
+            trials.append(_train_and_test_errors(model, train, test).select(*setting, "*"))
     order = [F.asc_nulls_last("test_rmse"), "model_rank", "iterations"]
     placed = top_overall(reduce(DataFrame.unionByName, trials), order, len(trials))
     return materialize(placed.withColumn("is_best", F.col("place") == 1).drop("place"))

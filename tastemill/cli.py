@@ -62,8 +62,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("output_dir", nargs="?", help="where to store; without it, nothing is")
         for option, kind, default in _options(job):
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=default, help="default: %(default)s", **_READERS[kind])
+            flag, reader = "--" + option.replace("_", "-"), _READERS[kind]
+            command.add_argument(flag, default=default, help="default: %(default)s", **reader)
     return parser
 
 
@@ -78,12 +78,16 @@ def _options(job: Job) -> Iterator[tuple[str, Any, Any]]:
 
 
 def _keywords(job: Job, given: dict[str, Any]) -> dict[str, Any]:
-    values = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+    """Turn parsed options back into the job's keyword arguments."""
+
+    def value(name: str) -> Any:
+        return tuple(given[name]) if isinstance(given[name], list) else given[name]
+
     keywords = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if dataclasses.is_dataclass(parameter.default):
-            fields = {field.name: values[field.name] for field in dataclasses.fields(parameter.default)}
-            keywords[name] = dataclasses.replace(parameter.default, **fields)
-        elif name in values and parameter.default is not parameter.empty:
-            keywords[name] = values[name]
+        if dataclasses.is_dataclass(default := parameter.default):
+            fields = {field.name: value(field.name) for field in dataclasses.fields(default)}
+            keywords[name] = dataclasses.replace(default, **fields)
+        elif name in given and default is not parameter.empty:
+            keywords[name] = value(name)
     return keywords

@@ -39,7 +39,7 @@ _SEGMENT = (
 
 def segments(html: Column) -> Column:
     """The page's segments in source order. Text before the first tag gets a stray end tag."""
-    page = F.concat(F.lit("</html>"), html)
+    page = F.concat(F.lit("</html>"), F.regexp_replace(html, r"\r\n?", "\n"))
     return F.array_remove(F.regexp_extract_all(page, F.lit(f"(?is)({_SEGMENT})|.+")), "")
 
 
@@ -72,8 +72,8 @@ def attribute_names(source: Column) -> Column:
 def attribute_values(source: Column) -> Column:
     """The undecoded values that go with `attribute_names`; '' for a name without a value."""
     value = rf"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{_SPACE}>]*+)["']?+"""
-    cleaned = _replace_nul(F.regexp_replace(source, r"\r\n?", "\n"))
-    return F.regexp_extract_all(cleaned, F.lit(f"{_ATTRIBUTE_NAME}(?:{_EQUALS}{value})?+"))
+    pattern = f"{_ATTRIBUTE_NAME}(?:{_EQUALS}{value})?+"
+    return F.regexp_extract_all(_replace_nul(source), F.lit(pattern))
 
 
 def attribute_map(names: Column, values: Column) -> Column:
@@ -92,13 +92,16 @@ def text_pieces(segment: Column) -> Column:
     return (
         F.when(is_named(segment, "script|style"), F.array(literal))
         .when(is_named(segment, "title|textarea"), F.array(_replace_nul(text)))
-        .otherwise(F.split(text, f"(?is){_COMMENT}"))
+        # `split` compiles its pattern anew for every row, so it runs only where it may be needed.
+        .when(segment.rlike("(?s).<[!?/]"), F.split(text, f"(?is){_COMMENT}"))
+        .otherwise(F.array(text))
     )
 
 
 def join_text(pieces: Column) -> Column:
     """Join decoded pieces, make each run of ASCII white space one space, and trim the ends."""
-    return F.trim(F.regexp_replace(F.array_join(pieces, ""), f"[{_SPACE}]+", " "))
+    untidy_space = rf"[{_SPACE}]{{2,}}|[\t\n\f\r]"
+    return F.trim(F.regexp_replace(F.array_join(pieces, ""), untidy_space, " "))
 
 
 def _fold_name(name: Column) -> Column:

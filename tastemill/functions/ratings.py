@@ -1,5 +1,7 @@
 """Expressions over the columns of a ratings table: `user_id`, `movie_id` and `rating`."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,4 +74,6 @@ def is_test(split: Split) -> Column:
     rows are partitioned, and repeats of a pair never fall on both sides.
     """
     digest = F.md5(F.concat_ws(":", F.lit(split.seed), "user_id", "movie_id"))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") < split.test_share * 2**32
+    # The digest's first 8 hex digits, as a number, must be below this. Hex text sorts the same way.
+    limit = math.ceil(split.test_share * 16**8)
+    return digest < f"{limit:08x}" if limit < 16**8 else F.lit(True)

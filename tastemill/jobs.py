@@ -14,7 +14,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Find the public functions of `plans` and `streaming` that need only `spark` and `data_dir`."""
+    """Find the functions in `plans` and `streaming` that need only `spark` and `data_dir`."""
     return {
         name: function
         for module in _job_modules()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import keep_matching
-from tastemill.operators.sizing import task_count
+from tastemill.partitioning import spread, task_count
 from tastemill.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 1_024
@@ -31,17 +31,15 @@ def shared_audiences(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = keep_matching(ratings.select("user_id", "movie_id"), catalog, "movie_id")
     blocks = max(math.ceil(catalog.count() / MOVIES_PER_BLOCK), 1)
     parts = task_count(rows.sparkSession, ratings.count(), LEAST_ROWS_PER_PART, MOST_ROWS_PER_PART)
-    counts = materialize(
+    tiled = (
         rows.groupBy("user_id", F.pmod(F.xxhash64("movie_id"), blocks).alias("block"))
         .agg(F.collect_set("movie_id").alias("movies"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns(
-            {
-                "part": F.pmod(F.xxhash64("user_id"), parts),
-                "low": F.least("block", "other"),
-                "high": F.greatest("block", "other"),
-            }
-        )
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("part", F.pmod(F.xxhash64("user_id"), parts))
+    )
+    counts = materialize(
+        spread(tiled, "part", "low", "high")
         .groupBy("part", "low", "high")
         .applyInArrow(_count_tile, "movie_id BIGINT, neighbor_id BIGINT, users BIGINT")
         .groupBy("movie_id", "neighbor_id")
@@ -68,8 +66,8 @@ def _count_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         counts += ones.T @ (ones if low == high else _incidence(right[users], right_ids))
 
     rows, columns = np.nonzero(np.triu(counts) if low == high else counts)
-    shared = counts[rows, columns].astype(np.int64)
-    return pa.table({"movie_id": left_ids[rows], "neighbor_id": right_ids[columns], "users": shared})
+    found = [left_ids[rows], right_ids[columns], counts[rows, columns].astype(np.int64)]
+    return pa.table(found, ["movie_id", "neighbor_id", "users"])
 
 
 def _incidence(movie_lists: pa.Array, movie_ids: np.ndarray) -> np.ndarray:

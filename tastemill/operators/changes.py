@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import sum_or_zero
 from tastemill.functions.titles import release_year
-from tastemill.operators.joins import keep_matching
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
@@ -18,7 +17,7 @@ PAIR = ("user_id", "movie_id")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """Reduce ratings or rating updates to each pair's latest `rating`, `rated_at` and `update_id`."""
+    """Reduce ratings or updates to each pair's latest `rating`, `rated_at` and `update_id`."""
     if "update_id" not in rows.columns:
         rows = rows.withColumn("update_id", F.lit(None).cast("long"))
     latest = rows.groupBy(*PAIR).agg(F.max(_version()).alias("latest"))
@@ -36,7 +35,7 @@ def merge_rating_updates(store: TableStore, name: str, updates: DataFrame) -> Da
     Returns the changes that took effect, each with the `previous` version of its pair, if any.
     """
     latest = materialize(latest_versions(updates))
-    touched = keep_matching(store.read(name), latest, *PAIR)
+    touched = store.read(name, keys=latest.select(*PAIR))
     compared = latest.join(touched.select(*PAIR, _version().alias("previous")), list(PAIR), "left")
     previous = F.col("previous")
     changes = materialize(compared.where(previous.isNull() | (_version() > previous)))
@@ -46,7 +45,7 @@ def merge_rating_updates(store: TableStore, name: str, updates: DataFrame) -> Da
 
 
 def changes_in_totals(changes: DataFrame) -> DataFrame:
-    """Tell by how much the result of `merge_rating_updates` moves each movie's `additive_totals`."""
+    """Tell how the result of `merge_rating_updates` moves each movie's `additive_totals`."""
     effects = [
         F.struct(F.when(_is_live(version), sign).alias("sign"), version["rating"].alias("rating"))
         for sign, version in ((1, _version()), (-1, F.col("previous")))

@@ -38,16 +38,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each chunk of edges by stars that connect the same nodes: `node`, `hub`, `priority`."""
+    """Replace each chunk of edges by stars that connect as much: `node`, `hub`, `priority`."""
     # Multiplying by an odd number shuffles the 64-bit ids without making two of them equal.
     multiplier = np.uint64(random.Random(seed).getrandbits(64) | 1)
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
         ends = np.concatenate([table["a"], table["b"]])
-        priorities, firsts, numbers = np.unique(
-            (ends.view(np.uint64) * multiplier).view(np.int64), return_index=True, return_inverse=True
-        )
+        shuffled = (ends.view(np.uint64) * multiplier).view(np.int64)
+        priorities, firsts, numbers = np.unique(shuffled, return_index=True, return_inverse=True)
         nodes, hubs = ends[firsts], _lowest_connected(*np.split(numbers, 2))
         return pa.record_batch({"node": nodes, "hub": nodes[hubs], "priority": priorities[hubs]})
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.csv_fields import decimal_field, integer_field, split_fields, text_field
 from tastemill.operators.joins import drop_matching
 from tastemill.operators.ranking import number_in_file_order
+from tastemill.partitioning import spread_if_small
 from tastemill.sources.tables import read_table
 
 # A layout names a line's leading fields in order, each with its reader. Later fields are ignored.
@@ -32,7 +33,7 @@ def delivered_lines(
 ) -> DataFrame:
     """Give `file_name`, `line_no` and `line` from the files in `csv_dir`, or else from `table`."""
     if csv_dir is None:
-        return read_table(spark, data_dir, table)
+        return spread_if_small(read_table(spark, data_dir, table), "file_name", "line_no")
     lines = number_in_file_order(spark.read.text(csv_dir), "line_no", per_file=True)
     return lines.select("file_name", "line_no", F.col("value").alias("line"))
 

@@ -37,3 +37,9 @@ def train_and_test(examples: DataFrame, split: Split) -> tuple[DataFrame, DataFr
     marked = materialize(examples.withColumn("is_test", is_test(split)))
     held_out = F.col("is_test")
     return marked.where(~held_out).drop("is_test"), marked.where(held_out).drop("is_test")
+
+
+def marked_union(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Put training and test rows together, told apart by `is_test`."""
+    marked_test = test.withColumn("is_test", F.lit(True))
+    return train.withColumn("is_test", F.lit(False)).unionByName(marked_test)

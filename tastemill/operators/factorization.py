@@ -24,7 +24,7 @@ from tastemill.functions.vectors import to_lists, to_matrix, to_packed
 from tastemill.operators.joins import drop_matching, keep_matching
 from tastemill.operators.model import RatingModel
 from tastemill.operators.rating_tiles import MovieVectors, RatingTiles
-from tastemill.operators.sizing import fits_broadcast
+from tastemill.partitioning import fits_broadcast
 from tastemill.settings import ModelSettings
 from tastemill.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ class Factorization:
         """Go on until this many iterations have run in all."""
         while self._iterations < iterations:
             momentum = _MOMENTUM if self._iterations >= _ITERATIONS_WITHOUT_MOMENTUM else 0.0
-            summed = _with_total_sums(self._movies, self._tiles, self._regularization)
+            summed = _with_sums(self._movies, self._tiles, self._regularization)
             self._movies = _move_movies(summed, self._regularization, momentum)
             self._iterations += 1
         return self
@@ -99,6 +99,7 @@ def fold_in(ratings: DataFrame, movies: DataFrame, regularization: float) -> Dat
 
 
 def _movie_vectors(stored: DataFrame, *more: Column) -> MovieVectors:
+    """Fetch stored vectors for broadcasting, sorted by id, if they pass the size check."""
     vectors = stored.select("movie_id", "factors", *more)
     if fits_broadcast(stored) and len(table := vectors.toArrow()):
         return table.sort_by("movie_id")
@@ -125,7 +126,7 @@ def _starting_movies(
     return movies.select("movie_id", "rows_count", factors.alias("factors"))
 
 
-def _with_total_sums(movies: MovieVectors, tiles: RatingTiles, regularization: float) -> MovieVectors:
+def _with_sums(movies: MovieVectors, tiles: RatingTiles, regularization: float) -> MovieVectors:
     """Make one pass over the tiles, and add to each movie the `sums` of all its ratings."""
 
     def sum_tile(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
@@ -166,10 +167,13 @@ def _sums_batch(movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
 
 
 def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -> MovieVectors:
+    """Give every movie its next `factors`, and remember the move."""
+
     def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, factors, last = (to_matrix(batch[name]) for name in ("sums", "factors", "last_move"))
-            moves = movie_steps(sums, factors, regularization) + momentum * last
+            factors = to_matrix(batch["factors"])
+            steps = movie_steps(to_matrix(batch["sums"]), factors, regularization)
+            moves = steps + momentum * to_matrix(batch["last_move"])
             columns = [batch["movie_id"], to_lists(factors + moves), to_lists(moves)]
             yield pa.record_batch(columns, ["movie_id", "factors", "last_move"])
 
@@ -192,14 +196,14 @@ def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: floa
         return users
 
     rows = F.col("rows_count")
+    mean = F.sum(rows * F.col("value")) / F.sum(rows)
     averaged = (
         keep_matching(users, tiles.sharded_users, "user_id")
         .select("user_id", rows, F.posexplode("factors").alias("index", "value"))
         .groupBy("user_id", "index")
-        .agg(F.sum(rows).alias("rows_count"), F.sum(rows * F.col("value")).alias("total"))
-        .withColumn("factor", F.struct("index", (F.col("total") / rows).cast("float").alias("mean")))
+        .agg(F.sum(rows).alias("rows_count"), mean.cast("float").alias("mean"))
         .groupBy("user_id", rows)
-        .agg(F.sort_array(F.collect_list("factor"))["mean"].alias("factors"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "mean")))["mean"].alias("factors"))
     )
     whole = drop_matching(users, tiles.sharded_users, "user_id")
     return whole.unionByName(materialize(averaged))

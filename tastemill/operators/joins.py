@@ -4,15 +4,14 @@ A lookup that passes the size check is broadcast, and the large table doesn't mo
 are shuffled, with each hot key split over as many tasks as its share of the rows calls for.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sketches import frequent_items
-from tastemill.operators.sizing import fits_broadcast
+from tastemill.operators.sketches import frequent_values
+from tastemill.partitioning import fits_broadcast, shuffle_partitions, spread
 from tastemill.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -30,8 +29,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    if fits_broadcast(rows.select(*key)):
-        lookup = lookup.join(F.broadcast(rows.select(*key)), key, "left_semi")
+    if fits_broadcast(wanted := rows.select(*key).distinct()):
+        lookup = lookup.join(F.broadcast(wanted), key, "left_semi")
     # The estimate ignores what filters and aggregates remove; a stored table has its real size.
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
@@ -61,22 +60,24 @@ def repeated_join(
     shuffle of `rows` happen once, not in every iteration.
     """
     if fits_broadcast(like):
-        with _cached(rows) as prepared:
-            yield lambda lookup: prepared.join(F.broadcast(lookup), on)
+        yield lambda lookup: rows.join(F.broadcast(lookup), on)
         return
 
     salts = _salts_per_key(rows, [on])
-    shuffled = _salt(rows, salts).repartition(_shuffle_partitions(rows), on, _SALT)
-    with _cached(shuffled.sortWithinPartitions(on, _SALT)) as prepared:
+    prepared = spread(_salt(rows, salts), on, _SALT).sortWithinPartitions(on, _SALT).persist()
+    try:
         yield lambda lookup: prepared.join(_replicate(lookup, salts), [on, _SALT]).drop(_SALT)
+    finally:
+        prepared.unpersist()
 
 
 def _salts_per_key(rows: DataFrame, key: list[str]) -> Column:
     """Find the hot keys with a sketch; return the number of pieces that a row's key is cut into."""
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    total, frequent = rows.agg(F.count("*"), frequent_items(key_hash, _MOST_HOT_KEYS)).first()
-    piece = max(total / _shuffle_partitions(rows) / 4, 1)
-    hot = {item: math.ceil(count / piece) for item, count in frequent if count > piece}
+    # A piece is a quarter of a task's fair share, so that pieces which collide do little harm.
+    needed = F.ceil(4 * shuffle_partitions(rows.sparkSession) * F.col("count") / F.col("total"))
+    frequent = frequent_values(rows, key_hash, _MOST_HOT_KEYS)
+    hot = dict(frequent.where(needed > 1).select("value", needed).collect())
     if not hot:
         return F.lit(1)
     pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
@@ -91,18 +92,3 @@ def _salt(rows: DataFrame, salts: Column) -> DataFrame:
 
 def _replicate(lookup: DataFrame, salts: Column) -> DataFrame:
     return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    if rows.storageLevel.useMemory:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

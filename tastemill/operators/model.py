@@ -69,17 +69,18 @@ class RatingModel:
         return with_both.select(*pairs.columns, status.alias("status"), score.alias("score"))
 
 
-def error_metrics() -> list[Column]:
-    """Aggregate rows of `rating` and `score` to how well the scores predict the ratings.
+def error_metrics(score: Column | None = None) -> list[Column]:
+    """Aggregate to how well `score`, by default the column of that name, predicts `rating`.
 
     Rows with a null score count as `dropped_rows`, the others as `scored_rows`. Only those enter
     `rating_variance`, `rmse` and `r_squared`.
     """
-    mean_square = F.avg(F.pow(F.col("rating") - F.col("score"), 2))
-    variance = F.var_pop(F.when(F.col("score").isNotNull(), F.col("rating")))
+    score = F.col("score") if score is None else score
+    mean_square = F.avg(F.pow(F.col("rating") - score, 2))
+    variance = F.var_pop(F.when(score.isNotNull(), F.col("rating")))
     return [
-        F.count("score").alias("scored_rows"),
-        (F.count("rating") - F.count("score")).alias("dropped_rows"),
+        F.count(score).alias("scored_rows"),
+        F.count_if(score.isNull()).alias("dropped_rows"),
         variance.alias("rating_variance"),
         F.sqrt(mean_square).alias("rmse"),
         (1 - F.try_divide(mean_square, variance)).alias("r_squared"),

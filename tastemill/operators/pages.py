@@ -36,6 +36,7 @@ def first_matches(pages: DataFrame, tag: str, attribute: str, values: Sequence[s
     value = F.col("attrs")[attribute.lower()]
     matches = (
         elements(pages, tag)
+        .where(value.isin(*values))
         .groupBy("page_id", value.alias("value"))
         .agg(
             F.count("*").cast("int").alias("match_count"),

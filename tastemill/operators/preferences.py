@@ -25,7 +25,7 @@ def given_or_stored(spark: SparkSession, data_dir: str, given: Preferences | Non
         return read_table(spark, data_dir, "preferences")
     if isinstance(given, DataFrame):
         return given
-    rows = [(user, title, None if rating is None else float(rating)) for user, title, rating in given]
+    rows = [(user, title, None if stars is None else float(stars)) for user, title, stars in given]
     return spark.createDataFrame(rows, SCHEMAS["preferences"])
 
 
@@ -65,9 +65,8 @@ def match_titles(preferences: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Where there is no such single movie, the id is null and `reason` is 'unknown' or 'ambiguous'.
     """
-    titles = catalog.groupBy("title").agg(
-        F.count("*").alias("_movies"), F.when(F.count("*") == 1, F.min("movie_id")).alias("movie_id")
-    )
+    only_id = F.when(F.count("*") == 1, F.min("movie_id"))
+    titles = catalog.groupBy("title").agg(F.count("*").alias("_movies"), only_id.alias("movie_id"))
     reason = F.when(F.col("_movies").isNull(), "unknown").when(F.col("_movies") > 1, "ambiguous")
     matched = lookup_join(preferences, titles, "title", "left")
     return matched.select(*preferences.columns, "movie_id", reason.alias("reason"))

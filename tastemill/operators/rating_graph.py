@@ -1,33 +1,38 @@
 """Iterative analyses of the graph in which ratings link users and movies."""
 
-from itertools import count, cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.components import component_labels
-from tastemill.operators.joins import drop_matching, lookup_join, repeated_join
-from tastemill.operators.sizing import fits_broadcast
+from tastemill.operators.joins import keep_matching, lookup_join, repeated_join
 from tastemill.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def core_links(ratings: DataFrame, user_over: int, movie_over: int) -> DataFrame:
     """Find the largest set of distinct pairs in which everyone has enough of them.
 
     Users need more than `user_over` links and movies more than `movie_over`. The two sides take
-    turns to lose their weak members until neither has any.
+    turns to lose their weak members until nothing changes. Only the members are rewritten.
     """
-    links = materialize(ratings.select("user_id", "movie_id").distinct())
-    for step, (key, over) in zip(count(1), cycle([("user_id", user_over), ("movie_id", movie_over)])):
-        weak = materialize(links.groupBy(key).count().where(F.col("count") <= over).select(key))
-        if step > 1 and weak.isEmpty():
-            return links
-        links = drop_matching(links, weak, key)
-        # Filtering by a small set again is cheaper than rewriting the links; a shuffle is not.
-        if step % _STEPS_PER_CHECKPOINT == 0 or not fits_broadcast(weak):
-            links = materialize(links)
+
+    def strong(rows: DataFrame, key: str, over: int) -> DataFrame:
+        return rows.groupBy(key).count().where(F.col("count") > over).select(key)
+
+    # Most users have too few rows even with repeats, and need not enter the shuffle for links.
+    users = materialize(strong(ratings, "user_id", user_over))
+    pairs = keep_matching(ratings.select("user_id", "movie_id"), users, "user_id")
+    links = _stored_by_user(pairs.distinct())
+    movies = materialize(strong(links, "movie_id", movie_over))
+    with (
+        repeated_join(links, users, "user_id") as with_users,
+        repeated_join(links, movies, "movie_id") as with_movies,
+    ):
+        before, after = None, movies.count()
+        while before != after:
+            users = materialize(strong(with_movies(movies), "user_id", user_over))
+            movies = materialize(strong(with_users(users), "movie_id", movie_over))
+            before, after = after, movies.count()
+    return keep_matching(keep_matching(links, movies, "movie_id"), users, "user_id")
 
 
 def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -38,28 +43,22 @@ def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame
     were `damping` more ratings with nothing left.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
-    # Sorting puts a user's links together, so that sums by user shrink before they are shuffled.
-    links = materialize(
-        ratings.groupBy("user_id", "movie_id")
-        .agg(F.count("*").alias("rows"), F.sum(F.col("rating") - F.lit(mean)).alias("excess"))
-        .orderBy("user_id", "movie_id")
+    links = _stored_by_user(
+        ratings.groupBy("user_id", "movie_id").agg(
+            F.count("*").alias("rows"), F.sum(F.col("rating") - F.lit(mean)).alias("excess")
+        )
     )
-    unexplained = F.sum(F.col("excess") - F.col("rows") * F.col("bias"))
-    update = F.sum("rows").alias("rows_count"), (unexplained / (F.sum("rows") + damping)).alias("bias")
-    users, movies = (
-        materialize(links.withColumn("bias", F.lit(0.0)).groupBy(key).agg(*update))
-        for key in ("user_id", "movie_id")
-    )
-    with (
-        repeated_join(links, users, "user_id") as with_users,
-        repeated_join(links, movies, "movie_id") as with_movies,
-    ):
-        for iteration in range(1, iterations + 1):
-            if iteration > 1:
-                movies = with_users(users).groupBy("movie_id").agg(*update)
-            if (iterations - iteration) % _STEPS_PER_CHECKPOINT == 0:
-                movies = materialize(movies)
-            users = with_movies(movies).groupBy("user_id").agg(*update)
+    rows = F.sum("rows")
+    bias = F.sum(F.col("excess") - F.col("rows") * F.col("bias")) / (rows + damping)
+    update = rows.alias("rows_count"), bias.alias("bias")
+
+    movies = materialize(links.withColumn("bias", F.lit(0.0)).groupBy("movie_id").agg(*update))
+    with repeated_join(links, movies, "movie_id") as with_movies:
+        users = materialize(with_movies(movies).groupBy("user_id").agg(*update))
+        with repeated_join(links, users, "user_id") as with_users:
+            for _ in range(iterations - 1):
+                movies = materialize(with_users(users).groupBy("movie_id").agg(*update))
+                users = with_movies(movies).groupBy("user_id").agg(*update)
         return _as_side(materialize(users), "user").unionByName(_as_side(movies, "movie"))
 
 
@@ -84,6 +83,12 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return lookup_join(members, materialize(components), "label").drop("label")
 
 
+def _stored_by_user(links: DataFrame) -> DataFrame:
+    # With a user's links side by side, sums by user shrink before they are shuffled. Sorting by the
+    # movie too lets a hot user span several tasks.
+    return materialize(links.orderBy("user_id", "movie_id"))
+
+
 def _as_side(rows: DataFrame, side: str) -> DataFrame:
     key = f"{side}_id"
     return rows.select(F.lit(side).alias("side"), F.col(key).alias("id"), *rows.drop(key).columns)

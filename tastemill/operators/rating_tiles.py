@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tastemill.functions.least_squares import Tile
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.sizing import task_count
+from tastemill.partitioning import task_count
 from tastemill.sources.scratch import materialize
 
 LEAST_LINKS_PER_TILE = 5_000
 MOST_LINKS_PER_TILE = 1_000_000
 LINKS_PER_USER_SHARD = 100_000
 
+# Far beyond any rating scale. Without it, one junk value could overflow and make every vector NaN.
+_RATING_LIMIT = 10_000
+
 # Rows of `movie_id` and `factors`: in memory if they are small enough to broadcast, else in Spark.
 MovieVectors = pa.Table | DataFrame
 
@@ -38,11 +41,9 @@ class RatingTiles:
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self.links = materialize(
-            ratings.groupBy("user_id", "movie_id").agg(
-                F.avg("rating").alias("rating"), F.count("*").alias("weight")
-            )
-        )
+        mean = F.avg(F.greatest(F.least("rating", F.lit(_RATING_LIMIT)), F.lit(-_RATING_LIMIT)))
+        pairs = ratings.groupBy("user_id", "movie_id")
+        self.links = materialize(pairs.agg(mean.alias("rating"), F.count("*").alias("weight")))
         users = self.links.groupBy("user_id").count()
         total, largest = users.agg(F.sum("count"), F.max("count")).fillna(0).first()
         spark = ratings.sparkSession
@@ -60,7 +61,10 @@ class RatingTiles:
         self._tiles = materialize(by_tile.applyInArrow(_pack, _TILE_SCHEMA))
 
     def map(
-        self, compute: Callable[[Tile, np.ndarray], pa.RecordBatch], movies: MovieVectors, schema: str
+        self,
+        compute: Callable[[Tile, np.ndarray], pa.RecordBatch],
+        movies: MovieVectors,
+        schema: str,
     ) -> DataFrame:
         """Run `compute` on each tile and the matrix of its movies' vectors."""
         movies = movies.select(["movie_id", "factors"])

@@ -1,24 +1,17 @@
-"""Make ranked lists of movies for users, with or without a model, and render them."""
+"""Make ranked lists of movies from a model, and present any such lists."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import most_rated_first
 from tastemill.functions.report_lines import HEADING_LINE, movie_line
 from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.operators.model import RatingModel
-from tastemill.operators.preferences import listed_movies, match_titles
-from tastemill.operators.ranking import top_overall, top_per_group
+from tastemill.operators.preferences import listed_movies
 from tastemill.operators.shortlists import shortlisted_scores
 from tastemill.operators.top_scores import TOP_AND_BOTTOM, top_scores
 from tastemill.settings import Shortlists
-from tastemill.sources.scratch import materialize
-
-# No row holds more of a user's listed movies than this, however long the list and the catalog are.
-MOVIES_PER_PAGE = 2_000
 
 
 def model_lists(
@@ -58,41 +51,16 @@ def best_and_worst(
         model.movies.join(catalog.select("movie_id", "ratings_count"), "movie_id"),
     )
     ranked = model_lists(relevant, listed_movies(preferences, catalog), length, TOP_AND_BOTTOM)
-    return _describe(ranked, catalog)
-
+    return with_catalog_figures(ranked, catalog, F.col("score"))
 
-def unlisted_movies(preferences: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pair each `user_id` with the rows of all catalog movies whose title they don't list.
 
-    Only the lists are shuffled. The pairs are generated last, one page of the catalog at a time.
-    """
-    pages = max(math.ceil(catalog.count() / MOVIES_PER_PAGE), 1)
-    page = F.pmod(F.xxhash64("movie_id"), pages)
-    every_page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
-    blank = preferences.select("user_id").distinct().withColumn("page", every_page)
-    listed = (
-        listed_movies(preferences, catalog)
-        .withColumn("page", page)
-        .unionByName(blank, allowMissingColumns=True)
-        .groupBy("user_id", "page")
-        .agg(F.collect_set("movie_id").alias("listed"))
+def with_catalog_figures(ranked: DataFrame, catalog: DataFrame, score: Column) -> DataFrame:
+    """Give ranked movies the columns that a person is shown. `score` may use the catalog's."""
+    figures = catalog.select("movie_id", "title", "ratings_count", "ratings_avg")
+    described = lookup_join(ranked, figures, "movie_id").withColumn("score", score)
+    return described.select(
+        "user_id", "side", "place", "movie_id", "title", "score", "ratings_count", "ratings_avg"
     )
-    offered = lookup_join(listed, catalog.withColumn("page", page), "page")
-    is_listed = F.array_contains("listed", F.col("movie_id"))
-    return offered.where(~is_listed).select("user_id", *catalog.columns)
-
-
-def best_and_worst_by_mean(preferences: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
-    """List each person's unlisted movies with the highest and the lowest catalog mean.
-
-    The score is that mean plus how far the person's own ratings lie above the catalog's means.
-    """
-    means = catalog.select("movie_id", "ratings_avg")
-    compared = lookup_join(match_titles(preferences, catalog), means, "movie_id", "left")
-    offset = F.coalesce(F.avg(F.col("rating") - F.col("ratings_avg")), F.lit(0.0))
-    users = compared.groupBy("user_id").agg(offset.alias("offset"))
-    ranked = _first_unlisted(users, preferences, catalog, length)
-    return _describe(ranked, catalog, score=F.col("ratings_avg") + F.col("offset"))
 
 
 def report_lines(ranked: DataFrame) -> DataFrame:
@@ -106,54 +74,3 @@ def report_lines(ranked: DataFrame) -> DataFrame:
     lines = ranked.select("user_id", "side", "place", movie_line().alias("line"))
     together = lines.unionByName(headings).repartition("user_id")
     return together.sortWithinPartitions("user_id", F.desc("side"), "place")
-
-
-def _first_unlisted(
-    users: DataFrame, preferences: DataFrame, catalog: DataFrame, length: int
-) -> DataFrame:
-    """Add `side`, `place` and `movie_id` of the first unlisted movies by catalog mean to `users`.
-
-    The order is the same for everyone. So the catalog is ranked once, and a person's list is the
-    first few ranks on the first page that their own titles don't take.
-    """
-    side = F.explode(F.lit(list(TOP_AND_BOTTOM)))
-    cost = F.when(F.col("side") == "top", -F.col("ratings_avg")).otherwise(F.col("ratings_avg"))
-    order = [cost, *most_rated_first()]
-    top, bottom = (
-        top_overall(catalog.withColumn("side", F.lit(name)), order, MOVIES_PER_PAGE, "rank")
-        for name in TOP_AND_BOTTOM
-    )
-    page = materialize(top.unionByName(bottom).select("side", "rank", "movie_id", "title"))
-
-    taken = lookup_join(preferences, page, "title").groupBy("user_id", "side")
-    lists = users.withColumn("side", side).join(
-        taken.agg(F.collect_set("rank").alias("taken")), ["user_id", "side"], "left"
-    )
-    ranks_taken = F.coalesce("taken", F.array())
-    depth = F.size(ranks_taken) + length
-    free = F.slice(F.array_except(F.sequence(F.lit(1), depth), ranks_taken), 1, length)
-    picks = lists.where(depth <= MOVIES_PER_PAGE).select("*", F.posexplode(free).alias("index", "rank"))
-    columns = [*users.columns, "side", "place", "movie_id"]
-    ranked = lookup_join(picks, page, ["side", "rank"]).withColumn("place", F.col("index") + 1)
-    if catalog.count() + length <= MOVIES_PER_PAGE:
-        return ranked.select(*columns)
-
-    # Whoever lists nearly all of the first page is ranked against the whole catalog instead.
-    deep = materialize(lists.where(depth > MOVIES_PER_PAGE).drop("taken"))
-    offered = unlisted_movies(keep_matching(preferences, deep, "user_id"), catalog)
-    rest = top_per_group(lookup_join(offered, deep, "user_id"), ["user_id", "side"], order, length)
-    return ranked.select(*columns).unionByName(rest.select(*columns))
-
-
-def _describe(ranked: DataFrame, catalog: DataFrame, score: Column | None = None) -> DataFrame:
-    figures = catalog.select("movie_id", "title", "ratings_count", "ratings_avg")
-    return lookup_join(ranked, figures, "movie_id").select(
-        "user_id",
-        "side",
-        "place",
-        "movie_id",
-        "title",
-        "score" if score is None else score.alias("score"),
-        "ratings_count",
-        "ratings_avg",
-    )

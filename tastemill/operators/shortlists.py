@@ -27,7 +27,7 @@ def shortlisted_scores(
     sides: Sequence[str],
     settings: Shortlists,
 ) -> DataFrame:
-    """Give nearly what `top_scores` gives. The scores themselves are exact and the lists are full."""
+    """Give nearly what `top_scores` gives. The scores are exact and the lists are full."""
     shortlist_length = settings.shortlist_factor * length
     leader_count = min(settings.most_leaders, math.isqrt(queries.count()) + 1)
     leaders = materialize(queries.orderBy(F.xxhash64("query_id")).limit(leader_count))
@@ -38,10 +38,8 @@ def shortlisted_scores(
     )
     shelves = lookup_join(shortlists.select("shelf", "target_id").distinct(), targets, "target_id")
     followers = materialize(_nearest_leaders(queries, leaders))
-    struck = materialize(
-        lookup_join(lookup_join(excluded, followers, "query_id"), shortlists, ["shelf", "target_id"])
-        .distinct()
-    )
+    placed = lookup_join(excluded, followers, "query_id")
+    struck = materialize(lookup_join(placed, shortlists, ["shelf", "target_id"]).distinct())
 
     # A query that excludes much of its shortlist would be served badly, and is ranked exactly.
     spare = (shortlist_length - length) / 2

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.sizing import spread_if_small
+from tastemill.partitioning import spread_if_small
 from tastemill.sources.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def nearest_titles(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     measured = near.withColumn("distance", F.call_function("levenshtein", "text", "known", bound))
     candidate = F.when(F.col("distance") >= 0, F.struct("distance", "movie"))
     nearest = measured.groupBy("title").agg(F.min(candidate).alias("best"))
-    return nearest.select("title", "best.movie.movie_id", "best.movie.suggested_title", "best.distance")
+    return nearest.select("title", "best.movie.*", "best.distance").drop("rarity")
 
 
 def _with_bound(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def _with_bound(typed: DataFrame, known: DataFrame) -> DataFrame:
     shortest = F.min_by("known", F.length("known"))
     guesses = known.withColumn("word", _words("known")).groupBy("word").agg(shortest.alias("known"))
     guessed = lookup_join(typed.withColumn("word", _words("text")), guesses, "word")
-    return guessed.groupBy("title", "text").agg(F.min(F.levenshtein("text", "known")).alias("bound"))
+    bound = F.min(F.levenshtein("text", "known"))
+    return guessed.groupBy("title", "text").agg(bound.alias("bound"))
 
 
 def _words(text: str) -> Column:

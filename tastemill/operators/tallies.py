@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import keep_matching
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
@@ -20,5 +19,5 @@ def add_to_tallies(
     additions = materialize(additions)
     values = [column for column in additions.columns if column != key]
     totals = (combine.get(column, F.sum(column)).alias(column) for column in values)
-    touched = keep_matching(store.read(name), additions, key)
+    touched = store.read(name, keys=additions.select(key))
     return store.upsert(name, additions.unionByName(touched).groupBy(key).agg(*totals), [key])

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill.functions.extremes import RANKED_SCHEMA, rank_tile
-from tastemill.operators.joins import lookup_join
+from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.operators.ranking import top_per_group
+from tastemill.partitioning import spread
 from tastemill.sources.scratch import materialize
 
 TOP = ("top",)
@@ -42,10 +43,12 @@ def top_scores(
     parts = max(math.ceil(queries.count() / QUERIES_PER_PART), 1)
     shelf = F.pmod(F.xxhash64("target_id"), shelves)
     every_shelf = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1)))
+    if excluded is not None:
+        excluded = keep_matching(excluded, targets, "target_id").withColumn("shelf", shelf)
     ranked = _rank_tiles(
         queries.withColumn("shelf", every_shelf),
         targets.withColumn("shelf", shelf),
-        None if excluded is None else excluded.withColumn("shelf", shelf),
+        excluded,
         queries.sparkSession.range(shelves).toDF("shelf").withColumn("parts", F.lit(parts)),
         length,
         sides,
@@ -62,7 +65,8 @@ def top_scores_on_shelves(
 ) -> DataFrame:
     """Like `top_scores`, but all inputs name a `shelf`, and each query visits only its own."""
     parts = queries.groupBy("shelf").agg(F.ceil(F.count("*") / QUERIES_PER_PART).alias("parts"))
-    return _rank_tiles(queries, targets, excluded, materialize(parts), length, sides).drop("priority")
+    ranked = _rank_tiles(queries, targets, excluded, materialize(parts), length, sides)
+    return ranked.drop("priority")
 
 
 def _rank_tiles(
@@ -77,16 +81,16 @@ def _rank_tiles(
     if excluded is None:
         visits = visits.withColumn("excluded", F.array().cast("array<bigint>"))
     else:
-        lists = excluded.groupBy("query_id", "shelf").agg(F.collect_set("target_id").alias("excluded"))
-        visits = visits.join(lists, ["query_id", "shelf"], "left")
+        # Only targets on the shelf are excluded, so no list is longer than a shelf.
+        visit = ["query_id", "shelf"]
+        lists = excluded.groupBy(visit).agg(F.collect_set("target_id").alias("excluded"))
+        visits = visits.join(lists, visit, "left")
     part = F.pmod(F.xxhash64("query_id"), "parts")
     visits = lookup_join(visits, parts, "shelf").withColumn("part", part)
 
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tiles = parts.select("shelf", every_part.alias("part"))
-    # A fixed number of tasks keeps Spark from merging tiles that are small in bytes but not in work.
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stocked = lookup_join(tiles.repartition(tasks, "shelf", "part"), targets, "shelf")
+    tiles = spread(parts.select("shelf", every_part.alias("part")), "shelf", "part")
+    stocked = lookup_join(tiles, targets, "shelf")
 
     def rank(queries: pa.Table, shelf: pa.Table) -> pa.Table:
         return rank_tile(queries, shelf, length, sides)

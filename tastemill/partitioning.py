@@ -1,8 +1,9 @@
-"""Size checks behind the choice of a join strategy or a number of tasks."""
+"""Size checks, and ways to divide rows evenly among tasks."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Input below this many bytes per core is too small for Spark to split over all cores by itself.
 _SMALL_BYTES_PER_CORE = 16 << 20
@@ -27,9 +28,31 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     return max(math.ceil(rows / most), busy_cores, 1)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's `spark.sql.shuffle.partitions`."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by `key` ahead of work that is large although its input is small.
+
+    Spark merges small shuffle partitions by their bytes, unless it is told how many to make.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over all cores ahead of costly per-row work; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
         return rows.repartition(cores, *key)
     return rows
+
+
+def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort like `orderBy`, but let a flood of equal rows spread over many tasks and files."""
+    # The source partition tells equal rows apart. A fixed number of ranges keeps Spark from merging
+    # theirs again, as it would because such rows compress to almost nothing.
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    ranged = marked.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*order)

@@ -192,13 +192,14 @@ def catalog_changes(
     old = catalog.select("movie_id", F.struct("title", "ratings_count").alias("old"))
     new = pick_top_movies(movies, stats, rules).select("movie_id", F.struct("title").alias("new"))
     has_left, has_entered = F.col("new").isNull(), F.col("old").isNull()
+    status = F.when(has_left, "left").when(has_entered, "entered").otherwise("stayed")
     return (
         old.join(new, "movie_id", "full")
         .join(stats, "movie_id", "left")
         .select(
             "movie_id",
             F.when(has_left, F.col("old.title")).otherwise(F.col("new.title")).alias("title"),
-            F.when(has_left, "left").when(has_entered, "entered").otherwise("stayed").alias("status"),
+            status.alias("status"),
             F.col("old.ratings_count").alias("old_count"),
             F.coalesce("ratings_count", F.lit(0)).alias("new_count"),
         )
@@ -261,7 +262,8 @@ def _movie_stages(movies: DataFrame, ratings: DataFrame, rules: CurationRules) -
     recent = released_after(movies, rules.after_year).select(
         "movie_id", F.when(is_eligible, _ELIGIBLE).otherwise(_RECENT).alias("as_recent")
     )
-    top = pick_top_movies(movies, stats, rules).select("movie_id", F.lit(_TOP_MOVIES).alias("as_top"))
+    chosen = pick_top_movies(movies, stats, rules)
+    top = chosen.select("movie_id", F.lit(_TOP_MOVIES).alias("as_top"))
     reached = F.coalesce("as_top", "as_recent", F.lit(_ALL))
     staged = stats.join(recent, "movie_id", "left").join(top, "movie_id", "left")
     return staged.select("movie_id", "ratings_count", reached.alias("reached"))

@@ -42,7 +42,9 @@ SELECT user_id, count(*) AS ratings_count, avg(rating) AS ratings_avg FROM curat
 
 TOP_RATINGS = f"{_SELECTION} SELECT * FROM curated"
 
-QUESTIONNAIRE_TITLES = f"{_SELECTION} SELECT {_PLACE} AS place, * FROM refreshed QUALIFY place <= 50"
+QUESTIONNAIRE_TITLES = f"""{_SELECTION}
+SELECT {_PLACE} AS place, * FROM refreshed QUALIFY place <= 50
+"""
 
 REFRESH_MOVIE_STATS = f"""
 WITH {CATALOG_SUBSET}

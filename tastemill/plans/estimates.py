@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import both_sides
-from tastemill.functions.sketches import frequent_items
-from tastemill.operators.joins import lookup_join
-from tastemill.sources.scratch import materialize
+from tastemill.operators.sketches import frequent_values
 from tastemill.sources.tables import read_table, read_tables
 
 
@@ -34,14 +32,13 @@ def approx_most_rated_movies(
     """
     movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
     # Counts err upwards, so more than 1 / share_over movies can seem to pass.
-    frequent = frequent_items(F.col("movie_id"), math.ceil(2 / share_over))
-    most_rated = materialize(
-        ratings.agg(F.count("*").alias("total"), frequent.alias("frequent"))
-        .select("total", F.inline("frequent").alias("movie_id", "count_estimate"))
+    frequent = frequent_values(ratings, F.col("movie_id"), math.ceil(2 / share_over))
+    return (
+        frequent.toDF("movie_id", "count_estimate", "total")
         .where(F.col("count_estimate") > F.col("total") * share_over)
+        .join(movies, "movie_id", "left")
+        .select("movie_id", "title", "count_estimate")
     )
-    titled = lookup_join(most_rated, movies.select("movie_id", "title"), "movie_id", "left")
-    return titled.select("movie_id", "title", "count_estimate")
 
 
 def approx_activity_quantiles(
@@ -50,6 +47,7 @@ def approx_activity_quantiles(
     """Estimate percentiles of the ratings per user and per movie, to within 0.01% in rank."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("count", shares, accuracy=10_000)
+    labelled = F.arrays_zip(F.lit(list(percents)), "estimates")
     return (
         read_table(spark, data_dir, "ratings")
         .select(both_sides())
@@ -57,10 +55,6 @@ def approx_activity_quantiles(
         .count()
         .groupBy("side")
         .agg(F.count("*").alias("ids_count"), estimates.alias("estimates"))
-        .select(
-            "side",
-            "ids_count",
-            F.inline(F.arrays_zip(F.lit(list(percents)), "estimates")).alias("pct", "count_estimate"),
-        )
+        .select("side", F.inline(labelled).alias("pct", "count_estimate"), "ids_count")
         .select("side", "pct", "ids_count", "count_estimate")
     )

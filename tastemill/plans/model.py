@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import unit_vector
-from tastemill.operators.examples import catalog_examples
+from tastemill.operators.examples import catalog_examples, marked_union
 from tastemill.operators.factorization import Factorization, fit, fit_movies, fold_in
 from tastemill.operators.model import RatingModel, error_metrics, with_dense_keys
 from tastemill.operators.preferences import (
@@ -58,7 +58,7 @@ def score_held_out(
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Predict every test row. A row is cold, and gets no score, if training lacks one of its ids."""
+    """Predict every test row. A row is cold, and has no score, if training lacks one of its ids."""
     train, test = catalog_split(spark, data_dir, split)
     scored = fit(train, settings).score(test)
     return scored.select(*test.columns, (F.col("status") != "scored").alias("is_cold"), "score")
@@ -231,9 +231,8 @@ def _fold_in_lists(
 
 def _train_and_test_errors(model: RatingModel, train: DataFrame, test: DataFrame) -> DataFrame:
     held_out = F.col("is_test")
-    both = train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
     square = F.pow(F.col("rating") - F.col("score"), 2)
-    return model.score(both).agg(
+    return model.score(marked_union(train, test)).agg(
         F.count_if(~held_out).alias("train_rows"),
         F.count(F.when(held_out, square)).alias("scored_rows"),
         F.sqrt(F.avg(F.when(~held_out, square))).alias("train_rmse"),

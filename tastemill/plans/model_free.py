@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import most_rated_first
 from tastemill.operators.audiences import shared_audiences
+from tastemill.operators.catalog_lists import (
+    best_and_worst_by_mean,
+    most_supported,
+    unlisted_movies,
+)
 from tastemill.operators.joins import lookup_join
-from tastemill.operators.preferences import listed_movies, resolved_ratings, valid_lists
+from tastemill.operators.preferences import valid_lists
 from tastemill.operators.ranking import top_per_group
-from tastemill.operators.recommend import best_and_worst_by_mean, report_lines, unlisted_movies
+from tastemill.operators.recommend import report_lines
 from tastemill.settings import LIKED_FROM, LIST_LENGTH
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
@@ -76,16 +80,5 @@ def co_liked_recommendations(
     """
     names = ("ratings", "preferences", "movie_catalog")
     ratings, preferences, catalog = read_tables(spark, data_dir, *names)
-    is_liked, lists = F.col("rating") >= liked_from, valid_lists(preferences)
-    # With each person's favorites in one partition, their sums are complete before any shuffle.
-    favorites = resolved_ratings(lists.where(is_liked), catalog)
-    favorites = favorites.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    supported = (
-        lookup_join(favorites, shared_audiences(ratings.where(is_liked), catalog), "movie_id")
-        .groupBy("user_id", F.col("neighbor_id").alias("movie_id"))
-        .agg(F.sum("shared_users").alias("support"))
-        .join(listed_movies(lists, catalog), ["user_id", "movie_id"], "left_anti")
-    )
-    described = lookup_join(supported, catalog.select("movie_id", "title", "ratings_count"), "movie_id")
-    best = top_per_group(described, ["user_id"], [F.desc("support"), *most_rated_first()], list_length)
-    return best.select("user_id", "place", "movie_id", "title", "support")
+    co_likes = shared_audiences(ratings.where(F.col("rating") >= liked_from), catalog)
+    return most_supported(valid_lists(preferences), catalog, co_likes, liked_from, list_length)

@@ -42,8 +42,9 @@ SELECT user_id, side, place,
        ) AS line
 FROM ranked
 UNION
-SELECT user_id, side, 0,
-       printf('%-40s  %-20s %-20s %-20s', 'Title', 'Predicted rating', 'Total Ratings', 'Avg rating')
+SELECT user_id, side, 0, printf(
+    '%-40s  %-20s %-20s %-20s', 'Title', 'Predicted rating', 'Total Ratings', 'Avg rating'
+)
 FROM ranked
 """
 

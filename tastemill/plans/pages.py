@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.pages import document_nodes, elements, first_matches, result_links
-from tastemill.operators.sizing import spread_if_small
+from tastemill.partitioning import spread_if_small
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
 

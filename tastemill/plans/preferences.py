@@ -33,7 +33,7 @@ def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the closest catalog title for each rated title that the catalog doesn't have."""
     preferences, catalog = read_tables(spark, data_dir, "preferences", "movie_catalog")
-    missed = (
+    missed = materialize(
         preferences.where(F.col("rating").isNotNull())
         .groupBy("title")
         .agg(F.count("*").alias("users_count"))

@@ -53,11 +53,11 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     The full movie table and the catalog are checked separately. Titles compare exactly.
     """
     movies, catalog = (
-        read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), "title", "movie_id")
+        read_table(spark, data_dir, name).withColumn("table_name", F.lit(name))
         for name in ("movies", "movie_catalog")
     )
     return (
-        movies.unionByName(catalog)
+        movies.unionByName(catalog, allowMissingColumns=True)
         .where(F.col("title").isNotNull())
         .groupBy("table_name", "title")
         .agg(

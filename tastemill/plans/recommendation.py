@@ -156,7 +156,8 @@ def _validate(store: TableStore, preferences: DataFrame) -> DataFrame:
 
 def _load(store: TableStore, report: str, lines: DataFrame, layout: Layout) -> DataFrame:
     checked = deliveries.check_lines(lines, layout)
-    return deliveries.accepted_rows(checked, store.replace(report, deliveries.file_tallies(checked)))
+    tallies = store.replace(report, deliveries.file_tallies(checked))
+    return deliveries.accepted_rows(checked, tallies)
 
 
 def _recommend(
@@ -169,11 +170,13 @@ def _recommend(
     settings: ModelSettings,
 ) -> DataFrame:
     """Train on the ratings and the valid lists, then store the metrics and the recommendations."""
-    catalog, history = materialize(catalog), materialize(rated_rows(ratings))
+    catalog = materialize(catalog)
     store.replace("unmatched_titles", unresolved_ratings(lists, catalog))
-    train, test = train_and_test(append_preferences(history, resolved_ratings(lists, catalog)), split)
+    examples = append_preferences(rated_rows(ratings), resolved_ratings(lists, catalog))
+    train, test = train_and_test(examples, split)
     model = fit(train, settings)
 
+    history = train.unionByName(test).where(F.col("origin") == "history")
     counted = {"catalog_rows": catalog, "rating_rows": history, "train_rows": train}
     counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in counted.items())
     metrics = store.replace("metrics", model.score(test).agg(*error_metrics()).select(*counts, "*"))

@@ -7,6 +7,7 @@ from tastemill.functions.ratings import both_sides, is_test
 from tastemill.operators.examples import (
     append_preferences,
     catalog_examples,
+    marked_union,
     rated_rows,
     train_and_test,
 )
@@ -41,12 +42,11 @@ def training_set(
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
     lists = valid_lists(given_or_stored(spark, data_dir, preferences))
     history = catalog_examples(ratings, catalog, active_over)
-    train, test = train_and_test(append_preferences(history, resolved_ratings(lists, catalog)), split)
+    examples = append_preferences(history, resolved_ratings(lists, catalog))
+    train, test = train_and_test(examples, split)
     store = TableStore(spark, output_dir)
     with store.transaction():
-        train = store.replace("train_rows", train).withColumn("is_test", F.lit(False))
-        test = store.replace("test_rows", test).withColumn("is_test", F.lit(True))
-    return train.unionByName(test)
+        return marked_union(store.replace("train_rows", train), store.replace("test_rows", test))
 
 
 def encode_rating_keys(
@@ -107,21 +107,17 @@ def baseline_metrics(spark: SparkSession, data_dir: str, *, split: Split = Split
     for side in ("user", "movie"):
         means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
         scored = lookup_join(scored, means, f"{side}_id", "left")
-    return (
-        scored.withColumn("both_means", F.col("user_mean") + F.col("movie_mean") - overall)
-        .withColumn("is_known", F.col("both_means").isNotNull())
-        .unpivot(["rating", "is_known"], ["movie_mean", "user_mean", "both_means"], "predictor", "mean")
-        .withColumn("score", F.when(F.col("is_known"), F.col("mean")))
-        .unionByName(
-            spark.range(1).select(
-                F.explode(F.lit(["movie_mean", "user_mean", "both_means"])).alias("predictor")
-            ),
-            allowMissingColumns=True,
-        )
-        .groupBy("predictor")
-        .agg(*error_metrics())
-        .drop("rating_variance")
-    )
+    movie_mean, user_mean = F.col("movie_mean"), F.col("user_mean")
+    both_means = movie_mean + user_mean - overall
+    predictors = {"movie_mean": movie_mean, "user_mean": user_mean, "both_means": both_means}
+    # All are measured on the rows that a model could score: those whose user and movie are known.
+    is_known = both_means.isNotNull()
+    results = [
+        F.struct(F.lit(name).alias("predictor"), *error_metrics(F.when(is_known, score)))
+        for name, score in predictors.items()
+    ]
+    metrics = scored.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return metrics.drop("rating_variance")
 
 
 def catalog_split(spark: SparkSession, data_dir: str, split: Split) -> tuple[DataFrame, DataFrame]:

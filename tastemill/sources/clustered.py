@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill.partitioning import evenly_sorted
 from tastemill.sources.store import TableStore
 
 _LEAST_BUCKETS = 16
@@ -19,10 +20,9 @@ _ROWS_PER_BUCKET = 200_000_000
 def write_clustered(store: TableStore, name: str, rows: DataFrame, key: str) -> None:
     """Replace the table `name` by `rows`, laid out by `key`."""
     buckets = max(math.ceil(rows.count() / _ROWS_PER_BUCKET), _LEAST_BUCKETS)
-    # Unlike a repartition, a rebalance lets Spark split a hot key's bucket over many tasks.
-    bucketed = rows.withColumn("bucket", _bucket(F.col(key), buckets)).hint("rebalance", "bucket")
+    ordered = evenly_sorted(rows.withColumn("bucket", _bucket(F.col(key), buckets)), "bucket", key)
     with store.replace_files(name) as folder:
-        bucketed.sortWithinPartitions("bucket", key).write.partitionBy("bucket").parquet(folder)
+        ordered.write.partitionBy("bucket").parquet(folder)
         store.notes[name] = {"key": key, "buckets": buckets, "schema": rows.schema.jsonValue()}
 
 

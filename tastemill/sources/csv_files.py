@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import most_rated_first
+from tastemill.partitioning import evenly_sorted
 from tastemill.sources.tables import SCHEMAS
 
 _DIALECT = {
@@ -14,7 +15,6 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
@@ -26,10 +26,9 @@ def write_movies(catalog: DataFrame, folder: str) -> None:
 
 def write_ratings(ratings: DataFrame, folder: str) -> None:
     """Write user, movie, rating and time to a new folder, oldest first and with nulls first."""
-    # As the last sort key, the source partition lets a flood of equal rows spread over many files.
-    marked = ratings.withColumn("_source", F.spark_partition_id())
-    ordered = marked.orderBy("rated_at", "user_id", "movie_id", "rating", "_source")
-    fields = ordered.select("user_id", "movie_id", "rating", "rated_at")
+    ordered = evenly_sorted(ratings, "rated_at", "user_id", "movie_id", "rating")
+    # The cast keeps microseconds, which the CSV writer's own time format would drop.
+    fields = ordered.select("user_id", "movie_id", "rating", F.col("rated_at").cast("string"))
     fields.write.options(**_DIALECT).csv(folder)
 
 

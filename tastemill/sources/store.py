@@ -50,15 +50,38 @@ class TableStore:
             raise KeyError(f"There is no table {name!r} in {self.root}")
         return [f"{self.root}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table as it is now. Later writes don't affect the returned DataFrame."""
+    def superseded_folders(self) -> list[str]:
+        """List the folders of earlier versions and of stopped runs.
+
+        They can be expired once no job writes to the store and their last readers have finished.
+        """
+        present = (
+            f"{self.root}/{name}/{folder}"
+            for name in self
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+        )
+        return sorted(set(present).difference(*map(self.folders, self)))
+
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """Read a table as it is now. Later writes don't affect the returned DataFrame.
+
+        With `keys`, a table of some values of the unique key, only those rows are read.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
         first, *later = self.folders(name)
         table = self._manifest["tables"][name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        if "key" in table and later:
-            changes = [reader.parquet(folder) for folder in later]
-            return _apply_upserts(reader.parquet(first), changes, table["key"])
-        return reader.parquet(first, *later)
+        if not later or "key" not in table:
+            return wanted(reader.parquet(first, *later))
+
+        steps = (reader.parquet(path).withColumn("_step", F.lit(n)) for n, path in enumerate(later))
+        base, changes = wanted(reader.parquet(first)), wanted(reduce(DataFrame.union, steps))
+        newest = F.max_by(F.struct(*base.columns), "_step").alias("row")
+        changed = changes.groupBy(table["key"]).agg(newest).select("row.*")
+        return changed.unionByName(base.join(changes, table["key"], "left_anti"))
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """Read a table, or no rows with the columns of `like` if it doesn't exist yet."""
@@ -127,10 +150,3 @@ class TableStore:
         if not names:
             return {"version": 0, "tables": {}, "notes": {}}
         return json.loads(files.read_text(self.spark, f"{folder}/{max(names)}"))
-
-
-def _apply_upserts(base: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
-    numbered = (rows.withColumn("_step", F.lit(step)) for step, rows in enumerate(upserts))
-    changes = reduce(DataFrame.unionByName, numbered)
-    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*base.columns), "_step").alias("row"))
-    return newest.select("row.*").unionByName(base.join(changes, key, "left_anti"))

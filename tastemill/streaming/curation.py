@@ -103,7 +103,8 @@ def stream_curated_ratings(
 
         newly_active = drop_matching(active, active_before, "user_id")
         released = keep_matching(store.read_or_empty("held_ratings", rows), newly_active, "user_id")
-        store.append("curated_ratings", keep_matching(rows, active, "user_id").unionByName(released))
+        passing = keep_matching(rows, active, "user_id")
+        store.append("curated_ratings", passing.unionByName(released))
         store.append("held_ratings", drop_matching(rows, active, "user_id"))
 
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)

@@ -13,7 +13,6 @@ from tastemill.operators.joins import keep_matching
 from tastemill.operators.model import RatingModel, error_metrics
 from tastemill.plans.training_data import catalog_split
 from tastemill.settings import ACTIVE_OVER, ModelSettings, Pace, Split
-from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_tables, stream_table
 from tastemill.streaming.runner import run_stream
@@ -39,7 +38,7 @@ def stream_score_requests(
     model = RatingModel.load(store)
 
     def answer(requests: DataFrame) -> None:
-        store.append("answers", model.score(materialize(requests.drop("requested_at"))))
+        store.append("answers", model.score(requests.drop("requested_at")))
 
     requests = stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
     run_stream("score_requests", requests, store, answer, pace)
@@ -70,13 +69,15 @@ def stream_refresh_model(
     store = TableStore(spark, output_dir)
     if "model_versions" not in store:
         with store.transaction():
-            store.replace("catalog_ratings", latest_versions(keep_matching(ratings, catalog, "movie_id")))
+            history = keep_matching(ratings, catalog, "movie_id")
+            store.replace("catalog_ratings", latest_versions(history))
             store.notes.update(model_version=0, pending_changes=0)
             _publish_version(store, split, settings, start=None)
 
     def take_in(updates: DataFrame) -> None:
         relevant = keep_matching(updates, catalog, "movie_id")
-        store.notes["pending_changes"] += merge_rating_updates(store, "catalog_ratings", relevant).count()
+        changes = merge_rating_updates(store, "catalog_ratings", relevant)
+        store.notes["pending_changes"] += changes.count()
         if store.notes["pending_changes"] >= max(refresh_share * store.notes["train_rows"], 1):
             warm = replace(settings, iterations=refresh_iterations)
             _publish_version(store, split, warm, start=RatingModel.load(store))

@@ -33,7 +33,8 @@ def run_stream(
             handle(batch)
             store.notes[progress] = number
 
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    interval = pace.poll_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_batch).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
     try:

@@ -96,7 +96,7 @@ PAGES = [
 
 
 def odd_tables():
-    """Return the rows of every input table. One user and one movie each hold a third of the rows."""
+    """Return the rows of every input table. One user and one movie have a third of the ratings."""
     rng = random.Random(7)
     titles = _ODD_TITLES + [f"Film {number} ({2012 + number % 12})" for number in range(53)]
     ids = [*range(-2, len(titles) - 3), HOT_MOVIE]
@@ -109,6 +109,7 @@ def odd_tables():
         for movie, title, genres, _ in movies[1:60] + movies[-1:] + [(777, "Unrated", "", None)]
     ]
     ratings = _ratings(rng, ids)
+    requested = [row[:2] for row in ratings[:200]] + [(-5, 1), (1, 777), (-5, 777)]
     return {
         "movies": movies,
         "movie_catalog": catalog,
@@ -118,12 +119,10 @@ def odd_tables():
         "preferences": _preferences(rng, sorted({row[1] for row in catalog})),
         "movie_lines": _movie_lines(catalog),
         "rating_lines": _rating_lines(ratings),
-        "score_requests": [
-            (number, user, movie, _time(rng))
-            for number, (user, movie, *_) in enumerate(ratings[:200] + [(-5, 1), (1, 777), (-5, 777)])
-        ],
+        "score_requests": [(number, *pair, _time(rng)) for number, pair in enumerate(requested)],
         "page_captures": [
-            (number, "https://search.example/", _time(rng), html) for number, html in enumerate(PAGES)
+            (number, "https://search.example/", _time(rng), html)
+            for number, html in enumerate(PAGES)
         ],
     }
 
@@ -184,8 +183,9 @@ def _preferences(rng, titles):
 
     typos = ["harbor", "Film 7 (2091)", "Fiml 11 (2023)", "CAFÉ (2018)", "Long " * 190, "x"]
     unknown = typos + [f"Unknown {number}" for number in range(300)]
+    ordinary = [answers(user, rng.sample(titles, 25), stars(15)) for user in range(45, 55)]
     return [
-        *(row for user in range(45, 55) for row in answers(user, rng.sample(titles, 25), stars(15))),
+        *(row for rows in ordinary for row in rows),
         *answers(1001, titles, stars(9)),
         *answers(1002, titles[:12], []),
         *answers(1003, titles[:12], stars(9) + [5.25]),
@@ -219,4 +219,5 @@ def _movie_lines(catalog):
 
 def _rating_lines(ratings):
     plain = [f"{user},{movie},{rating}" for user, movie, rating, _ in ratings if rating is not None]
-    return _numbered(a=plain, b=_GOOD_RATING_LINES, c=["1,2,3", *_BAD_RATING_LINES], d=[""], e=["x"])
+    mixed = ["1,2,3", *_BAD_RATING_LINES]
+    return _numbered(a=plain, b=_GOOD_RATING_LINES, c=mixed, d=[""], e=["x"])

@@ -101,7 +101,7 @@ def session_settings(spark, settings):
 
 @contextmanager
 def stop_at_publication(number, published=False):
-    """Expect the block's job to be stopped just before, or just after, its n-th transaction ends."""
+    """Stop the block's job just before, or just after, its n-th transaction is published."""
     create_text, calls = files.create_text, []
 
     def create_or_stop(*arguments):

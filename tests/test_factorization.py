@@ -33,12 +33,8 @@ def vectors(side):
 
 
 def loss(rows, users, movies):
-    return np.mean(
-        [
-            (rating - users[u] @ movies[m]) ** 2 + 0.1 * (users[u] @ users[u] + movies[m] @ movies[m])
-            for u, m, rating in rows
-        ]
-    )
+    terms = ((users[user], movies[movie], rating) for user, movie, rating in rows)
+    return np.mean([(rating - u @ v) ** 2 + 0.1 * (u @ u + v @ v) for u, v, rating in terms])
 
 
 def best_vectors(rows, others):
@@ -53,7 +49,8 @@ def best_vectors(rows, others):
 
 def assert_close(actual, expected):
     assert actual.keys() == expected.keys()
-    np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=1e-3)
+    for key, vector in expected.items():
+        np.testing.assert_allclose(actual[key], vector, atol=1e-3)
 
 
 def test_user_vectors_are_the_best_for_the_movie_vectors(ratings, model):
@@ -105,7 +102,14 @@ def test_hot_user_is_split_and_still_gets_a_near_best_vector(spark, monkeypatch)
     assert tuples(rating_tiles.RatingTiles(ratings).sharded_users) == [(1, 6000)]
     users = fold_in(ratings, stored, 0.1)
     assert_same_rows(users.drop("factors"), [(1, 6000), (2, 1)])
-    assert loss(rows, vectors(users), movies) < 1.0001 * loss(rows, best_vectors(rows, movies), movies)
+    least = loss(rows, best_vectors(rows, movies), movies)
+    assert loss(rows, vectors(users), movies) < 1.0001 * least
+
+
+def test_junk_rating_leaves_the_vectors_finite(spark, ratings):
+    junk = spark.createDataFrame([(9, 4, 1e300), (-5, -5, -1e300), (-6, -6, 0.0)], ratings.schema)
+    spoiled = fit(ratings.union(junk), ModelSettings(iterations=8))
+    assert np.isfinite([row.factors for row in spoiled.factors().collect()]).all()
 
 
 def test_reloaded_model_scores_by_dot_product(spark, model, output_dir):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tastemill.operators import audiences, recommend
+from tastemill.operators import audiences, catalog_lists
 from tastemill.plans import model_free
 from tastemill.sources.store import TableStore
 from tests.support import assert_matches_sql, tuples
@@ -22,7 +22,7 @@ from tests.support import assert_matches_sql, tuples
     ],
 )
 def test_catalog_larger_than_a_page(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(recommend, "MOVIES_PER_PAGE", 33)
+    monkeypatch.setattr(catalog_lists, "MOVIES_PER_PAGE", 33)
     monkeypatch.setattr(audiences, "MOVIES_PER_BLOCK", 16)
     monkeypatch.setattr(audiences, "MOST_ROWS_PER_PART", 500)
     assert_matches_sql(job(spark, odd_dir), job, odd_dir)

@@ -17,7 +17,8 @@ def test_number_rows_equals_a_window(spark):
 
 
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
-    contents = {name: [f"{name} {n}" * (n % 3) for n in range(500)] for name in ("a b+%.csv", "z.csv")}
+    names = ("a b+%.csv", "z.csv")
+    contents = {name: [f"{name} {n}" * (n % 3) for n in range(500)] for name in names}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     expected = [

@@ -113,10 +113,11 @@ def test_all_raters_get_unrated_movies_and_shortlists_find_the_same(spark, mediu
         FROM ratings WHERE rating IS NOT NULL QUALIFY count(*) OVER (PARTITION BY movie_id) > 10
     ) GROUP BY user_id HAVING count(*) > 20
     """
+    users = tuples(duckdb_table(medium_dir, active))
     rated = set(tuples(duckdb_table(medium_dir, "SELECT user_id, movie_id FROM ratings")))
     for rows, per_user in ((exact, 20), (near, 40)):
         assert_in_order(rows)
-        assert_same_rows([row[:1] for row in rows], tuples(duckdb_table(medium_dir, active)) * per_user)
+        assert_same_rows([row[:1] for row in rows], users * per_user)
         assert not rated & {(row.user_id, row.movie_id) for row in rows}
 
     best = {(row.user_id, row.movie_id) for row in exact}

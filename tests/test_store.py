@@ -20,6 +20,7 @@ def test_replace_and_append(spark, output_dir):
     store.append("numbers", spark.range(6, 7))
     assert_same_rows(TableStore(spark, output_dir).read("numbers"), [(5,), (6,), (6,)])
     assert old.count() == 3
+    assert spark.read.parquet(*store.superseded_folders()).count() == 3
 
 
 def test_failed_transaction_publishes_nothing(spark, output_dir):
@@ -49,6 +50,7 @@ def test_upserts_keep_the_newest_row_and_few_folders(spark, output_dir, monkeypa
         store.upsert("steps", spark.range(step, step + 3).withColumn("step", F.lit(step)), ["id"])
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert_same_rows(store.read("steps"), expected.items())
+        assert tuples(store.read("steps", keys=spark.range(2, 3))) == [(2, expected[2])]
         assert len(store.folders("steps")) < 4
 
 

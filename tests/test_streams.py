@@ -50,12 +50,14 @@ def test_every_line_is_passed_on_or_set_aside_once(spark, odd_dir, tmp_path, out
     assert_matches_sql(tallies, job, odd_dir)
     store = TableStore(spark, output_dir)
     assert_matches_sql(store.read("bad_rating_lines"), bad_rating_lines, odd_dir)
-    assert store.read("delivered_ratings").count() == sum(row.good_count for row in tallies.collect())
+    good_count = sum(row.good_count for row in tallies.collect())
+    assert store.read("delivered_ratings").count() == good_count
 
 
 def test_every_unmatched_title_is_reported_once(spark, odd_dir, tmp_path, output_dir):
     job = intake.stream_preference_intake
-    assert_matches_sql(run_with_stops(spark, tmp_path, output_dir, job, "preferences"), job, odd_dir)
+    verdicts = run_with_stops(spark, tmp_path, output_dir, job, "preferences")
+    assert_matches_sql(verdicts, job, odd_dir)
     reported = TableStore(spark, output_dir).read("unmatched_titles")
     assert_matches_sql(reported, unmatched_titles, odd_dir)
 

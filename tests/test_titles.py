@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.report_lines import HEADING_LINE, movie_line
 from tastemill.functions.titles import second_bracket, title_year, year_failure
 from tastemill.plans.curation import backfill_movie_year
-from tests.support import assert_same_rows, tuples, write_tables
+from tests.support import assert_same_rows, write_tables
 
 CASES = [
     ("Harbor (2016)", 2016, None, None),
@@ -39,7 +39,7 @@ def test_backfill_spares_exempt_movies_and_titles_without_a_group(spark, tmp_pat
     titles = ["A (2016)", "B (x)", "C", "D (2016)"]
     movies = [(number, title, None, 1999) for number, title in enumerate(titles)]
     filled = backfill_movie_year(spark, write_tables(tmp_path, movies=movies), exempt_ids=(3,))
-    assert dict(tuples(filled.select("movie_id", "movie_year"))) == {0: 2016, 1: None, 2: 1999, 3: 1999}
+    assert_same_rows(filled.select("movie_id", "movie_year"), enumerate([2016, None, 1999, 1999]))
 
 
 def test_report_lines_pad_but_never_cut(spark):

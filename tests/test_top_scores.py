@@ -48,7 +48,7 @@ def test_exact_lists_with_ties_and_exclusions(spark, monkeypatch, shelf, part):
 @pytest.mark.usefixtures("either_join")
 def test_shortlists_are_near_exact_and_never_short(spark):
     rng = np.random.default_rng(0)
-    queries, targets = (rng.integers(-99, 100, (rows, 4)) + [300.0, 0, 0, 0] for rows in (400, 2000))
+    queries, targets = (rng.integers(-99, 100, (n, 4)) + [300.0, 0, 0, 0] for n in (400, 2000))
     excluded = [tuple(pair) for pair in rng.integers(0, (400, 2000), (9000, 2)).tolist()]
     excluded += [(0, target) for target in np.argsort(targets @ queries[0])[-900:].tolist()]
     tables = as_tables(spark, queries, targets, excluded)

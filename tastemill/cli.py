@@ -29,9 +29,13 @@ _READERS: dict[Any, dict[str, Any]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, show its first rows, and list what is stored."""
     jobs = all_jobs()
-    given = vars(_parser(jobs).parse_args(arguments))
+    parser = _parser(jobs)
+    given = vars(parser.parse_args(arguments))
     name, output_dir = given["job"], given["output_dir"]
-    keywords = _keywords(jobs[name], given)
+    try:
+        keywords = _keywords(jobs[name], given)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -60,7 +64,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("output_dir", nargs="?", help="where to store; without it, nothing is")
+        command.add_argument("output_dir", nargs="?", help="folder for the results to keep")
         for option, kind, default in _options(job):
             flag, reader = "--" + option.replace("_", "-"), _READERS[kind]
             command.add_argument(flag, default=default, help="default: %(default)s", **reader)

@@ -4,7 +4,8 @@ This is the one step of reading a page that needs a stack. It follows the source
 invented or moved, an end tag closes everything opened inside it, and a stray one is ignored.
 """
 
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,29 +14,28 @@ from pyspark.sql import functions as F
 TEXT_NODE = "#text"
 
 # HTML's elements that have no content, and those that end an open paragraph.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote dd details div dl dt fieldset figure footer form header hr "
-    "li main nav ol p pre section table tbody td tfoot th tr ul".split()
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_BLOCKS = set(
+    "address article aside blockquote dd details div dl dt fieldset figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split()
 )
 
-# Elements whose end tag may be left out, each with the start tags that end it.
-_ENDED_BY = {
-    "head": {"body"},
-    "p": _BLOCKS,
-    "a": {"a"},
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "option": {"option", "optgroup"},
-    "optgroup": {"optgroup"},
-    "thead": {"tbody", "tfoot"},
-    "tbody": {"tbody", "tfoot"},
-    "tr": {"tr", "tbody", "tfoot"},
-    "td": {"td", "th", "tr", "tbody", "tfoot"},
-    "th": {"td", "th", "tr", "tbody", "tfoot"},
-} | dict.fromkeys(_HEADINGS, _HEADINGS)
+# End tags that pages may leave out. A start tag of the first set ends the innermost open element of
+# the second, unless an element of the third is open inside that one.
+_IMPLIED_ENDS = [
+    ({"body"}, {"head"}, set()),
+    (_BLOCKS, {"p"}, {"button"}),
+    ({"a"}, {"a"}, {"table"}),
+    ({"li"}, {"li"}, {"ul", "ol", "menu"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"option", "optgroup"}, {"option"}, {"select"}),
+    ({"optgroup"}, {"optgroup"}, {"select"}),
+    ({"td", "th"}, {"td", "th"}, {"table"}),
+    ({"tr"}, {"tr"}, {"table"}),
+    ({"tbody", "tfoot"}, {"thead", "tbody"}, {"table"}),
+]
+
+_Node = tuple[int | None, int, int]
 
 
 def nest(names: Column) -> Column:
@@ -54,28 +54,30 @@ def nest(names: Column) -> Column:
     return nest_pages(names)
 
 
-def _nest_page(names: list[str]) -> list[tuple[int | None, int, int]]:
-    nodes: list[tuple[int | None, int, int]] = []
+def _nest_page(names: Iterable[str]) -> list[_Node]:
+    nodes: list[_Node] = []
     stack: list[tuple[str, int]] = []
-    open_count: Counter[str] = Counter()
+    open_depths: defaultdict[str, list[int]] = defaultdict(lambda: [0])
+
+    def innermost(wanted: Iterable[str]) -> int:
+        return max([open_depths[name][-1] for name in wanted], default=0)
 
-    def close_innermost() -> str:
-        name, node_id = stack.pop()
-        open_count[name] -= 1
-        nodes[node_id - 1] = (*nodes[node_id - 1][:2], len(nodes))
-        return name
+    def close_from(depth: int) -> None:
+        while len(stack) >= depth > 0:
+            name, node_id = stack.pop()
+            open_depths[name].pop()
+            nodes[node_id - 1] = (*nodes[node_id - 1][:2], len(nodes))
 
     for name in names:
         if name.startswith("/"):
-            while open_count[name[1:]] and close_innermost() != name[1:]:
-                pass
+            close_from(open_depths[name[1:]][-1])
             continue
-        while stack and name in _ENDED_BY.get(stack[-1][0], ()):
-            close_innermost()
+        for starts, ended, shields in _IMPLIED_ENDS:
+            if name in starts and (depth := innermost(ended)) and depth > innermost(shields):
+                close_from(depth)
         nodes.append((stack[-1][1] if stack else None, len(stack) + 1, len(nodes) + 1))
         if name != TEXT_NODE and name not in _VOID:
             stack.append((name, len(nodes)))
-            open_count[name] += 1
-    while stack:
-        close_innermost()
+            open_depths[name].append(len(stack))
+    close_from(1)
     return nodes

@@ -40,17 +40,16 @@ _ITERATIONS_WITHOUT_MOMENTUM = 5
 class Factorization:
     """A fit in progress.
 
-    `ratings` must not hold null ratings; repeated rows count as often as they occur. With `start`,
-    an earlier model of the same rank, the fit goes on from that model's movie vectors.
+    With `start`, an earlier model of the same rank, it goes on from that model's movie vectors.
     """
 
     def __init__(
-        self, ratings: DataFrame, settings: ModelSettings, start: RatingModel | None = None
+        self, tiles: RatingTiles, settings: ModelSettings, start: RatingModel | None = None
     ) -> None:
         self._regularization = settings.regularization
         self._iterations = 0
-        self._tiles = RatingTiles(ratings)
-        movies = materialize(_starting_movies(self._tiles.links, settings, start))
+        self._tiles = tiles
+        movies = materialize(_starting_movies(tiles.links, settings, start))
         self._counts = movies.select("movie_id", "rows_count")
         at_rest = F.array_repeat(F.lit(0).cast("float"), settings.rank).alias("last_move")
         self._movies = _movie_vectors(movies, at_rest)
@@ -80,13 +79,14 @@ class Factorization:
 def fit(
     ratings: DataFrame, settings: ModelSettings, start: RatingModel | None = None
 ) -> RatingModel:
-    """Run a whole `Factorization` and return its model."""
-    return Factorization(ratings, settings, start).iterate_until(settings.iterations).model()
+    """Fit a model to non-null ratings. Repeated rows count as often as they occur."""
+    factorization = Factorization(RatingTiles(ratings), settings, start)
+    return factorization.iterate_until(settings.iterations).model()
 
 
 def fit_movies(ratings: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Run a whole `Factorization` and return only its movie vectors."""
-    return Factorization(ratings, settings).iterate_until(settings.iterations).movies()
+    """Like `fit`, but return only the movie vectors."""
+    return Factorization(RatingTiles(ratings), settings).iterate_until(settings.iterations).movies()
 
 
 def fold_in(ratings: DataFrame, movies: DataFrame, regularization: float) -> DataFrame:

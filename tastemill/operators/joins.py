@@ -37,7 +37,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
 
     salts = _salts_per_key(rows, key)
-    return _salt(rows, salts).join(_replicate(lookup, salts), [*key, _SALT], how).drop(_SALT)
+    return _join_salted(_shuffle_salted(rows, key, salts), lookup, key, salts, how)
 
 
 def keep_matching(rows: DataFrame, selection: DataFrame, *key: str) -> DataFrame:
@@ -64,9 +64,9 @@ def repeated_join(
         return
 
     salts = _salts_per_key(rows, [on])
-    prepared = spread(_salt(rows, salts), on, _SALT).sortWithinPartitions(on, _SALT).persist()
+    prepared = _shuffle_salted(rows, [on], salts).sortWithinPartitions(on, _SALT).persist()
     try:
-        yield lambda lookup: prepared.join(_replicate(lookup, salts), [on, _SALT]).drop(_SALT)
+        yield lambda lookup: _join_salted(prepared, lookup, [on], salts, "inner")
     finally:
         prepared.unpersist()
 
@@ -84,11 +84,14 @@ def _salts_per_key(rows: DataFrame, key: list[str]) -> Column:
     return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
 
 
-def _salt(rows: DataFrame, salts: Column) -> DataFrame:
+def _shuffle_salted(rows: DataFrame, key: list[str], salts: Column) -> DataFrame:
     # The partition id separates even identical rows and, unlike a random number, is the same when
     # a lost task runs again.
-    return rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    return spread(rows.withColumn(_SALT, F.spark_partition_id() % salts), *key, _SALT)
 
 
-def _replicate(lookup: DataFrame, salts: Column) -> DataFrame:
-    return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+def _join_salted(
+    salted: DataFrame, lookup: DataFrame, key: list[str], salts: Column, how: str
+) -> DataFrame:
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*key, _SALT], how).drop(_SALT)

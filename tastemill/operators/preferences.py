@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import off_step, out_of_range
 from tastemill.operators.joins import keep_matching, lookup_join
+from tastemill.sources.scratch import materialize_if_large
 from tastemill.sources.tables import SCHEMAS, read_table
 
 LEAST_RATED = 10
@@ -57,7 +58,8 @@ def verdicts(preferences: DataFrame) -> DataFrame:
 
 def valid_lists(preferences: DataFrame) -> DataFrame:
     """Keep the rows of the lists that are valid."""
-    return keep_matching(preferences, verdicts(preferences).where("is_valid"), "user_id")
+    valid_users = verdicts(preferences).where("is_valid")
+    return materialize_if_large(keep_matching(preferences, valid_users, "user_id"))
 
 
 def match_titles(preferences: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Input below this many bytes per core is too small for Spark to split over all cores by itself.
-_SMALL_BYTES_PER_CORE = 16 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,12 +18,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether `rows` is too small for Spark to split it over all cores by itself."""
+    return estimated_bytes(rows) < _cores(rows.sparkSession) * _SMALL_BYTES_PER_CORE
+
+
 def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     """Choose how many tasks share `rows` rows.
 
     No task averages more than `most` rows. Idle cores are used while each gets `least` rows.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
+    busy_cores = min(_cores(spark), math.ceil(rows / least))
     return max(math.ceil(rows / most), busy_cores, 1)
 
 
@@ -43,10 +47,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def spread_if_small(rows: DataFrame, *key: str) -> DataFrame:
     """Spread a small input over all cores ahead of costly per-row work; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, *key)
-    return rows
+    return rows.repartition(_cores(rows.sparkSession), *key) if is_small(rows) else rows
 
 
 def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
@@ -56,3 +57,7 @@ def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
     marked = rows.withColumn("_source", F.spark_partition_id())
     ranged = marked.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
     return ranged.drop("_source").sortWithinPartitions(*order)
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

@@ -14,6 +14,7 @@ from tastemill.operators.ranking import number_in_file_order
 from tastemill.settings import ACTIVE_OVER
 from tastemill.sources import csv_files
 from tastemill.sources.clustered import read_clustered, write_clustered
+from tastemill.sources.scratch import materialize_if_large
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, read_tables
 
@@ -91,8 +92,10 @@ def export_ratings_csv(
     Returns the records as they read back.
     """
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
+    # Sorting reads its input twice: once to choose the ranges.
+    subset = materialize_if_large(curated_ratings(ratings, catalog, active_over))
     with TableStore(spark, output_dir).replace_files("ratings_csv") as folder:
-        csv_files.write_ratings(curated_ratings(ratings, catalog, active_over), folder)
+        csv_files.write_ratings(subset, folder)
     return _with_place(csv_files.read_ratings(spark, folder))
 
 

@@ -20,6 +20,7 @@ from tastemill.operators.preferences import (
     valid_lists,
 )
 from tastemill.operators.ranking import top_overall
+from tastemill.operators.rating_tiles import RatingTiles
 from tastemill.operators.recommend import best_and_worst, model_lists
 from tastemill.operators.top_scores import TOP, top_scores
 from tastemill.plans.training_data import catalog_split
@@ -109,9 +110,9 @@ def tune_rating_model(
     Each rank is fitted once and measured along the way. Ties go to the cheaper setting.
     """
     train, test = catalog_split(spark, data_dir, split)
-    trials = []
+    tiles, trials = RatingTiles(train), []
     for rank in sorted(set(ranks)):
-        factorization = Factorization(train, ModelSettings(rank, regularization=regularization))
+        factorization = Factorization(tiles, ModelSettings(rank, regularization=regularization))
         for iterations in sorted(set(iteration_counts)):
             model = factorization.iterate_until(iterations).model()
             setting = F.lit(rank).alias("model_rank"), F.lit(iterations).alias("iterations")
@@ -183,7 +184,7 @@ def recommend_for_newcomers(
 
     Works on `output_dir` as `fold_in_new_users` does, and adds `newcomer_recommendations`.
     """
-    lists = materialize(valid_lists(given_or_stored(spark, data_dir, preferences)))
+    lists = valid_lists(given_or_stored(spark, data_dir, preferences))
     store = TableStore(spark, output_dir)
     model = _fold_in_lists(store, data_dir, lists, settings)
     ranked = best_and_worst(model, lists, read_table(spark, data_dir, "movie_catalog"), list_length)

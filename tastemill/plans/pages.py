@@ -60,7 +60,7 @@ def search_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def result_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often and how high each host appears in the results. Relative links have no host."""
+    """Rank the hosts that results point to, with their best and mean place on the page."""
     host = F.lower(F.regexp_extract("href", "(?i)^https?://([^/?#:]*)", 1))
     return (
         result_links(_read_pages(spark, data_dir))
@@ -72,6 +72,7 @@ def result_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("place").alias("avg_place"),
         )
         .where(F.col("host") != "")
+        .orderBy(F.desc("results_count"), "host")
     )
 
 

@@ -36,7 +36,7 @@ from tastemill.settings import (
     Split,
 )
 from tastemill.sources import csv_files
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_if_large
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
 
@@ -151,7 +151,7 @@ def approx_recommendations(
 
 def _validate(store: TableStore, preferences: DataFrame) -> DataFrame:
     invalid = store.replace("invalid_users", verdicts(preferences).where(~F.col("is_valid")))
-    return drop_matching(preferences, invalid, "user_id")
+    return materialize_if_large(drop_matching(preferences, invalid, "user_id"))
 
 
 def _load(store: TableStore, report: str, lines: DataFrame, layout: Layout) -> DataFrame:

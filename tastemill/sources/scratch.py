@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.partitioning import is_small
 from tastemill.sources.files import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -23,6 +24,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Prepare `rows` for being read several times. Small rows are cheaper to compute again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Return an unused path in the scratch space."""
     return f"{_scope.get() or _shared_folder(spark)}/tastemill-{uuid4().hex}"

@@ -73,15 +73,14 @@ class TableStore:
 
         first, *later = self.folders(name)
         table = self._manifest["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        if not later or "key" not in table:
-            return wanted(reader.parquet(first, *later))
-
-        steps = (reader.parquet(path).withColumn("_step", F.lit(n)) for n, path in enumerate(later))
-        base, changes = wanted(reader.parquet(first)), wanted(reduce(DataFrame.union, steps))
-        newest = F.max_by(F.struct(*base.columns), "_step").alias("row")
-        changed = changes.groupBy(table["key"]).agg(newest).select("row.*")
-        return changed.unionByName(base.join(changes, table["key"], "left_anti"))
+        read = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet
+        if later and "key" in table:
+            steps = (read(path).withColumn("_step", F.lit(step)) for step, path in enumerate(later))
+            changes = wanted(reduce(DataFrame.union, steps))
+            rows = _overlay(wanted(read(first)), changes, table["key"])
+        else:
+            rows = wanted(read(first, *later))
+        return rows.where(f"NOT ({table['deleted']})") if table.get("deleted") else rows
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """Read a table, or no rows with the columns of `like` if it doesn't exist yet."""
@@ -105,11 +104,16 @@ class TableStore:
             self._manifest["tables"][name]["schema"] = rows.schema.jsonValue()
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert `rows`, replacing stored rows with the same key. Keys are unique and not null."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], deleted: str | None = None
+    ) -> DataFrame:
+        """Insert `rows`, replacing stored rows with the same key. Keys are unique and not null.
+
+        A row that meets the SQL condition `deleted` removes its key from the table instead.
+        """
         with self.transaction():
             written = self.append(name, rows)
-            self._manifest["tables"][name]["key"] = list(key)
+            self._manifest["tables"][name].update(key=list(key), deleted=deleted)
             if len(self.folders(name)) >= MAX_UPSERT_FOLDERS:
                 self.replace(name, self.read(name))
         return written
@@ -150,3 +154,10 @@ class TableStore:
         if not names:
             return {"version": 0, "tables": {}, "notes": {}}
         return json.loads(files.read_text(self.spark, f"{folder}/{max(names)}"))
+
+
+def _overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Give each key its change with the highest `_step`, or else its row in `base`."""
+    newest = F.max_by(F.struct(*base.columns), "_step").alias("row")
+    changed = changes.groupBy(key).agg(newest).select("row.*")
+    return changed.unionByName(base.join(changes, key, "left_anti"))

@@ -18,7 +18,7 @@ def stream_load_rating_lines(
 ) -> DataFrame:
     """Load rating lines as they arrive, and return a tally per file.
 
-    A file may still be arriving, so lines are judged singly. Good ones are appended to
+    A file may still be arriving, so lines are checked singly. Good ones are appended to
     `delivered_ratings` and bad ones to `bad_rating_lines`.
     """
     store = TableStore(spark, output_dir)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.changes import PAIR, latest_versions, live_ratings
+from tastemill.operators.changes import PAIR, latest_versions
 from tastemill.settings import Pace
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import stream_table
@@ -22,13 +22,16 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep each user's latest rating of each movie, from late, redelivered and withdrawn ratings.
 
-    Each batch writes only the pairs it touched to `latest_ratings`. Returns that table's live rows.
+    Each batch inserts, replaces or deletes only the pairs it touched in the table `latest_ratings`.
     """
     store = TableStore(spark, output_dir)
+
+    def merge(touched: DataFrame) -> None:
+        store.upsert("latest_ratings", touched, PAIR, deleted="rating IS NULL")
+
     latest = latest_versions(stream_table(spark, data_dir, "rating_updates", pace.files_per_batch))
-    name = "latest_ratings"
-    run_stream(name, latest, store, lambda touched: store.upsert(name, touched, PAIR), pace)
-    return live_ratings(store.read(name))
+    run_stream("latest_ratings", latest, store, merge, pace)
+    return store.read("latest_ratings")
 
 
 def stream_daily_activity(

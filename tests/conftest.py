@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving shows up any time that is shifted by accident.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

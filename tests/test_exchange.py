@@ -52,6 +52,7 @@ def test_movie_folder_keeps_text_exactly(spark, tmp_path):
 
 def test_any_text_survives_the_export(spark, tmp_path, output_dir):
     rng = random.Random(5)
+    # Made up for the test: titles strung together from whatever troubles CSV readers.
     scraps = ['"', '""', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "#", "null", "é", "\U0001f39e"]
     texts = ["".join(rng.choices(scraps, k=rng.randint(0, 5))) for _ in range(1500)]
     catalog = [

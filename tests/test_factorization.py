@@ -61,7 +61,7 @@ def test_user_vectors_are_the_best_for_the_movie_vectors(ratings, model):
 
 
 def test_loss_falls_to_that_of_exact_alternating_least_squares(ratings):
-    rows, fitting = tuples(ratings), Factorization(ratings, SETTINGS)
+    rows, fitting = tuples(ratings), Factorization(rating_tiles.RatingTiles(ratings), SETTINGS)
     models = [fitting.iterate_until(stop).model() for stop in (1, 2, 3, 10, 30)]
     losses = [loss(rows, vectors(stage.users), vectors(stage.movies)) for stage in models]
     assert losses == sorted(losses, reverse=True)

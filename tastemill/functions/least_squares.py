@@ -13,7 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 # Ratings handled by one batched matrix product, so that the operands stay in the CPU's cache.
-_RATINGS_PER_BATCH = 2048
+_RATINGS_PER_BATCH = 8192
+
+# The last columns of a row of `movie_sums`, after its two vectors.
+_RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1
 
 
 class Tile(NamedTuple):
@@ -53,17 +56,25 @@ def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.nda
 def movie_sums(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     """Sum up, for each movie, what `movie_steps` needs to know about its ratings.
 
-    A row holds the sums of error * u, of u, of |u|^2 and of 1, side by side. Its length doesn't
+    A row holds the sums of error * u, u, |u|^2, error^2 and 1, side by side. Its length doesn't
     depend on the number of ratings, and rows from different tasks can simply be added.
     """
-    pulls = np.empty((len(movies), 2, movies.shape[1]), np.float32)
+    sums = np.empty((len(movies), 2 * movies.shape[1] + 3), np.float32)
     for members, positions, weight in _padded_groups(tile.movie, tile.weight):
         raters = users[tile.user[positions]]
         errors = tile.rating[positions] - (raters @ movies[members, :, None])[..., 0]
-        pulls[members] = np.stack([errors * weight, weight], axis=1) @ raters
-    squares = np.bincount(tile.movie, tile.weight * np.vecdot(users, users)[tile.user])
-    rows = np.bincount(tile.movie, tile.weight)
-    return np.hstack([pulls[:, 0], pulls[:, 1], squares[:, None], rows[:, None]], dtype=np.float32)
+        vectors = np.stack([errors * weight, weight], axis=1) @ raters
+        sums[members, :_RATER_SQUARES] = vectors.reshape(len(members), -1)
+        sums[members, _ERROR_SQUARES] = np.vecdot(errors * weight, errors)
+    squares = np.vecdot(users, users)[tile.user]
+    sums[:, _RATER_SQUARES] = np.bincount(tile.movie, tile.weight * squares)
+    sums[:, _ROWS] = np.bincount(tile.movie, tile.weight)
+    return sums
+
+
+def squared_errors(sums: np.ndarray) -> np.ndarray:
+    """Pick each movie's sum of squared errors from its `movie_sums`."""
+    return sums[:, _ERROR_SQUARES].astype(np.float64)
 
 
 def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) -> np.ndarray:
@@ -73,10 +84,10 @@ def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) ->
     covariance of its raters' vectors. Replacing C by half its trace needs no rank-by-rank matrix,
     and never underestimates the curvature by more than half, so the step cannot raise the loss.
     """
-    means = sums[:, :-1] / sums[:, -1:]
-    pull, rater = np.split(means[:, :-1], 2, axis=1)
+    means = sums / sums[:, [_ROWS]]
+    pull, rater = np.split(means[:, :_RATER_SQUARES], 2, axis=1)
     rater_square = np.vecdot(rater, rater)[:, None]
-    curvature = np.maximum(means[:, -1:] - rater_square, 0) / 2 + regularization
+    curvature = np.maximum(means[:, [_RATER_SQUARES]] - rater_square, 0) / 2 + regularization
     descent = pull - regularization * movies
     along_rater = np.vecdot(rater, descent)[:, None] / (curvature + rater_square)
     return (descent - rater * along_rater) / curvature

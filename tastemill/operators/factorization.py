@@ -16,10 +16,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.least_squares import Tile, movie_steps, movie_sums, solve_users
+from tastemill.functions.least_squares import (
+    Tile,
+    movie_steps,
+    movie_sums,
+    solve_users,
+    squared_errors,
+)
+from tastemill.functions.ratings import sum_or_zero
 from tastemill.functions.vectors import to_lists, to_matrix, to_packed
 from tastemill.operators.joins import drop_matching, keep_matching
 from tastemill.operators.model import RatingModel
@@ -63,6 +71,12 @@ class Factorization:
             self._iterations += 1
         return self
 
+    def squared_error(self) -> float:
+        """Return the latest iteration's sum of squared errors against each pair's mean rating."""
+        if isinstance(self._movies, pa.Table):
+            return pc.sum(self._movies["squared_error"]).as_py()
+        return self._movies.agg(sum_or_zero("squared_error")).first()[0]
+
     def movies(self) -> DataFrame:
         """Return the current `movie_id`, `rows_count` and `factors`, without solving the users."""
         movies = self._movies.select(["movie_id", "factors"])
@@ -167,19 +181,26 @@ def _sums_batch(movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
 
 
 def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -> MovieVectors:
-    """Give every movie its next `factors`, and remember the move."""
+    """Give every movie its next `factors`, and keep the move and the error that led to it."""
 
     def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            factors = to_matrix(batch["factors"])
-            steps = movie_steps(to_matrix(batch["sums"]), factors, regularization)
+            sums, factors = to_matrix(batch["sums"]), to_matrix(batch["factors"])
+            steps = movie_steps(sums, factors, regularization)
             moves = steps + momentum * to_matrix(batch["last_move"])
-            columns = [batch["movie_id"], to_lists(factors + moves), to_lists(moves)]
-            yield pa.record_batch(columns, ["movie_id", "factors", "last_move"])
+            yield pa.record_batch(
+                {
+                    "movie_id": batch["movie_id"],
+                    "factors": to_lists(factors + moves),
+                    "last_move": to_lists(moves),
+                    "squared_error": squared_errors(sums),
+                }
+            )
 
     if isinstance(summed, pa.Table):
         return pa.Table.from_batches(move(summed.to_batches()))
-    return materialize(summed.mapInArrow(move, summed.drop("sums").schema))
+    schema = "movie_id BIGINT, factors ARRAY<FLOAT>, last_move ARRAY<FLOAT>, squared_error DOUBLE"
+    return materialize(summed.mapInArrow(move, schema))
 
 
 def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: float) -> DataFrame:

@@ -52,6 +52,30 @@ def train_rating_model(
     return factors
 
 
+def training_curve(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    split: Split = Split(),
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """Show the training RMSE in every iteration of a fit, to see how many iterations it needs."""
+    train, _ = catalog_split(spark, data_dir, split)
+    factorization = Factorization(RatingTiles(train), settings)
+    iterations = range(1, settings.iterations + 1)
+    errors = [factorization.iterate_until(iteration).squared_error() for iteration in iterations]
+    # Differing ratings of one pair add an error that no model can remove.
+    rmse = F.sqrt((F.col("error") + F.col("within_pairs")) / F.col("train_rows"))
+    return (
+        train.groupBy("user_id", "movie_id")
+        .agg(F.count("*").alias("rows"), (F.count("*") * F.var_pop("rating")).alias("within"))
+        .agg(F.sum("rows").alias("train_rows"), F.sum("within").alias("within_pairs"))
+        .where(F.col("train_rows") > 0)
+        .select("*", F.posexplode(F.lit(errors)).alias("index", "error"))
+        .select((F.col("index") + 1).alias("iteration"), "train_rows", rmse.alias("train_rmse"))
+    )
+
+
 def score_held_out(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """The model jobs beat the baselines and keep their promises about rows."""
 
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -72,6 +73,16 @@ def test_model_and_keys_cover_exactly_the_training_ids(spark, model_dir, trained
         assert_same_rows(keys.where(keys.side == side).select("dense_key", "id"), enumerate(ids))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_training_curve_falls_to_the_models_error(spark, odd_dir, trained, train_and_test):
+    # The fourth iteration sees the vectors that the first three left.
+    longer = replace(QUICK, iterations=4)
+    curve = sorted(tuples(jobs.training_curve(spark, odd_dir, settings=longer)))
+    errors = [rating - predict(trained, user, movie) for user, movie, rating in train_and_test[0]]
+    assert [row[:2] for row in curve] == [(iteration, len(errors)) for iteration in (1, 2, 3, 4)]
+    assert curve[0][2] > curve[3][2] == pytest.approx(np.sqrt(np.mean(np.square(errors))), rel=1e-5)
+
+
 def test_held_out_scores(spark, odd_dir, trained, train_and_test):
     scores = [(row, predict(trained, *row[:2])) for row in train_and_test[1]]
     expected = [(*row, score is None, score) for row, score in scores]

@@ -12,6 +12,7 @@ from tastemill.operators.preferences import listed_movies
 from tastemill.operators.shortlists import shortlisted_scores
 from tastemill.operators.top_scores import TOP_AND_BOTTOM, top_scores
 from tastemill.settings import Shortlists
+from tastemill.sources.scratch import materialize
 
 
 def model_lists(
@@ -48,7 +49,7 @@ def best_and_worst(
     """
     relevant = RatingModel(
         keep_matching(model.users, preferences.select("user_id").distinct(), "user_id"),
-        model.movies.join(catalog.select("movie_id", "ratings_count"), "movie_id"),
+        materialize(model.movies.join(catalog.select("movie_id", "ratings_count"), "movie_id")),
     )
     ranked = model_lists(relevant, listed_movies(preferences, catalog), length, TOP_AND_BOTTOM)
     return with_catalog_figures(ranked, catalog, F.col("score"))

@@ -39,5 +39,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read one input table as a stream of its files, oldest first."""
     # A file stream refuses the plain path of a single file, but accepts a glob that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default, Spark would ignore a file that arrives with a time stamp more than a week old.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

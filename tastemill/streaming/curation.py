@@ -18,6 +18,9 @@ from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, stream_table
 from tastemill.streaming.runner import run_stream
 
+# Held rows that have been released are swept out of their table once in this many batches.
+BATCHES_PER_SWEEP = 16
+
 
 def stream_top_movies(
     spark: SparkSession,
@@ -107,6 +110,11 @@ def stream_curated_ratings(
         store.append("curated_ratings", passing.unionByName(released))
         store.append("held_ratings", drop_matching(rows, active, "user_id"))
 
+        if len(store.folders("held_ratings")) > BATCHES_PER_SWEEP:
+            passed = store.read("user_counts").where(is_active)
+            waiting = drop_matching(store.read("held_ratings"), passed, "user_id")
+            store.replace("held_ratings", waiting)
+
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)
     run_stream("curated_ratings", ratings, store, release, pace)
     return store.read("curated_ratings")

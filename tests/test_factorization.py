@@ -5,12 +5,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from tastemill.operators import factorization, rating_tiles
 from tastemill.operators.examples import rated_rows
 from tastemill.operators.factorization import Factorization, fit, fold_in
 from tastemill.operators.model import RatingModel, error_metrics
-from tastemill.settings import ModelSettings
+from tastemill.plans.training_data import catalog_split
+from tastemill.settings import ModelSettings, Split
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
 from tests.support import assert_same_rows, session_settings, tuples
@@ -73,6 +76,16 @@ def test_loss_falls_to_that_of_exact_alternating_least_squares(ratings):
     assert losses[-1] < 1.005 * loss(rows, users, movies)
 
 
+def test_held_out_error_is_as_low_as_that_of_mllib(spark, medium_dir):
+    train, test = catalog_split(spark, medium_dir, Split())
+    ours = fit(train, ModelSettings(rank=10, iterations=15)).score(test)
+    narrow_ids = {"user": F.hash("user_id"), "item": F.hash("movie_id")}
+    als = ALS(rank=10, maxIter=15, regParam=0.1, seed=1, coldStartStrategy="drop")
+    theirs = als.fit(train.withColumns(narrow_ids)).transform(test.withColumns(narrow_ids))
+    their_error = theirs.agg(*error_metrics(F.col("prediction"))).first().rmse
+    assert ours.agg(*error_metrics()).first().rmse < 1.01 * their_error
+
+
 @pytest.mark.usefixtures("either_join")
 def test_many_tiles_and_shuffled_sums_give_the_same_model(spark, ratings, model, monkeypatch):
     monkeypatch.setattr(rating_tiles, "MOST_LINKS_PER_TILE", 130)

@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the batching, and survive stops at the worst moments."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,15 @@ def test_result_survives_batching_and_stops(spark, odd_dir, tmp_path, output_dir
     assert_matches_sql(run_with_stops(spark, tmp_path, output_dir, job, table), job, odd_dir)
 
 
+def test_released_rows_are_swept_out(spark, odd_dir, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(curation, "BATCHES_PER_SWEEP", 1)
+    job = curation.stream_curated_ratings
+    curated = run_with_stops(spark, tmp_path, output_dir, job, "ratings")
+    assert_matches_sql(curated, job, odd_dir)
+    held = TableStore(spark, output_dir).read("held_ratings")
+    assert not held.isEmpty() and held.join(curated, "user_id", "left_semi").isEmpty()
+
+
 def test_every_line_is_passed_on_or_set_aside_once(spark, odd_dir, tmp_path, output_dir):
     job = intake.stream_load_rating_lines
     tallies = run_with_stops(spark, tmp_path, output_dir, job, "rating_lines")
@@ -69,3 +79,12 @@ def test_stream_may_start_before_its_first_file(spark, odd_dir, tmp_path, output
     assert job(spark, data_dir, output_dir).isEmpty()
     write_tables(data_dir, ratings=tables["ratings"])
     assert_matches_sql(job(spark, data_dir, output_dir), job, odd_dir)
+
+
+def test_file_with_an_old_time_stamp_is_still_read(spark, odd_dir, tmp_path, output_dir):
+    rows, job = odd_tables()["rating_updates"], updates.stream_latest_ratings
+    data_dir = write_tables(tmp_path / "input", rating_updates=rows[:100])
+    job(spark, data_dir, output_dir)
+    write_tables(data_dir, rating_updates=rows[100:])
+    os.utime(max(Path(data_dir, "rating_updates.parquet").iterdir()), (0, 0))
+    assert_matches_sql(job(spark, data_dir, output_dir), job, odd_dir)

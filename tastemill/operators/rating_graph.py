@@ -29,9 +29,10 @@ def core_links(ratings: DataFrame, user_over: int, movie_over: int) -> DataFrame
     ):
         before, after = None, movies.count()
         while before != after:
-            users = materialize(strong(with_movies(movies), "user_id", user_over))
+            users = strong(with_movies(movies), "user_id", user_over)
             movies = materialize(strong(with_users(users), "movie_id", movie_over))
             before, after = after, movies.count()
+        users = materialize(users)
     return keep_matching(keep_matching(links, movies, "movie_id"), users, "user_id")
 
 

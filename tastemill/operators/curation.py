@@ -10,6 +10,7 @@ from tastemill.functions.ratings import count_and_mean, most_rated_first
 from tastemill.functions.titles import release_year
 from tastemill.operators.joins import keep_matching
 from tastemill.settings import CurationRules
+from tastemill.sources.scratch import materialize
 
 
 def with_release_year(movies: DataFrame, exempt_ids: Collection[int] = ()) -> DataFrame:
@@ -49,7 +50,8 @@ def frequent_ids(ratings: DataFrame, key: str, over: int) -> DataFrame:
 
 def keep_frequent(ratings: DataFrame, key: str, over: int) -> DataFrame:
     """Keep the rows of the users or movies that have more than `over` rows."""
-    return keep_matching(ratings, frequent_ids(ratings, key, over), key)
+    frequent = materialize(ratings.groupBy(key).count().where(F.col("count") > over))
+    return keep_matching(ratings, frequent, key, counts=frequent)
 
 
 def curated_ratings(ratings: DataFrame, catalog: DataFrame, active_over: int) -> DataFrame:

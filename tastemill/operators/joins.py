@@ -4,6 +4,7 @@ A lookup that passes the size check is broadcast, and the large table doesn't mo
 are shuffled, with each hot key split over as many tasks as its share of the rows calls for.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,38 +12,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.sketches import frequent_values
-from tastemill.partitioning import fits_broadcast, shuffle_partitions, spread
-from tastemill.sources.scratch import materialize
+from tastemill.partitioning import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    shuffle_partitions,
+    spread,
+    surely_fits_broadcast,
+)
+from tastemill.sources.scratch import as_stored, materialize
 
 _SALT = "_salt"
-_MOST_HOT_KEYS = 1000
+
+# A piece of a hot key is a fraction of a task's fair share, so that colliding ones do little harm.
+_PIECES_PER_TASK = 4
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, with `lookup`, in which it may not.
 
-    `how` is "inner", "left", "left_semi" or "left_anti".
+    `how` is "inner", "left", "left_semi" or "left_anti". Hot keys are found in an extra pass over
+    `rows`, unless `counts` is given: a stored table of the frequent keys and their `count` of rows.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if surely_fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    if fits_broadcast(wanted := rows.select(*key).distinct()):
+    is_large = estimated_bytes(lookup) > broadcast_limit(lookup.sparkSession)
+    if is_large and fits_broadcast(wanted := rows.select(*key).distinct()):
         lookup = lookup.join(F.broadcast(wanted), key, "left_semi")
-    # The estimate ignores what filters and aggregates remove; a stored table has its real size.
-    lookup = materialize(lookup)
+    # The estimate ignores what filters and aggregates remove; a stored table can be measured.
+    lookup = as_stored(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    salts = _salts_per_key(rows, key)
-    return _join_salted(_shuffle_salted(rows, key, salts), lookup, key, salts, how)
+    salting = Salting(rows, key, counts)
+    return salting.join(salting.shuffled_rows(), lookup, how)
 
 
-def keep_matching(rows: DataFrame, selection: DataFrame, *key: str) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, selection: DataFrame, *key: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Keep the rows whose key occurs in `selection`."""
-    return lookup_join(rows, selection.select(*key), key, "left_semi").select(*rows.columns)
+    return lookup_join(rows, selection.select(*key), key, "left_semi", counts).select(*rows.columns)
 
 
 def drop_matching(rows: DataFrame, selection: DataFrame, *key: str) -> DataFrame:
@@ -56,42 +74,61 @@ def repeated_join(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare `rows` for many inner joins with lookups of about the size of the table `like`.
 
-    Yields the function that joins one lookup. The size check, the search for hot keys and any
-    shuffle of `rows` happen once, not in every iteration.
+    Yields the function that joins one lookup. If such lookups are too large to broadcast, the
+    search for hot keys and the shuffle of `rows` happen once, not in every iteration.
     """
     if fits_broadcast(like):
-        yield lambda lookup: rows.join(F.broadcast(lookup), on)
+        yield lambda lookup: lookup_join(rows, lookup, on)
         return
 
-    salts = _salts_per_key(rows, [on])
-    prepared = _shuffle_salted(rows, [on], salts).sortWithinPartitions(on, _SALT).persist()
+    salting = Salting(rows, [on])
+    prepared = salting.shuffled_rows().sortWithinPartitions(on, _SALT).persist()
     try:
-        yield lambda lookup: _join_salted(prepared, lookup, [on], salts, "inner")
+        yield lambda lookup: salting.join(prepared, lookup, "inner")
     finally:
         prepared.unpersist()
 
 
-def _salts_per_key(rows: DataFrame, key: list[str]) -> Column:
-    """Find the hot keys with a sketch; return the number of pieces that a row's key is cut into."""
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    # A piece is a quarter of a task's fair share, so that pieces which collide do little harm.
-    needed = F.ceil(4 * shuffle_partitions(rows.sparkSession) * F.col("count") / F.col("total"))
-    frequent = frequent_values(rows, key_hash, _MOST_HOT_KEYS)
-    hot = dict(frequent.where(needed > 1).select("value", needed).collect())
-    if not hot:
-        return F.lit(1)
-    pieces = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)
-
-
-def _shuffle_salted(rows: DataFrame, key: list[str], salts: Column) -> DataFrame:
-    # The partition id separates even identical rows and, unlike a random number, is the same when
-    # a lost task runs again.
-    return spread(rows.withColumn(_SALT, F.spark_partition_id() % salts), *key, _SALT)
+class Salting:
+    """Cuts each hot key of `rows` into pieces, for a join by shuffle.
 
+    Attributes:
+        hot_keys: The number of pieces that each hot key needs, by the key's hash. A key is hot if
+            it has more rows than one piece holds, so there are only a few per shuffle partition.
+    """
 
-def _join_salted(
-    salted: DataFrame, lookup: DataFrame, key: list[str], salts: Column, how: str
-) -> DataFrame:
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, _SALT], how).drop(_SALT)
+    def __init__(self, rows: DataFrame, key: list[str], counts: DataFrame | None = None) -> None:
+        key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+        all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        if counts is None:
+            frequent = frequent_values(rows, key_hash, 2 * all_pieces)
+        else:
+            total = counts.agg(F.sum("count")).scalar()
+            frequent = counts.select(key_hash.alias("value"), "count", total.alias("total"))
+        needed = F.ceil(all_pieces * (F.col("count") / F.col("total")))
+        self.hot_keys = dict(frequent.where(needed > 1).select("value", needed).collect())
+        self._rows, self._key, self._pieces = rows, key, _pieces(key_hash, self.hot_keys)
+
+    def shuffled_rows(self) -> DataFrame:
+        """Partition the rows by key and piece."""
+        # The partition id separates even identical rows and, unlike a random number, is the same
+        # when a lost task runs again.
+        salted = self._rows.withColumn(_SALT, F.spark_partition_id() % self._pieces)
+        return spread(salted, *self._key, _SALT)
+
+    def join(self, shuffled_rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join the shuffled rows with `lookup`, whose rows go to every piece of their key."""
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+        # Without the hint, Spark would broadcast a lookup whose files merely look small.
+        return shuffled_rows.join(copies.hint("merge"), [*self._key, _SALT], how).drop(_SALT)
+
+
+def _pieces(key_hash: Column, hot_keys: dict[int, int]) -> Column:
+    """Look up a key's pieces. Rounded up to powers of two, they take only a few set lookups."""
+    alike = defaultdict(list)
+    for value, needed in hot_keys.items():
+        alike[1 << (needed - 1).bit_length()].append(value)
+    pieces = F.lit(1)
+    for count, values in sorted(alike.items()):
+        pieces = F.when(key_hash.isin(values), count).otherwise(pieces)
+    return pieces

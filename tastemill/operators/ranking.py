@@ -1,12 +1,9 @@
 """Places and row numbers that never bring a whole table or a hot group into one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tastemill.operators.joins import lookup_join
 from tastemill.sources.scratch import materialize
@@ -52,20 +49,13 @@ def _number_runs(rows: DataFrame, run: Sequence[str], name: str, per: Sequence[s
     """Number rows from 1 in the order they are in, starting again for each value of `per`.
 
     A run is a stretch of adjacent rows of one partition, such as a sorted range or a file split.
-    The columns `per` and `run` identify it and give the order of the runs. Only one summary row
-    per run is collected.
+    The columns `per` and `run` identify it and give the order of the runs. A run's numbers follow
+    from a running total over one summary row per run.
     """
     key = [*per, *run]
     stamped = materialize(rows.withColumn("_stamp", F.monotonically_increasing_id()))
-    runs = stamped.groupBy(*key).agg(F.min("_stamp").alias("_shift"), F.count("*").alias("_rows"))
-
-    numbered: Counter[tuple] = Counter()
-    shifts = []
-    for summary in sorted(runs.collect()):
-        group = summary[: len(per)]
-        shifts.append(summary.asDict() | {"_shift": summary["_shift"] - numbered[group] - 1})
-        numbered[group] += summary["_rows"]
-
-    table = pa.Table.from_pylist(shifts, to_arrow_schema(runs.drop("_rows").schema))
-    shifted = lookup_join(stamped, rows.sparkSession.createDataFrame(table), key)
+    runs = stamped.groupBy(*key).agg(F.max("_stamp").alias("_last"), F.count("*").alias("count"))
+    last_number = F.sum("count").over(Window.partitionBy(*per).orderBy(*run))
+    runs = materialize(runs.withColumn("_shift", F.col("_last") - last_number))
+    shifted = lookup_join(stamped, runs.select(*key, "_shift"), key, counts=runs)
     return shifted.select(*rows.columns, (F.col("_stamp") - F.col("_shift")).alias(name))

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 # The partitions' sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
+# Spark refuses larger sketches.
+_MOST_TRACKED_VALUES = 1_000_000
+
 
 def frequent_values(rows: DataFrame, value: Column, limit: int) -> DataFrame:
     """Give `value`, `count` and the `total` number of rows for the `limit` most frequent values.
 
-    A count is never too low, and is too high by less than `0.35 * total / limit`.
+    A count is never too low, and is too high by less than `0.35 * total / limit`. If no sketch is
+    large enough for that, the values are counted exactly.
     """
+    if 10 * limit > _MOST_TRACKED_VALUES:
+        counts = rows.groupBy(value.alias("value")).count()
+        return counts.orderBy(F.desc("count")).limit(limit).withColumn("total", F.lit(rows.count()))
+
     tracked = F.lit(10 * limit)
     sketch = F.call_function("approx_top_k_accumulate", value, tracked)
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)

@@ -2,20 +2,63 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 
+# Every field takes a slot in Spark's row format. Values of these types need nothing more.
+_SLOT_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's size estimate, which rests on the sizes of the files that are read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_plan(rows).stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def surely_fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether a row limit in the plan and the column types alone prove that `rows` fits."""
+    most_rows = _plan(rows).maxRows()
+    return (
+        most_rows.isDefined()
+        and all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
+        and most_rows.get() * _SLOT_BYTES * len(rows.schema) <= broadcast_limit(rows.sparkSession)
+    )
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Tell whether `rows`, uncompressed, is within the session's broadcast limit.
+
+    Files can be hundreds of times smaller than their rows. So Spark's estimate only rules out
+    large inputs, and whatever passes it is measured.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if surely_fits_broadcast(rows):
+        return True
+    return estimated_bytes(rows) <= limit and measured_bytes(rows) <= limit
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """Read `rows` and add up their uncompressed widths."""
+    numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+    width = sum(_width(F.col(field.name), field.dataType) for field in numbered.schema)
+    return numbered.agg(F.sum(width)).first()[0] or 0
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Tell whether `rows` only filters and projects a stored table, so that rereading is cheap."""
+    plan = _plan(rows)
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() in ("LogicalRelation", "LocalRelation")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -59,5 +102,20 @@ def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
     return ranged.drop("_source").sortWithinPartitions(*order)
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, _FIXED_WIDTH):
+        return F.lit(_SLOT_BYTES)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        is_narrow = isinstance(kind.elementType, (T.FloatType, T.IntegerType))
+        content = F.array_size(value).cast("bigint") * (4 if is_narrow else 8)
+    else:
+        content = F.octet_length(value.cast("string")).cast("bigint")
+    return _SLOT_BYTES + F.coalesce(content, F.lit(0))
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism

@@ -4,13 +4,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.partitioning import is_small
+from tastemill.partitioning import is_small, is_stored
+from tastemill.session import session_settings
 from tastemill.sources.files import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -19,14 +23,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells Spark the real size.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession))
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Prepare `rows` for being read several times. Small rows are cheaper to compute again."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else as_stored(rows)
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but don't copy what is a stored table already."""
+    return rows if is_stored(rows) else materialize(rows)
+
+
+class Generations:
+    """The successive versions of one scratch table in a loop. Only the newest stays on disk."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version. Nothing may read the version before it afterwards."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _scope.get() or _shared_folder(spark))
+        stored = _write(rows, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -49,6 +73,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    # Once the table is written, nothing needs the shuffle files behind it. Spark would otherwise
+    # keep them until the next full garbage collection.
+    with session_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -56,5 +88,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
-    return context.getCheckpointDir()
+    return f"file://{_folder_for_local_mode().name}"
+
+
+@cache
+def _folder_for_local_mode() -> tempfile.TemporaryDirectory:
+    """Stand in for the setting where one machine runs everything. It goes when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="tastemill-", ignore_cleanup_errors=True)

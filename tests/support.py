@@ -86,19 +86,6 @@ def physical_plan(rows):
     return text.getvalue()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_at_publication(number, published=False):
     """Stop the block's job just before, or just after, its n-th transaction is published."""

@@ -13,10 +13,11 @@ from tastemill.operators.examples import rated_rows
 from tastemill.operators.factorization import Factorization, fit, fold_in
 from tastemill.operators.model import RatingModel, error_metrics
 from tastemill.plans.training_data import catalog_split
+from tastemill.session import session_settings
 from tastemill.settings import ModelSettings, Split
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.support import assert_same_rows, tuples
 
 SETTINGS = ModelSettings(rank=12, iterations=3)
 

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.joins import lookup_join, repeated_join
+from tastemill.operators import joins, sketches
+from tastemill.operators.curation import keep_frequent
+from tastemill.operators.joins import Salting, lookup_join, repeated_join
+from tastemill.partitioning import broadcast_limit, estimated_bytes, measured_bytes
+from tastemill.session import session_settings
 from tastemill.sources.scratch import materialize
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan
 
 ROWS = 24_000
 
@@ -50,3 +54,39 @@ def test_repeated_join_serves_several_lookups(skewed, lookup):
         for part in (lookup, lookup.where("key > 100")):
             assert_same_rows(join(part), skewed.join(part, "key"))
     assert not skewed.storageLevel.useMemory
+
+
+def test_gigabyte_in_small_files_is_not_broadcast(spark):
+    title = F.repeat(F.lit("Again and again "), 625).alias("title")
+    lookup = materialize(spark.range(100_000).select("id", title))
+    assert estimated_bytes(lookup) < broadcast_limit(spark) and measured_bytes(lookup) > 10**9
+
+    rows = spark.range(3_000_000)
+    with repeated_join(rows, lookup.select("id"), "id") as join:
+        for joined in (lookup_join(rows, lookup, "id"), join(lookup)):
+            assert "SortMergeJoin" in physical_plan(joined)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_stored_lookup_is_not_copied(skewed, lookup):
+    stored = materialize(lookup.toDF("key", "twice"))
+    joined = lookup_join(skewed, stored.where("key > 0").select("key"), "key")
+    assert set(stored.inputFiles()) <= set(joined.inputFiles())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_known_counts_replace_the_sketch(spark, skewed, monkeypatch):
+    monkeypatch.delattr(joins, "frequent_values")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = keep_frequent(skewed, "key", 100)
+        sizes = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > ROWS / 2 and max(sizes) < ROWS / 4
+
+
+@pytest.mark.parametrize("largest_sketch", [1_000_000, 1000])
+def test_every_hot_key_is_split(spark, monkeypatch, largest_sketch):
+    monkeypatch.setattr(sketches, "_MOST_TRACKED_VALUES", largest_sketch)
+    key = F.when(F.col("id") < 150_000, F.col("id") % 1500).otherwise(F.col("id"))
+    rows = spark.range(200_000).select(key.alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(Salting(rows, ["key"]).hot_keys) == 1500

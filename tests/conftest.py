@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tastemill.session import session_settings
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tastemill.llm import prefix_index
 from tastemill.llm.batches import bounds_of, map_texts
 from tastemill.llm.frames import or_empty, unwrapped, wrapped
+from tastemill.llm.selection import drop_listed, keep_listed
 from tastemill.llm.shingles import Hashes, lower_case_words, shingle_sets
 from tastemill.llm.signature_tree import SignatureTree
 from tastemill.operators.components import EDGES_PER_CHUNK, component_labels
@@ -80,9 +81,9 @@ class JaccardJoin:
         """Keep one row, with all its columns, of each component's lowest id. Null ids all stay."""
         is_copy, is_repeated = F.col("id") != F.col("component_id"), F.col("rows") > 1
         special = materialize(self._with_component().where(is_copy | is_repeated))
-        kept = self._docs.join(special.select("id"), "id", "left_anti").select("row")
+        kept = drop_listed(self._docs, special.select("id")).select("row")
         if not (repeated := special.where(~is_copy)).isEmpty():
-            versions = self._docs.join(repeated, ["id", "version"], "left_semi")
+            versions = keep_listed(self._docs, repeated.select("id", "version"))
             kept = kept.union(versions.groupBy("id").agg(F.first("row")).drop("id"))
         return unwrapped(kept)
 
@@ -151,9 +152,8 @@ class JaccardJoin:
         def tokens(texts: pa.Array) -> pa.Array:
             return shingle_sets(lower_case_words(texts), width).to_lists()
 
-        docs = self._docs.join(wanted, ["id", "version"], "left_semi")
-        whole = map_texts("text", tokens, "array<bigint>")
-        return materialize(docs.select("id", whole.alias("tokens")))
+        whole = map_texts("text", tokens, "array<bigint>").alias("tokens")
+        return materialize(keep_listed(self._docs, wanted).select("id", whole))
 
     def _with_class(self) -> DataFrame:
         copied = self._classes.where(F.col("count") > 1)

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tastemill.llm import batches
 from tastemill.llm.batches import binary_array, bounds_of, byte_view, ranges, valid_text
 from tastemill.llm.runs import Runs
-from tastemill.llm.spans import SpanCutter, SpanMemory, load_tokenizer
+from tastemill.llm.spans import SpanCutter, SpanEncoder, SpanMemory, load_tokenizer
 from tastemill.partitioning import spread
 
 # A block's last sequence is half empty on average, which is about 0.1% of a block of this size.
@@ -31,7 +31,6 @@ RUN_BYTES = 2 << 20
 BLOCK_BYTES = 4 << 20
 
 _ID_TYPE = np.dtype("<u4")
-_SPANS_PER_CALL = 1024
 _PIECE_SCHEMA = (
     "id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, "
     "ids BINARY"
@@ -133,27 +132,12 @@ class _Packer:
         """Yield the pieces of each block. A run numbers its sequences in a range of its own."""
         ids_of = None
         for run, blocks in groupby(_blocks(rows), itemgetter(0)):
-            ids_of = ids_of or self._span_encoder()
+            ids_of = ids_of or SpanMemory(SpanEncoder(Tokenizer.from_str(self._definition)))
             sequence_id = run << 32
             for _, block in blocks:
                 yield (pieces := self._pack_block(block, ids_of, sequence_id))
                 sequence_id = pieces["sequence_id"][-1].as_py() + 1
 
-    def _span_encoder(self) -> SpanMemory:
-        tokenizer = Tokenizer.from_str(self._definition)
-
-        def encode(spans: list[str]) -> list[bytes]:
-            encoded = []
-            for first in range(0, len(spans), _SPANS_PER_CALL):
-                some = spans[first : first + _SPANS_PER_CALL]
-                tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-                per_span = binary_array(np.array(tokens.ids, _ID_TYPE), bounds)
-                encoded.extend(per_span.to_numpy(zero_copy_only=False))
-            return encoded
-
-        return SpanMemory(encode)
-
     def _pack_block(self, block: pa.RecordBatch, ids_of: SpanMemory, first: int) -> pa.RecordBatch:
         ids, doc_bounds = self._tokenize(block["text"], ids_of)
         positions, penalties = self._allowed_cuts(ids, doc_bounds)

@@ -6,6 +6,7 @@ rest up, is several times faster than tokenizing whole texts, and gives the same
 
 import os
 import string
+import struct
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tastemill.llm.batches import binary_array, byte_view
 from tastemill.sources.files import read_text
@@ -98,11 +100,11 @@ class SpanCutter:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._may_cut:
-            spaces = np.flatnonzero(self._is_space[data[:-1]])
+            spaces = np.flatnonzero(self._is_space.take(data[:-1]))
             leading = spaces[self._is_solid[data[spaces + 1]] & ~is_cut[spaces + 1]]
             is_cut[leading] = True
             is_cut[leading[data[leading] != ord(" ")] + 1] = True
-            stops = np.flatnonzero(self._is_stop[data])
+            stops = np.flatnonzero(self._is_stop.take(data))
             is_cut[stops[self._is_letter[data[stops - 1]]]] = True
 
         cuts = np.flatnonzero(is_cut)
@@ -115,24 +117,59 @@ class SpanCutter:
         return [spans.distinct[index] for index in spans.indices]
 
 
+class SpanEncoder:
+    """Gives a span's token ids, as little-endian 32-bit numbers.
+
+    To a byte-level tokenizer, a span of letters is one word. That goes straight to the tokenizer's
+    model, which takes half the time of its whole chain of steps.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        cutter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._is_byte_level = (
+            isinstance(cutter, ByteLevel)
+            and not cutter.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(token.content.replace(" ", "a").isalpha() for token in added)
+        )
+        self._encode, self._tokenize = tokenizer.encode, tokenizer.model.tokenize
+        self._symbols = _Symbols(Pretokenizer(tokenizer))
+
+    def __call__(self, span: str) -> bytes:
+        if self._is_byte_level and span.removeprefix(" ").isalpha():
+            ids = [token.id for token in self._tokenize(span.translate(self._symbols))]
+        else:
+            ids = self._encode(span, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class SpanMemory:
     """Remembers what `compute` gave for the first short spans, which include the frequent ones."""
 
-    def __init__(self, compute: Callable[[list[str]], list]) -> None:
+    def __init__(self, compute: Callable[[str], object]) -> None:
         self._compute = compute
         self._known: dict[str, object] = {}
 
     def __call__(self, spans: list[str]) -> list:
-        results = list(map(self._known.get, spans))
-        missing = [index for index, result in enumerate(results) if result is None]
-        room = MOST_REMEMBERED_SPANS - len(self._known)
-        for index, result in zip(missing, self._compute([spans[index] for index in missing])):
-            results[index] = result
-            if room > 0 and len(spans[index]) <= _LONGEST_REMEMBERED_SPAN:
-                self._known[spans[index]] = result
-                room -= 1
+        known, results = self._known, []
+        for span in spans:
+            if (result := known.get(span)) is None:
+                result = self._compute(span)
+                if len(known) < MOST_REMEMBERED_SPANS and len(span) <= _LONGEST_REMEMBERED_SPAN:
+                    known[span] = result
+            results.append(result)
         return results
 
 
+class _Symbols(dict):
+    """A table for `str.translate` from characters to a byte-level tokenizer's symbols."""
+
+    def __init__(self, words_of: Pretokenizer) -> None:
+        self._words_of = words_of
+
+    def __missing__(self, point: int) -> str:
+        return self.setdefault(point, "".join(self._words_of(chr(point))))
+
+
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))

@@ -77,7 +77,7 @@ def merged_length(word: list[str], ranks: dict[tuple[str, str], int]) -> int:
 
 
 class _SpanCounter:
-    """Counts the tokens of each of a list of spans."""
+    """Counts the tokens of a span."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         definition = json.loads(tokenizer.to_str())
@@ -94,10 +94,7 @@ class _SpanCounter:
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
-    def __call__(self, spans: list[str]) -> list[int]:
-        return [self._count(span) for span in spans]
-
-    def _count(self, span: str) -> int:
+    def __call__(self, span: str) -> int:
         parts = self._added_token.split(span)
         count = len(parts) - 1
         for part in filter(None, parts):

@@ -1,5 +1,6 @@
 """Counts equal those of the tokenizer's own library."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tastemill.llm import spans
 from tastemill.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
-from tastemill.llm.spans import SpanCutter, SpanMemory, tokenizer_path
+from tastemill.llm.spans import SpanCutter, SpanEncoder, SpanMemory, tokenizer_path
 from tastemill.llm.token_counts import count_tokens, merged_length
 from tests.llm.corpus import documents, unruly_rows
 from tests.support import tuples
@@ -35,7 +36,7 @@ def test_equals_the_library(spark, small_dir, path):
 
 def test_spans_tokenize_like_the_whole_text(path):
     tokenizer = Tokenizer.from_file(path)
-    cut = SpanCutter(tokenizer)
+    cut, encode = SpanCutter(tokenizer), SpanEncoder(tokenizer)
     assert cut(pa.array(["To be, to be.\nOr"])).distinct == "To| be|,| to|.|\n|Or".split("|")
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -43,12 +44,18 @@ def test_spans_tokenize_like_the_whole_text(path):
     def check(texts):
         found = cut(pa.array(texts))
         for text, start, end in zip(texts, found.bounds, found.bounds[1:]):
-            parts = [library_ids(tokenizer, found.distinct[at]) for at in found.indices[start:end]]
-            assert sum(parts, []) == library_ids(tokenizer, text)
+            ids = b"".join(encode(found.distinct[at]) for at in found.indices[start:end])
+            assert np.frombuffer(ids, "<u4").tolist() == library_ids(tokenizer, text)
 
     check()
 
 
+def test_all_letters_make_one_byte_level_word():
+    letters = " " + "".join(filter(str.isalpha, map(chr, range(0x110000))))
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    assert len(spans.Pretokenizer(tokenizer)(letters)) == 1
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     assert merged_length(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
     assert merged_length(list("abc"), {("b", "c"): 1, ("a", "b"): 0, ("ab", "c"): 2}) == 1
@@ -75,6 +82,6 @@ def test_other_models_are_refused(spark, tmp_path):
 def test_memory_of_spans_is_bounded(monkeypatch):
     monkeypatch.setattr(spans, "MOST_REMEMBERED_SPANS", 2)
     asked = []
-    lengths = SpanMemory(lambda some: asked.extend(some) or [len(span) for span in some])
+    lengths = SpanMemory(lambda span: asked.append(span) or len(span))
     assert lengths(["", "b", "cc"]) == lengths(["", "b", "cc"]) == [0, 1, 2]
     assert asked == ["", "b", "cc", "cc"]

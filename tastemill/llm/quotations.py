@@ -17,7 +17,7 @@ from tastemill.llm.frames import let, or_empty
 from tastemill.operators.joins import lookup_join
 from tastemill.operators.ranking import number_rows
 from tastemill.partitioning import spread_if_small
-from tastemill.sources.scratch import Generations, materialize
+from tastemill.sources.scratch import materialize
 
 _MARKS = r"^[ \t>]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
@@ -170,8 +170,7 @@ def _places(numbers: DataFrame, parents: DataFrame) -> DataFrame:
     continuing = first_replies.select("number", F.lit(True).alias("continues"))
     known = numbers.join(parents, "number", "left").join(continuing, "number", "left")
     # Until a message is rooted, `conversation` is its furthest known ancestor, `turn` steps away.
-    passes = Generations()
-    places = passes.advance(
+    latest = needed = materialize(
         known.select(
             "number",
             F.coalesce("parent", "number").alias("conversation"),
@@ -180,14 +179,21 @@ def _places(numbers: DataFrame, parents: DataFrame) -> DataFrame:
             F.col("parent").isNull().alias("is_rooted"),
         )
     )
-    while not (unrooted := places.where(~F.col("is_rooted"))).isEmpty():
-        ancestors = places.select(F.col("number").alias("conversation"), F.struct("*").alias("up"))
-        further = lookup_join(unrooted, ancestors, "conversation").select(
+    rooted = latest.where("is_rooted")
+    while not (unrooted := latest.where(~F.col("is_rooted"))).isEmpty():
+        # A message that nothing points at now is never pointed at again, so the passes shrink.
+        pointers = unrooted.groupBy(F.col("conversation").alias("number")).count()
+        pointed_at = materialize(needed.join(pointers, "number"))
+        ups = pointed_at.select("number", "count", F.struct("*").alias("up"))
+        ups = ups.withColumnRenamed("number", "conversation")
+        further = lookup_join(unrooted, ups, "conversation", counts=ups).select(
             "number",
             "up.conversation",
             F.coalesce("branch", "up.branch"),
             F.col("turn") + F.col("up.turn"),
             "up.is_rooted",
         )
-        places = passes.advance(places.where("is_rooted").union(further))
-    return places.drop("is_rooted")
+        latest = materialize(further.toDF(*latest.columns))
+        needed = latest.union(pointed_at.where("is_rooted").drop("count"))
+        rooted = rooted.union(latest.where("is_rooted"))
+    return rooted.drop("is_rooted")

@@ -5,15 +5,17 @@ The loss is the sum, over all ratings r of a movie v by a user u, of
     (r - u.v)^2 + regularization * (|u|^2 + |v|^2)
 
 as in Zhou et al., "Large-scale Parallel Collaborative Filtering for the Netflix Prize" (2008).
+All arithmetic is in double precision.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 # Ratings handled by one batched matrix product, so that the operands stay in the CPU's cache.
-_RATINGS_PER_BATCH = 8192
+_RATINGS_PER_BATCH = 2048
 
 # The last columns of a row of `movie_sums`, after its two vectors.
 _RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1
@@ -37,7 +39,7 @@ class Tile(NamedTuple):
 def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
     """Return the user vectors that minimize the loss exactly, given the movie vectors."""
     rank = movies.shape[1]
-    users = np.empty((tile.user.max() + 1, rank), np.float32)
+    users = np.empty((tile.user.max() + 1, rank))
     for members, positions, weight in _padded_groups(tile.user, tile.weight):
         scale = np.sqrt(weight / weight.sum(axis=1, keepdims=True))[..., None]
         rated = movies[tile.movie[positions]]
@@ -53,13 +55,36 @@ def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.nda
     return users
 
 
+def user_equations(tile: Tile, movies: np.ndarray) -> np.ndarray:
+    """Sum up each user's normal equations: a row holds the sums of v v', rating * v and 1.
+
+    Rows from different tasks can be added, so one user's links may lie in any number of tiles.
+    """
+    rank = movies.shape[1]
+    equations = np.empty((len(tile.user_ids), rank * rank + rank + 1))
+    for members, positions, weight in _padded_groups(tile.user, tile.weight):
+        rated = movies[tile.movie[positions]]
+        weighted = (rated * weight[..., None]).mT
+        parts = weighted @ rated, weighted @ tile.rating[positions][..., None], weight.sum(axis=1)
+        equations[members] = np.hstack([part.reshape(len(members), -1) for part in parts])
+    return equations
+
+
+def solve_equations(equations: np.ndarray, regularization: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return each user's number of rows and best vector, given their total `user_equations`."""
+    rank, rows = math.isqrt(equations.shape[1]), equations[:, -1]
+    grams, targets = np.split(equations[:, :-1] / rows[:, None], [rank * rank], axis=1)
+    solved = _solve_ridge(grams.reshape(-1, rank, rank), targets[..., None], regularization)
+    return rows, solved[..., 0]
+
+
 def movie_sums(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     """Sum up, for each movie, what `movie_steps` needs to know about its ratings.
 
     A row holds the sums of error * u, u, |u|^2, error^2 and 1, side by side. Its length doesn't
     depend on the number of ratings, and rows from different tasks can simply be added.
     """
-    sums = np.empty((len(movies), 2 * movies.shape[1] + 3), np.float32)
+    sums = np.empty((len(movies), 2 * movies.shape[1] + 3))
     for members, positions, weight in _padded_groups(tile.movie, tile.weight):
         raters = users[tile.user[positions]]
         errors = tile.rating[positions] - (raters @ movies[members, :, None])[..., 0]
@@ -74,7 +99,7 @@ def movie_sums(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
 
 def squared_errors(sums: np.ndarray) -> np.ndarray:
     """Pick each movie's sum of squared errors from its `movie_sums`."""
-    return sums[:, _ERROR_SQUARES].astype(np.float64)
+    return sums[:, _ERROR_SQUARES]
 
 
 def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) -> np.ndarray:
@@ -95,7 +120,11 @@ def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) ->
 
 def _solve_ridge(grams: np.ndarray, targets: np.ndarray, regularization: float) -> np.ndarray:
     ridge = regularization * np.eye(grams.shape[1])
-    return np.linalg.solve(grams + ridge, targets).astype(np.float32)
+    try:
+        return np.linalg.solve(grams + ridge, targets)
+    except np.linalg.LinAlgError:
+        # Next to the vectors of enormous ratings, the ridge is lost in rounding.
+        return np.linalg.pinv(grams + ridge, hermitian=True) @ targets
 
 
 def _padded_groups(
@@ -118,4 +147,4 @@ def _padded_groups(
             members = alike[first : first + step]
             is_real = columns < sizes[members, None]
             positions = order[starts[members, None] + columns * is_real]
-            yield members, positions, (weight[positions] * is_real).astype(np.float32)
+            yield members, positions, (weight[positions] * is_real).astype(np.float64)

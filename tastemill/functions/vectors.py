@@ -45,18 +45,28 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return vectors.flatten().to_numpy().reshape(len(vectors), -1)
     _, offsets, data = vectors.cast(pa.large_binary()).buffers()
     bounds = np.frombuffer(offsets, np.int64)[vectors.offset :]
-    values = np.frombuffer(data[bounds[0] : bounds[len(vectors)]], np.float32)
+    values = np.frombuffer(data[bounds[0] : bounds[len(vectors)]], np.float64)
     return values.reshape(len(vectors), -1)
 
 
+def within_floats(matrix: np.ndarray) -> np.ndarray:
+    """Return the matrix, provided that 32-bit floats can hold all its values."""
+    if not (np.abs(matrix) <= np.finfo(np.float32).max).all():
+        raise OverflowError(
+            "Some ratings are too large to be fitted by 32-bit vectors. "
+            "Set them aside first, as quarantine_bad_ratings does."
+        )
+    return matrix
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
-    """Turn the rows of a matrix into `ARRAY<FLOAT>` values."""
+    """Turn the rows of a matrix into finite `ARRAY<FLOAT>` values."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    return pa.ListArray.from_arrays(offsets, within_floats(matrix).astype(np.float32).ravel())
 
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
-    """Turn the rows of a matrix into `BINARY` values of 32-bit floats."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
-    packed = pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, data])
+    """Turn the rows of a matrix into `BINARY` values of 64-bit floats."""
+    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
+    packed = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
     return packed.cast(pa.binary())

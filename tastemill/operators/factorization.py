@@ -6,9 +6,12 @@ The ratings are cut once into tiles, each holding a share of the users. In one i
 2. Each tile solves its users' vectors, and reduces them to one short row of sums per movie.
 3. Each movie's rows are added up, and its vector is improved.
 
-User vectors never leave their tile until the end, and a movie sends one row per tile however many
-ratings it has. MLlib's ALS minimizes the same loss, but brings all raters of a movie into one task,
-shuffles the user vectors in every iteration, and needs ids that fit in 32 bits.
+A user with too many ratings for one tile is spread over several. Those tiles first emit their parts
+of the user's normal equations, which are added and solved once, so the fit stays the same.
+
+Other users' vectors never leave their tile until the end, and a movie sends one row per tile
+however many ratings it has. MLlib's ALS minimizes the same loss, but brings all raters of a movie
+into one task, shuffles the user vectors in every iteration, and needs ids that fit in 32 bits.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,17 +27,19 @@ from tastemill.functions.least_squares import (
     Tile,
     movie_steps,
     movie_sums,
+    solve_equations,
     solve_users,
     squared_errors,
+    user_equations,
 )
 from tastemill.functions.ratings import sum_or_zero
 from tastemill.functions.vectors import to_lists, to_matrix, to_packed
-from tastemill.operators.joins import drop_matching, keep_matching
+from tastemill.operators.joins import keep_matching
 from tastemill.operators.model import RatingModel
 from tastemill.operators.rating_tiles import MovieVectors, RatingTiles
 from tastemill.partitioning import fits_broadcast
 from tastemill.settings import ModelSettings
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Generations, materialize
 
 # Up to this size, the sums of all tiles are collected and added directly, which saves a shuffle.
 MOST_COLLECTED_BYTES = 32 << 20
@@ -44,6 +49,9 @@ MOST_COLLECTED_BYTES = 32 << 20
 _MOMENTUM = 0.6
 _ITERATIONS_WITHOUT_MOMENTUM = 5
 
+_SUMS_SCHEMA = "id BIGINT, sums BINARY"
+_USER_SCHEMA = "user_id BIGINT, rows_count BIGINT, factors ARRAY<FLOAT>"
+
 
 class Factorization:
     """A fit in progress.
@@ -61,16 +69,35 @@ class Factorization:
         self._counts = movies.select("movie_id", "rows_count")
         at_rest = F.array_repeat(F.lit(0).cast("float"), settings.rank).alias("last_move")
         self._movies = _movie_vectors(movies, at_rest)
+        self._stored_movies, self._stored_sharded_users = Generations(), Generations()
 
     def iterate_until(self, iterations: int) -> Self:
         """Go on until this many iterations have run in all."""
         while self._iterations < iterations:
             momentum = _MOMENTUM if self._iterations >= _ITERATIONS_WITHOUT_MOMENTUM else 0.0
-            summed = _with_sums(self._movies, self._tiles, self._regularization)
+            summed = _with_totals(self._movies, self.tile_sums(), self._tiles.count)
             self._movies = _move_movies(summed, self._regularization, momentum)
+            if isinstance(self._movies, DataFrame):
+                self._movies = self._stored_movies.advance(self._movies)
             self._iterations += 1
         return self
 
+    def tile_sums(self) -> DataFrame:
+        """Plan the next iteration's pass over the tiles: each one's `sums` by movie `id`."""
+        tiles, movies, regularization = self._tiles, self._movies, self._regularization
+
+        def add_up(tile: Tile, vectors: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
+            return _sums_batch(tile.movie_ids, movie_sums(tile, users, vectors))
+
+        def solve_and_add_up(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
+            return add_up(tile, vectors, solve_users(tile, vectors, regularization))
+
+        sums = tiles.whole.map(solve_and_add_up, _SUMS_SCHEMA, movies)
+        if tiles.shards is None:
+            return sums
+        sharded = self._stored_sharded_users.advance(_sharded_users(tiles, movies, regularization))
+        return sums.union(tiles.shards.map(add_up, _SUMS_SCHEMA, movies, sharded))
+
     def squared_error(self) -> float:
         """Return the latest iteration's sum of squared errors against each pair's mean rating."""
         if isinstance(self._movies, pa.Table):
@@ -93,14 +120,18 @@ class Factorization:
 def fit(
     ratings: DataFrame, settings: ModelSettings, start: RatingModel | None = None
 ) -> RatingModel:
-    """Fit a model to non-null ratings. Repeated rows count as often as they occur."""
-    factorization = Factorization(RatingTiles(ratings), settings, start)
-    return factorization.iterate_until(settings.iterations).model()
+    """Fit a model to non-null ratings, as they are. Repeated rows count as often as they occur.
+
+    Fails with a clear message if ratings are so large that the vectors would exceed 32-bit floats.
+    """
+    with RatingTiles(ratings) as tiles:
+        return Factorization(tiles, settings, start).iterate_until(settings.iterations).model()
 
 
 def fit_movies(ratings: DataFrame, settings: ModelSettings) -> DataFrame:
     """Like `fit`, but return only the movie vectors."""
-    return Factorization(RatingTiles(ratings), settings).iterate_until(settings.iterations).movies()
+    with RatingTiles(ratings) as tiles:
+        return Factorization(tiles, settings).iterate_until(settings.iterations).movies()
 
 
 def fold_in(ratings: DataFrame, movies: DataFrame, regularization: float) -> DataFrame:
@@ -108,8 +139,8 @@ def fold_in(ratings: DataFrame, movies: DataFrame, regularization: float) -> Dat
 
     Ratings of movies without a vector are ignored.
     """
-    tiles = RatingTiles(keep_matching(ratings, movies, "movie_id"))
-    return _user_vectors(tiles, _movie_vectors(movies), regularization)
+    with RatingTiles(keep_matching(ratings, movies, "movie_id")) as tiles:
+        return _user_vectors(tiles, _movie_vectors(movies), regularization)
 
 
 def _movie_vectors(stored: DataFrame, *more: Column) -> MovieVectors:
@@ -140,31 +171,26 @@ def _starting_movies(
     return movies.select("movie_id", "rows_count", factors.alias("factors"))
 
 
-def _with_sums(movies: MovieVectors, tiles: RatingTiles, regularization: float) -> MovieVectors:
-    """Make one pass over the tiles, and add to each movie the `sums` of all its ratings."""
-
-    def sum_tile(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
-        sums = movie_sums(tile, solve_users(tile, vectors, regularization), vectors)
-        return _sums_batch(tile.movie_ids, sums)
-
-    sums = tiles.map(sum_tile, movies, "movie_id BIGINT, sums BINARY")
-    # A row of sums is about as long as a movie's row, with its vector and its last move.
-    if isinstance(movies, pa.Table) and movies.nbytes * tiles.count <= MOST_COLLECTED_BYTES:
-        batches = _add_up_sorted(sums.toArrow().sort_by("movie_id").to_batches())
+def _with_totals(movies: MovieVectors, sums: DataFrame, tile_count: int) -> MovieVectors:
+    """Add to each movie the total of its `sums` from all tiles."""
+    # A row of sums is about twice as long as a movie's row, with its vector and its last move.
+    if isinstance(movies, pa.Table) and 2 * movies.nbytes * tile_count <= MOST_COLLECTED_BYTES:
+        batches = _add_up_sorted(sums.toArrow().sort_by("id").to_batches())
         return movies.append_column("sums", pa.Table.from_batches(batches)["sums"])
-
-    by_movie = sums.repartition("movie_id").sortWithinPartitions("movie_id")
-    totals = by_movie.mapInArrow(_add_up_sorted, sums.schema)
     if isinstance(movies, pa.Table):
-        return movies.append_column("sums", totals.toArrow().sort_by("movie_id")["sums"])
-    return movies.join(totals, "movie_id")
+        return movies.append_column("sums", _totals(sums).toArrow().sort_by("id")["sums"])
+    return movies.join(_totals(sums).withColumnRenamed("id", "movie_id"), "movie_id")
+
+
+def _totals(sums: DataFrame) -> DataFrame:
+    return sums.repartition("id").sortWithinPartitions("id").mapInArrow(_add_up_sorted, sums.schema)
 
 
 def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up `sums` by `movie_id` over sorted batches, holding only one batch at a time."""
+    """Add up `sums` by `id` over sorted batches, holding only one batch at a time."""
     ids = totals = None
     for batch in filter(len, batches):
-        next_ids, starts = np.unique(batch["movie_id"], return_index=True)
+        next_ids, starts = np.unique(batch["id"], return_index=True)
         next_totals = np.add.reduceat(to_matrix(batch["sums"]), starts)
         if ids is not None:
             if ids[-1] == next_ids[0]:
@@ -176,8 +202,8 @@ def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _sums_batch(ids, totals)
 
 
-def _sums_batch(movie_ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"movie_id": movie_ids, "sums": to_packed(sums)})
+def _sums_batch(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids, "sums": to_packed(sums)})
 
 
 def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -> MovieVectors:
@@ -200,31 +226,37 @@ def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -
     if isinstance(summed, pa.Table):
         return pa.Table.from_batches(move(summed.to_batches()))
     schema = "movie_id BIGINT, factors ARRAY<FLOAT>, last_move ARRAY<FLOAT>, squared_error DOUBLE"
-    return materialize(summed.mapInArrow(move, schema))
+    return summed.mapInArrow(move, schema)
 
 
 def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: float) -> DataFrame:
-    """Solve every user's vector. A sharded user gets the weighted mean of their shards' vectors."""
-
-    def solve_tile(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
-        rows = np.bincount(tile.user, tile.weight).astype(np.int64)
-        factors = to_lists(solve_users(tile, vectors, regularization))
-        return pa.record_batch({"user_id": tile.user_ids, "rows_count": rows, "factors": factors})
-
-    schema = "user_id BIGINT, rows_count BIGINT, factors ARRAY<FLOAT>"
-    users = materialize(tiles.map(solve_tile, movies, schema))
-    if tiles.sharded_users is None:
-        return users
-
-    rows = F.col("rows_count")
-    mean = F.sum(rows * F.col("value")) / F.sum(rows)
-    averaged = (
-        keep_matching(users, tiles.sharded_users, "user_id")
-        .select("user_id", rows, F.posexplode("factors").alias("index", "value"))
-        .groupBy("user_id", "index")
-        .agg(F.sum(rows).alias("rows_count"), mean.cast("float").alias("mean"))
-        .groupBy("user_id", rows)
-        .agg(F.sort_array(F.collect_list(F.struct("index", "mean")))["mean"].alias("factors"))
-    )
-    whole = drop_matching(users, tiles.sharded_users, "user_id")
-    return whole.unionByName(materialize(averaged))
+    """Solve and store every user's vector."""
+
+    def solve(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
+        rows = np.bincount(tile.user, tile.weight)
+        return _users_batch(tile.user_ids, rows, solve_users(tile, vectors, regularization))
+
+    users = tiles.whole.map(solve, _USER_SCHEMA, movies)
+    if tiles.shards is not None:
+        users = users.union(_sharded_users(tiles, movies, regularization))
+    return materialize(users)
+
+
+def _sharded_users(tiles: RatingTiles, movies: MovieVectors, regularization: float) -> DataFrame:
+    """Solve each sharded user's vector from the sum of their shards' normal equations."""
+
+    def equations(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
+        return _sums_batch(tile.user_ids, user_equations(tile, vectors))
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, _add_up_sorted(batches)):
+            solved = solve_equations(to_matrix(batch["sums"]), regularization)
+            yield _users_batch(batch["id"].to_numpy(), *solved)
+
+    parts = tiles.shards.map(equations, _SUMS_SCHEMA, movies)
+    return parts.repartition("id").sortWithinPartitions("id").mapInArrow(solve, _USER_SCHEMA)
+
+
+def _users_batch(ids: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    columns = {"user_id": ids, "rows_count": rows.astype(np.int64), "factors": to_lists(vectors)}
+    return pa.record_batch(columns)

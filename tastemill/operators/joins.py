@@ -84,6 +84,8 @@ def repeated_join(
     salting = Salting(rows, [on])
     prepared = salting.shuffled_rows().sortWithinPartitions(on, _SALT).persist()
     try:
+        # Spark knows the layout of cached rows only once they exist.
+        prepared.count()
         yield lambda lookup: salting.join(prepared, lookup, "inner")
     finally:
         prepared.unpersist()

@@ -1,88 +1,124 @@
 """Ratings packed into tiles of bounded size, on which a factorization runs its iterations."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.least_squares import Tile
-from tastemill.functions.vectors import to_matrix
-from tastemill.operators.joins import lookup_join
-from tastemill.partitioning import task_count
+from tastemill.functions.vectors import to_matrix, within_floats
+from tastemill.operators.joins import lookup_join, repeated_join
+from tastemill.partitioning import spread, task_count
 from tastemill.sources.scratch import materialize
 
 LEAST_LINKS_PER_TILE = 5_000
 MOST_LINKS_PER_TILE = 1_000_000
 LINKS_PER_USER_SHARD = 100_000
 
-# Far beyond any rating scale. Without it, one junk value could overflow and make every vector NaN.
-_RATING_LIMIT = 10_000
-
 # Rows of `movie_id` and `factors`: in memory if they are small enough to broadcast, else in Spark.
 MovieVectors = pa.Table | DataFrame
 
 _TILE_SCHEMA = (
     "tile INT, user_ids ARRAY<BIGINT>, movie_ids ARRAY<BIGINT>, user ARRAY<INT>, movie ARRAY<INT>, "
-    "rating ARRAY<FLOAT>, weight ARRAY<BIGINT>"
+    "rating ARRAY<DOUBLE>, weight ARRAY<BIGINT>"
 )
 
 
-class RatingTiles:
-    """Non-null ratings, stored with one row per tile. Each tile holds a share of the users.
+class RatingTiles(ExitStack):
+    """Non-null ratings in tiles. Use it in a `with` block, whose end frees what Spark has cached.
 
     Attributes:
         links: One row per distinct pair, with its mean `rating` and its number of rows as `weight`.
             Folding repeats like this leaves the best vectors unchanged.
         count: The number of tiles.
-        sharded_users: The users with so many links that they are split over several tiles, if any.
+        whole: The tiles that each hold a share of the users, with all their links.
+        sharded_users: The users with too many links for that, if any.
+        shards: The tiles over which those users' links are spread, if any.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        mean = F.avg(F.greatest(F.least("rating", F.lit(_RATING_LIMIT)), F.lit(-_RATING_LIMIT)))
-        pairs = ratings.groupBy("user_id", "movie_id")
-        self.links = materialize(pairs.agg(mean.alias("rating"), F.count("*").alias("weight")))
-        users = self.links.groupBy("user_id").count()
-        total, largest = users.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        spark = ratings.sparkSession
-        self.count = task_count(spark, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
-
-        links, tile = self.links, F.pmod(F.xxhash64("user_id"), self.count)
-        self.sharded_users = None
-        if largest > LINKS_PER_USER_SHARD:
-            self.sharded_users = materialize(users.where(F.col("count") > LINKS_PER_USER_SHARD))
-            links = lookup_join(links, self.sharded_users, "user_id", "left").fillna({"count": 1})
-            shard = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("count") / LINKS_PER_USER_SHARD))
-            tile = (tile + shard) % self.count
-        dealt = links.select(tile.cast("int").alias("tile"), *self.links.columns)
-        by_tile = dealt.repartitionById(self.count, "tile").groupBy("tile")
-        self._tiles = materialize(by_tile.applyInArrow(_pack, _TILE_SCHEMA))
+        super().__init__()
+        pairs, mean = ratings.groupBy("user_id", "movie_id"), F.avg("rating").alias("rating")
+        self.links = links = materialize(pairs.agg(mean, F.count("*").alias("weight")))
+        users = links.groupBy("user_id").count()
+        is_sharded = F.col("count") > LINKS_PER_USER_SHARD
+        shards = F.when(is_sharded, F.ceil(F.col("count") / LINKS_PER_USER_SHARD))
+        total, shard_count = users.agg(F.sum("count"), F.sum(shards)).fillna(0).first()
+        tasks = task_count(ratings.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
+        self.count = tasks + shard_count
+
+        self.sharded_users = self.shards = None
+        if shard_count:
+            self.sharded_users = hot = materialize(users.where(is_sharded))
+            marked = lookup_join(links, hot, "user_id", "left", counts=hot)
+            shard = F.hash("user_id", F.pmod(F.xxhash64("movie_id"), shards))
+            self.shards = TileSet(marked.where(is_sharded), shard, shard_count, self)
+            links = marked.where(F.col("count").isNull())
+        self.whole = TileSet(links, F.pmod(F.xxhash64("user_id"), tasks), tasks, self)
+
+
+class TileSet:
+    """Links stored with one row per tile. Vectors travel to the tiles, which stay in place."""
+
+    def __init__(self, links: DataFrame, tile: Column, tasks: int, cleanup: ExitStack) -> None:
+        dealt = links.withColumn("tile", tile.cast("int")).repartitionById(tasks, "tile")
+        self._tiles = materialize(dealt.groupBy("tile").applyInArrow(_pack, _TILE_SCHEMA))
+        self._cleanup = cleanup
+        self._placed: DataFrame | None = None
+        self._routes: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
     def map(
         self,
-        compute: Callable[[Tile, np.ndarray], pa.RecordBatch],
-        movies: MovieVectors,
+        compute: Callable[..., pa.RecordBatch],
         schema: str,
+        movies: MovieVectors,
+        users: DataFrame | None = None,
     ) -> DataFrame:
-        """Run `compute` on each tile and the matrix of its movies' vectors."""
+        """Run `compute` on each tile, its movies' vectors and, if given, its users' vectors."""
         movies = movies.select(["movie_id", "factors"])
-        if isinstance(movies, pa.Table):
-            # Spark broadcasts the vectors along with the task's code, and the tiles don't move.
+        if isinstance(movies, pa.Table) and users is None:
+            # Spark broadcasts the vectors along with the task's code.
             def with_all_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     for row in range(len(batch)):
-                        yield compute(*_unpack(batch.slice(row, 1), movies))
+                        tile = _unpack(batch.slice(row, 1))
+                        yield compute(tile, _vectors(tile, "movie_id", movies))
 
             return self._tiles.mapInArrow(with_all_movies, schema)
 
-        def with_own_movies(tile: pa.Table, own: pa.Table) -> pa.Table:
-            return pa.table(compute(*_unpack(tile, own)))
-
-        wanted = self._tiles.select("tile", F.explode("movie_ids")).toDF("for_tile", "movie_id")
-        routed = lookup_join(wanted, movies, "movie_id").groupBy("for_tile")
-        return self._tiles.groupBy("tile").cogroup(routed).applyInArrow(with_own_movies, schema)
+        if isinstance(movies, pa.Table):
+            movies = self._tiles.sparkSession.createDataFrame(movies)
+        routed, keys = self._routed(movies, "movie_id"), ["movie_id"]
+        if users is not None:
+            routed = routed.unionByName(self._routed(users, "user_id"), allowMissingColumns=True)
+            keys.append("user_id")
+
+        def with_own_vectors(row: pa.Table, own: pa.Table) -> pa.Table:
+            tile = _unpack(row)
+            return pa.table(compute(tile, *(_vectors(tile, key, own) for key in keys)))
+
+        both = self._placed_tiles().groupBy("tile").cogroup(routed.groupBy("for_tile"))
+        return both.applyInArrow(with_own_vectors, schema)
+
+    def _placed_tiles(self) -> DataFrame:
+        """Partition the tiles once. What is lost with an executor is read again from storage."""
+        if self._placed is None:
+            self._placed = spread(self._tiles, "tile").sortWithinPartitions("tile").persist()
+            self._cleanup.callback(self._placed.unpersist)
+            # Spark knows the layout of cached rows only once they exist.
+            self._placed.count()
+        return self._placed
+
+    def _routed(self, vectors: DataFrame, key: str) -> DataFrame:
+        if key not in self._routes:
+            routes = self._tiles.select("tile", F.explode(f"{key}s")).toDF("for_tile", key)
+            join = repeated_join(materialize(routes), vectors, key)
+            self._routes[key] = self._cleanup.enter_context(join)
+        return self._routes[key](vectors.select(key, "factors"))
 
 
 def _pack(links: pa.Table) -> pa.Table:
@@ -95,13 +131,17 @@ def _pack(links: pa.Table) -> pa.Table:
         movie_ids,
         user.astype(np.int32),
         movie.astype(np.int32),
-        links["rating"].to_numpy().astype(np.float32),
+        links["rating"].to_numpy(),
         links["weight"].to_numpy(),
     )
     columns = {name: [values] for name, values in tile._asdict().items()}
     return pa.table({"tile": links["tile"][:1], **columns})
 
 
-def _unpack(row: pa.RecordBatch | pa.Table, movies: pa.Table) -> tuple[Tile, np.ndarray]:
-    tile = Tile(*(row[name][0].values.to_numpy() for name in Tile._fields))
-    return tile, to_matrix(movies["factors"].take(pc.index_in(tile.movie_ids, movies["movie_id"])))
+def _unpack(row: pa.RecordBatch | pa.Table) -> Tile:
+    return Tile(*(row[name][0].values.to_numpy() for name in Tile._fields))
+
+
+def _vectors(tile: Tile, key: str, vectors: pa.Table) -> np.ndarray:
+    rows = pc.index_in(getattr(tile, f"{key}s"), vectors[key])
+    return within_floats(to_matrix(vectors["factors"].take(rows))).astype(np.float64)

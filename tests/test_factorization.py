@@ -1,7 +1,10 @@
 """The solver minimizes its loss, and gives the same model however the work is divided."""
 
+import re
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,9 +18,10 @@ from tastemill.operators.model import RatingModel, error_metrics
 from tastemill.plans.training_data import catalog_split
 from tastemill.session import session_settings
 from tastemill.settings import ModelSettings, Split
+from tastemill.sources.scratch import scratch_path, scratch_scope
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 SETTINGS = ModelSettings(rank=12, iterations=3)
 
@@ -51,10 +55,10 @@ def best_vectors(rows, others):
     return solved
 
 
-def assert_close(actual, expected):
+def assert_close(actual, expected, tolerance=1e-3):
     assert actual.keys() == expected.keys()
     for key, vector in expected.items():
-        np.testing.assert_allclose(actual[key], vector, atol=1e-3)
+        np.testing.assert_allclose(actual[key], vector, atol=tolerance)
 
 
 def test_user_vectors_are_the_best_for_the_movie_vectors(ratings, model):
@@ -103,27 +107,61 @@ def test_warm_start_continues_the_fit(ratings, model):
     assert_close(vectors(continued.movies), vectors(straight.movies))
 
 
-def test_hot_user_is_split_and_still_gets_a_near_best_vector(spark, monkeypatch):
+def test_hot_user_is_split_and_still_gets_the_best_vector(spark, monkeypatch):
     monkeypatch.setattr(rating_tiles, "MOST_LINKS_PER_TILE", 2000)
     monkeypatch.setattr(rating_tiles, "LINKS_PER_USER_SHARD", 1000)
     rng = np.random.default_rng(0)
     movies = dict(enumerate(rng.normal(size=(6000, 5))))
     rows = [(1, m, float(v.sum() + rng.normal())) for m, v in movies.items()] + [(2, 0, 3.0)]
+    rows += [(1, 7, 5.0)] * 3000
     ratings = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     stored = spark.createDataFrame(
         [(m, v.tolist()) for m, v in movies.items()], "movie_id BIGINT, factors ARRAY<FLOAT>"
     )
     assert tuples(rating_tiles.RatingTiles(ratings).sharded_users) == [(1, 6000)]
     users = fold_in(ratings, stored, 0.1)
-    assert_same_rows(users.drop("factors"), [(1, 6000), (2, 1)])
-    least = loss(rows, best_vectors(rows, movies), movies)
-    assert loss(rows, vectors(users), movies) < 1.0001 * least
+    assert_same_rows(users.drop("factors"), [(1, 9000), (2, 1)])
+    np.testing.assert_allclose(vectors(users)[1], best_vectors(rows, movies)[1], atol=1e-6)
 
 
-def test_junk_rating_leaves_the_vectors_finite(spark, ratings):
-    junk = spark.createDataFrame([(9, 4, 1e300), (-5, -5, -1e300), (-6, -6, 0.0)], ratings.schema)
-    spoiled = fit(ratings.union(junk), ModelSettings(iterations=8))
-    assert np.isfinite([row.factors for row in spoiled.factors().collect()]).all()
+@pytest.mark.usefixtures("either_join")
+def test_tiny_shards_give_the_same_model(spark, ratings, monkeypatch):
+    repeats = ratings.union(spark.createDataFrame([(9, 4, 5.0)] * 500, ratings.schema))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        whole = fit(repeats, SETTINGS)
+    monkeypatch.setattr(rating_tiles, "LINKS_PER_USER_SHARD", 5)
+    sharded = fit(repeats, SETTINGS)
+    assert_close(vectors(sharded.movies), vectors(whole.movies), 1e-5)
+    assert_close(vectors(sharded.users), vectors(whole.users), 1e-5)
+    assert_same_rows(sharded.users.drop("factors"), whole.users.drop("factors"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_iterations_move_no_ratings_and_leave_no_tables_behind(spark, ratings):
+    with scratch_scope(spark), rating_tiles.RatingTiles(ratings) as tiles:
+        scratch = Path(urlparse(scratch_path(spark)).path).parent
+        fitting = Factorization(tiles, SETTINGS).iterate_until(1)
+        tables = len(list(scratch.iterdir()))
+        sums = fitting.iterate_until(4).tile_sums()
+        assert len(list(scratch.iterdir())) == tables
+
+        # The first input of the cogroup and of the join comes straight from the cache.
+        tree = physical_plan(sums).split("\n\n")[0]
+        for operator in ("FlatMapCoGroupsInArrow", "SortMergeJoin"):
+            assert "Exchange" not in re.search(f"(?s){operator}.*?InMemoryTableScan", tree)[0]
+
+
+def test_junk_rating_is_fitted_as_it_is_or_refused(spark, ratings):
+    def spoiled(value):
+        junk = [(9, 4, value), (-5, -5, -value), (-6, -6, 0.0)]
+        rows = ratings.union(spark.createDataFrame(junk, ratings.schema))
+        return fit(rows, ModelSettings(iterations=8))
+
+    model = spoiled(1e12)
+    assert np.isfinite([row.factors for row in model.factors().collect()]).all()
+    assert vectors(model.users)[-5] @ vectors(model.movies)[-5] == pytest.approx(-1e12, rel=1e-5)
+    with pytest.raises(Exception, match="too large to be fitted"):
+        spoiled(1e300)
 
 
 def test_reloaded_model_scores_by_dot_product(spark, model, output_dir):

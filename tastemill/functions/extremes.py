@@ -1,6 +1,8 @@
-"""The arithmetic that one task does to find the highest and lowest dot products in its tile."""
+"""The arithmetic that one task does to find the highest and lowest dot products."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +24,39 @@ RANKED_SCHEMA = pa.schema(
 _QUERIES_PER_PRODUCT = 256
 
 
-def rank_tile(queries: pa.Table, targets: pa.Table, length: int, sides: Sequence[str]) -> pa.Table:
+def rank_stream(
+    batches: Iterable[pa.RecordBatch], length: int, sides: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """List each query's `length` highest ('top') or lowest ('bottom') targets.
 
-    A query's `excluded` targets are skipped. Ties go to the higher `priority`, then the lower id.
+    The rows are sorted by `shelf` and `part`, with the targets before the queries. Only one shelf
+    is held at a time. A query's `excluded` targets are skipped. Ties go to the higher `priority`,
+    then to the lower id.
     """
-    if not len(queries) or not len(targets):
-        return RANKED_SCHEMA.empty_table()
+    targets = stocked_tile = None
+    for (*tile, is_query), stretches in groupby(_stretches(batches), itemgetter(0)):
+        rows = (stretch for _, stretch in stretches)
+        if not is_query:
+            targets, stocked_tile = pa.concat_batches(list(rows)), tile
+        elif tile == stocked_tile:
+            yield from _rank_shelf(rows, targets, length, sides)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch["shelf"], batch["part"], batch["query_id"].is_valid()])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        starts = np.union1d(changes, np.arange(0, len(batch), _QUERIES_PER_PRODUCT))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield keys[start].tolist(), batch[start:end]
+
+
+def _rank_shelf(
+    queries: Iterable[pa.RecordBatch], targets: pa.RecordBatch, length: int, sides: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     targets = targets.sort_by([("priority", "descending"), ("target_id", "ascending")])
     target_vectors = to_matrix(targets["factors"]).astype(np.float64)
-
-    ranked = []
-    for batch in queries.to_batches(_QUERIES_PER_PRODUCT):
+    for batch in queries:
         scores = to_matrix(batch["factors"]) @ target_vectors.T
         scores[_cells(batch["excluded"], targets["target_id"])] = np.nan
         for side in sides:
@@ -46,11 +69,10 @@ def rank_tile(queries: pa.Table, targets: pa.Table, length: int, sides: Sequence
                 "priority": targets["priority"].take(columns),
                 "score": scores[rows, columns],
             }
-            ranked.append(pa.table(found, schema=RANKED_SCHEMA))
-    return pa.concat_tables(ranked)
+            yield pa.record_batch(found, schema=RANKED_SCHEMA)
 
 
-def _cells(id_lists: pa.Array, target_ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(id_lists: pa.Array, target_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give the row and column of each listed id that is among the targets."""
     columns = pc.index_in(pc.list_flatten(id_lists), target_ids)
     rows = pc.list_parent_indices(id_lists).filter(columns.is_valid())

@@ -1,26 +1,24 @@
 """Expressions over the columns of a ratings table: `user_id`, `movie_id` and `rating`."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.settings import Split
+from tastemill.settings import RatingScale, Split
 
-# The rating scale: half-stars from 0.5 to 5.
-LOWEST_RATING = 0.5
-HIGHEST_RATING = 5.0
-RATING_STEP = 0.5
 
-
-def out_of_range() -> Column:
+def out_of_range(scale: RatingScale) -> Column:
     """Whether the rating lies outside the scale."""
-    return ~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+    return ~F.col("rating").between(scale.lowest_rating, scale.highest_rating)
 
 
-def off_step() -> Column:
+def off_step(scale: RatingScale) -> Column:
     """Whether the rating lies between two steps of the scale."""
-    return F.col("rating") % RATING_STEP != 0
+    # As a fraction, a step such as 0.1 gives exactly the numbers that people would type.
+    top, bottom = Fraction(str(scale.rating_step)).as_integer_ratio()
+    return F.rint(F.col("rating") * bottom / top) * top / bottom != F.col("rating")
 
 
 def count_and_mean() -> list[Column]:

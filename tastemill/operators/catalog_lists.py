@@ -20,6 +20,9 @@ from tastemill.sources.scratch import materialize
 # No row holds more of a user's listed movies than this, however long the list and the catalog are.
 MOVIES_PER_PAGE = 2_000
 
+# No task pairs one of a person's favorites with many more candidates than this.
+CANDIDATES_PER_BLOCK = 256
+
 
 def unlisted_movies(preferences: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair each `user_id` with the rows of all catalog movies whose title they don't list.
@@ -63,14 +66,9 @@ def most_supported(
     A movie's support is the sum of its `shared_users` in `co_likes` with the person's favorites.
     """
     liked = resolved_ratings(preferences.where(F.col("rating") >= liked_from), catalog)
-    favorites = liked.select("user_id", F.col("movie_id").alias("neighbor_id"))
-    listed = listed_movies(preferences, catalog).toDF("user_id", "listed_id")
-    # One shuffle brings a person's favorites and listed movies together. Their many candidates are
-    # then made, summed, struck out and ranked without moving again.
-    evidence = spread(favorites.unionByName(listed, allowMissingColumns=True), "user_id")
     supported = (
-        lookup_join(evidence, co_likes, "neighbor_id", "left")
-        .groupBy("user_id", F.coalesce("movie_id", "listed_id").alias("movie_id"))
+        support_rows(liked, listed_movies(preferences, catalog), co_likes, catalog.count())
+        .groupBy("user_id", "block", F.coalesce("movie_id", "listed_id").alias("movie_id"))
         .agg(F.sum("shared_users").alias("support"), F.count("listed_id").alias("listings"))
         .where(F.col("listings") == 0)
     )
@@ -80,6 +78,23 @@ def most_supported(
     return titled.select("user_id", "place", "movie_id", "title", "support")
 
 
+def support_rows(
+    liked: DataFrame, listed: DataFrame, co_likes: DataFrame, catalog_size: int
+) -> DataFrame:
+    """Give a row per favorite and candidate `movie_id`, and one per `listed_id` of a person.
+
+    The rows are partitioned by `user_id` and the candidates' `block`. So they are made, summed and
+    struck out without moving again, and a person with many favorites is spread over many tasks.
+    """
+    blocks = max(math.ceil(catalog_size / CANDIDATES_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("movie_id"), blocks).alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    favorites = liked.select("user_id", F.col("movie_id").alias("neighbor_id"), every_block)
+    struck = listed.select("user_id", F.col("movie_id").alias("listed_id"), block)
+    evidence = spread(favorites.unionByName(struck, allowMissingColumns=True), "user_id", "block")
+    return lookup_join(evidence, co_likes.select("*", block), ["neighbor_id", "block"], "left")
+
+
 def _first_unlisted(
     users: DataFrame, preferences: DataFrame, catalog: DataFrame, length: int
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 
 PAIR = ("user_id", "movie_id")
+VALUE_KEY = ("movie_id", "is_rated", "rating")
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -44,22 +45,20 @@ def merge_rating_updates(store: TableStore, name: str, updates: DataFrame) -> Da
     return changes
 
 
-def changes_in_totals(changes: DataFrame) -> DataFrame:
-    """Tell how the result of `merge_rating_updates` moves each movie's `additive_totals`."""
+def rating_value() -> list[Column]:
+    """The columns `VALUE_KEY`, which tell a movie's rating values apart without using null."""
+    rating = F.coalesce("rating", F.lit(0.0)).alias("rating")
+    return [F.col("movie_id"), F.col("rating").isNotNull().alias("is_rated"), rating]
+
+
+def changes_in_counts(changes: DataFrame) -> DataFrame:
+    """Tell how the result of `merge_rating_updates` moves `ratings_count` per `rating_value`."""
     effects = [
         F.struct(F.when(_is_live(version), sign).alias("sign"), version["rating"].alias("rating"))
         for sign, version in ((1, _version()), (-1, F.col("previous")))
     ]
-    sign, rating = F.col("sign"), F.col("rating")
-    return (
-        changes.select("movie_id", F.inline(F.array(*effects)))
-        .groupBy("movie_id")
-        .agg(
-            sum_or_zero(sign).alias("ratings_count"),
-            sum_or_zero(F.when(rating.isNotNull(), sign)).alias("rated_count"),
-            sum_or_zero(sign * rating).alias("ratings_sum"),
-        )
-    )
+    by_value = changes.select("movie_id", F.inline(F.array(*effects))).groupBy(rating_value())
+    return by_value.agg(sum_or_zero("sign").alias("ratings_count"))
 
 
 def unchanged_movies(movies: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ def with_release_year(movies: DataFrame, exempt_ids: Collection[int] = ()) -> Da
     return movies.withColumn("movie_year", year)
 
 
-def released_after(movies: DataFrame, year: int) -> DataFrame:
+def released_after(movies: DataFrame, year: int, exempt_ids: Collection[int] = ()) -> DataFrame:
     """Keep the movies released after `year`; those without a year drop out."""
-    return with_release_year(movies).where(F.col("movie_year") > year)
+    return with_release_year(movies, exempt_ids).where(F.col("movie_year") > year)
 
 
 def rating_stats(ratings: DataFrame, key: str) -> DataFrame:
@@ -33,7 +33,7 @@ def rating_stats(ratings: DataFrame, key: str) -> DataFrame:
 
 def pick_top_movies(movies: DataFrame, stats: DataFrame, rules: CurationRules) -> DataFrame:
     """Pick the most-rated eligible movies, given the `rating_stats` of all rated movies."""
-    recent = released_after(movies, rules.after_year)
+    recent = released_after(movies, rules.after_year, rules.exempt_ids)
     eligible = recent.where(passes_genre_rule(F.col("genres"), rules))
     return (
         eligible.join(stats, "movie_id")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.csv_fields import decimal_field, integer_field, split_fields, text_field
-from tastemill.operators.joins import drop_matching
-from tastemill.operators.ranking import number_in_file_order
-from tastemill.partitioning import spread_if_small
+from tastemill.operators.joins import drop_matching, keep_matching
+from tastemill.operators.ranking import number_in_file_order, with_file_position
+from tastemill.partitioning import fits_broadcast, spread_if_small
+from tastemill.sources import files
+from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import read_table
 
 # A layout names a line's leading fields in order, each with its reader. Later fields are ignored.
@@ -26,26 +28,56 @@ RATING_LAYOUT: Layout = {
     "movie_id": integer_field,
     "rating": decimal_field,
 }
+LAYOUTS = {"movie_lines": MOVIE_LAYOUT, "rating_lines": RATING_LAYOUT}
 
 
-def delivered_lines(
-    spark: SparkSession, data_dir: str, table: str, csv_dir: str | None
+def checked_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    csv_dir: str | None,
+    home: str | None = None,
+    skipped: DataFrame | None = None,
 ) -> DataFrame:
-    """Give `file_name`, `line_no` and `line` from the files in `csv_dir`, or else from `table`."""
+    """Parse the files in `csv_dir`, or else the lines of `table`, once, into stored `check_lines`.
+
+    A file's `file_name` is its path within `home`, which defaults to `csv_dir`, or its full path if
+    it lies elsewhere. Files named in the table `skipped` are left out. Spark cannot read a file or
+    folder whose name begins with _ or a dot; each gets a bad line 0 with the reason 'hidden_name'.
+    """
+    layout = LAYOUTS[table]
     if csv_dir is None:
-        return spread_if_small(read_table(spark, data_dir, table), "file_name", "line_no")
-    lines = number_in_file_order(spark.read.text(csv_dir), "line_no", per_file=True)
-    return lines.select("file_name", "line_no", F.col("value").alias("line"))
+        lines = spread_if_small(read_table(spark, data_dir, table), "file_name", "line_no")
+        lines = lines if skipped is None else drop_matching(lines, skipped, "file_name")
+        return materialize(check_lines(lines, layout))
+
+    prefix, path = files.qualified(spark, home or csv_dir) + "/", F.col("file")
+    name = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
+    lines = with_file_position(spark.read.text(csv_dir, recursiveFileLookup=True))
+    lines = lines.select(name.alias("file"), "split", F.col("value").alias("line"))
+    if skipped is not None and fits_broadcast(names := skipped.select("file_name")):
+        # A broadcast keeps the lines in order, so these files need not even be parsed.
+        lines = lines.join(F.broadcast(names), path == F.col("file_name"), "left_anti")
+    checked = number_in_file_order(check_lines(lines, layout), "line_no", per_file=True)
+
+    if hidden := files.hidden_paths(spark, csv_dir):
+        unread = spark.createDataFrame(zip(hidden), "file STRING").select(name.alias("file"))
+        refusal = {"line_no": F.lit(0), "line": F.lit(""), "reason": F.lit("hidden_name")}
+        checked = checked.unionByName(unread.withColumns(refusal), allowMissingColumns=True)
+    checked = checked.select(path.alias("file_name"), "line_no", "line", *layout, "reason")
+    return checked if skipped is None else drop_matching(checked, skipped, "file_name")
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed fields and a `reason`, which is null for good and for zero-length lines.
 
-    The reason is the first that applies of 'bad_quotes', 'too_few_fields' and 'bad_<field>'.
+    The reason is the first that applies of 'bad_encoding' (not UTF-8), 'bad_quotes',
+    'too_few_fields' and 'bad_<field>'. A good line's text is no longer needed, and becomes null.
     """
-    fields = F.col("_fields")
+    line, fields = F.col("line"), F.col("_fields")
     reason = (
-        F.when(F.col("line") == "", None)
+        F.when(line == "", None)
+        .when(~F.is_valid_utf8(line), "bad_encoding")
         .when(fields.isNull(), "bad_quotes")
         .when(F.size(fields) < len(layout), "too_few_fields")
     )
@@ -53,8 +85,10 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
         reason = reason.when(F.col(name).isNull(), f"bad_{name}")
     values = {name: read(F.get(fields, index)) for index, (name, read) in enumerate(layout.items())}
     # Filters stop at a generator, so they reuse the split instead of repeating it for each field.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
-    return split.withColumns(values).withColumn("reason", reason).drop("_fields")
+    split = lines.withColumn("_fields", F.explode(F.array(split_fields(line))))
+    checked = split.withColumns(values).withColumn("reason", reason).drop("_fields")
+    is_needed = F.col("reason").isNotNull() | (line == "")
+    return checked.withColumn("line", F.when(is_needed, F.make_valid_utf8(line)))
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -74,7 +108,7 @@ def file_tallies(checked: DataFrame, *summed: str) -> DataFrame:
     return checked.groupBy("file_name").agg(
         F.count_if(_is_good()).alias("good_count"),
         F.count("reason").alias("bad_count"),
-        F.count_if(F.col("line") == "").alias("empty_count"),
+        F.count_if(~_is_good() & F.col("reason").isNull()).alias("empty_count"),
         F.min(bad_line_no).alias("first_bad_line_no"),
         *(F.sum(F.when(_is_good(), F.col(name))).alias(f"{name}_sum") for name in summed),
     )
@@ -82,8 +116,8 @@ def file_tallies(checked: DataFrame, *summed: str) -> DataFrame:
 
 def accepted_rows(checked: DataFrame, tallies: DataFrame) -> DataFrame:
     """Keep the typed rows of the files that have no bad line."""
-    accepted = drop_matching(checked, tallies.where(F.col("bad_count") > 0), "file_name")
-    return accepted.where(F.col("line") != "").drop("line", "reason")
+    accepted = tallies.where(F.col("bad_count") == 0).withColumnRenamed("good_count", "count")
+    return keep_matching(good_lines(checked), accepted, "file_name", counts=accepted)
 
 
 def first_per_movie(movies: DataFrame) -> DataFrame:
@@ -94,4 +128,4 @@ def first_per_movie(movies: DataFrame) -> DataFrame:
 
 
 def _is_good() -> Column:
-    return F.col("reason").isNull() & (F.col("line") != "")
+    return F.col("line").isNull()

@@ -33,19 +33,27 @@ def first_matches(pages: DataFrame, tag: str, attribute: str, values: Sequence[s
     Gives one row per `page_id` and `value`, with `match_count` and the `pos` and `attrs` of the
     first match. Those two are null without a match.
     """
-    value = F.col("attrs")[attribute.lower()]
-    matches = (
-        elements(pages, tag)
-        .where(value.isin(*values))
-        .groupBy("page_id", value.alias("value"))
-        .agg(
-            F.count("*").cast("int").alias("match_count"),
-            F.min("pos").alias("pos"),
-            F.min_by("attrs", "pos").alias("attrs"),
-        )
+
+    def candidate(segment: Column, index: Column) -> Column:
+        source = tags.attribute_source(segment)
+        place = F.array_position(tags.attribute_names(source), attribute.lower())
+        given = F.get(tags.attribute_values(source), (place - 1).cast("int")).alias("given")
+        described = F.struct((index + 1).alias("pos"), segment.alias("segment"), given)
+        return F.when(tags.is_named(segment, re.escape(tag)) & (place > 0), described)
+
+    def if_matching(element: Column, decoded: Column) -> Column:
+        return F.when(decoded == F.col("value"), element)
+
+    starts = F.filter(tags.segments(F.coalesce("html", F.lit(""))), tags.is_start_tag)
+    sought = (
+        pages.select("page_id", F.array_compact(F.transform(starts, candidate)).alias("elements"))
+        .withColumn("decoded", decode_references(F.col("elements.given"), in_attribute=True))
+        .withColumn("value", F.explode(F.lit(sorted(set(values)))))
+        .withColumn("matches", F.array_compact(F.zip_with("elements", "decoded", if_matching)))
     )
-    sought = pages.select("page_id", F.explode(F.lit(sorted(set(values)))).alias("value"))
-    return sought.join(matches, ["page_id", "value"], "left").fillna({"match_count": 0})
+    first, count = F.get("matches", 0), F.size("matches").alias("match_count")
+    described = _with_attrs(sought, first["segment"])
+    return described.select("page_id", "value", count, first["pos"].alias("pos"), "attrs")
 
 
 def result_links(pages: DataFrame) -> DataFrame:

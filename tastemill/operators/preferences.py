@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import off_step, out_of_range
 from tastemill.operators.joins import keep_matching, lookup_join
+from tastemill.settings import ListRules
 from tastemill.sources.scratch import materialize_if_large
 from tastemill.sources.tables import SCHEMAS, read_table
 
-LEAST_RATED = 10
-
 # A table of preferences, or rows of user id, title and rating.
 Preferences = DataFrame | Iterable[tuple[int, str, float | None]]
 
@@ -30,35 +29,35 @@ def given_or_stored(spark: SparkSession, data_dir: str, given: Preferences | Non
     return spark.createDataFrame(rows, SCHEMAS["preferences"])
 
 
-def list_tallies() -> list[Column]:
+def list_tallies(rules: ListRules) -> list[Column]:
     """Aggregate a list to the counts that its verdict rests on. They can be summed again."""
     return [
         F.count("*").alias("listed_count"),
         F.count("rating").alias("rated_count"),
-        F.count_if(out_of_range()).alias("out_of_range_count"),
-        F.count_if(off_step()).alias("off_step_count"),
+        F.count_if(out_of_range(rules)).alias("out_of_range_count"),
+        F.count_if(off_step(rules)).alias("off_step_count"),
     ]
 
 
-def verdict() -> list[Column]:
+def verdict(rules: ListRules) -> list[Column]:
     """`is_valid` and the first `reason` against it, from the columns of `list_tallies`."""
     reason = (
-        F.when(F.col("rated_count") < LEAST_RATED, "too_few")
+        F.when(F.col("rated_count") < rules.least_rated, "too_few")
         .when(F.col("out_of_range_count") > 0, "out_of_range")
         .when(F.col("off_step_count") > 0, "bad_step")
     )
     return [reason.isNull().alias("is_valid"), reason.alias("reason")]
 
 
-def verdicts(preferences: DataFrame) -> DataFrame:
+def verdicts(preferences: DataFrame, rules: ListRules) -> DataFrame:
     """Give each list its counts and verdict. Titles aren't looked up, so unknown ones count."""
-    tallies = preferences.groupBy("user_id").agg(*list_tallies())
-    return tallies.select("user_id", "listed_count", "rated_count", *verdict())
+    tallies = preferences.groupBy("user_id").agg(*list_tallies(rules))
+    return tallies.select("user_id", "listed_count", "rated_count", *verdict(rules))
 
 
-def valid_lists(preferences: DataFrame) -> DataFrame:
+def valid_lists(preferences: DataFrame, rules: ListRules) -> DataFrame:
     """Keep the rows of the lists that are valid."""
-    valid_users = verdicts(preferences).where("is_valid")
+    valid_users = verdicts(preferences, rules).where("is_valid")
     return materialize_if_large(keep_matching(preferences, valid_users, "user_id"))
 
 

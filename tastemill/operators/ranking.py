@@ -32,17 +32,21 @@ def number_rows(rows: DataFrame, order: Order, name: str, per: Sequence[str] = (
     return _number_runs(ordered, ["_range"], name, per).drop("_range")
 
 
+def with_file_position(records: DataFrame) -> DataFrame:
+    """Add to freshly read text or CSV records their `file`, as a full path, and its `split`."""
+    # Spark reports the path percent-encoded, but leaves '+', which decoding would make a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    file = F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file")
+    return records.select("*", file, F.col("_metadata.file_block_start").alias("split"))
+
+
 def number_in_file_order(records: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Add `file_name` to freshly read text or CSV records, and number them from 1.
+    """Number from 1 the rows of `with_file_position`, which must not have been shuffled since.
 
-    Files are taken in name order. With `per_file`, the numbers start again in each file.
+    Files are taken in path order. With `per_file`, the numbers start again in each file.
     """
-    # Spark reports the name percent-encoded, but leaves '+', which decoding would make a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    split = F.col("_metadata.file_block_start")
-    located = records.select("*", file_name.alias("file_name"), split.alias("_split"))
-    run, per = (["_split"], ["file_name"]) if per_file else (["file_name", "_split"], [])
-    return _number_runs(located, run, name, per).drop("_split")
+    run, per = (["split"], ["file"]) if per_file else (["file", "split"], [])
+    return _number_runs(records, run, name, per).drop("split")
 
 
 def _number_runs(rows: DataFrame, run: Sequence[str], name: str, per: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def shortlisted_scores(
 ) -> DataFrame:
     """Give nearly what `top_scores` gives. The scores are exact and the lists are full."""
     shortlist_length = settings.shortlist_factor * length
-    leader_count = min(settings.most_leaders, math.isqrt(queries.count()) + 1)
+    leader_count = settings.leader_factor * (math.isqrt(queries.count()) + 1)
     leaders = materialize(queries.orderBy(F.xxhash64("query_id")).limit(leader_count))
     shortlists = materialize(
         top_scores(leaders, targets, None, shortlist_length, sides).select(

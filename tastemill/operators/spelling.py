@@ -1,53 +1,78 @@
-"""Find the catalog title that is nearest to a mistyped one."""
+"""Find the catalog title that is nearest to a mistyped one.
+
+An edit spoils at most one of a text's non-overlapping trigrams. So a title within d edits of the
+text contains one of any d + 1 of them, and an index of the catalog's trigrams finds it. The rarest
+trigrams are the ones looked up. A text with too few trigrams is compared by length instead.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup_join
-from tastemill.partitioning import spread_if_small
+from tastemill.partitioning import spread
 from tastemill.sources.scratch import materialize
 
+_GRAM = 3
+
+# The first lookup is for typing errors of up to this many edits. It only sets the bound.
+_USUAL_EDITS = 2
+
 
 def nearest_titles(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each distinct `title` the `movie_id`, `suggested_title` and `distance` of the nearest.
 
-    The distance is the edit distance in lower case. Ties go to the more rated movie, then to the
-    lower id. The answer is exact: a quick guess bounds the distance, and only titles whose length
-    is within that bound are compared, each only as far as the bound.
+    The distance is the edit distance in lower case, and the answer is exact. Ties go to the more
+    rated movie, then to the lower id.
     """
-    typed = typed.select("title", F.lower("title").alias("text"))
-    known = catalog.select(
-        F.lower("title").alias("known"),
-        F.struct(
-            (-F.col("ratings_count")).alias("rarity"),
-            "movie_id",
-            F.col("title").alias("suggested_title"),
-        ).alias("movie"),
-    )
-    bound, length = F.col("bound"), F.length("text")
-    lengths = F.sequence(F.greatest(length - bound, F.lit(0)), length + bound)
-    bounded = spread_if_small(materialize(_with_bound(typed, known)), "title")
-    near = lookup_join(
-        bounded.withColumn("length", F.explode(lengths)),
-        known.withColumn("length", F.length("known")),
-        "length",
-    )
+    rarity, title = (-F.col("ratings_count")).alias("rarity"), F.col("title")
+    movie = F.min(F.struct(rarity, "movie_id", title.alias("suggested_title"))).alias("movie")
+    known = materialize(catalog.groupBy(F.lower(title).alias("known")).agg(movie))
+    pairs = candidate_pairs(typed.select(title, F.lower(title).alias("text")), known)
+
     # Beyond the bound, the function gives up and returns -1.
-    measured = near.withColumn("distance", F.call_function("levenshtein", "text", "known", bound))
+    distance = F.call_function("levenshtein", "text", "known", "bound")
+    measured = pairs.withColumn("distance", distance)
     candidate = F.when(F.col("distance") >= 0, F.struct("distance", "movie"))
-    nearest = measured.groupBy("title").agg(F.min(candidate).alias("best"))
-    return nearest.select("title", "best.movie.*", "best.distance").drop("rarity")
+    nearest = measured.groupBy(title).agg(F.min(candidate).alias("best"))
+    return nearest.select(title, "best.movie.*", "best.distance").drop("rarity")
+
+
+def candidate_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each typed `text` with some `known` titles, among which are all of its nearest.
+
+    The rows also have a `bound` that the nearest distance doesn't exceed.
+    """
+    grams = F.explode(F.array_distinct(_grams("known", step=1)))
+    index = materialize(known.withColumn("gram", grams))
+    ranked = materialize(_with_rarest_grams(typed, index))
+
+    def sharing(rows: DataFrame, edits: Column) -> DataFrame:
+        rarest = F.explode(F.array_distinct(F.slice("grams", 1, edits + 1)))
+        probes = spread(rows, "title").withColumn("gram", rarest).drop("grams")
+        return lookup_join(probes, index, "gram").drop("gram")
+
+    length, bound = F.length("text"), F.col("bound")
+    shortest = known.agg(F.min(F.length("known"))).scalar()
+    guesses = sharing(ranked, F.lit(_USUAL_EDITS)).groupBy("title")
+    guesses = guesses.agg(F.min(F.levenshtein("text", "known")).alias("guess"))
+    least = F.least("guess", F.greatest(length, shortest))
+    bounded = materialize(ranked.join(guesses, "title", "left").withColumn("bound", least))
+
+    has_enough_grams = F.size("grams") > bound
+    lengths = F.explode(F.sequence(F.greatest(length - bound, F.lit(0)), length + bound))
+    far = spread(bounded.where(~has_enough_grams), "title").withColumn("length", lengths)
+    by_length = lookup_join(far, known.withColumn("length", F.length("known")), "length")
+    by_grams = sharing(bounded.where(has_enough_grams), bound)
+    return by_grams.unionByName(by_length.drop("length", "grams"))
 
 
-def _with_bound(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Add `bound`, the least distance to one catalog title per word of the typed title."""
-    shortest = F.min_by("known", F.length("known"))
-    guesses = known.withColumn("word", _words("known")).groupBy("word").agg(shortest.alias("known"))
-    guessed = lookup_join(typed.withColumn("word", _words("text")), guesses, "word")
-    bound = F.min(F.levenshtein("text", "known"))
-    return guessed.groupBy("title", "text").agg(bound.alias("bound"))
+def _with_rarest_grams(typed: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the text's non-overlapping `grams`, ordered by how many known titles have them."""
+    cut = typed.withColumn("gram", F.explode_outer(_grams("text", step=_GRAM)))
+    counted = lookup_join(cut, index.groupBy("gram").count(), "gram", "left")
+    entries = F.collect_list(F.when(F.col("gram").isNotNull(), F.struct("count", "gram")))
+    return counted.groupBy("title", "text").agg(F.sort_array(entries)["gram"].alias("grams"))
 
 
-def _words(text: str) -> Column:
-    # Every title has the empty word, so even one that shares no real word gets a guess.
-    return F.explode(F.array_union(F.split(text, " "), F.lit([""])))
+def _grams(text: str, step: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?s)\G(?=(.{{{_GRAM}}})).{{{step}}}"))

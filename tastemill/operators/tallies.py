@@ -8,16 +8,16 @@ from tastemill.sources.store import TableStore
 
 
 def add_to_tallies(
-    store: TableStore, name: str, additions: DataFrame, key: str, **combine: Column
+    store: TableStore, name: str, additions: DataFrame, *key: str, **combine: Column
 ) -> DataFrame:
     """Add one row per `key` to the stored table `name`, and return the rows that changed.
 
     Columns are summed, except those for which `combine` gives another aggregate.
     """
     if name not in store:
-        return store.upsert(name, additions, [key])
+        return store.upsert(name, additions, key)
     additions = materialize(additions)
-    values = [column for column in additions.columns if column != key]
+    values = [column for column in additions.columns if column not in key]
     totals = (combine.get(column, F.sum(column)).alias(column) for column in values)
-    touched = store.read(name, keys=additions.select(key))
-    return store.upsert(name, additions.unionByName(touched).groupBy(key).agg(*totals), [key])
+    touched = store.read(name, keys=additions.select(*key))
+    return store.upsert(name, additions.unionByName(touched).groupBy(*key).agg(*totals), key)

@@ -6,29 +6,33 @@ The inputs are:
 * targets: `target_id`, `factors` and `priority`, where a higher priority wins a tie;
 * excluded: pairs of `query_id` and `target_id` to leave out, repeats allowed.
 
-Targets lie on *shelves* of bounded size, and queries visit shelves in parts of bounded size. Each
-task multiplies one part by one shelf and emits only the winners, so no table of all pairs exists.
+Targets lie on *shelves* of bounded size. A task gets a shelf once, streams its part of the queries
+past it, and emits only the winners. So no table of all pairs exists, and the number of copies of a
+shelf follows the number of tasks, not that of the queries.
 """
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemill.functions.extremes import RANKED_SCHEMA, rank_tile
+from tastemill.functions.extremes import RANKED_SCHEMA, rank_stream
 from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.operators.ranking import top_per_group
-from tastemill.partitioning import spread
+from tastemill.partitioning import shuffle_partitions, spread
 from tastemill.sources.scratch import materialize
 
 TOP = ("top",)
 TOP_AND_BOTTOM = ("top", "bottom")
 
 TARGETS_PER_SHELF = 16_384
+
+# A part has at least this many queries, and more once there would be several parts per task.
 QUERIES_PER_PART = 2_048
+_PARTS_PER_TASK = 4
 
 
 def top_scores(
@@ -40,7 +44,8 @@ def top_scores(
 ) -> DataFrame:
     """Give `query_id`, `side`, `place`, `target_id` and `score` of each query's exact winners."""
     shelves = max(math.ceil(targets.count() / TARGETS_PER_SHELF), 1)
-    parts = max(math.ceil(queries.count() / QUERIES_PER_PART), 1)
+    query_count = queries.count()
+    parts = max(math.ceil(query_count / _part_size(queries, query_count * shelves)), 1)
     shelf = F.pmod(F.xxhash64("target_id"), shelves)
     every_shelf = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1)))
     if excluded is not None:
@@ -64,9 +69,21 @@ def top_scores_on_shelves(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame, length: int, sides: Sequence[str]
 ) -> DataFrame:
     """Like `top_scores`, but all inputs name a `shelf`, and each query visits only its own."""
-    parts = queries.groupBy("shelf").agg(F.ceil(F.count("*") / QUERIES_PER_PART).alias("parts"))
-    ranked = _rank_tiles(queries, targets, excluded, materialize(parts), length, sides)
-    return ranked.drop("priority")
+    visitors = materialize(queries.groupBy("shelf").count())
+    size = _part_size(queries, visitors.agg(F.sum("count")).first()[0] or 0)
+    parts = visitors.select("shelf", F.ceil(F.col("count") / size).alias("parts"))
+    return _rank_tiles(queries, targets, excluded, parts, length, sides).drop("priority")
+
+
+def shelf_copies(targets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Copy each target to every `part` of its shelf's visitors."""
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    return lookup_join(targets, parts, "shelf").withColumn("part", every_part)
+
+
+def _part_size(queries: DataFrame, visits: int) -> int:
+    most_parts = _PARTS_PER_TASK * shuffle_partitions(queries.sparkSession)
+    return max(QUERIES_PER_PART, math.ceil(visits / most_parts))
 
 
 def _rank_tiles(
@@ -78,22 +95,21 @@ def _rank_tiles(
     sides: Sequence[str],
 ) -> DataFrame:
     """Rank a shelf for each visit to it. `parts` tells in how many parts its visitors come."""
-    if excluded is None:
-        visits = visits.withColumn("excluded", F.array().cast("array<bigint>"))
-    else:
+    nothing = F.lit(None).cast("array<bigint>").alias("excluded")
+    visits = visits.select("shelf", "query_id", "factors", nothing)
+    if excluded is not None:
         # Only targets on the shelf are excluded, so no list is longer than a shelf.
-        visit = ["query_id", "shelf"]
-        lists = excluded.groupBy(visit).agg(F.collect_set("target_id").alias("excluded"))
-        visits = visits.join(lists, visit, "left")
+        lists = excluded.groupBy("shelf", "query_id").agg(F.collect_set("target_id"))
+        lists = lists.toDF("shelf", "query_id", "excluded")
+        visits = visits.unionByName(lists, allowMissingColumns=True)
     part = F.pmod(F.xxhash64("query_id"), "parts")
     visits = lookup_join(visits, parts, "shelf").withColumn("part", part)
 
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tiles = spread(parts.select("shelf", every_part.alias("part")), "shelf", "part")
-    stocked = lookup_join(tiles, targets, "shelf")
-
-    def rank(queries: pa.Table, shelf: pa.Table) -> pa.Table:
-        return rank_tile(queries, shelf, length, sides)
-
-    both = visits.groupBy("shelf", "part").cogroup(stocked.groupBy("shelf", "part"))
-    return both.applyInArrow(rank, from_arrow_schema(RANKED_SCHEMA))
+    # One shuffle brings together the shelf, which sorts first, and each query's vector and list.
+    order = ["shelf", "part", "query_id", "target_id"]
+    rows = visits.unionByName(shelf_copies(targets, parts), allowMissingColumns=True)
+    values = (F.first(name, True).alias(name) for name in ("factors", "priority", "excluded"))
+    merged = spread(rows, "shelf", "part").groupBy(order).agg(*values)
+    stream = merged.where(F.col("factors").isNotNull()).sortWithinPartitions(order)
+    rank = partial(rank_stream, length=length, sides=sides)
+    return stream.mapInArrow(rank, from_arrow_schema(RANKED_SCHEMA))

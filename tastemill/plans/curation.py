@@ -54,19 +54,21 @@ def publish_curation(store: TableStore, data_dir: str, rules: CurationRules) ->
     """Do the work of `curate_dataset` in a given store, as part of any open transaction."""
     movies, ratings = read_tables(store.spark, data_dir, "movies", "ratings")
     with store.transaction():
-        movies = store.replace("movies", with_release_year(movies))
+        movies = store.replace("movies", with_release_year(movies, rules.exempt_ids))
         chosen = materialize(pick_top_movies(movies, rating_stats(ratings, "movie_id"), rules))
         of_chosen = keep_matching(ratings, chosen, "movie_id")
         users = materialize(frequent_ids(of_chosen, "user_id", rules.active_over))
-        curated = store.replace("top_ratings", keep_matching(of_chosen, users, "user_id"))
+        counts = users.withColumnRenamed("ratings_count", "count")
+        curated = keep_matching(of_chosen, users, "user_id", counts=counts)
+        curated = store.replace("top_ratings", curated)
 
         store.replace("top_users", refresh_stats(users, curated, "user_id").drop("refreshed"))
         catalog = store.replace("top_movies", _rank_refreshed(chosen, curated, rules.catalog_size))
         store.replace("questionnaire", catalog.where(F.col("place") <= rules.questionnaire_size))
 
-        with store.replace_files("movies_csv") as folder:
+        with store.export("movies_csv") as folder:
             csv_files.write_movies(catalog, folder)
-        with store.replace_files("ratings_csv") as folder:
+        with store.export("ratings_csv") as folder:
             csv_files.write_ratings(curated, folder)
     return catalog
 
@@ -259,7 +261,7 @@ def _movie_stages(movies: DataFrame, ratings: DataFrame, rules: CurationRules) -
     """Give each rated movie's row count and the last stage that it reaches with all its rows."""
     stats = materialize(rating_stats(ratings, "movie_id"))
     is_eligible = passes_genre_rule(F.col("genres"), rules)
-    recent = released_after(movies, rules.after_year).select(
+    recent = released_after(movies, rules.after_year, rules.exempt_ids).select(
         "movie_id", F.when(is_eligible, _ELIGIBLE).otherwise(_RECENT).alias("as_recent")
     )
     chosen = pick_top_movies(movies, stats, rules)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import sum_or_zero
 from tastemill.operators import deliveries
 from tastemill.operators.curation import curated_ratings
-from tastemill.operators.deliveries import MOVIE_LAYOUT, RATING_LAYOUT, Layout, delivered_lines
-from tastemill.operators.joins import drop_matching
-from tastemill.operators.ranking import number_in_file_order
+from tastemill.operators.deliveries import checked_delivery
+from tastemill.operators.ranking import number_in_file_order, with_file_position
 from tastemill.settings import ACTIVE_OVER
-from tastemill.sources import csv_files
+from tastemill.sources import csv_files, files
 from tastemill.sources.clustered import read_clustered, write_clustered
 from tastemill.sources.scratch import materialize_if_large
 from tastemill.sources.store import TableStore
@@ -28,10 +27,11 @@ def load_movies_csv(
 
     Reads the files in `csv_dir`, or else the table `movie_lines`. Adds to the table
     `delivered_movies`, and reports on every file in `delivered_movies_files`. A later run skips the
-    files that were loaded before, and tries the refused ones again.
+    files that were loaded before, and tries the refused ones again. A file is named by its path
+    within the first folder that was loaded into `output_dir`, or else by its full path.
     """
-    lines = delivered_lines(spark, data_dir, "movie_lines", csv_dir)
-    return _load_new_files(TableStore(spark, output_dir), "delivered_movies", lines, MOVIE_LAYOUT)
+    store = TableStore(spark, output_dir)
+    return _load_new_files(store, "delivered_movies", data_dir, "movie_lines", csv_dir)
 
 
 def load_ratings_csv(
@@ -41,10 +41,11 @@ def load_ratings_csv(
 
     Reads the files in `csv_dir`, or else the table `rating_lines`. Adds to the table
     `delivered_ratings`, and reports on every file in `delivered_ratings_files`. A later run skips
-    the files that were loaded before, and tries the refused ones again.
+    the files that were loaded before, and tries the refused ones again. A file is named by its path
+    within the first folder that was loaded into `output_dir`, or else by its full path.
     """
-    lines = delivered_lines(spark, data_dir, "rating_lines", csv_dir)
-    return _load_new_files(TableStore(spark, output_dir), "delivered_ratings", lines, RATING_LAYOUT)
+    store = TableStore(spark, output_dir)
+    return _load_new_files(store, "delivered_ratings", data_dir, "rating_lines", csv_dir)
 
 
 def bad_movie_lines(
@@ -54,8 +55,7 @@ def bad_movie_lines(
 
     Stores the quarantine table `bad_movie_lines`.
     """
-    lines = delivered_lines(spark, data_dir, "movie_lines", csv_dir)
-    bad = deliveries.bad_lines(deliveries.check_lines(lines, MOVIE_LAYOUT))
+    bad = deliveries.bad_lines(checked_delivery(spark, data_dir, "movie_lines", csv_dir))
     return TableStore(spark, output_dir).replace("bad_movie_lines", bad)
 
 
@@ -66,8 +66,7 @@ def bad_rating_lines(
 
     Stores the quarantine table `bad_rating_lines`.
     """
-    lines = delivered_lines(spark, data_dir, "rating_lines", csv_dir)
-    bad = deliveries.bad_lines(deliveries.check_lines(lines, RATING_LAYOUT))
+    bad = deliveries.bad_lines(checked_delivery(spark, data_dir, "rating_lines", csv_dir))
     return TableStore(spark, output_dir).replace("bad_rating_lines", bad)
 
 
@@ -75,9 +74,10 @@ def export_movies_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the catalog as `movies_csv`, most rated first, and return it as it reads back."""
-    with TableStore(spark, output_dir).replace_files("movies_csv") as folder:
+    store = TableStore(spark, output_dir)
+    with store.export("movies_csv") as folder:
         csv_files.write_movies(read_table(spark, data_dir, "movie_catalog"), folder)
-    return _with_place(csv_files.read_movies(spark, folder))
+    return _with_place(csv_files.read_movies(spark, *store.folders("movies_csv")))
 
 
 def export_ratings_csv(
@@ -94,9 +94,10 @@ def export_ratings_csv(
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
     # Sorting reads its input twice: once to choose the ranges.
     subset = materialize_if_large(curated_ratings(ratings, catalog, active_over))
-    with TableStore(spark, output_dir).replace_files("ratings_csv") as folder:
+    store = TableStore(spark, output_dir)
+    with store.export("ratings_csv") as folder:
         csv_files.write_ratings(subset, folder)
-    return _with_place(csv_files.read_ratings(spark, folder))
+    return _with_place(csv_files.read_ratings(spark, *store.folders("ratings_csv")))
 
 
 def cluster_ratings_by_user(
@@ -111,13 +112,16 @@ def cluster_ratings_by_user(
     return read_clustered(store, name)
 
 
-def _load_new_files(store: TableStore, name: str, lines: DataFrame, layout: Layout) -> DataFrame:
-    report = f"{name}_files"
+def _load_new_files(
+    store: TableStore, name: str, data_dir: str, table: str, csv_dir: str | None
+) -> DataFrame:
+    report, home_note = f"{name}_files", f"{name}.home"
     is_loaded = F.col("bad_count") == 0
-    if report in store:
-        lines = drop_matching(lines, store.read(report).where(is_loaded), "file_name")
-    checked = deliveries.check_lines(lines, layout)
+    loaded = store.read(report).where(is_loaded) if report in store else None
+    home = store.notes.get(home_note) or (csv_dir and files.qualified(store.spark, csv_dir))
+    checked = checked_delivery(store.spark, data_dir, table, csv_dir, home, loaded)
     with store.transaction():
+        store.notes[home_note] = home
         tallies = deliveries.file_tallies(checked).withColumn("is_loaded", is_loaded)
         tallies = store.upsert(report, tallies, ["file_name"])
         store.append(name, deliveries.accepted_rows(checked, tallies))
@@ -129,4 +133,5 @@ def _load_new_files(store: TableStore, name: str, lines: DataFrame, layout: Layo
 
 
 def _with_place(records: DataFrame) -> DataFrame:
-    return number_in_file_order(records, "place").select("place", *records.columns)
+    numbered = number_in_file_order(with_file_position(records), "place")
+    return numbered.select("place", *records.columns)

@@ -10,14 +10,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.ratings import additive_totals, mean_of_totals
 from tastemill.functions.times import wall_clock
 from tastemill.operators.changes import (
+    PAIR,
+    VALUE_KEY,
     changed_movies,
-    changes_in_totals,
+    changes_in_counts,
     latest_versions,
     live_ratings,
     merge_rating_updates,
+    rating_value,
     unchanged_movies,
 )
 from tastemill.operators.tallies import add_to_tallies
@@ -32,7 +34,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     ratings, updates = read_tables(spark, data_dir, "ratings", "rating_updates")
     store = TableStore(spark, output_dir)
-    store.read_or_create("rating_versions", lambda: latest_versions(ratings))
+    store.read_or_create("rating_versions", lambda: latest_versions(ratings), PAIR)
     merge_rating_updates(store, "rating_versions", updates)
     return live_ratings(store.read("rating_versions"))
 
@@ -55,24 +57,27 @@ def maintain_movie_stats(
     """Keep each movie's count and mean of current ratings right as changes are applied.
 
     The updates are applied in order of receipt, in `batches` of about equal size. A batch moves
-    `movie_totals` by what it changed in `rating_versions`, and both are published together, so no
-    batch ever counts twice. `count_before` is the count before any update.
+    `value_counts` by what it changed in `rating_versions`, and both are published together, so no
+    batch ever counts twice. That table counts each movie's ratings by value, so even a huge rating
+    leaves no trace once it is corrected. `count_before` is the count before any update.
     """
     ratings, updates = read_tables(spark, data_dir, "ratings", "rating_updates")
     store = TableStore(spark, output_dir)
-    if "movie_totals" not in store:
-        versions = store.read_or_create("rating_versions", lambda: latest_versions(ratings))
-        totals = live_ratings(versions).groupBy("movie_id").agg(*additive_totals())
-        store.replace("movie_totals", totals.withColumn("count_before", F.col("ratings_count")))
+    if "value_counts" not in store:
+        versions = store.read_or_create("rating_versions", lambda: latest_versions(ratings), PAIR)
+        counts = (F.count("*").alias(name) for name in ("ratings_count", "count_before"))
+        store.replace("value_counts", live_ratings(versions).groupBy(rating_value()).agg(*counts))
 
     for batch in _in_order_of_receipt(updates, batches):
         with store.transaction():
-            moves = changes_in_totals(merge_rating_updates(store, "rating_versions", batch))
+            moves = changes_in_counts(merge_rating_updates(store, "rating_versions", batch))
             moves = moves.withColumn("count_before", F.lit(0).cast("long"))
-            add_to_tallies(store, "movie_totals", moves, "movie_id")
+            add_to_tallies(store, "value_counts", moves, *VALUE_KEY)
 
-    totals = store.read("movie_totals")
-    return totals.select("movie_id", "count_before", "ratings_count", mean_of_totals())
+    rated = F.when(F.col("is_rated"), F.col("ratings_count"))
+    mean = F.try_divide(F.sum(rated * F.col("rating")), F.sum(rated)).alias("ratings_avg")
+    totals = (F.sum(name).alias(name) for name in ("count_before", "ratings_count"))
+    return store.read("value_counts").groupBy("movie_id").agg(*totals, mean)
 
 
 def _in_order_of_receipt(updates: DataFrame, batches: int) -> Iterator[DataFrame]:

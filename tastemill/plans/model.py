@@ -24,7 +24,7 @@ from tastemill.operators.rating_tiles import RatingTiles
 from tastemill.operators.recommend import best_and_worst, model_lists
 from tastemill.operators.top_scores import TOP, top_scores
 from tastemill.plans.training_data import catalog_split
-from tastemill.settings import ACTIVE_OVER, LIKED_FROM, LIST_LENGTH, ModelSettings, Split
+from tastemill.settings import ACTIVE_OVER, LIKED_FROM, LIST_LENGTH, ListRules, ModelSettings, Split
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, read_tables
@@ -37,13 +37,14 @@ def train_rating_model(
     *,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Fit the model to the training rows, store it, and return its vectors by original id.
 
     Publishes `user_factors` and `movie_factors` together with `id_keys`, the dense keys by which a
     serving system can lay the vectors out as matrices. `RatingModel.load` reads the model back.
     """
-    train, _ = catalog_split(spark, data_dir, split)
+    train, _ = catalog_split(spark, data_dir, split, active_over)
     store = TableStore(spark, output_dir)
     with store.transaction():
         model = fit(train, settings).save(store)
@@ -58,12 +59,13 @@ def training_curve(
     *,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Show the training RMSE in every iteration of a fit, to see how many iterations it needs."""
-    train, _ = catalog_split(spark, data_dir, split)
-    factorization = Factorization(RatingTiles(train), settings)
-    iterations = range(1, settings.iterations + 1)
-    errors = [factorization.iterate_until(iteration).squared_error() for iteration in iterations]
+    train, _ = catalog_split(spark, data_dir, split, active_over)
+    with RatingTiles(train) as tiles:
+        fitting, iterations = Factorization(tiles, settings), range(1, settings.iterations + 1)
+        errors = [fitting.iterate_until(iteration).squared_error() for iteration in iterations]
     # Differing ratings of one pair add an error that no model can remove.
     rmse = F.sqrt((F.col("error") + F.col("within_pairs")) / F.col("train_rows"))
     return (
@@ -82,9 +84,10 @@ def score_held_out(
     *,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Predict every test row. A row is cold, and has no score, if training lacks one of its ids."""
-    train, test = catalog_split(spark, data_dir, split)
+    train, test = catalog_split(spark, data_dir, split, active_over)
     scored = fit(train, settings).score(test)
     return scored.select(*test.columns, (F.col("status") != "scored").alias("is_cold"), "score")
 
@@ -95,9 +98,10 @@ def evaluate_rating_model(
     *,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Report the model's RMSE and R squared on the test rows, and how many it cannot score."""
-    train, test = catalog_split(spark, data_dir, split)
+    train, test = catalog_split(spark, data_dir, split, active_over)
     train_rows = F.lit(train.count()).cast("long").alias("train_rows")
     scored = fit(train, settings).score(test)
     metrics = scored.agg(train_rows, F.count("*").alias("test_rows"), *error_metrics())
@@ -111,10 +115,11 @@ def score_requested_pairs(
     model_dir: str | None = None,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Answer every score request, from the model stored in `model_dir` or else from a new one."""
     if model_dir is None:
-        model = fit(catalog_split(spark, data_dir, split)[0], settings)
+        model = fit(catalog_split(spark, data_dir, split, active_over)[0], settings)
     else:
         model = RatingModel.load(TableStore(spark, model_dir))
     return model.score(read_table(spark, data_dir, "score_requests").drop("requested_at"))
@@ -128,19 +133,21 @@ def tune_rating_model(
     iteration_counts: tuple[int, ...] = (20, 30),
     regularization: float = ModelSettings.regularization,
     split: Split = Split(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Compare ranks and iteration counts on one split, and mark the lowest test error as best.
 
     Each rank is fitted once and measured along the way. Ties go to the cheaper setting.
     """
-    train, test = catalog_split(spark, data_dir, split)
-    tiles, trials = RatingTiles(train), []
-    for rank in sorted(set(ranks)):
-        factorization = Factorization(tiles, ModelSettings(rank, regularization=regularization))
-        for iterations in sorted(set(iteration_counts)):
-            model = factorization.iterate_until(iterations).model()
-            setting = F.lit(rank).alias("model_rank"), F.lit(iterations).alias("iterations")
-            trials.append(_train_and_test_errors(model, train, test).select(*setting, "*"))
+    train, test = catalog_split(spark, data_dir, split, active_over)
+    trials = []
+    with RatingTiles(train) as tiles:
+        for rank in sorted(set(ranks)):
+            factorization = Factorization(tiles, ModelSettings(rank, regularization=regularization))
+            for iterations in sorted(set(iteration_counts)):
+                model = factorization.iterate_until(iterations).model()
+                setting = F.lit(rank).alias("model_rank"), F.lit(iterations).alias("iterations")
+                trials.append(_train_and_test_errors(model, train, test).select(*setting, "*"))
     order = [F.asc_nulls_last("test_rmse"), "model_rank", "iterations"]
     placed = top_overall(reduce(DataFrame.unionByName, trials), order, len(trials))
     return materialize(placed.withColumn("is_best", F.col("place") == 1).drop("place"))
@@ -154,9 +161,10 @@ def ranking_quality(
     liked_from: float = LIKED_FROM,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Measure per user how many recommended movies turn out to be liked in the test rows."""
-    train, test = catalog_split(spark, data_dir, split)
+    train, test = catalog_split(spark, data_dir, split, active_over)
     model = fit(train, settings)
     liked = test.where(F.col("rating") >= liked_from).select("user_id", "movie_id").distinct()
     liked_counts = liked.groupBy("user_id").agg(F.count("*").alias("liked_count"))
@@ -185,14 +193,17 @@ def fold_in_new_users(
     *,
     preferences: Preferences | None = None,
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Give each valid preference list a vector against fixed movie vectors, without retraining.
 
     Uses the `movie_factors` stored in `output_dir`, which are first fitted to all examples if there
     are none. Stores the people's vectors as `newcomer_factors`, and returns both sides.
     """
-    lists = valid_lists(given_or_stored(spark, data_dir, preferences))
-    return _fold_in_lists(TableStore(spark, output_dir), data_dir, lists, settings).factors()
+    lists = valid_lists(given_or_stored(spark, data_dir, preferences), list_rules)
+    store = TableStore(spark, output_dir)
+    return _fold_in_lists(store, data_dir, lists, settings, active_over).factors()
 
 
 def recommend_for_newcomers(
@@ -203,14 +214,16 @@ def recommend_for_newcomers(
     preferences: Preferences | None = None,
     list_length: int = LIST_LENGTH,
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """List newcomers' best and worst movies between training runs, from folded-in vectors.
 
     Works on `output_dir` as `fold_in_new_users` does, and adds `newcomer_recommendations`.
     """
-    lists = valid_lists(given_or_stored(spark, data_dir, preferences))
+    lists = valid_lists(given_or_stored(spark, data_dir, preferences), list_rules)
     store = TableStore(spark, output_dir)
-    model = _fold_in_lists(store, data_dir, lists, settings)
+    model = _fold_in_lists(store, data_dir, lists, settings, active_over)
     ranked = best_and_worst(model, lists, read_table(spark, data_dir, "movie_catalog"), list_length)
     return store.replace("newcomer_recommendations", ranked)
 
@@ -221,9 +234,10 @@ def similar_movies_by_factors(
     *,
     list_length: int = LIST_LENGTH,
     settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """List for each movie the others whose vectors have the highest cosine with its own."""
-    movies = fit_movies(_all_examples(spark, data_dir), settings)
+    movies = fit_movies(_all_examples(spark, data_dir, active_over), settings)
     movie_id, direction = F.col("movie_id"), unit_vector("factors").alias("factors")
     nearest = top_scores(
         movies.select(movie_id.alias("query_id"), direction),
@@ -239,16 +253,17 @@ def similar_movies_by_factors(
     )
 
 
-def _all_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_examples(*read_tables(spark, data_dir, "ratings", "movie_catalog"), ACTIVE_OVER)
+def _all_examples(spark: SparkSession, data_dir: str, active_over: int) -> DataFrame:
+    return catalog_examples(*read_tables(spark, data_dir, "ratings", "movie_catalog"), active_over)
 
 
 def _fold_in_lists(
-    store: TableStore, data_dir: str, lists: DataFrame, settings: ModelSettings
+    store: TableStore, data_dir: str, lists: DataFrame, settings: ModelSettings, active_over: int
 ) -> RatingModel:
-    movies = store.read_or_create(
-        "movie_factors", lambda: fit_movies(_all_examples(store.spark, data_dir), settings)
-    )
+    def first_fit() -> DataFrame:
+        return fit_movies(_all_examples(store.spark, data_dir, active_over), settings)
+
+    movies = store.read_or_create("movie_factors", first_fit)
     evidence = resolved_ratings(lists, read_table(store.spark, data_dir, "movie_catalog"))
     users = fold_in(evidence, movies, settings.regularization)
     return RatingModel(store.replace("newcomer_factors", users), movies)

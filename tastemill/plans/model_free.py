@@ -13,24 +13,31 @@ from tastemill.operators.joins import lookup_join
 from tastemill.operators.preferences import valid_lists
 from tastemill.operators.ranking import top_per_group
 from tastemill.operators.recommend import report_lines
-from tastemill.settings import LIKED_FROM, LIST_LENGTH
+from tastemill.settings import LIKED_FROM, LIST_LENGTH, ListRules
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_tables
 
 
-def recommendation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_candidates(
+    spark: SparkSession, data_dir: str, *, list_rules: ListRules = ListRules()
+) -> DataFrame:
     """Pair each person with every catalog movie that isn't on their list, seen or not."""
     preferences, catalog = read_tables(spark, data_dir, "preferences", "movie_catalog")
-    return unlisted_movies(valid_lists(preferences), catalog.select("movie_id", "title"))
+    lists = valid_lists(preferences, list_rules)
+    return unlisted_movies(lists, catalog.select("movie_id", "title"))
 
 
 def baseline_recommendations(
-    spark: SparkSession, data_dir: str, *, list_length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    list_length: int = LIST_LENGTH,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """List each person's best and worst unlisted movies by catalog mean and personal offset."""
     preferences, catalog = read_tables(spark, data_dir, "preferences", "movie_catalog")
-    return best_and_worst_by_mean(valid_lists(preferences), catalog, list_length)
+    return best_and_worst_by_mean(valid_lists(preferences, list_rules), catalog, list_length)
 
 
 def recommendation_report(
@@ -39,13 +46,14 @@ def recommendation_report(
     output_dir: str | None = None,
     *,
     ranked: DataFrame | None = None,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Render best and worst lists as fixed-width lines, stored in reading order as `report_lines`.
 
     `ranked` is any table with the columns of `baseline_recommendations`, which is the default.
     """
     if ranked is None:
-        ranked = materialize(baseline_recommendations(spark, data_dir))
+        ranked = materialize(baseline_recommendations(spark, data_dir, list_rules=list_rules))
     return TableStore(spark, output_dir).replace("report_lines", report_lines(ranked))
 
 
@@ -73,6 +81,7 @@ def co_liked_recommendations(
     *,
     list_length: int = LIST_LENGTH,
     liked_from: float = LIKED_FROM,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Recommend the unlisted catalog movies most often liked by those who like the same titles.
 
@@ -81,4 +90,5 @@ def co_liked_recommendations(
     names = ("ratings", "preferences", "movie_catalog")
     ratings, preferences, catalog = read_tables(spark, data_dir, *names)
     co_likes = shared_audiences(ratings.where(F.col("rating") >= liked_from), catalog)
-    return most_supported(valid_lists(preferences), catalog, co_likes, liked_from, list_length)
+    lists = valid_lists(preferences, list_rules)
+    return most_supported(lists, catalog, co_likes, liked_from, list_length)

@@ -11,13 +11,16 @@ from tastemill.operators.preferences import (
 )
 from tastemill.operators.ranking import number_rows
 from tastemill.operators.spelling import nearest_titles
+from tastemill.settings import ListRules
 from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import read_table, read_tables
 
 
-def validate_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each list a verdict: at least 10 ratings, all within the scale and on half-stars."""
-    return verdicts(read_table(spark, data_dir, "preferences"))
+def validate_preferences(
+    spark: SparkSession, data_dir: str, *, list_rules: ListRules = ListRules()
+) -> DataFrame:
+    """Give each list a verdict: enough ratings, all within the scale and on its steps."""
+    return verdicts(read_table(spark, data_dir, "preferences"), list_rules)
 
 
 def resolve_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +68,13 @@ def assign_free_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.unionByName(moved)
 
 
-def questionnaire_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def questionnaire_response_rates(
+    spark: SparkSession, data_dir: str, *, list_rules: ListRules = ListRules()
+) -> DataFrame:
     """Show how many valid lists name each catalog title, how many had seen it, and their mean."""
     preferences, catalog = read_tables(spark, data_dir, "preferences", "movie_catalog")
     return (
-        valid_lists(preferences)
+        valid_lists(preferences, list_rules)
         .groupBy("title")
         .agg(
             F.count("*").alias("listed_count"),

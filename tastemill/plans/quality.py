@@ -7,6 +7,7 @@ from tastemill.functions.ratings import off_step, out_of_range
 from tastemill.functions.titles import second_bracket, title_year, year_failure
 from tastemill.operators.curation import rating_stats
 from tastemill.operators.joins import lookup_join
+from tastemill.settings import RatingScale
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, read_tables
 
@@ -69,7 +70,11 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    scale: RatingScale = RatingScale(),
 ) -> DataFrame:
     """Set aside the ratings that a model should not learn from, and return them with reasons.
 
@@ -79,8 +84,8 @@ def quarantine_bad_ratings(
     known = movies.select("movie_id", F.lit(True).alias("is_known"))
     reason = (
         F.when(F.col("rating").isNull(), "unrated")
-        .when(out_of_range(), "out_of_range")
-        .when(off_step(), "bad_step")
+        .when(out_of_range(scale), "out_of_range")
+        .when(off_step(scale), "bad_step")
         .when(F.col("is_known").isNull(), "unknown_movie")
     )
     checked = lookup_join(ratings, known, "movie_id", "left")

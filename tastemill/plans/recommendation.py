@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators import deliveries
-from tastemill.operators.deliveries import MOVIE_LAYOUT, RATING_LAYOUT, Layout, delivered_lines
 from tastemill.operators.examples import (
     append_preferences,
     broad_examples,
@@ -31,6 +30,7 @@ from tastemill.settings import (
     LIST_LENGTH,
     WELL_KNOWN_OVER,
     CurationRules,
+    ListRules,
     ModelSettings,
     Shortlists,
     Split,
@@ -54,6 +54,7 @@ def recommend_movies(
     list_length: int = LIST_LENGTH,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """List each person's best and worst movies, starting from delivered CSV files.
 
@@ -67,11 +68,9 @@ def recommend_movies(
     """
     store = TableStore(spark, output_dir)
     with store.transaction():
-        lists = _validate(store, given_or_stored(spark, data_dir, preferences))
-        movie_lines = delivered_lines(spark, data_dir, "movie_lines", movies_csv_dir)
-        rating_lines = delivered_lines(spark, data_dir, "rating_lines", ratings_csv_dir)
-        catalog = deliveries.first_per_movie(_load(store, "movie_files", movie_lines, MOVIE_LAYOUT))
-        ratings = _load(store, "rating_files", rating_lines, RATING_LAYOUT)
+        lists = _validate(store, given_or_stored(spark, data_dir, preferences), list_rules)
+        catalog = deliveries.first_per_movie(_load(store, data_dir, "movie", movies_csv_dir))
+        ratings = _load(store, data_dir, "rating", ratings_csv_dir)
         return _recommend(store, catalog, ratings, lists, list_length, split, settings)
 
 
@@ -85,6 +84,7 @@ def curate_and_recommend(
     list_length: int = LIST_LENGTH,
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Curate the raw data, then recommend from the curation's CSV exports.
 
@@ -101,7 +101,7 @@ def curate_and_recommend(
 
     with store.transaction():
         del store.notes["awaiting_recommendation"]
-        lists = _validate(store, given_or_stored(spark, data_dir, preferences))
+        lists = _validate(store, given_or_stored(spark, data_dir, preferences), list_rules)
         catalog = csv_files.read_movies(spark, *store.folders("movies_csv"))
         ratings = csv_files.read_ratings(spark, *store.folders("ratings_csv"))
         return _recommend(store, catalog, ratings, lists, list_length, split, settings)
@@ -149,14 +149,14 @@ def approx_recommendations(
     return TableStore(spark, output_dir).replace("approx_recommendations", lists)
 
 
-def _validate(store: TableStore, preferences: DataFrame) -> DataFrame:
-    invalid = store.replace("invalid_users", verdicts(preferences).where(~F.col("is_valid")))
+def _validate(store: TableStore, preferences: DataFrame, rules: ListRules) -> DataFrame:
+    invalid = store.replace("invalid_users", verdicts(preferences, rules).where(~F.col("is_valid")))
     return materialize_if_large(drop_matching(preferences, invalid, "user_id"))
 
 
-def _load(store: TableStore, report: str, lines: DataFrame, layout: Layout) -> DataFrame:
-    checked = deliveries.check_lines(lines, layout)
-    tallies = store.replace(report, deliveries.file_tallies(checked))
+def _load(store: TableStore, data_dir: str, kind: str, csv_dir: str | None) -> DataFrame:
+    checked = deliveries.checked_delivery(store.spark, data_dir, f"{kind}_lines", csv_dir)
+    tallies = store.replace(f"{kind}_files", deliveries.file_tallies(checked))
     return deliveries.accepted_rows(checked, tallies)
 
 

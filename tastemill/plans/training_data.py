@@ -7,7 +7,6 @@ from tastemill.functions.ratings import both_sides, is_test
 from tastemill.operators.examples import (
     append_preferences,
     catalog_examples,
-    marked_union,
     rated_rows,
     train_and_test,
 )
@@ -19,7 +18,7 @@ from tastemill.operators.preferences import (
     resolved_ratings,
     valid_lists,
 )
-from tastemill.settings import ACTIVE_OVER, Split
+from tastemill.settings import ACTIVE_OVER, ListRules, Split
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, read_tables
@@ -33,20 +32,19 @@ def training_set(
     preferences: Preferences | None = None,
     split: Split = Split(),
     active_over: int = ACTIVE_OVER,
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Append the valid lists' ratings to the active raters' history, and split the whole.
 
-    `preferences` replaces the input table of that name. Stores `train_rows` and `test_rows`, and
-    returns both.
+    `preferences` replaces the input table of that name. Stores `training_set`, with the training
+    and the test rows in separate subfolders by `is_test`.
     """
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
-    lists = valid_lists(given_or_stored(spark, data_dir, preferences))
+    lists = valid_lists(given_or_stored(spark, data_dir, preferences), list_rules)
     history = catalog_examples(ratings, catalog, active_over)
     examples = append_preferences(history, resolved_ratings(lists, catalog))
-    train, test = train_and_test(examples, split)
-    store = TableStore(spark, output_dir)
-    with store.transaction():
-        return marked_union(store.replace("train_rows", train), store.replace("test_rows", test))
+    marked = examples.withColumn("is_test", is_test(split))
+    return TableStore(spark, output_dir).replace_partitioned("training_set", marked)
 
 
 def encode_rating_keys(
@@ -97,12 +95,14 @@ def cold_start_report(spark: SparkSession, data_dir: str, *, split: Split = Spli
     )
 
 
-def baseline_metrics(spark: SparkSession, data_dir: str, *, split: Split = Split()) -> DataFrame:
+def baseline_metrics(
+    spark: SparkSession, data_dir: str, *, split: Split = Split(), active_over: int = ACTIVE_OVER
+) -> DataFrame:
     """Measure predictors made of training means on the test rows: the yardstick for a model.
 
     'both_means' predicts the movie's mean plus the user's mean minus the overall mean.
     """
-    train, scored = catalog_split(spark, data_dir, split)
+    train, scored = catalog_split(spark, data_dir, split, active_over)
     overall = train.agg(F.avg("rating")).scalar()
     for side in ("user", "movie"):
         means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
@@ -120,7 +120,9 @@ def baseline_metrics(spark: SparkSession, data_dir: str, *, split: Split = Split
     return metrics.drop("rating_variance")
 
 
-def catalog_split(spark: SparkSession, data_dir: str, split: Split) -> tuple[DataFrame, DataFrame]:
+def catalog_split(
+    spark: SparkSession, data_dir: str, split: Split, active_over: int = ACTIVE_OVER
+) -> tuple[DataFrame, DataFrame]:
     """Return the training and the test rows of the active raters' ratings of catalog movies."""
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movie_catalog")
-    return train_and_test(catalog_examples(ratings, catalog, ACTIVE_OVER), split)
+    return train_and_test(catalog_examples(ratings, catalog, active_over), split)

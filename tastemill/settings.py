@@ -27,13 +27,37 @@ ACTION = GenreRule(with_genres=("action",), without_genres=("comedy", "animation
 
 @dataclass(frozen=True)
 class CurationRules(GenreRule):
-    """Selects the movies and users of a curated data set."""
+    """Selects the movies and users of a curated data set.
+
+    The movies in `exempt_ids` keep their stored year, whatever their title says.
+    """
 
     without_genres: tuple[str, ...] = ("documentary", "animation")
     after_year: int = RECENT_AFTER
     catalog_size: int = 500
     active_over: int = ACTIVE_OVER
     questionnaire_size: int = 50
+    exempt_ids: tuple[int, ...] = ()
+
+
+@dataclass(frozen=True)
+class RatingScale:
+    """Allows the multiples of `rating_step` from `lowest_rating` to `highest_rating`."""
+
+    lowest_rating: float = 0.5
+    highest_rating: float = 5.0
+    rating_step: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.rating_step <= 0 or self.lowest_rating > self.highest_rating:
+            raise ValueError("The rating scale must rise, in positive steps")
+
+
+@dataclass(frozen=True)
+class ListRules(RatingScale):
+    """Makes a preference list valid: at least `least_rated` ratings, all on the scale."""
+
+    least_rated: int = 10
 
 
 @dataclass(frozen=True)
@@ -66,11 +90,11 @@ class ModelSettings:
 class Shortlists:
     """How much work approximate lists take. More of either setting brings them closer to exact.
 
-    Users are grouped around at most `most_leaders` of them. Each group's shortlist is
-    `shortlist_factor` times as long as the lists that are wanted.
+    The number of groups of users is `leader_factor` times the square root of the number of users.
+    Each group's shortlist is `shortlist_factor` times as long as the lists that are wanted.
     """
 
-    most_leaders: int = 256
+    leader_factor: int = 1
     shortlist_factor: int = 10
 
 

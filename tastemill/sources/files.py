@@ -1,5 +1,6 @@
 """Small file operations on whatever file system a path names, with the session's credentials."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """List what Spark's readers skip at any depth of a folder: names that begin with _ or a dot.
+
+    Empty files, which are mere markers, are left out.
+    """
+    file_system, _ = _resolve(spark, folder)
+
+    def matching(pattern: str) -> JavaObject:
+        return file_system.globStatus(_resolve(spark, pattern)[1]) or []
+
+    hidden, level = [], re.sub(r"[][*?{}\\]", r"\\\g<0>", qualified(spark, folder))
+    while len(matching(f"{level}/*")):
+        for status in matching(f"{level}/[_.]*"):
+            # Spark does read a folder such as "_day=1".
+            is_read = re.match("_.*=", status.getPath().getName())
+            if not is_read and (status.isDirectory() or status.getLen()):
+                hidden.append(status.getPath().toString())
+        level += "/[^_.]*"
+    return hidden
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name. An existing target is an error."""
+    file_system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -26,15 +68,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid4().hex}.draft")
+    file_system, draft = _resolve(spark, draft_path := f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft_path, path)
 
 
 class OwnFolder:

@@ -3,26 +3,40 @@
 Every write goes to a new Parquet folder. A small JSON manifest, written last, names the folders
 that make up each table. Readers follow the newest manifest, so they see all of a transaction or
 none of it. Nothing is overwritten or removed. One job at a time may write to a store.
+
+An export is for other tools, which know nothing of manifests. Once published, it is renamed to
+`<root>/<name>`, and the export that was there moves to `<root>/_exports`.
 """
 
 import copy
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastemill.partitioning import estimated_bytes
 from tastemill.sources import files
 from tastemill.sources.scratch import scratch_path
 
 # A table is rewritten as one folder once upserts have spread it over this many.
 MAX_UPSERT_FOLDERS = 16
 
+# So many appended folders become one, so many of those become one, and so on.
+APPENDS_PER_MERGE = 32
+
+# A table with a unique key is laid out by a hash of it, in subfolders of about this size.
+BYTES_PER_BUCKET = 128 << 20
+_MOST_BUCKETS = 1 << 14
+
+_BUCKET, _EXPORTS = "key_bucket", "_exports"
+
 
 class TableStore:
     """Named tables under `root`, or under a new scratch folder if there is no `root`."""
@@ -48,16 +62,19 @@ class TableStore:
         """List the folders that hold a table or export, oldest first."""
         if name not in self:
             raise KeyError(f"There is no table {name!r} in {self.root}")
-        return [f"{self.root}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
+        table = self._manifest["tables"][name]
+        folders = [table["staged"]] if self._is_staged(table) else table["folders"]
+        return [f"{self.root}/{folder}" for folder in folders]
 
     def superseded_folders(self) -> list[str]:
         """List the folders of earlier versions and of stopped runs.
 
         They can be expired once no job writes to the store and their last readers have finished.
         """
+        tables = [name for name in self if "staged" not in self._manifest["tables"][name]]
         present = (
             f"{self.root}/{name}/{folder}"
-            for name in self
+            for name in [*tables, _EXPORTS]
             for folder in files.list_names(self.spark, f"{self.root}/{name}")
         )
         return sorted(set(present).difference(*map(self.folders, self)))
@@ -65,7 +82,8 @@ class TableStore:
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """Read a table as it is now. Later writes don't affect the returned DataFrame.
 
-        With `keys`, a table of some values of the unique key, only those rows are read.
+        With `keys`, a table of some values of the unique key, only those rows are read, and only
+        their buckets are scanned. Buckets that no upsert has touched never take part in a join.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
@@ -73,36 +91,75 @@ class TableStore:
 
         first, *later = self.folders(name)
         table = self._manifest["tables"][name]
-        read = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet
-        if later and "key" in table:
-            steps = (read(path).withColumn("_step", F.lit(step)) for step, path in enumerate(later))
-            changes = wanted(reduce(DataFrame.union, steps))
-            rows = _overlay(wanted(read(first)), changes, table["key"])
+        schema = StructType.fromJson(table["schema"])
+        read = self.spark.read.schema(schema).parquet
+        if "key" not in table:
+            return wanted(read(first, *later))
+
+        if "buckets" in table:
+            base = self.spark.read.schema(schema[:].add(_BUCKET, "long")).parquet(first)
+            if keys is not None:
+                base = base.where(F.col(_BUCKET).isin(_buckets_of(keys, table)))
+            is_touched = F.col(_BUCKET).isin(table["touched"])
+            rows, *untouched = (base.where(it).drop(_BUCKET) for it in (is_touched, ~is_touched))
         else:
-            rows = wanted(read(first, *later))
+            rows, untouched = read(first), []
+        rows = wanted(rows)
+        if later:
+            steps = (read(path).withColumn("_step", F.lit(step)) for step, path in enumerate(later))
+            rows = _overlay(rows, wanted(reduce(DataFrame.union, steps)), table["key"])
+        rows = reduce(DataFrame.unionByName, map(wanted, untouched), rows)
         return rows.where(f"NOT ({table['deleted']})") if table.get("deleted") else rows
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """Read a table, or no rows with the columns of `like` if it doesn't exist yet."""
         return self.read(name) if name in self else like.limit(0)
 
-    def read_or_create(self, name: str, first_rows: Callable[[], DataFrame]) -> DataFrame:
+    def read_or_create(
+        self, name: str, first_rows: Callable[[], DataFrame], key: Sequence[str] = ()
+    ) -> DataFrame:
         """Read a table, after storing `first_rows()` as that table if it doesn't exist yet."""
-        return self.read(name) if name in self else self.replace(name, first_rows())
+        return self.read(name) if name in self else self.replace(name, first_rows(), key)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Like all writes, returns a read of the written rows."""
-        with self.transaction():
-            self._manifest["tables"].pop(name, None)
-            return self.append(name, rows)
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table. Like all writes, returns a read of the written rows.
+
+        Give the unique `key` of a table that will get upserts, to have it laid out in buckets.
+        """
+        with self.replace_files(name) as folder:
+            table = self._manifest["tables"][name]
+            table.update(schema=rows.schema.jsonValue(), **({"key": list(key)} if key else {}))
+            if key and (buckets := math.ceil(estimated_bytes(rows) / BYTES_PER_BUCKET)) > 1:
+                table.update(buckets=min(buckets, _MOST_BUCKETS), touched=[])
+                by_bucket = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
+                by_bucket.write.partitionBy(_BUCKET).parquet(folder)
+            else:
+                rows.write.parquet(folder)
+        return self.read(name)
+
+    def replace_partitioned(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `replace`, with a subfolder for each value of the last column. It can't grow."""
+        with self.replace_files(name) as folder:
+            self._manifest["tables"][name]["schema"] = rows.schema.jsonValue()
+            rows.write.partitionBy(rows.columns[-1]).parquet(folder)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, which is created if need be."""
+        """Add `rows` to a table, which is created if need be.
+
+        The table's folders are merged in tiers, so their number grows only logarithmically.
+        """
         with self.transaction():
-            folder = self._add_folder(name)
-            rows.write.parquet(folder)
-            self._manifest["tables"][name]["schema"] = rows.schema.jsonValue()
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            written = self._write(name, rows)
+            table = self._manifest["tables"][name]
+            tiers = table.setdefault("tiers", [])
+            tiers += [0] * (len(table["folders"]) - len(tiers))
+            while tiers[-APPENDS_PER_MERGE:] == [tiers[-1]] * APPENDS_PER_MERGE:
+                newest = self.folders(name)[-APPENDS_PER_MERGE:]
+                del table["folders"][-APPENDS_PER_MERGE:]
+                self._write(name, self.spark.read.schema(rows.schema).parquet(*newest))
+                tiers[-APPENDS_PER_MERGE:] = [tiers[-1] + 1]
+        return written
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], deleted: str | None = None
@@ -112,10 +169,13 @@ class TableStore:
         A row that meets the SQL condition `deleted` removes its key from the table instead.
         """
         with self.transaction():
-            written = self.append(name, rows)
-            self._manifest["tables"][name].update(key=list(key), deleted=deleted)
-            if len(self.folders(name)) >= MAX_UPSERT_FOLDERS:
-                self.replace(name, self.read(name))
+            written = self._write(name, rows)
+            table = self._manifest["tables"][name]
+            table.update(key=list(key), deleted=deleted)
+            if "buckets" in table:
+                table["touched"] = sorted({*table["touched"], *_buckets_of(written, table)})
+            if len(table["folders"]) >= MAX_UPSERT_FOLDERS:
+                self.replace(name, self.read(name), key)
         return written
 
     @contextmanager
@@ -125,12 +185,21 @@ class TableStore:
             self._manifest["tables"].pop(name, None)
             yield self._add_folder(name)
 
+    @contextmanager
+    def export(self, name: str) -> Iterator[str]:
+        """Like `replace_files`, but the files move to `<root>/<name>` when they are published."""
+        with self.transaction():
+            staged = f"{_EXPORTS}/{name}-{self._version_name()}"
+            self._manifest["tables"][name] = {"folders": [name], "staged": staged}
+            yield f"{self.root}/{staged}"
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all of the block's writes and notes together, or none if the block fails."""
         if self._in_transaction:
             yield
             return
+        self._move_exports_into_place()
         published = copy.deepcopy(self._manifest)
         self._in_transaction = True
         try:
@@ -142,9 +211,33 @@ class TableStore:
         finally:
             self._manifest = published
             self._in_transaction = False
+        self._move_exports_into_place()
+
+    def _move_exports_into_place(self) -> None:
+        """Rename the published exports that are still staged. After a stop, this is repeated."""
+        tables = self._manifest["tables"]
+        staged = {name: table["staged"] for name, table in tables.items() if self._is_staged(table)}
+        # All earlier exports leave first, so that no reader finds an old one beside a new one.
+        for name, folder in staged.items():
+            if files.exists(self.spark, f"{self.root}/{name}"):
+                files.rename(self.spark, f"{self.root}/{name}", f"{self.root}/{folder}-replaced")
+        for name, folder in staged.items():
+            files.rename(self.spark, f"{self.root}/{folder}", f"{self.root}/{name}")
+
+    def _is_staged(self, table: dict[str, Any]) -> bool:
+        return "staged" in table and files.exists(self.spark, f"{self.root}/{table['staged']}")
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        folder = self._add_folder(name)
+        rows.write.parquet(folder)
+        self._manifest["tables"][name]["schema"] = rows.schema.jsonValue()
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def _version_name(self) -> str:
+        return f"{self._manifest['version'] + 1:010d}-{uuid4().hex[:8]}"
 
     def _add_folder(self, name: str) -> str:
-        folder = f"{name}/{self._manifest['version'] + 1:010d}-{uuid4().hex[:8]}"
+        folder = f"{name}/{self._version_name()}"
         self._manifest["tables"].setdefault(name, {"folders": []})["folders"].append(folder)
         return f"{self.root}/{folder}"
 
@@ -156,6 +249,16 @@ class TableStore:
         return json.loads(files.read_text(self.spark, f"{folder}/{max(names)}"))
 
 
+def _bucket(table: dict[str, Any]) -> Column:
+    schema = StructType.fromJson(table["schema"])
+    key = (F.col(name).cast(schema[name].dataType) for name in sorted(table["key"]))
+    return F.pmod(F.xxhash64(*key), F.lit(table["buckets"]))
+
+
+def _buckets_of(rows: DataFrame, table: dict[str, Any]) -> list[int]:
+    return rows.agg(F.collect_set(_bucket(table))).first()[0]
+
+
 def _overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Give each key its change with the highest `_step`, or else its row in `base`."""
     newest = F.max_by(F.struct(*base.columns), "_step").alias("row")

@@ -13,7 +13,6 @@ from tastemill.operators.joins import drop_matching, keep_matching
 from tastemill.operators.ranking import top_overall, top_per_group
 from tastemill.operators.tallies import add_to_tallies
 from tastemill.settings import ACTIVE_OVER, CurationRules, Pace
-from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, stream_table
 from tastemill.streaming.runner import run_stream
@@ -33,14 +32,16 @@ def stream_top_movies(
     """Publish the most-rated eligible movies as `top_movies` after every batch of ratings."""
     store = TableStore(spark, output_dir)
 
-    def publish(totals: DataFrame) -> None:
-        stats = materialize(totals.select("movie_id", "ratings_count", mean_of_totals()))
+    def publish(changed: DataFrame) -> None:
+        figures = changed.select("movie_id", "ratings_count", mean_of_totals())
+        store.upsert("movie_stats", figures, ["movie_id"])
+        stats = store.read("movie_stats")
         chosen = pick_top_movies(read_table(spark, data_dir, "movies"), stats, rules).drop("genres")
         store.replace("top_movies", top_overall(chosen, most_rated_first(), rules.catalog_size))
 
     ratings = stream_table(spark, data_dir, "ratings", pace.files_per_batch)
     totals = ratings.groupBy("movie_id").agg(*additive_totals())
-    run_stream("top_movies", totals, store, publish, pace, output_mode="complete")
+    run_stream("top_movies", totals, store, publish, pace)
     return store.read("top_movies")
 
 

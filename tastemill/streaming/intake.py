@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import deliveries
 from tastemill.operators.preferences import list_tallies, match_titles, unresolved_ratings, verdict
 from tastemill.operators.tallies import add_to_tallies
-from tastemill.settings import Pace
+from tastemill.settings import ListRules, Pace
 from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table, stream_table
@@ -37,7 +37,12 @@ def stream_load_rating_lines(
 
 
 def stream_preference_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    list_rules: ListRules = ListRules(),
 ) -> DataFrame:
     """Keep a current verdict on each preference list in `verdicts`; a later answer can overturn it.
 
@@ -52,10 +57,10 @@ def stream_preference_intake(
         tallies = (
             match_titles(answers, catalog)
             .groupBy("user_id")
-            .agg(*list_tallies(), F.count_if(is_resolved).alias("resolved_count"))
+            .agg(*list_tallies(list_rules), F.count_if(is_resolved).alias("resolved_count"))
         )
         changed = add_to_tallies(store, "list_tallies", tallies, "user_id")
-        verdicts = changed.select("user_id", "rated_count", "resolved_count", *verdict())
+        verdicts = changed.select("user_id", "rated_count", "resolved_count", *verdict(list_rules))
         store.upsert("verdicts", verdicts, ["user_id"])
 
     answers = stream_table(spark, data_dir, "preferences", pace.files_per_batch)

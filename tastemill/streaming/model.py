@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.changes import latest_versions, merge_rating_updates
+from tastemill.operators.changes import PAIR, latest_versions, merge_rating_updates
 from tastemill.operators.curation import keep_frequent
 from tastemill.operators.examples import rated_rows, train_and_test
 from tastemill.operators.factorization import fit
@@ -26,6 +26,7 @@ def stream_score_requests(
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
     pace: Pace = Pace(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Answer each score request once, by appending to `answers`.
 
@@ -34,7 +35,7 @@ def stream_score_requests(
     """
     store = TableStore(spark, output_dir)
     if not RatingModel.is_saved(store):
-        fit(catalog_split(spark, data_dir, split)[0], settings).save(store)
+        fit(catalog_split(spark, data_dir, split, active_over)[0], settings).save(store)
     model = RatingModel.load(store)
 
     def answer(requests: DataFrame) -> None:
@@ -55,6 +56,7 @@ def stream_refresh_model(
     split: Split = Split(),
     settings: ModelSettings = ModelSettings(),
     pace: Pace = Pace(),
+    active_over: int = ACTIVE_OVER,
 ) -> DataFrame:
     """Publish a new version of the model whenever enough rating changes have accumulated.
 
@@ -70,9 +72,9 @@ def stream_refresh_model(
     if "model_versions" not in store:
         with store.transaction():
             history = keep_matching(ratings, catalog, "movie_id")
-            store.replace("catalog_ratings", latest_versions(history))
+            store.replace("catalog_ratings", latest_versions(history), PAIR)
             store.notes.update(model_version=0, pending_changes=0)
-            _publish_version(store, split, settings, start=None)
+            _publish_version(store, split, settings, active_over, start=None)
 
     def take_in(updates: DataFrame) -> None:
         relevant = keep_matching(updates, catalog, "movie_id")
@@ -80,7 +82,7 @@ def stream_refresh_model(
         store.notes["pending_changes"] += changes.count()
         if store.notes["pending_changes"] >= max(refresh_share * store.notes["train_rows"], 1):
             warm = replace(settings, iterations=refresh_iterations)
-            _publish_version(store, split, warm, start=RatingModel.load(store))
+            _publish_version(store, split, warm, active_over, start=RatingModel.load(store))
 
     updates = stream_table(spark, data_dir, "rating_updates", pace.files_per_batch)
     run_stream("refresh_model", updates, store, take_in, pace)
@@ -88,9 +90,13 @@ def stream_refresh_model(
 
 
 def _publish_version(
-    store: TableStore, split: Split, settings: ModelSettings, start: RatingModel | None
+    store: TableStore,
+    split: Split,
+    settings: ModelSettings,
+    active_over: int,
+    start: RatingModel | None,
 ) -> None:
-    examples = keep_frequent(rated_rows(store.read("catalog_ratings")), "user_id", ACTIVE_OVER)
+    examples = keep_frequent(rated_rows(store.read("catalog_ratings")), "user_id", active_over)
     train, test = train_and_test(examples, split)
     model = fit(train, settings, start).save(store)
     facts = {

@@ -4,10 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tastemill.session import session_settings
 from tastemill.settings import Pace
 from tastemill.sources.scratch import scratch_scope
 from tastemill.sources.store import TableStore
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     name: str,
@@ -15,12 +19,15 @@ def run_stream(
     store: TableStore,
     handle: Callable[[DataFrame], object],
     pace: Pace,
-    output_mode: str = "update",
+    has_growing_state: bool = False,
 ) -> None:
     """Call `handle` with each micro-batch of `rows`, inside one transaction of `store`.
 
     The batch's number is published along with its writes. A batch that Spark replays after a stop
     is therefore either redone from the same stored state or, if it was published, skipped.
+
+    State that grows with the input is kept off the heap, in RocksDB, unless the session names a
+    state store itself.
     """
     progress = f"{name}.last_batch"
 
@@ -35,8 +42,10 @@ def run_stream(
 
     interval = pace.poll_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(run_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
+    uses_rocks_db = has_growing_state and not store.spark.conf.get(_STATE_STORE, None)
+    with session_settings(store.spark, {_STATE_STORE: _ROCKS_DB} if uses_rocks_db else {}):
+        query = writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
     try:
         query.awaitTermination()
     finally:

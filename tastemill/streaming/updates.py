@@ -1,16 +1,15 @@
 """Streams over the feed of rating changes.
 
 A change can be years late and still counts, so there is no watermark and Spark's state grows with
-the feed. Run these with the RocksDB state store, which keeps that state off the heap.
+the feed. It is kept off the heap, in RocksDB, unless the session names another state store.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import additive_totals, mean_of_totals
 from tastemill.operators.changes import PAIR, latest_versions
+from tastemill.operators.tallies import add_to_tallies
 from tastemill.settings import Pace
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import stream_table
@@ -30,7 +29,7 @@ def stream_latest_ratings(
         store.upsert("latest_ratings", touched, PAIR, deleted="rating IS NULL")
 
     latest = latest_versions(stream_table(spark, data_dir, "rating_updates", pace.files_per_batch))
-    run_stream("latest_ratings", latest, store, merge, pace)
+    run_stream("latest_ratings", latest, store, merge, pace, has_growing_state=True)
     return store.read("latest_ratings")
 
 
@@ -46,25 +45,33 @@ def stream_daily_activity(
 
     A redelivered change counts once. A late one corrects the day on which it was made.
     """
-    updates = stream_table(spark, data_dir, "rating_updates", pace.files_per_batch)
+    store, key = TableStore(spark, output_dir), ["rated_on", "movie_id"]
     deadline = F.col("rated_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
-    daily = (
-        updates.mapInArrow(_drop_nearby_copies, updates.schema)
-        .dropDuplicates(["update_id"])
-        .groupBy(F.col("rated_at").cast("date").alias("rated_on"), "movie_id")
-        .agg(
-            F.count("*").alias("updates_count"),
-            F.count_if(F.col("rating").isNull()).alias("withdrawn_count"),
-            F.count_if(F.col("received_at") > deadline).alias("late_count"),
-            F.avg("rating").alias("ratings_avg"),
+
+    def count_in(new: DataFrame) -> None:
+        days = new.groupBy(F.col("rated_at").cast("date").alias("rated_on"), "movie_id")
+        late_count = F.count_if(F.col("received_at") > deadline).alias("late_count")
+        additions = days.agg(*additive_totals(), late_count)
+        activity = add_to_tallies(store, "daily_tallies", additions, *key).select(
+            *key,
+            F.col("ratings_count").alias("updates_count"),
+            (F.col("ratings_count") - F.col("rated_count")).alias("withdrawn_count"),
+            "late_count",
+            mean_of_totals(),
         )
-    )
-    store, name, key = TableStore(spark, output_dir), "daily_activity", ["rated_on", "movie_id"]
-    run_stream(name, daily, store, lambda touched: store.upsert(name, touched, key), pace)
-    return store.read(name)
+        store.upsert("daily_activity", activity, key)
+
+    new = _first_deliveries(stream_table(spark, data_dir, "rating_updates", pace.files_per_batch))
+    run_stream("daily_activity", new, store, count_in, pace, has_growing_state=True)
+    return store.read("daily_activity")
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a flood of redeliveries, which a stream's `dropDuplicates` would shuffle whole."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+def _first_deliveries(updates: DataFrame) -> DataFrame:
+    """Pass each update on once, in the batch that first has it.
+
+    A stream's `dropDuplicates` would shuffle a flood of redeliveries whole; an aggregate thins it
+    out first. In a stream, the current time is a stamp of the batch, and is the same in a replay.
+    """
+    stamped = updates.withColumn("batch", F.current_timestamp())
+    seen = stamped.groupBy(updates.columns).agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")

@@ -44,6 +44,65 @@ def test_folder_is_loaded_once_and_repaired_files_follow(spark, tmp_path, output
         assert_same_rows(load(), [*loaded, ("b.csv", 1, 7, 8, 1.0)])
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    """Two deliveries whose files have the same name."""
+    for day in (1, 2):
+        (folder := tmp_path / "in box" / f"day={day}").mkdir(parents=True)
+        (folder / "ratings.csv").write_text(f"{day},1,4\n{day},2,5\n")
+    return tmp_path / "in box"
+
+
+def loaded_lines(spark, folder, output_dir):
+    loaded = exchange.load_ratings_csv(spark, "", output_dir, csv_dir=str(folder))
+    return loaded.select("file_name", "line_no", "user_id")
+
+
+def test_files_of_one_name_are_told_apart_by_their_paths(spark, inbox, output_dir):
+    expected = [(f"day={day}/ratings.csv", line, day) for day in (1, 2) for line in (1, 2)]
+    assert_same_rows(loaded_lines(spark, inbox, None), expected)
+
+    (inbox / "day=2" / "ratings.csv").write_text("2,1,4\nbroken\n")
+    assert_same_rows(loaded_lines(spark, f"{inbox}/", output_dir), expected[:2])
+
+
+@pytest.mark.usefixtures("either_join")
+def test_folders_loaded_one_after_the_other(spark, inbox, output_dir):
+    names = {1: "ratings.csv", 2: f"file:{inbox}/day=2/ratings.csv"}
+    expected = [(name, line, day) for day, name in names.items() for line in (1, 2)]
+    assert_same_rows(loaded_lines(spark, inbox / "day=1", output_dir), expected[:2])
+    for folder in (inbox / "day=2", inbox):
+        assert_same_rows(loaded_lines(spark, folder, output_dir), expected)
+
+
+def test_hidden_and_undecodable_files_are_refused(spark, tmp_path, output_dir):
+    (folder := tmp_path / "movies" / "new").mkdir(parents=True)
+    for name, encoding in {"a.csv": "utf-8", "_b.csv": "utf-8", "c.csv": "latin-1"}.items():
+        (folder / name).write_text("1,Café,Drama,2,3.5\n", encoding)
+    (folder / "_SUCCESS").touch()
+
+    options = {"csv_dir": str(folder.parent)}
+    loaded = exchange.load_movies_csv(spark, "", output_dir, **options)
+    assert_same_rows(loaded.select("file_name", "title"), [("new/a.csv", "Café")])
+    report = TableStore(spark, output_dir).read("delivered_movies_files")
+    assert_same_rows(
+        report.select("file_name", "is_loaded"),
+        [("new/a.csv", True), ("new/_b.csv", False), ("new/c.csv", False)],
+    )
+    assert_same_rows(
+        exchange.bad_movie_lines(spark, "", **options).drop("line"),
+        [("new/_b.csv", 0, "hidden_name"), ("new/c.csv", 1, "bad_encoding")],
+    )
+
+
+def test_plain_reader_finds_only_the_newest_export(spark, small_dir, output_dir):
+    for _ in range(2):
+        exchange.export_movies_csv(spark, small_dir, output_dir)
+    assert len(duckdb_table("", f"FROM read_csv('{output_dir}/movies_csv/**/*.csv')")) == 500
+    (earlier,) = TableStore(spark, output_dir).superseded_folders()
+    assert list(Path(earlier).glob("*.csv"))
+
+
 def test_movie_folder_keeps_text_exactly(spark, tmp_path):
     (tmp_path / "m.csv").write_text('1," A ""B"", C\\ ",, 2 ,3.5,extra\n')
     loaded = exchange.load_movies_csv(spark, str(tmp_path), csv_dir=str(tmp_path))

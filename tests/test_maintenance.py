@@ -1,11 +1,16 @@
 """Merges give the same tables however the changes are cut up, repeated or interrupted."""
 
+from datetime import datetime
+
 import pytest
 
 from tastemill.plans import maintenance
+from tastemill.sources import store
 from tastemill.sources.store import TableStore
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, stop_at_publication, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, stop_at_publication, write_tables
+
+DAYS = [datetime(2024, 1, day) for day in (1, 2, 3)]
 
 
 @pytest.mark.parametrize("job", [maintenance.upsert_ratings, maintenance.maintain_movie_stats])
@@ -39,3 +44,18 @@ def test_no_batch_counts_twice_after_a_stop(spark, odd_dir, output_dir, publishe
     with stop_at_publication(4, published):
         job(spark, odd_dir, output_dir, batches=3)
     assert_matches_sql(job(spark, odd_dir, output_dir), job, odd_dir)
+
+
+def test_merge_into_a_history_in_buckets(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(store, "BYTES_PER_BUCKET", 2000)
+    job = maintenance.upsert_ratings
+    assert_matches_sql(job(spark, odd_dir), job, odd_dir)
+
+
+@pytest.mark.parametrize("batches", [1, 2, 3])
+def test_corrected_huge_rating_leaves_no_trace(spark, tmp_path, batches):
+    ratings = [(1, 7, 4.0, DAYS[0]), (2, 7, 3.0, DAYS[0])]
+    updates = [(1, 3, 7, 1e18, DAYS[1], DAYS[1]), (2, 3, 7, 5.0, DAYS[2], DAYS[2])]
+    data_dir = write_tables(tmp_path, ratings=ratings, rating_updates=updates)
+    stats = maintenance.maintain_movie_stats(spark, data_dir, batches=batches)
+    assert_same_rows(stats, [(7, 2, 3, 4.0)])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.operators import audiences, catalog_lists
 from tastemill.plans import model_free
@@ -23,6 +24,7 @@ from tests.support import assert_matches_sql, tuples
 )
 def test_catalog_larger_than_a_page(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(catalog_lists, "MOVIES_PER_PAGE", 33)
+    monkeypatch.setattr(catalog_lists, "CANDIDATES_PER_BLOCK", 9)
     monkeypatch.setattr(audiences, "MOVIES_PER_BLOCK", 16)
     monkeypatch.setattr(audiences, "MOST_ROWS_PER_PART", 500)
     assert_matches_sql(job(spark, odd_dir), job, odd_dir)
@@ -36,3 +38,12 @@ def test_report_is_stored_in_reading_order(spark, odd_dir, output_dir):
     assert lines
     for _, own in groupby(lines, key=lambda row: row[0]):
         assert [row[1:3] for row in own] == [(s, p) for s in ("top", "bottom") for p in range(3)]
+
+
+def test_candidates_of_one_person_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(catalog_lists, "CANDIDATES_PER_BLOCK", 5)
+    liked = spark.range(200).select(F.lit(1).alias("user_id"), F.col("id").alias("movie_id"))
+    co_likes = spark.range(40_000).selectExpr("id % 200 movie_id", "id DIV 200 neighbor_id")
+    rows = catalog_lists.support_rows(liked, liked.limit(0), co_likes, catalog_size=200)
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 40_000 and max(sizes) < 40_000 / 3

@@ -13,7 +13,7 @@ from tastemill.plans.training_data import baseline_metrics, catalog_split, train
 from tastemill.settings import ModelSettings, Pace, Split
 from tastemill.sources.store import TableStore
 from tastemill.streaming.model import stream_refresh_model, stream_score_requests
-from tests.odd_tables import odd_tables
+from tests.odd_tables import HOT_USER, odd_tables
 from tests.support import assert_same_rows, stop_at_publication, tuples, write_tables
 
 # Small enough to be quick. Fits are repeatable, so jobs with these settings share their vectors.
@@ -83,6 +83,22 @@ def test_training_curve_falls_to_the_models_error(spark, odd_dir, trained, train
     assert curve[0][2] > curve[3][2] == pytest.approx(np.sqrt(np.mean(np.square(errors))), rel=1e-5)
 
 
+def test_training_curve_reports_the_true_error_of_a_huge_rating(spark, tmp_path):
+    tables = odd_tables()
+    junk = [(HOT_USER, movie[0], 1e6, None) for movie in tables["movie_catalog"][:1]]
+    data_dir = write_tables(tmp_path, **tables | {"ratings": tables["ratings"] + junk})
+    options = {"split": Split(test_share=0), "active_over": 5}
+    trained = by_side(jobs.train_rating_model(spark, data_dir, settings=QUICK, **options))
+    curve = jobs.training_curve(spark, data_dir, settings=replace(QUICK, iterations=4), **options)
+
+    rows = tuples(training_set(spark, data_dir, preferences=[], **options))
+    assert junk[0][:3] in [row[:3] for row in rows]
+    usually_active = catalog_split(spark, data_dir, Split(0))[0].select("user_id").distinct()
+    assert len(trained[0]) > usually_active.count()
+    errors = [rating - predict(trained, user, movie) for user, movie, rating, *_ in rows]
+    assert max(tuples(curve)) == pytest.approx((4, len(rows), np.mean(np.square(errors)) ** 0.5))
+
+
 def test_held_out_scores(spark, odd_dir, trained, train_and_test):
     scores = [(row, predict(trained, *row[:2])) for row in train_and_test[1]]
     expected = [(*row, score is None, score) for row, score in scores]

@@ -3,7 +3,12 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tastemill.operators.ranking import number_in_file_order, number_rows, top_per_group
+from tastemill.operators.ranking import (
+    number_in_file_order,
+    number_rows,
+    top_per_group,
+    with_file_position,
+)
 from tastemill.session import session_settings
 from tests.support import assert_same_rows, physical_plan
 
@@ -23,12 +28,12 @@ def test_lines_are_numbered_across_file_splits(spark, tmp_path):
     for name, lines in contents.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     expected = [
-        (line, name, number)
+        (line, f"file:{tmp_path}/{name}", number)
         for name, lines in contents.items()
         for number, line in enumerate(lines, 1)
     ]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        lines = spark.read.text(str(tmp_path))
+        lines = with_file_position(spark.read.text(str(tmp_path)))
         per_file = number_in_file_order(lines, "n", per_file=True)
         overall = number_in_file_order(lines, "n")
     assert_same_rows(per_file, expected)

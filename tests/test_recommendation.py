@@ -1,5 +1,6 @@
 """The recommender from end to end."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -84,7 +85,7 @@ def test_a_stopped_run_resumes_only_from_complete_exports(spark, odd_dir, output
         jobs.curate_and_recommend(spark, odd_dir, output_dir, rules=rules, settings=QUICK)
 
     def exports():
-        return TableStore(spark, output_dir).folders("ratings_csv")
+        return sorted(os.listdir(*TableStore(spark, output_dir).folders("ratings_csv")))
 
     with stop_at_publication(1):
         run()

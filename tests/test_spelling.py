@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tastemill.operators.spelling import candidate_pairs
 from tastemill.plans.preferences import suggest_titles
+from tastemill.sources.tables import read_table
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, write_tables
 
@@ -52,3 +55,10 @@ def test_random_titles_with_many_ties(spark, tmp_path):
 def test_empty_catalog_suggests_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path, preferences=[(1, "A", 3.0)], movie_catalog=[])
     assert suggest_titles(spark, data_dir).isEmpty()
+
+
+def test_mistyped_titles_meet_only_a_small_share_of_the_catalog(spark, medium_dir):
+    known = read_table(spark, medium_dir, "movie_catalog").select(F.lower("title").alias("known"))
+    mistyped = F.overlay(F.col("known"), F.lit("xq"), 4)
+    pairs = candidate_pairs(known.select(mistyped, mistyped).toDF("title", "text"), known)
+    assert 0.9 * known.count() < pairs.count() < 0.03 * known.count() ** 2

@@ -1,5 +1,6 @@
 """Stored outputs are replaced whole or not at all, and scratch space is tidied up."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,10 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.sources import files
 from tastemill.sources import store as store_module
 from tastemill.sources.scratch import materialize, scratch_path, scratch_scope
 from tastemill.sources.store import TableStore
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def test_replace_and_append(spark, output_dir):
@@ -43,7 +45,9 @@ def test_second_writer_is_refused(spark, output_dir):
     assert TableStore(spark, output_dir).read("numbers").count() == 1
 
 
-def test_upserts_keep_the_newest_row_and_few_folders(spark, output_dir, monkeypatch):
+@pytest.mark.parametrize("bucket_bytes", [500, 1 << 30])
+def test_upserts_keep_the_newest_row_and_few_folders(spark, output_dir, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", bucket_bytes)
     monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 4)
     store, expected = TableStore(spark, output_dir), {}
     for step in range(6):
@@ -54,6 +58,55 @@ def test_upserts_keep_the_newest_row_and_few_folders(spark, output_dir, monkeypa
         assert len(store.folders("steps")) < 4
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_untouched_buckets_are_neither_joined_nor_scanned(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "BYTES_PER_BUCKET", 1000)
+    store, changed = TableStore(spark, output_dir), spark.range(7, 8)
+    store.replace("steps", spark.range(1000).withColumn("step", F.lit(0)), ["id"])
+    store.upsert("steps", changed.withColumn("step", F.lit(1)), ["id"])
+    assert_same_rows(store.read("steps"), [(n, int(n == 7)) for n in range(1000)])
+
+    base = store.folders("steps")[0]
+    bucket = spark.read.parquet(base).where("id = 7").first().key_bucket
+    scans = re.findall("PartitionFilters: .*", physical_plan(store.read("steps")))
+    assert [(f"= {bucket})" in scan, "NOT" in scan) for scan in scans] == [(1, 0), (1, 1)]
+
+    # Reading any other bucket would now fail.
+    for file in Path(base).glob("*/*.parquet"):
+        if file.parent.name != f"key_bucket={bucket}":
+            file.write_text("deliberately corrupted for the test")
+    assert tuples(store.read("steps", keys=changed)) == [(7, 1)]
+
+
+def test_appended_folders_are_merged(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "APPENDS_PER_MERGE", 3)
+    for number in range(10):
+        TableStore(spark, output_dir).append("numbers", spark.range(number, number + 1))
+    store = TableStore(spark, output_dir)
+    assert_same_rows(store.read("numbers"), zip(range(10)))
+    assert len(store.folders("numbers")) == 2
+
+
+def test_export_that_was_stopped_while_moving_is_completed(spark, output_dir, monkeypatch):
+    def export(count):
+        with TableStore(spark, output_dir).export("numbers") as folder:
+            spark.range(count).write.csv(folder)
+
+    def rename_or_stop(spark, path, new_path, rename=files.rename):
+        if new_path == f"{output_dir}/numbers":
+            raise OSError("stopped for the test")
+        rename(spark, path, new_path)
+
+    export(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "rename", rename_or_stop)
+        export(2)
+    store = TableStore(spark, output_dir)
+    assert spark.read.csv(store.folders("numbers")).count() == 2
+    store.replace("other", spark.range(1))
+    assert spark.read.csv(f"{output_dir}/numbers").count() == 2
+
+
 def test_missing_table_is_named(spark, output_dir):
     with pytest.raises(KeyError, match="no table 'absent'"):
         TableStore(spark, output_dir).read("absent")

@@ -88,3 +88,11 @@ def test_file_with_an_old_time_stamp_is_still_read(spark, odd_dir, tmp_path, out
     write_tables(data_dir, rating_updates=rows[100:])
     os.utime(max(Path(data_dir, "rating_updates.parquet").iterdir()), (0, 0))
     assert_matches_sql(job(spark, data_dir, output_dir), job, odd_dir)
+
+
+@pytest.mark.parametrize("job", [updates.stream_latest_ratings, updates.stream_daily_activity])
+def test_growing_state_is_kept_off_the_heap(spark, odd_dir, output_dir, job):
+    job(spark, odd_dir, output_dir)
+    (first_batch,) = Path(output_dir).glob("_streams/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

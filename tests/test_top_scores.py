@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.operators import top_scores as top_scores_module
 from tastemill.operators.shortlists import shortlisted_scores
@@ -60,3 +61,31 @@ def test_shortlists_are_near_exact_and_never_short(spark):
     assert not {(row[0], row[3]) for row in found} & set(excluded)
     picks, best = ({(*row[:2], *row[3:]) for row in rows} for rows in (found, exact))
     assert len(picks & best) > 0.95 * len(best)
+
+
+def random_vectors(spark, count, name):
+    """Make vectors that, like fitted ones, share one strong direction."""
+    factors = F.array(3 + F.randn(count), *(F.randn(count + 100 * axis) for axis in range(1, 6)))
+    rows = spark.range(count, numPartitions=4).select("id", factors.cast("array<float>"))
+    return materialize(rows.toDF(name, "factors"))
+
+
+def test_many_users_need_few_copies_and_keep_their_recall(spark, monkeypatch):
+    queries = random_vectors(spark, 100_000, "query_id")
+    targets = random_vectors(spark, 3000, "target_id").withColumn("priority", F.lit(0))
+    excluded = queries.select("query_id", (F.col("query_id") % 3000).alias("target_id"))
+    copies = []
+
+    def counted(*tables, shelf_copies=top_scores_module.shelf_copies):
+        copies.append(shelf_copies(*tables))
+        return copies[-1]
+
+    monkeypatch.setattr(top_scores_module, "shelf_copies", counted)
+    monkeypatch.setattr(top_scores_module, "QUERIES_PER_PART", 100)
+    exact = top_scores(queries, targets, excluded, 10, TOP_AND_BOTTOM)
+    assert copies[0].count() <= 3000 * 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    near = shortlisted_scores(queries, targets, excluded, 10, TOP_AND_BOTTOM, Shortlists())
+    both = exact.drop("score").join(near, ["query_id", "side", "target_id"], "left")
+    recall = dict(tuples(both.groupBy("side").agg(F.count("score") / F.count("*"))))
+    assert recall["top"] > 0.97 and recall["bottom"] > 0.97

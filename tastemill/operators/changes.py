@@ -5,6 +5,8 @@ late and redelivered changes do no harm. A withdrawn rating stays stored, with a
 withdrawal's `update_id`, to keep older changes from bringing it back; `live_ratings` hides it.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +69,14 @@ def unchanged_movies(movies: DataFrame) -> DataFrame:
     return movies.withColumns({"status": F.lit("kept"), "version": version})
 
 
-def changed_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give the new rows of the movies that have a later update than their stored version."""
+def changed_movies(
+    stored: DataFrame, updates: DataFrame, exempt_ids: Collection[int] = ()
+) -> DataFrame:
+    """Give the new rows of the movies that have a later update than their stored version.
+
+    Their years follow their new titles, except for the movies in `exempt_ids`.
+    """
+    title = F.when(~F.col("movie_id").isin(*exempt_ids), F.col("edit.title"))
     edit = F.struct(F.struct("updated_at", "update_id").alias("version"), "title", "genres")
     latest = updates.groupBy("movie_id").agg(F.max(edit).alias("edit"))
     was_there = F.col("status").isin("kept", "updated")
@@ -79,7 +87,7 @@ def changed_movies(stored: DataFrame, updates: DataFrame) -> DataFrame:
             "movie_id",
             "edit.title",
             "edit.genres",
-            release_year(F.col("edit.title"), F.col("movie_year")).alias("movie_year"),
+            release_year(title, F.col("movie_year")).alias("movie_year"),
             F.when(was_there, "updated").otherwise("inserted").alias("status"),
             "edit.version",
         )

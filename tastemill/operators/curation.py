@@ -1,6 +1,6 @@
 """Cut a rating history down to popular movies and their active raters."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.genres import passes_genre_rule
 from tastemill.functions.ratings import count_and_mean, most_rated_first
 from tastemill.functions.titles import release_year
-from tastemill.operators.joins import keep_matching
+from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.settings import CurationRules
 from tastemill.sources.scratch import materialize
 
@@ -74,3 +74,30 @@ def refresh_stats(stored: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
         .withColumn("refreshed", F.col("_fresh").isNotNull())
         .drop("_fresh")
     )
+
+
+def curated_differences(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """Compare two curations' `top_movies`, `top_users` and `top_ratings`, of one rating per pair.
+
+    Gives each pair that differs its `status`, its `cause`, its `old_rating` and its `new_rating`.
+    """
+    pair, before, after = ["user_id", "movie_id"], F.col("old"), F.col("new")
+    old_pairs, new_pairs = (
+        tables["top_ratings"].select(*pair, F.struct("rating").alias(name))
+        for name, tables in (("old", old), ("new", new))
+    )
+    differing = old_pairs.join(new_pairs, pair, "full").where(~before.eqNullSafe(after))
+    differing = materialize(differing)
+    for side in ("movie", "user"):
+        key, name = f"{side}_id", f"top_{side}s"
+        listed = old[name].select(key).union(new[name].select(key)).groupBy(key).count()
+        in_one = listed.where(F.col("count") == 1).select(key, F.lit(side).alias(side))
+        differing = lookup_join(differing, in_one, key, "left")
+    status = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+    return differing.select(
+        *pair,
+        status.alias("status"),
+        F.coalesce("movie", "user", F.lit("rating")).alias("cause"),
+        before["rating"].alias("old_rating"),
+        after["rating"].alias("new_rating"),
+    )

@@ -47,12 +47,14 @@ def curate_dataset(
     Publishes together the tables `movies` (with derived years), `top_movies`, `top_users`,
     `top_ratings` and `questionnaire`, and the exports `movies_csv` and `ratings_csv`.
     """
-    return publish_curation(TableStore(spark, output_dir), data_dir, rules)
+    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    return publish_curation(TableStore(spark, output_dir), movies, ratings, rules)
 
 
-def publish_curation(store: TableStore, data_dir: str, rules: CurationRules) -> DataFrame:
+def publish_curation(
+    store: TableStore, movies: DataFrame, ratings: DataFrame, rules: CurationRules
+) -> DataFrame:
     """Do the work of `curate_dataset` in a given store, as part of any open transaction."""
-    movies, ratings = read_tables(store.spark, data_dir, "movies", "ratings")
     with store.transaction():
         movies = store.replace("movies", with_release_year(movies, rules.exempt_ids))
         chosen = materialize(pick_top_movies(movies, rating_stats(ratings, "movie_id"), rules))

@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.ratings import additive_totals, mean_of_totals, sum_or_zero
 from tastemill.functions.times import wall_clock
 from tastemill.operators.changes import (
     PAIR,
@@ -22,7 +23,12 @@ from tastemill.operators.changes import (
     rating_value,
     unchanged_movies,
 )
+from tastemill.operators.curation import curated_differences
+from tastemill.operators.joins import drop_matching, lookup_join
 from tastemill.operators.tallies import add_to_tallies
+from tastemill.plans.curation import publish_curation
+from tastemill.settings import CurationRules
+from tastemill.sources.scratch import materialize
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_tables
 
@@ -80,6 +86,86 @@ def maintain_movie_stats(
     return store.read("value_counts").groupBy("movie_id").agg(*totals, mean)
 
 
+def refresh_curated_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: CurationRules = CurationRules(),
+) -> DataFrame:
+    """Bring the curated data set up to date from both feeds, and list the ratings that differ.
+
+    The first run begins by publishing what `curate_dataset` does, from each pair's latest rating.
+    Every run then merges the updates and publishes all of that anew, together with
+    `curated_changes`. A pair's `status` there is 'added', 'removed' or 'changed'. Its `cause` is
+    'movie' or else 'user' if that entered or left the selection, and otherwise 'rating'.
+    """
+    names = ("movies", "ratings", "movie_updates", "rating_updates")
+    movies, ratings, movie_updates, rating_updates = read_tables(spark, data_dir, *names)
+    store = TableStore(spark, output_dir)
+
+    def curate() -> None:
+        merged = store.read("merged_movies").select(movies.columns)
+        current = live_ratings(store.read("rating_versions")).select(ratings.columns)
+        publish_curation(store, merged, current, rules)
+
+    def curated() -> dict[str, DataFrame]:
+        return {name: store.read(name) for name in ("top_movies", "top_users", "top_ratings")}
+
+    if "rating_versions" not in store:
+        with store.transaction():
+            store.replace("merged_movies", unchanged_movies(movies))
+            store.replace("rating_versions", latest_versions(ratings), PAIR)
+            curate()
+
+    old = curated()
+    with store.transaction():
+        edits = changed_movies(store.read("merged_movies"), movie_updates, rules.exempt_ids)
+        store.upsert("merged_movies", edits, ["movie_id"])
+        merge_rating_updates(store, "rating_versions", rating_updates)
+        curate()
+        return store.replace("curated_changes", curated_differences(old, curated()))
+
+
+def merge_duplicate_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the movies that share a title into the lowest id, so that a title names one movie.
+
+    Titles compare exactly, and null or empty ones never merge. No rating is dropped. Publishes
+    together the surviving `movies`, all `ratings` under the surviving ids, and `merged_ids`, which
+    maps each merged id to its survivor. Returns the survivors with their new figures.
+    """
+    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    titled = movies.where(F.col("title") != "").groupBy("title")
+    groups = titled.agg(F.min("movie_id").alias("survivor_id"), F.count("*").alias("count"))
+    shared = materialize(groups.where(F.col("count") > 1))
+    members = lookup_join(movies, shared, "title", counts=shared).select("movie_id", "survivor_id")
+    totals = materialize(ratings.groupBy("movie_id").agg(*additive_totals()))
+    counts = totals.withColumnRenamed("ratings_count", "count")
+
+    new_id, is_merged = F.coalesce("survivor_id", "movie_id"), F.col("survivor_id").isNotNull()
+    store = TableStore(spark, output_dir)
+    with store.transaction():
+        merged = store.replace("merged_ids", members.where("movie_id != survivor_id"))
+        survivors = store.replace("movies", drop_matching(movies, merged, "movie_id"))
+        moved = lookup_join(ratings, merged, "movie_id", "left", counts)
+        store.replace("ratings", moved.withColumn("movie_id", new_id).select(ratings.columns))
+
+    figures = (
+        totals.join(merged, "movie_id", "full")
+        .groupBy(new_id.alias("movie_id"))
+        .agg(
+            F.count_if(is_merged).alias("merged_count"),
+            sum_or_zero(F.when(is_merged, F.col("ratings_count"))).alias("moved_count"),
+            *(F.sum(name).alias(name) for name in totals.drop("movie_id").columns),
+        )
+    )
+    tallies = ["merged_count", "ratings_count", "moved_count"]
+    described = survivors.join(figures, "movie_id", "left").fillna(0, tallies)
+    return described.select("movie_id", "title", "genres", *tallies, mean_of_totals())
+
+
 def _in_order_of_receipt(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     shares = [number / batches for number in range(1, batches + 1)]
     ends = updates.agg(F.percentile_approx("received_at", shares)).first()[0] or []

@@ -31,3 +31,51 @@ WITH earlier AS (
 SELECT movie_id, count_before, count(user_id) AS ratings_count, avg(rating) AS ratings_avg
 FROM earlier LEFT JOIN ({UPSERT_RATINGS}) USING (movie_id) GROUP BY movie_id, count_before
 """
+
+_CURATION = f"""
+{{0}}_movies AS (
+    SELECT movie_id FROM {{0}}_ratings JOIN {{1}} USING (movie_id)
+    WHERE ({RELEASE_YEAR}) > 2015 AND NOT regexp_matches(lower(genres), 'documentary|animation')
+    GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 500
+),
+{{0}}_pairs AS (
+    SELECT user_id, movie_id, rating AS {{0}}_rating, true AS is_{{0}}
+    FROM {{0}}_ratings SEMI JOIN {{0}}_movies USING (movie_id)
+    QUALIFY count(*) OVER (PARTITION BY user_id) > 20
+)"""
+
+REFRESH_CURATED_DATASET = f"""
+WITH old_ratings AS (
+    FROM ratings QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC NULLS LAST
+    ) = 1
+),
+new_ratings AS ({UPSERT_RATINGS}),
+merged_movies(movie_id, title, genres, movie_year, status) AS ({UPSERT_MOVIES}),
+{_CURATION.format("old", "movies")},
+{_CURATION.format("new", "merged_movies")}
+SELECT user_id, movie_id,
+       CASE WHEN is_old IS NULL THEN 'added'
+            WHEN is_new IS NULL THEN 'removed' ELSE 'changed' END AS status,
+       CASE WHEN (movie_id IN (FROM old_movies)) <> (movie_id IN (FROM new_movies)) THEN 'movie'
+            WHEN (user_id IN (SELECT user_id FROM old_pairs))
+              <> (user_id IN (SELECT user_id FROM new_pairs)) THEN 'user'
+            ELSE 'rating' END AS cause,
+       old_rating, new_rating
+FROM old_pairs FULL JOIN new_pairs USING (user_id, movie_id)
+WHERE is_old IS DISTINCT FROM is_new OR old_rating IS DISTINCT FROM new_rating
+"""
+
+MERGE_DUPLICATE_MOVIES = """
+WITH members AS (
+    SELECT movie_id AS member_id,
+           if(title <> '', min(movie_id) OVER (PARTITION BY title), movie_id) AS survivor_id
+    FROM movies
+)
+SELECT movies.movie_id, title, genres, count(DISTINCT member_id) - 1 AS merged_count,
+       count(user_id) AS ratings_count,
+       count(user_id) FILTER (member_id <> survivor_id) AS moved_count, avg(rating) AS ratings_avg
+FROM movies JOIN members ON survivor_id = movies.movie_id
+LEFT JOIN ratings ON ratings.movie_id = member_id
+GROUP BY movies.movie_id, title, genres
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import unit_vector
 from tastemill.operators.examples import catalog_examples, marked_union
+from tastemill.operators.explanations import explain_scores
 from tastemill.operators.factorization import Factorization, fit, fit_movies, fold_in
 from tastemill.operators.model import RatingModel, error_metrics, with_dense_keys
 from tastemill.operators.preferences import (
@@ -228,6 +229,32 @@ def recommend_for_newcomers(
     return store.replace("newcomer_recommendations", ranked)
 
 
+def explain_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    preferences: Preferences | None = None,
+    list_length: int = LIST_LENGTH,
+    reasons: int = 3,
+    settings: ModelSettings = ModelSettings(),
+    active_over: int = ACTIVE_OVER,
+    list_rules: ListRules = ListRules(),
+) -> DataFrame:
+    """Explain each movie recommended to a newcomer by their own ratings that add most to its score.
+
+    `contributions` and `other_contribution` add up to the score, and may be negative. Works on
+    `output_dir` as `fold_in_new_users` does, and adds `explanations`.
+    """
+    lists = valid_lists(given_or_stored(spark, data_dir, preferences), list_rules)
+    store, catalog = TableStore(spark, output_dir), read_table(spark, data_dir, "movie_catalog")
+    model = _fold_in_lists(store, data_dir, lists, settings, active_over)
+    best = best_and_worst(model, lists, catalog, list_length).where(F.col("side") == "top")
+    evidence = resolved_ratings(lists, catalog)
+    explained = explain_scores(best, evidence, model.movies, settings.regularization, reasons)
+    return store.replace("explanations", explained)
+
+
 def similar_movies_by_factors(
     spark: SparkSession,
     data_dir: str,

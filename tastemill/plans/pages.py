@@ -1,9 +1,10 @@
 """Jobs that make stored web pages queryable. No page, however malformed, stops one of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.pages import document_nodes, elements, first_matches, result_links
+from tastemill.operators.ranking import number_rows
 from tastemill.partitioning import spread_if_small
 from tastemill.sources.store import TableStore
 from tastemill.sources.tables import read_table
@@ -61,10 +62,9 @@ def search_results(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def result_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hosts that results point to, with their best and mean place on the page."""
-    host = F.lower(F.regexp_extract("href", "(?i)^https?://([^/?#:]*)", 1))
     return (
         result_links(_read_pages(spark, data_dir))
-        .groupBy(host.alias("host"))
+        .groupBy(_host())
         .agg(
             F.count("*").alias("results_count"),
             F.count_distinct("page_id").alias("pages_count"),
@@ -76,5 +76,46 @@ def result_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def track_search_ranks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show for each search which hosts entered, left, rose or fell from one capture to the next.
+
+    A search is a `url`, and its captures without any result are skipped. A host's `place` is its
+    best on the page. Captures meet their predecessors by a distributed numbering, so one search may
+    hold any share of the pages. Stores the table `rank_history`.
+    """
+    hosts = result_links(_read_pages(spark, data_dir)).groupBy("page_id", _host())
+    best = hosts.agg(F.min("place").alias("place"))
+    entry = F.when(F.col("host") != "", F.struct("host", "place"))
+    places = best.groupBy("page_id").agg(F.map_from_entries(F.collect_list(entry)).alias("places"))
+    captures = read_table(spark, data_dir, "page_captures").drop("html").join(places, "page_id")
+    numbered = number_rows(captures, ["url", "captured_at", "page_id"], "number")
+    earlier = numbered.select("url", F.col("number") + 1, "page_id", "places")
+    earlier = earlier.toDF("url", "number", "previous_page_id", "previous_places")
+
+    known = F.coalesce("previous_places", F.create_map())
+    both = F.map_zip_with("places", known, lambda _, place, previous: F.array(place, previous))
+    place, previous = F.col("both")[0], F.col("both")[1]
+    movement = (
+        F.when(F.col("previous_page_id").isNull(), "first")
+        .when(previous.isNull(), "entered")
+        .when(place.isNull(), "left")
+        .when(place < previous, "rose")
+        .when(place > previous, "fell")
+        .otherwise("same")
+    )
+    paired = numbered.join(earlier, ["url", "number"], "left")
+    history = paired.select("*", F.explode(both).alias("host", "both")).select(
+        *("page_id", "url", "captured_at", "previous_page_id", "host"),
+        *(place.alias("place"), previous.alias("previous_place"), movement.alias("movement")),
+    )
+    return TableStore(spark, output_dir).replace("rank_history", history)
+
+
+def _host() -> Column:
+    return F.lower(F.regexp_extract("href", "(?i)^https?://([^/?#:]*)", 1)).alias("host")
+
+
 def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "page_captures"), "page_id")

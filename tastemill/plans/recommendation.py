@@ -38,7 +38,7 @@ from tastemill.settings import (
 from tastemill.sources import csv_files
 from tastemill.sources.scratch import materialize, materialize_if_large
 from tastemill.sources.store import TableStore
-from tastemill.sources.tables import read_table
+from tastemill.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def curate_and_recommend(
     store = TableStore(spark, output_dir)
     if store.notes.get("awaiting_recommendation") != curation:
         with store.transaction():
-            publish_curation(store, data_dir, rules)
+            publish_curation(store, *read_tables(spark, data_dir, "movies", "ratings"), rules)
             store.notes["awaiting_recommendation"] = curation
 
     with store.transaction():

@@ -9,6 +9,7 @@ from tastemill.plans import (
     exploration,
     maintenance,
     model_free,
+    pages,
     preferences,
     quality,
     training_data,
@@ -20,6 +21,11 @@ EARLY, LATE = datetime(2023, 1, 1), datetime(2024, 1, 1)
 RULES = CurationRules(catalog_size=2, active_over=1)
 SHORT_LISTS = ListRules(least_rated=1)
 
+
+def results(*links):
+    return "".join(f"<a href='{link}'><h3>Result</h3></a>" for link in links)
+
+
 TABLES = {
     "movies": [
         (1, "One (2016)", "Action", None),
@@ -45,8 +51,18 @@ TABLES = {
         (2, 4, "Four (2000)", "Drama", EARLY),
         (1, 4, "Four (2001)", "Drama", LATE),
         (3, 6, "Six", None, LATE),
+        (4, 5, "Five (1998)", "Action", LATE),
+    ],
+    "page_captures": [
+        (9, "q", EARLY, results("http://a", "HTTPS://B:1/", "http://a/again", "http://c")),
+        (1, "q", LATE, None),
+        (2, "q", LATE, results("http://c", "http://b", "http://a")),
+        (3, "q", LATE, results("/no/host")),
+        (4, "q", LATE, results("http://a")),
+        (5, "Q", LATE, results("http://a")),
     ],
 }
+FIRST = {"a": 1, "b": 2, "c": 4}
 
 CASES = {
     "leaderboard": (
@@ -100,8 +116,9 @@ CASES = {
         {},
         [
             (4, "Four (2001)", "Drama", 2001, "updated"),
+            (5, "Five (1998)", "Action", 1998, "updated"),
             (6, "Six", None, None, "inserted"),
-            *((*row, "kept") for row in TABLES["movies"] if row[0] != 4),
+            *((*row, "kept") for row in TABLES["movies"][:3]),
         ],
     ),
     "maintained statistics": (
@@ -112,6 +129,39 @@ CASES = {
             *[(4, 1, 1, 2.3), (5, 3, 3, 2.0), (9, 1, 1, None)],
         ],
     ),
+    "refreshed curation": (
+        maintenance.refresh_curated_dataset,
+        {"rules": RULES},
+        [
+            (1, 1, "changed", "rating", 5.0, 2.0),
+            (1, 2, "removed", "movie", 4.0, None),
+            (1, 3, "added", "movie", None, 4.0),
+            (2, 1, "removed", "user", 4.0, None),
+            (2, 2, "removed", "movie", 5.0, None),
+            (3, 1, "added", "user", None, 3.0),
+            (3, 3, "added", "movie", None, 5.0),
+        ],
+    ),
+    "refreshed curation with an exempt movie": (
+        maintenance.refresh_curated_dataset,
+        {"rules": CurationRules(catalog_size=2, active_over=1, exempt_ids=(5,))},
+        [(1, 1, "changed", "rating", 5.0, 2.0)],
+    ),
+    "rank history": (
+        pages.track_search_ranks,
+        {},
+        [
+            *((9, "q", EARLY, None, host, place, None, "first") for host, place in FIRST.items()),
+            (2, "q", LATE, 9, "a", 3, 1, "fell"),
+            (2, "q", LATE, 9, "b", 2, 2, "same"),
+            (2, "q", LATE, 9, "c", 1, 4, "rose"),
+            (3, "q", LATE, 2, "a", None, 3, "left"),
+            (3, "q", LATE, 2, "b", None, 2, "left"),
+            (3, "q", LATE, 2, "c", None, 1, "left"),
+            (4, "q", LATE, 3, "a", 1, None, "entered"),
+            (5, "Q", LATE, None, "a", 1, None, "first"),
+        ],
+    ),
     "liked together": (
         model_free.co_liked_recommendations,
         {"list_rules": SHORT_LISTS},

@@ -5,10 +5,16 @@ from datetime import datetime
 import pytest
 
 from tastemill.plans import maintenance
-from tastemill.sources import store
+from tastemill.sources import csv_files, store
 from tastemill.sources.store import TableStore
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, stop_at_publication, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    stop_at_publication,
+    tuples,
+    write_tables,
+)
 
 DAYS = [datetime(2024, 1, day) for day in (1, 2, 3)]
 
@@ -59,3 +65,35 @@ def test_corrected_huge_rating_leaves_no_trace(spark, tmp_path, batches):
     data_dir = write_tables(tmp_path, ratings=ratings, rating_updates=updates)
     stats = maintenance.maintain_movie_stats(spark, data_dir, batches=batches)
     assert_same_rows(stats, [(7, 2, 3, 4.0)])
+
+
+def test_refresh_is_all_or_nothing_and_may_be_repeated(spark, odd_dir, output_dir):
+    def curated():
+        rows = tuples(TableStore(spark, output_dir).read("top_ratings"))
+        assert_same_rows(csv_files.read_ratings(spark, f"{output_dir}/ratings_csv"), rows)
+        return {row[:2]: row[2] for row in rows}
+
+    job = maintenance.refresh_curated_dataset
+    with stop_at_publication(2):
+        job(spark, odd_dir, output_dir)
+    old = curated()
+    changes = {row[:2] for row in tuples(job(spark, odd_dir, output_dir))}
+    new = curated()
+    assert changes == {pair for pair, _ in old.items() ^ new.items()} != set()
+    assert job(spark, odd_dir, output_dir).isEmpty() and curated() == new
+
+
+def test_merged_movies_keep_all_ratings_and_merge_no_further(spark, tmp_path, output_dir):
+    movies = [(3, "A", "x"), (2, "A", "y"), (9, "A"), (4, "a"), (5, ""), (6, ""), (7, None)]
+    ratings = [(1, 2, 4.0), (1, 3, 2.0), (1, 3, None), (1, 6, 1.0), (1, 8, 5.0)]
+    data_dir = write_tables(tmp_path / "first", movies=movies, ratings=ratings)
+    merged = maintenance.merge_duplicate_movies(spark, data_dir, output_dir)
+    alone = [(number, title, None, 0, 0, 0, None) for number, title in (*movies[3:5], movies[6])]
+    assert_same_rows(merged, [(2, "A", "y", 2, 3, 2, 3.0), (6, "", None, 0, 1, 0, 1.0), *alone])
+
+    stored = TableStore(spark, output_dir)
+    assert_same_rows(stored.read("merged_ids"), [(3, 2), (9, 2)])
+    assert_same_rows(stored.read("ratings").select("movie_id"), zip([2, 2, 2, 6, 8]))
+    tables = {name: tuples(stored.read(name)) for name in ("movies", "ratings")}
+    again = maintenance.merge_duplicate_movies(spark, write_tables(tmp_path / "second", **tables))
+    assert_same_rows(again.select("merged_count", "moved_count"), [(0, 0)] * 5)

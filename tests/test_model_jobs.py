@@ -168,6 +168,24 @@ def test_newcomers_are_folded_into_stored_factors(spark, odd_dir, tmp_path, outp
     assert_same_rows(lists.select("side", "movie_id"), [("top", favorite), ("bottom", worst)])
 
 
+def test_explanations_are_the_scores_of_single_ratings(spark, odd_dir, output_dir):
+    rated = {row[0]: (row[1], 1 + row[0] % 5) for row in odd_tables()["movie_catalog"][40:52]}
+    options = {"preferences": [(-1, *answer) for answer in rated.values()], "settings": QUICK}
+    explained = jobs.explain_recommendations(spark, odd_dir, output_dir, **options).collect()
+    best = jobs.recommend_for_newcomers(spark, odd_dir, output_dir, **options).where("side = 'top'")
+    assert_same_rows([row[:4] for row in explained], best["user_id", "place", "movie_id", "score"])
+
+    movies = {row[0]: row[2] for row in tuples(TableStore(spark, output_dir).read("movie_factors"))}
+    design = np.vstack([[movies[movie] for movie in rated], np.sqrt(1.2) * np.eye(6)])
+    alone = np.vstack([np.diag([rating for _, rating in rated.values()]), np.zeros((6, 12))])
+    assert len(explained) == 20
+    for row in explained:
+        parts = dict(zip(rated, movies[row.movie_id] @ np.linalg.lstsq(design, alone)[0]))
+        assert row.reason_ids == sorted(parts, key=parts.get, reverse=True)[:3]
+        assert row.contributions == pytest.approx([parts[movie] for movie in row.reason_ids])
+        assert sum(row.contributions) + row.other_contribution == pytest.approx(row.score)
+
+
 def test_training_set_takes_the_callers_rows(spark, odd_dir):
     catalog = odd_tables()["movie_catalog"][40:50]
     answers = [(-1, row[1], 4) for row in catalog] + [(-2, catalog[0][1], 4)]

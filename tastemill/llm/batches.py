@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import or_empty
@@ -16,6 +16,19 @@ from tastemill.llm.frames import or_empty
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session sets a size.
+
+    Texts fill the default of 64 MB, and each task holds several copies of a batch outside the heap.
+    Plans run later than they are built, so the setting stays. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def valid_text(text: Column | str) -> Column:
     """The text as tasks get it: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -34,6 +47,7 @@ def map_texts(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
+    prefer_small_batches(SparkSession.active())
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return by_slices.asNondeterministic()(valid_text(text))
 

@@ -63,6 +63,7 @@ def learn_profiles(
                 names = coded.dictionary.take(group)
                 yield pa.record_batch([names, *counts], ["lang", "ngram", "n"])
 
+    batches.prefer_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(language).cast("string"), batches.valid_text(text))
     known = rows.toDF("lang", "text").dropna(subset="lang")
     partial = known.mapInArrow(count, "lang STRING, ngram BIGINT, n BIGINT")

@@ -74,6 +74,7 @@ def pack(
     first. Rows with the same id are packed one after the other, ordered by text. Other columns are
     ignored. The result doesn't depend on the partitioning.
     """
+    batches.prefer_small_batches(docs.sparkSession)
     packer = _Packer(load_tokenizer(docs.sparkSession, tokenizer_file), packing)
     run = Runs(docs, key, text, RUN_BYTES).number(key)
     rows = docs.select(run, F.col(key).cast("bigint"), valid_text(text)).toDF("run", "id", "text")

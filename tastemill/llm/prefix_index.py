@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup_join
+from tastemill.partitioning import shuffle_partitions
 from tastemill.sources.scratch import materialize
 
-# A block is cut into pieces of about this many tokens, and a tile holds two pieces. Each set counts
+# A block is cut into pieces of up to this many tokens, and a tile holds two pieces. Each set counts
 # as some tokens more, which also bounds the sets of a piece.
 PIECE_TOKENS = 250_000
+_LEAST_PIECE_TOKENS = 4_000
 _SET_TOKENS = 128
 
 
@@ -53,9 +55,11 @@ def block_members(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def large_blocks(members: DataFrame) -> DataFrame:
-    """Give the blocks that don't fit one tile their `count` of sets and number of `pieces`."""
-    blocks = members.groupBy("block").agg(F.count("*"), _pieces(F.sum(_weight())))
-    return materialize(blocks.toDF("block", "count", "pieces").where(F.col("pieces") > 2))
+    """Give the blocks that are too much for one task their `count` of sets and of `pieces`."""
+    blocks = members.groupBy("block").agg(F.count("*"), F.sum(_weight()))
+    blocks = materialize(blocks.toDF("block", "count", "weight"))
+    pieces = F.ceil(F.col("weight") / _fair_piece(blocks)).alias("pieces")
+    return blocks.select("block", "count", pieces).where(F.col("pieces") > 2)
 
 
 def ring_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
@@ -73,17 +77,25 @@ def complete_tiles(members: DataFrame) -> DataFrame:
     The pieces of a block's largest group meet only the other sets' pieces, not each other. So the
     work for a huge group with a few strays grows only in proportion to its size.
     """
-    groups = members.groupBy("block", "group").agg(F.sum(_weight()).alias("weight"))
-    total, main_weight = F.sum("weight"), F.max("weight")
-    is_large = _pieces(total) > 2
-    blocks = groups.groupBy("block").agg(
-        total.alias("count"),
-        (total > main_weight).alias("is_mixed"),
-        F.when(is_large, F.max_by("group", "weight")).alias("main"),
-        F.when(is_large, _pieces(main_weight)).otherwise(0).alias("main_pieces"),
-        F.when(is_large, _pieces(total - main_weight)).otherwise(1).alias("stray_pieces"),
+    groups = members.groupBy("block", "group").agg(F.count("*"), F.sum(_weight()))
+    blocks = groups.toDF("block", "group", "count", "weight").groupBy("block").agg(
+        F.sum("count").alias("count"),
+        F.sum("weight").alias("weight"),
+        F.max("weight").alias("main_weight"),
+        F.max_by("group", "weight").alias("main"),
+    )
+    total, main_weight = F.col("weight"), F.col("main_weight")
+    blocks = materialize(blocks.where(total > main_weight))
+
+    # Smaller pieces occupy more tasks, but each piece of strays costs a copy of the whole block.
+    fair, stray_weight = F.lit(float(_fair_piece(blocks))), total - main_weight
+    piece_weight = F.least(F.sqrt(fair * F.greatest(stray_weight, fair)), F.lit(PIECE_TOKENS))
+    is_large = total > 2 * piece_weight
+    blocks = blocks.select(
+        *("block", "count", F.when(is_large, F.col("main")).alias("main")),
+        F.when(is_large, F.ceil(main_weight / piece_weight)).otherwise(0).alias("main_pieces"),
+        F.when(is_large, F.ceil(stray_weight / piece_weight)).otherwise(1).alias("stray_pieces"),
     )
-    blocks = materialize(blocks.where("is_mixed"))
 
     draw, is_main = F.xxhash64("id", "block"), F.col("group") == F.col("main")
     strays, mains, own = F.col("stray_pieces"), F.col("main_pieces"), F.col("piece")
@@ -98,5 +110,8 @@ def _weight() -> Column:
     return F.col("size") + _SET_TOKENS
 
 
-def _pieces(weight: Column) -> Column:
-    return F.ceil(weight / PIECE_TOKENS)
+def _fair_piece(blocks: DataFrame) -> int:
+    """Size a piece as part of a task's fair share, so that a crowd of sets occupies all tasks."""
+    total = blocks.agg(F.sum("weight")).first()[0] or 0
+    share = total // (2 * shuffle_partitions(blocks.sparkSession))
+    return min(max(share, _LEAST_PIECE_TOKENS), PIECE_TOKENS)

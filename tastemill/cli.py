@@ -26,9 +26,9 @@ _READERS: dict[Any, dict[str, Any]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, show its first rows, and list what is stored."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(jobs)
     given = vars(parser.parse_args(arguments))
     name, output_dir = given["job"], given["output_dir"]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Ratings handled by one batched matrix product, so that the operands stay in the CPU's cache.
-_RATINGS_PER_BATCH = 2048
+_RATINGS_PER_BATCH = 4096
 
 # The last columns of a row of `movie_sums`, after its two vectors.
 _RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1

@@ -10,7 +10,7 @@ from tastemill.functions.ratings import count_and_mean, most_rated_first
 from tastemill.functions.titles import release_year
 from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.settings import CurationRules
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_if_large
 
 
 def with_release_year(movies: DataFrame, exempt_ids: Collection[int] = ()) -> DataFrame:
@@ -50,7 +50,7 @@ def frequent_ids(ratings: DataFrame, key: str, over: int) -> DataFrame:
 
 def keep_frequent(ratings: DataFrame, key: str, over: int) -> DataFrame:
     """Keep the rows of the users or movies that have more than `over` rows."""
-    frequent = materialize(ratings.groupBy(key).count().where(F.col("count") > over))
+    frequent = materialize_if_large(ratings.groupBy(key).count().where(F.col("count") > over))
     return keep_matching(ratings, frequent, key, counts=frequent)
 
 

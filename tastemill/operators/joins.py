@@ -12,15 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.sketches import frequent_values
-from tastemill.partitioning import (
-    broadcast_limit,
-    estimated_bytes,
-    fits_broadcast,
-    shuffle_partitions,
-    spread,
-    surely_fits_broadcast,
-)
-from tastemill.sources.scratch import as_stored, materialize
+from tastemill.partitioning import fits_broadcast, shuffle_partitions, spread
+from tastemill.sources.scratch import as_stored
 
 _SALT = "_salt"
 
@@ -41,11 +34,10 @@ def lookup_join(
     `rows`, unless `counts` is given: a stored table of the frequent keys and their `count` of rows.
     """
     key = [on] if isinstance(on, str) else list(on)
-    if surely_fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    is_large = estimated_bytes(lookup) > broadcast_limit(lookup.sparkSession)
-    if is_large and fits_broadcast(wanted := rows.select(*key).distinct()):
+    if fits_broadcast(wanted := rows.select(*key).distinct()):
         lookup = lookup.join(F.broadcast(wanted), key, "left_semi")
     # The estimate ignores what filters and aggregates remove; a stored table can be measured.
     lookup = as_stored(lookup)

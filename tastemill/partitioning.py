@@ -7,12 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastemill.sources.files import parquet_rows
+
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 # Every field takes a slot in Spark's row format. Values of these types need nothing more.
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+# Steps of a plan that give at most as many rows as they get, or else one.
+_NEVER_MORE_ROWS = ("Project", "Filter", "Aggregate", "Sort", "Window", "RepartitionByExpression")
+_MOST_FOOTERS_READ = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return Spark's size estimate, which rests on the sizes of the files that are read."""
@@ -24,33 +30,27 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def surely_fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether a row limit in the plan and the column types alone prove that `rows` fits."""
-    most_rows = _plan(rows).maxRows()
-    return (
-        most_rows.isDefined()
-        and all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
-        and most_rows.get() * _SLOT_BYTES * len(rows.schema) <= broadcast_limit(rows.sparkSession)
-    )
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether `rows`, uncompressed, is within the session's broadcast limit.
 
-    Files can be hundreds of times smaller than their rows. So Spark's estimate only rules out
-    large inputs, and whatever passes it is measured.
+    Files can be hundreds of times smaller than their rows, so Spark's estimate only rules out large
+    inputs. What passes it is measured, unless its column types and a bound on its rows settle it.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if surely_fits_broadcast(rows):
-        return True
-    return estimated_bytes(rows) <= limit and measured_bytes(rows) <= limit
+    if estimated_bytes(rows) > limit:
+        return False
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema):
+        most_rows = _most_rows(rows.sparkSession, _plan(rows))
+        if most_rows * _SLOT_BYTES * len(rows.schema) <= limit:
+            return True
+    return measured_bytes(rows) <= limit
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """Read `rows` and add up their uncompressed widths."""
+    """Read rows that are estimated to be small, in one task, and add up their real widths."""
     numbered = rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
     width = sum(_width(F.col(field.name), field.dataType) for field in numbered.schema)
-    return numbered.agg(F.sum(width)).first()[0] or 0
+    return numbered.coalesce(1).agg(F.sum(width)).collect()[0][0] or 0
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -102,6 +102,22 @@ def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
     return ranged.drop("_source").sortWithinPartitions(*order)
 
 
+def _most_rows(spark: SparkSession, plan: JavaObject) -> float:
+    """Bound a plan's rows by its limits and by the row counts in its Parquet files' footers."""
+    if (limit := plan.maxRows()).isDefined():
+        return limit.get()
+    step = plan.nodeName()
+    if step in _NEVER_MORE_ROWS:
+        return _most_rows(spark, plan.child())
+    if step == "Join" and plan.joinType().toString() in ("LeftSemi", "LeftAnti"):
+        return _most_rows(spark, plan.left())
+    if step == "LogicalRelation" and plan.relation().toString() == "parquet":
+        paths = plan.relation().inputFiles()
+        if len(paths) <= _MOST_FOOTERS_READ:
+            return parquet_rows(spark, paths)
+    return math.inf
+
+
 def _width(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, _FIXED_WIDTH):
         return F.lit(_SLOT_BYTES)

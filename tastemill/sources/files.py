@@ -1,6 +1,9 @@
 """Small file operations on whatever file system a path names, with the session's credentials."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -48,6 +51,23 @@ def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
     return hidden
 
 
+def parquet_rows(spark: SparkSession, uris: Iterable[str]) -> int:
+    """Add up the row counts in the footers of Parquet files."""
+    reader, input_file, path = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in (
+            "parquet.hadoop.ParquetFileReader",
+            "parquet.hadoop.util.HadoopInputFile",
+            "hadoop.fs.Path",
+        )
+    )
+    settings, total = spark._jsc.hadoopConfiguration(), 0
+    for uri in uris:
+        with closing(reader.open(input_file.fromPath(path(unquote(uri)), settings))) as file:
+            total += file.getRecordCount()
+    return total
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name. An existing target is an error."""
     file_system, location = _resolve(spark, path)
@@ -91,5 +111,5 @@ class OwnFolder:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

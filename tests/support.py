@@ -39,11 +39,9 @@ def write_tables(folder, **tables):
 def duckdb_table(data_dir, sql):
     """Run SQL over a data folder's tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
     return pa.table(connection.sql(sql))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import joins, sketches
 from tastemill.operators.curation import keep_frequent
 from tastemill.operators.joins import Salting, lookup_join, repeated_join
-from tastemill.partitioning import broadcast_limit, estimated_bytes, measured_bytes
+from tastemill.partitioning import broadcast_limit, estimated_bytes, fits_broadcast, measured_bytes
 from tastemill.session import session_settings
 from tastemill.sources.scratch import materialize
 from tests.support import assert_same_rows, physical_plan
@@ -67,6 +67,13 @@ def test_gigabyte_in_small_files_is_not_broadcast(spark):
             assert "SortMergeJoin" in physical_plan(joined)
 
 
+def test_many_rows_in_small_files_are_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).select(F.lit(7).alias("id")).write.parquet(path := f"{tmp_path}/a b%")
+    stored = spark.read.parquet(path)
+    assert estimated_bytes(stored) < broadcast_limit(spark)
+    assert not fits_broadcast(stored) and fits_broadcast(stored.distinct())
+
+
 @pytest.mark.usefixtures("either_join")
 def test_stored_lookup_is_not_copied(skewed, lookup):
     stored = materialize(lookup.toDF("key", "twice"))

@@ -121,6 +121,19 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_documents(spark, data_dir), width=4, percent=85).components()
 
 
+JOBS = (
+    judge_by_rules,
+    pack_documents,
+    fingerprint_documents,
+    count_document_tokens,
+    identify_document_languages,
+    mix_documents,
+    score_document_quality,
+    shard_documents,
+    group_near_duplicates,
+)
+
+
 def planned_mix(docs: DataFrame) -> DataFrame:
     """Plan the mix of `docs` with this module's weights, budget and limit on repeats."""
     weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)

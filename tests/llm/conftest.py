@@ -13,7 +13,7 @@ CLASHING = "id row run score size count copies target shard slot draw version _s
 @pytest.fixture(scope="session")
 def unruly_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("unruly")
-    labels = [(500, 1), (500, 1), (501, 1), (12, 1), (9, 0), (1, None), (None, 1)]
+    labels = [(500, 1), (500, 1), (501, 1), (13, 1), (10, 0), (1, None), (None, 1)]
     write_corpus(folder, unruly_rows(), labels)
     table = pq.read_table(folder / "documents.parquet")
     for name in CLASHING:

@@ -49,7 +49,8 @@ ODD_TEXTS = [
     "1234 5678 !!! ???",
     "a a a a a a a a",
     "same line\nsame line\n\n \n \nsame line \r\nsame line",
-    "It's 3.14, isn't it?  Don't!\n\n\nNext  \n  para.\u00a0nbsp \u00a0 \u2003wide\u0085end \x1c\x00",
+    "It's 3.14, isn't it?  Don't!\n\n\nNext  \n  para.",
+    "Wide.\u00a0nbsp \u00a0 \u2003wide\u0085end \x1c\x00",
     "ΟΔΥΣΣΕΥΣ İstanbul ẞ e\u0301 \u0301 Ångström ǅ ﬁn",
     "日本語のテキスト。😀😀 👩\u200d👩\u200d👧 текст",
     "x<|endoftext|>y \n\n<|endoftext|> <|startoftext|>\n\n<|ENDOFTEXT|> <|end",

@@ -14,7 +14,7 @@ from tastemill.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, odd_rows, unruly_rows, write_corpus
 from tests.support import assert_same_rows, sql_definition, tuples
 
-JOBS = {
+FIRST_COLUMNS = {
     queries.judge_by_rules: "n_words bigint, word_chars bigint, n_symbols bigint",
     queries.pack_documents: "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint",
     queries.fingerprint_documents: "n_chars bigint, edited_sha256 string, fingerprint string",
@@ -27,21 +27,22 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", queries.JOBS)
 def test_every_id_gets_a_result_without_nulls(spark, unruly_corpus, job):
     result = job(spark, unruly_corpus)
-    assert ", ".join(map(" ".join, result.dtypes)).startswith(f"doc_id bigint, {JOBS[job]}")
+    columns = ", ".join(map(" ".join, result.dtypes))
+    assert columns.startswith(f"doc_id bigint, {FIRST_COLUMNS[job]}")
     rows = tuples(result.drop("grown_shard"))
     assert {row[0] for row in rows} == {row[0] for row in unruly_rows()}
     assert all(None not in row for row in rows if row[0] is not None)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", queries.JOBS)
 def test_no_documents_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("job", list(filter(sql_definition, JOBS)))
+@pytest.mark.parametrize("job", list(filter(sql_definition, queries.JOBS)))
 def test_matches_its_sql(spark, tmp_path, medium_dir, job):
     for folder in (medium_dir, write_corpus(tmp_path, odd_rows())):
         connection = duckdb.connect()

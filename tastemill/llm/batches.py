@@ -1,5 +1,7 @@
 """Run array code on texts inside tasks, a bounded slice at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -30,6 +32,17 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def return_freed_memory() -> None:
+    """Give the memory that this process has freed back to the operating system.
+
+    Spark reuses its Python workers, and their allocators keep what a task has freed. So without
+    this, the peak of one task counts against the executor's limit in all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def valid_text(text: Column | str) -> Column:
     """The text as tasks get it: null is empty, and invalid UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(or_empty(text))

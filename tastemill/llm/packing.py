@@ -131,6 +131,10 @@ class _Packer:
 
     def pack_runs(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield the pieces of each block. A run numbers its sequences in a range of its own."""
+        yield from self._pack_blocks(rows)
+        batches.return_freed_memory()
+
+    def _pack_blocks(self, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = None
         for run, blocks in groupby(_blocks(rows), itemgetter(0)):
             ids_of = ids_of or SpanMemory(SpanEncoder(Tokenizer.from_str(self._definition)))

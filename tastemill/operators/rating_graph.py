@@ -1,39 +1,46 @@
 """Iterative analyses of the graph in which ratings link users and movies."""
 
+from itertools import cycle, permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.components import component_labels
 from tastemill.operators.joins import keep_matching, lookup_join, repeated_join
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import Generations, materialize
 
 
 def core_links(ratings: DataFrame, user_over: int, movie_over: int) -> DataFrame:
     """Find the largest set of distinct pairs in which everyone has enough of them.
 
     Users need more than `user_over` links and movies more than `movie_over`. The two sides take
-    turns to lose their weak members until nothing changes. Only the members are rewritten.
+    turns to lose their weak members until nothing changes. Links are counted once. After that, a
+    turn only subtracts the links of the members that have just left, who are soon few.
     """
-
-    def strong(rows: DataFrame, key: str, over: int) -> DataFrame:
-        return rows.groupBy(key).count().where(F.col("count") > over).select(key)
+    count, over = F.col("count"), {"user_id": user_over, "movie_id": movie_over}
 
     # Most users have too few rows even with repeats, and need not enter the shuffle for links.
-    users = materialize(strong(ratings, "user_id", user_over))
-    pairs = keep_matching(ratings.select("user_id", "movie_id"), users, "user_id")
+    busy = materialize(ratings.groupBy("user_id").count().where(count > user_over))
+    pairs = keep_matching(ratings.select(*over).dropna(), busy, "user_id", counts=busy)
     links = _stored_by_user(pairs.distinct())
-    movies = materialize(strong(links, "movie_id", movie_over))
-    with (
-        repeated_join(links, users, "user_id") as with_users,
-        repeated_join(links, movies, "movie_id") as with_movies,
-    ):
-        before, after = None, movies.count()
-        while before != after:
-            users = strong(with_movies(movies), "user_id", user_over)
-            movies = materialize(strong(with_users(users), "movie_id", movie_over))
-            before, after = after, movies.count()
-        users = materialize(users)
-    return keep_matching(keep_matching(links, movies, "movie_id"), users, "user_id")
+    totals = {side: materialize(links.groupBy(side).count()) for side in over}
+
+    members, versions = dict(totals), {side: Generations() for side in over}
+    for turn, (side, other) in enumerate(cycle(permutations(over))):
+        weak = members[side].where(count <= over[side])
+        if not weak.isEmpty():
+            peeled = keep_matching(links, weak, side, counts=totals[side])
+            losses = peeled.groupBy(other).agg(F.count("*").alias("lost"))
+            left = (count - F.coalesce("lost", F.lit(0))).alias("count")
+            lowered = members[other].join(losses, other, "left").select(other, left)
+            members[other] = versions[other].advance(lowered)
+            members[side] = members[side].where(count > over[side])
+        elif turn:
+            break
+
+    for side in over:
+        links = keep_matching(links, members[side], side, counts=totals[side])
+    return links
 
 
 def fit_biases(ratings: DataFrame, iterations: int, damping: float) -> DataFrame:

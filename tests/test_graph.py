@@ -59,6 +59,13 @@ def test_dense_core_follows_a_long_cascade_to_its_end(spark, tmp_path):
     assert_same_rows(found, [(side, number, 2) for side in SIDES for number in (-1, 0)])
 
 
+def test_dense_core_peels_movies_when_no_user_is_weak_at_first(spark, tmp_path):
+    square = [(user, movie) for user in (1, 2) for movie in (1, 2)]
+    data_dir = write_tables(tmp_path, ratings=[*square, (3, 1), (3, 9), (3, 9)])
+    found = graph.dense_core(spark, data_dir, active_over=1, well_known_over=1)
+    assert_same_rows(found, [(side, number, 2) for side in SIDES for number in (1, 2)])
+
+
 @pytest.mark.usefixtures("either_join")
 def test_biases(spark, odd_dir):
     rows = rated(odd_tables()["ratings"])

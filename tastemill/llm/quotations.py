@@ -5,7 +5,8 @@ normalized and hashed. Each quoted sentence is joined to the latest earlier mess
 The sentences then vote for the message that is being answered, and the replies are chained into
 conversations from which all quotes are gone.
 
-Everything here uses only built-in functions.
+The messages are read once, and quoted text is never shuffled: only its hashes are. Everything here
+uses only built-in functions.
 """
 
 import math
@@ -21,7 +22,7 @@ from tastemill.sources.scratch import materialize
 
 _MARKS = r"^[ \t>]*+"
 _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
-_PASSAGE_END = r"(?<=[.!?…])\s++|\n[ \t\r]*+\n"
+_PASSAGE_END = r"[.!?…]\s++|\n[ \t\r]*+\n"
 
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = (
@@ -54,7 +55,7 @@ def passages(text: Column | str) -> Column:
 
             bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]))
             sentences = F.split(F.array_join(bodies, "\n", ""), _PASSAGE_END)
-            normal = F.transform(sentences, lambda raw: F.regexp_replace(raw, r"[^\pL\pN]++", ""))
+            normal = F.transform(sentences, _letters_and_digits)
             return F.transform(F.array_distinct(F.array_remove(normal, "")), hashed)
 
         return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
@@ -87,18 +88,24 @@ def link_messages(
     and equal times are ordered by id. A null text is empty, and null ids and roles are kept.
     """
     given = messages.select(key, sent, role, or_empty(text)).toDF("id", "sent", "role", "text")
-    numbered = number_rows(given.distinct(), ["sent", "id", "role", "text"], "number")
-    numbered = spread_if_small(numbered, "number")
+    header = F.struct("sent", "id", "role", F.xxhash64("text").alias("version")).alias("header")
+    parts = own_text("text").alias("text"), passages("text").alias("passages")
+    parsed = materialize(spread_if_small(given, "id", "sent").select(header, *parts))
+    numbers = number_rows(parsed.select("header").distinct(), ["header.sent", "header"], "number")
+    distinct = parsed.dropDuplicates(["header"])
+
     # No step has to look at more than a square root of the messages that share a sentence.
-    period = F.floor(F.col("number") / (math.isqrt(numbered.count()) + 1)).alias("period")
-    sentences = materialize(numbered.select("number", period, F.inline(passages("text"))))
+    period = F.floor(F.col("number") / (math.isqrt(parsed.count()) + 1)).alias("period")
+    numbered = distinct.join(numbers.hint("merge"), "header")
+    sentences = materialize(numbered.select("number", period, F.inline("passages")))
     parents = materialize(_parents(_with_origins(sentences), least_share))
 
-    placed = numbered.join(_places(numbered.select("number"), parents), "number")
-    return placed.join(parents, "number", "left").select(
-        F.col("id").alias(key),
-        *("number", "parent", "quote_level", "conversation", "branch", "turn", "role"),
-        own_text("text").alias("text"),
+    places = _places(numbers.select("number"), parents)
+    placed = numbers.join(places, "number").join(parents, "number", "left")
+    return distinct.join(placed.hint("merge"), "header").select(
+        F.col("header.id").alias(key),
+        *("number", "parent", "quote_level", "conversation", "branch", "turn"),
+        *("header.role", "text"),
     )
 
 
@@ -128,6 +135,11 @@ def _without_attributions(text: Column | str) -> Column:
     return F.regexp_replace(or_empty(text), _ATTRIBUTION, "")
 
 
+def _letters_and_digits(text: Column) -> Column:
+    # Spaces are most of what goes, and a plain replacement is much cheaper than a match for each.
+    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\pL\pN]++", "")
+
+
 def _with_origins(sentences: DataFrame) -> DataFrame:
     """Give each quoted sentence its latest earlier writer as `origin`, and its count of `writers`.
 

@@ -84,5 +84,12 @@ def test_odd_rows(spark):
     assert sorted(links) == [("reply", 1, ""), ("z", 1 + len(ODD_TEXTS), "")]
 
 
+def test_rows_that_differ_only_in_their_quotes_are_different_messages(spark):
+    rows = [("a", 1, None, "Tea?"), ("b", 2, None, "Coffee?")]
+    rows += [(None, 3, None, "> Tea?\nYes."), (None, 3, None, "> Coffee?\nYes.")] * 500
+    found = map(contents, chats(link_messages(spark.createDataFrame(rows, SCHEMA))).collect())
+    assert sorted(found) == [["Coffee?", "Yes."], ["Tea?", "Yes."]]
+
+
 def test_no_messages(spark):
     assert chats(link_messages(mail(spark, []))).isEmpty()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.frames import long_array, unwrapped, wrapped
+from tastemill.partitioning import spread
 from tastemill.sources.scratch import materialize
 
 ROWS_PER_PARTITION = 256
@@ -23,27 +24,38 @@ ROWS_PER_PARTITION = 256
 # Partitions grow once the matrix has this many cells, which bounds what is collected and broadcast.
 MOST_MATRIX_CELLS = 1 << 20
 
+# Two 64-bit hashes tell different rows apart. The first also picks the source partition.
+_HASHES = ["draw", "check"]
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     """Add each row's `shard` and its `slot` there, both counted from 0 without gaps.
 
-    The shards' sizes are at most one apart, with the larger ones first. Any column may be null, and
-    each copy of a repeated row gets its own slot, though such copies tend to share a shard. The
+    The shards' sizes are at most one apart, with the larger ones first. Any column may be null.
+    The copies of a repeated row are placed like different rows, and never pile up in one task. The
     result depends only on the rows and the seed, not on how they are stored or partitioned.
     """
     if not 1 <= shards <= MOST_MATRIX_CELLS:
         raise ValueError(f"shards must be from 1 to {MOST_MATRIX_CELLS}")
-    keyed = wrapped(rows).withColumn("draw", _row_hash(rows, seed))
-    draws = materialize(keyed.select("draw"))
-    wanted = max(math.ceil(draws.count() / ROWS_PER_PARTITION), 1)
+    keyed = wrapped(rows).withColumns({name: _row_hash(rows, seed, name) for name in _HASHES})
+    draws = materialize(keyed.select(_HASHES))
+    total = draws.count()
+    wanted = max(math.ceil(total / ROWS_PER_PARTITION), 1)
     partitions = min(wanted, MOST_MATRIX_CELLS // shards)
     buckets = min(math.ceil(wanted / shards), MOST_MATRIX_CELLS // shards)
+
+    # A flood is a row whose copies alone overfill a partition, so there are fewer than partitions.
+    floods = materialize(draws.groupBy(_HASHES).count().where(F.col("count") > total / partitions))
+    if not floods.isEmpty():
+        copies = _redrawn_copies(keyed.join(F.broadcast(floods), _HASHES))
+        keyed = keyed.join(F.broadcast(floods), _HASHES, "left_anti").unionByName(copies)
+        draws = draws.join(F.broadcast(floods), _HASHES, "left_anti").union(copies.select(_HASHES))
+
     source = F.pmod("draw", F.lit(partitions))
     matrix = _matrix_table(draws.groupBy(source).count(), partitions, shards, seed)
 
     def dealt(some: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("source").orderBy("draw"))
-        permuted = some.withColumn("source", source).withColumn("place", place)
+        permuted = _permuted(some.withColumn("source", source), seed)
         shard = F.size(F.filter("ends", lambda end: end < F.col("place")))
         redraw = F.xxhash64(F.lit(seed), "source", "place")
         added = {"shard": shard, "redraw": redraw, "bucket": F.pmod(redraw, F.lit(buckets))}
@@ -92,6 +104,25 @@ def _hypergeometric(counts: np.ndarray, wanted: int, random: np.random.Generator
     return taken
 
 
+def _redrawn_copies(flooded: DataFrame) -> DataFrame:
+    """Give each of a row's `count` copies its own draw, by making them anew from one of them."""
+    once = materialize(flooded.dropDuplicates(_HASHES))
+    last, step = F.col("count") - 1, F.ceil(F.sqrt("count"))
+    stretches = once.withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + step - 1, last)))
+    copies = spread(stretches, "draw", "first").withColumn("copy", copy)
+    return copies.select("row", F.xxhash64(*_HASHES, "copy").alias("draw"), "check")
+
+
+def _permuted(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a random `place` in its `source` partition, from 1."""
+    # Copies are neighbors in the order of the hashes, so it is their numbers that are permuted.
+    own = Window.partitionBy("source")
+    numbered = rows.withColumn("number", F.row_number().over(own.orderBy(_HASHES)))
+    at_random = own.orderBy(F.xxhash64(F.lit(seed), F.lit("place"), "source", "number"), "number")
+    return numbered.withColumn("place", F.row_number().over(at_random))
+
+
 def _matrix_table(sizes: DataFrame, partitions: int, shards: int, seed: int) -> DataFrame:
     """Give each `source` partition the running totals of its row of the matrix, as `ends`."""
     counts = np.zeros(partitions, np.int64)
@@ -103,12 +134,12 @@ def _matrix_table(sizes: DataFrame, partitions: int, shards: int, seed: int) ->
     return materialize(sources.select("id", ends).toDF("source", "ends"))
 
 
-def _row_hash(rows: DataFrame, seed: int) -> Column:
-    """A seeded hash of all fields of the wrapped row."""
+def _row_hash(rows: DataFrame, seed: int, purpose: str) -> Column:
+    """A seeded hash of all fields of the wrapped row, unrelated to those for other purposes."""
     parts = []
     for name, kind in rows.dtypes:
         value = F.col("row")[name]
         # Spark's hash skips nulls, and refuses maps and variants.
         is_refused = "map<" in kind or "variant" in kind
         parts += [value.isNull(), value.cast("string") if is_refused else value]
-    return F.xxhash64(F.lit(seed), *parts)
+    return F.xxhash64(F.lit(seed), F.lit(purpose), *parts)

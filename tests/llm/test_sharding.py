@@ -39,6 +39,34 @@ def test_shuffle_is_thorough_and_repeatable(spark, monkeypatch, most_cells):
     assert np.mean(first[:, 1] == other[:, 1]) == pytest.approx(1 / 7, abs=0.01)
 
 
+def test_copies_share_a_shard_no_more_often_than_other_rows(spark):
+    twice = spark.range(5000).union(spark.range(5000))
+    shards = np.array(tuples(shuffle_into_shards(twice, 8).sort("id").select("shard")))
+    assert np.mean(shards[::2] == shards[1::2]) == pytest.approx(1 / 8, abs=0.02)
+
+
+def test_floods_of_one_row_are_spread_and_keep_their_counts(spark, monkeypatch):
+    largest_partitions = []
+
+    def watched_matrix(counts, shards, seed):
+        largest_partitions.append(counts.max())
+        return communication_matrix(counts, shards, seed)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched_matrix)
+    value = F.when(F.col("id") >= 5000, F.col("id")).when(F.col("id") >= 4001, -1)
+    rows = spark.range(12_000).select(value.alias("value"), F.create_map(F.lit(1), value))
+    first, again = (
+        tuples(shuffle_into_shards(given, 5).select("value", "shard", "slot"))
+        for given in (rows, rows.repartition(3))
+    )
+    assert_same_rows(first, again)
+    assert_same_rows([row[:1] for row in first], rows.select("value"))
+    assert_same_rows([row[1:] for row in first], places(12_000, 5))
+    assert max(largest_partitions) < 1.5 * sharding.ROWS_PER_PARTITION
+    of_flood = np.bincount([shard for value, shard, _ in first if value is None])
+    assert of_flood == pytest.approx(np.full(5, 800), abs=80)
+
+
 def test_matrix_follows_the_hypergeometric_law():
     cells = [communication_matrix(np.array([3, 0, 5]), 2, seed)[0, 0] for seed in range(4000)]
     assert np.bincount(cells) / 4000 == pytest.approx(np.array([5, 30, 30, 5]) / 70, abs=0.025)

@@ -125,14 +125,17 @@ def match_fingerprints(
     own = length_partition(F.col("size"), spots.percent)
     visiting = members.withColumn("lengths", F.explode(F.array(own - 1, own)))
     split = visiting.withColumns({"block": F.xxhash64("block", "lengths"), "group": F.col("id")})
-    tiles = prefix_index.complete_tiles(split).select("block", "tile", "id", "size", "tokens")
-    others = tiles.toDF("block", "tile", "other", "other_size", "other_tokens")
+    tiles = prefix_index.complete_tiles(split).withColumn("is_home", F.col("lengths") == own)
+    tiles = tiles.select("block", "tile", "id", "size", "tokens", "is_home")
+    others = tiles.toDF("block", "tile", "other", "other_size", "other_tokens", "is_other_home")
+    # Two visitors from the same length partition are compared there.
+    is_due = (F.col("id") < F.col("other")) & (F.col("is_home") | F.col("is_other_home"))
 
     total = F.col("size") + F.col("other_size")
     needed = spots.percent * total / (100 + spots.percent)
     may_match = F.least(F.size("tokens"), F.size("other_tokens")) >= needed
     common = F.size(F.array_intersect("tokens", "other_tokens"))
-    met = tiles.join(others.hint("merge"), ["block", "tile"]).where(F.col("id") < F.col("other"))
+    met = tiles.join(others.hint("merge"), ["block", "tile"]).where(is_due)
     matching = met.where(may_match & (common >= needed))
     links = matching.select("id", "other", common / (total - common))
     membership = rows.select("key", "id").toDF(key, "class_id")

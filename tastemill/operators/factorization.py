@@ -4,12 +4,12 @@ The ratings are cut once into tiles, each holding a share of the users. In one i
 
 1. The movie vectors go to the tiles: by broadcast if they pass the size check, else by a join.
 2. Each tile solves its users' vectors, and reduces them to one short row of sums per movie.
-3. Each movie's rows are added up, and its vector is improved.
+3. Each movie's rows are added up, first within each task, and its vector is improved.
 
 A user with too many ratings for one tile is spread over several. Those tiles first emit their parts
 of the user's normal equations, which are added and solved once, so the fit stays the same.
 
-Other users' vectors never leave their tile until the end, and a movie sends one row per tile
+Other users' vectors never leave their tile until the end, and a movie sends one row per task
 however many ratings it has. MLlib's ALS minimizes the same loss, but brings all raters of a movie
 into one task, shuffles the user vectors in every iteration, and needs ids that fit in 32 bits.
 """
@@ -41,7 +41,7 @@ from tastemill.partitioning import fits_broadcast
 from tastemill.settings import ModelSettings
 from tastemill.sources.scratch import Generations, materialize
 
-# Up to this size, the sums of all tiles are collected and added directly, which saves a shuffle.
+# Up to this size, the sums of all tasks are collected and added directly, which saves a shuffle.
 MOST_COLLECTED_BYTES = 32 << 20
 
 # After the large first steps, a movie keeps this share of its last move. That speeds up the slow
@@ -49,6 +49,8 @@ MOST_COLLECTED_BYTES = 32 << 20
 _MOMENTUM = 0.6
 _ITERATIONS_WITHOUT_MOMENTUM = 5
 
+_SUMS_PER_BATCH = 512
+
 _SUMS_SCHEMA = "id BIGINT, sums BINARY"
 _USER_SCHEMA = "user_id BIGINT, rows_count BIGINT, factors ARRAY<FLOAT>"
 
@@ -75,7 +77,8 @@ class Factorization:
         """Go on until this many iterations have run in all."""
         while self._iterations < iterations:
             momentum = _MOMENTUM if self._iterations >= _ITERATIONS_WITHOUT_MOMENTUM else 0.0
-            summed = _with_totals(self._movies, self.tile_sums(), self._tiles.count)
+            with self._tiles.stacked():
+                summed = _with_totals(self._movies, self.tile_sums(), self._tiles.tasks)
             self._movies = _move_movies(summed, self._regularization, momentum)
             if isinstance(self._movies, DataFrame):
                 self._movies = self._stored_movies.advance(self._movies)
@@ -83,7 +86,7 @@ class Factorization:
         return self
 
     def tile_sums(self) -> DataFrame:
-        """Plan the next iteration's pass over the tiles: each one's `sums` by movie `id`."""
+        """Plan the next iteration's pass over the tiles: each task's `sums` by movie `id`."""
         tiles, movies, regularization = self._tiles, self._movies, self._regularization
 
         def add_up(tile: Tile, vectors: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
@@ -92,11 +95,11 @@ class Factorization:
         def solve_and_add_up(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
             return add_up(tile, vectors, solve_users(tile, vectors, regularization))
 
-        sums = tiles.whole.map(solve_and_add_up, _SUMS_SCHEMA, movies)
+        sums = tiles.whole.map(solve_and_add_up, _SUMS_SCHEMA, movies, combine=_add_up_stack)
         if tiles.shards is None:
             return sums
         sharded = self._stored_sharded_users.advance(_sharded_users(tiles, movies, regularization))
-        return sums.union(tiles.shards.map(add_up, _SUMS_SCHEMA, movies, sharded))
+        return sums.union(tiles.shards.map(add_up, _SUMS_SCHEMA, movies, sharded, _add_up_stack))
 
     def squared_error(self) -> float:
         """Return the latest iteration's sum of squared errors against each pair's mean rating."""
@@ -171,10 +174,10 @@ def _starting_movies(
     return movies.select("movie_id", "rows_count", factors.alias("factors"))
 
 
-def _with_totals(movies: MovieVectors, sums: DataFrame, tile_count: int) -> MovieVectors:
+def _with_totals(movies: MovieVectors, sums: DataFrame, tasks: int) -> MovieVectors:
     """Add to each movie the total of its `sums` from all tiles."""
     # A row of sums is about twice as long as a movie's row, with its vector and its last move.
-    if isinstance(movies, pa.Table) and 2 * movies.nbytes * tile_count <= MOST_COLLECTED_BYTES:
+    if isinstance(movies, pa.Table) and 2 * movies.nbytes * tasks <= MOST_COLLECTED_BYTES:
         batches = _add_up_sorted(sums.toArrow().sort_by("id").to_batches())
         return movies.append_column("sums", pa.Table.from_batches(batches)["sums"])
     if isinstance(movies, pa.Table):
@@ -186,6 +189,27 @@ def _totals(sums: DataFrame) -> DataFrame:
     return sums.repartition("id").sortWithinPartitions("id").mapInArrow(_add_up_sorted, sums.schema)
 
 
+def _add_up_stack(tiles: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the `sums` of a task's tiles, each of which has an `id` at most once."""
+    ids, totals = np.empty(0, np.int64), None
+    for tile in tiles:
+        tile_ids, sums = tile["id"].to_numpy(), to_matrix(tile["sums"])
+        if len(all_ids := np.union1d(ids, tile_ids)) > len(ids):
+            grown = np.zeros((len(all_ids), sums.shape[1]))
+            if totals is not None:
+                grown[np.searchsorted(all_ids, ids)] = totals
+            ids, totals = all_ids, grown
+        rows = np.searchsorted(ids, tile_ids)
+        for part in _slices(len(rows)):
+            totals[rows[part]] += sums[part]
+    for part in _slices(len(ids)):
+        yield _sums_batch(ids[part], totals[part])
+
+
+def _slices(rows: int) -> Iterator[slice]:
+    return (slice(first, first + _SUMS_PER_BATCH) for first in range(0, rows, _SUMS_PER_BATCH))
+
+
 def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up `sums` by `id` over sorted batches, holding only one batch at a time."""
     ids = totals = None
@@ -239,7 +263,8 @@ def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: floa
     users = tiles.whole.map(solve, _USER_SCHEMA, movies)
     if tiles.shards is not None:
         users = users.union(_sharded_users(tiles, movies, regularization))
-    return materialize(users)
+    with tiles.stacked():
+        return materialize(users)
 
 
 def _sharded_users(tiles: RatingTiles, movies: MovieVectors, regularization: float) -> DataFrame:

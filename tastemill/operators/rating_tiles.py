@@ -1,31 +1,45 @@
 """Ratings packed into tiles of bounded size, on which a factorization runs its iterations."""
 
+import math
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.least_squares import Tile
 from tastemill.functions.vectors import to_matrix, within_floats
 from tastemill.operators.joins import lookup_join, repeated_join
-from tastemill.partitioning import spread, task_count
+from tastemill.partitioning import task_count
+from tastemill.session import session_settings
 from tastemill.sources.scratch import materialize
 
 LEAST_LINKS_PER_TILE = 5_000
 MOST_LINKS_PER_TILE = 1_000_000
 LINKS_PER_USER_SHARD = 100_000
 
+# One task works through a stack of tiles. Where vectors come by a join, it holds the compressed
+# stack and a row for each of its movies. Among very many movies, only a low stack bounds those.
+MOST_LINKS_PER_STACK = 40_000_000
+MANY_MOVIES = 100_000
+_MOST_LINKS_PER_LOW_STACK = 1_000_000
+
+# Spark fills a task with files by their sizes plus a cost for each. A high cost and limit give each
+# core one task with equally many tiles.
+_ONE_STACK_PER_CORE = {
+    "spark.sql.files.openCostInBytes": "64m",
+    "spark.sql.files.maxPartitionBytes": "16g",
+}
+
 # Rows of `movie_id` and `factors`: in memory if they are small enough to broadcast, else in Spark.
 MovieVectors = pa.Table | DataFrame
 
-_TILE_SCHEMA = (
-    "tile INT, user_ids ARRAY<BIGINT>, movie_ids ARRAY<BIGINT>, user ARRAY<INT>, movie ARRAY<INT>, "
-    "rating ARRAY<DOUBLE>, weight ARRAY<BIGINT>"
-)
+Batches = Iterator[pa.RecordBatch]
+
+_TILE_SCHEMA = "tile INT, user_ids ARRAY<BIGINT>, movie_ids ARRAY<BIGINT>, packed BINARY"
 
 
 class RatingTiles(ExitStack):
@@ -34,7 +48,7 @@ class RatingTiles(ExitStack):
     Attributes:
         links: One row per distinct pair, with its mean `rating` and its number of rows as `weight`.
             Folding repeats like this leaves the best vectors unchanged.
-        count: The number of tiles.
+        tasks: The number of tasks that read the tiles while they are `stacked`.
         whole: The tiles that each hold a share of the users, with all their links.
         sharded_users: The users with too many links for that, if any.
         shards: The tiles over which those users' links are spread, if any.
@@ -48,8 +62,7 @@ class RatingTiles(ExitStack):
         is_sharded = F.col("count") > LINKS_PER_USER_SHARD
         shards = F.when(is_sharded, F.ceil(F.col("count") / LINKS_PER_USER_SHARD))
         total, shard_count = users.agg(F.sum("count"), F.sum(shards)).fillna(0).first()
-        tasks = task_count(ratings.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
-        self.count = tasks + shard_count
+        count = _even_count(links.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
 
         self.sharded_users = self.shards = None
         if shard_count:
@@ -58,69 +71,102 @@ class RatingTiles(ExitStack):
             shard = F.hash("user_id", F.pmod(F.xxhash64("movie_id"), shards))
             self.shards = TileSet(marked.where(is_sharded), shard, shard_count, self)
             links = marked.where(F.col("count").isNull())
-        self.whole = TileSet(links, F.pmod(F.xxhash64("user_id"), tasks), tasks, self)
+        self.whole = TileSet(links, F.pmod(F.xxhash64("user_id"), count), count, self)
+        with self.stacked():
+            self.tasks = sum(tiles.tasks() for tiles in (self.whole, self.shards) if tiles)
+
+    def stacked(self) -> AbstractContextManager[None]:
+        """Have the passes that run in a block use few tasks, each with a stack of tiles."""
+        return session_settings(self.links.sparkSession, _ONE_STACK_PER_CORE)
 
 
 class TileSet:
     """Links stored with one row per tile. Vectors travel to the tiles, which stay in place."""
 
-    def __init__(self, links: DataFrame, tile: Column, tasks: int, cleanup: ExitStack) -> None:
-        dealt = links.withColumn("tile", tile.cast("int")).repartitionById(tasks, "tile")
+    def __init__(self, links: DataFrame, tile: Column, count: int, cleanup: ExitStack) -> None:
+        dealt = links.withColumn("tile", tile.cast("int")).repartitionById(count, "tile")
         self._tiles = materialize(dealt.groupBy("tile").applyInArrow(_pack, _TILE_SCHEMA))
+        self._count = count
         self._cleanup = cleanup
+        self._stacks = 0
         self._placed: DataFrame | None = None
         self._routes: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
+    def tasks(self) -> int:
+        """Return the number of tasks that read the tiles under the session's present settings."""
+        return self._tiles.rdd.getNumPartitions()
+
     def map(
         self,
         compute: Callable[..., pa.RecordBatch],
         schema: str,
         movies: MovieVectors,
         users: DataFrame | None = None,
+        combine: Callable[[Batches], Batches] = iter,
     ) -> DataFrame:
-        """Run `compute` on each tile, its movies' vectors and, if given, its users' vectors."""
-        movies = movies.select(["movie_id", "factors"])
+        """Run `compute` on each tile, its movies' vectors and, if given, its users' vectors.
+
+        `combine` can reduce the results of a stack before they leave its task.
+        """
+
+        def each_tile(rows: Batches, vectors: pa.Table, keys: list[str]) -> Batches:
+            for batch in rows:
+                for tile in map(_unpack, batch["packed"]):
+                    yield compute(tile, *(_vectors(tile, key, vectors) for key in keys))
+
+        movies, keys = movies.select(["movie_id", "factors"]), ["movie_id"]
         if isinstance(movies, pa.Table) and users is None:
             # Spark broadcasts the vectors along with the task's code.
-            def with_all_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for row in range(len(batch)):
-                        tile = _unpack(batch.slice(row, 1))
-                        yield compute(tile, _vectors(tile, "movie_id", movies))
+            def with_all_movies(rows: Batches) -> Batches:
+                return combine(each_tile(rows, movies, keys))
 
-            return self._tiles.mapInArrow(with_all_movies, schema)
+            return self._tiles.select("packed").mapInArrow(with_all_movies, schema)
 
         if isinstance(movies, pa.Table):
             movies = self._tiles.sparkSession.createDataFrame(movies)
-        routed, keys = self._routed(movies, "movie_id"), ["movie_id"]
+        if self._placed is None:
+            self._place_stacks(movies.count())
+        routed = self._routed(movies, "movie_id")
         if users is not None:
             routed = routed.unionByName(self._routed(users, "user_id"), allowMissingColumns=True)
             keys.append("user_id")
 
-        def with_own_vectors(row: pa.Table, own: pa.Table) -> pa.Table:
-            tile = _unpack(row)
-            return pa.table(compute(tile, *(_vectors(tile, key, own) for key in keys)))
+        def with_own_vectors(rows: pa.Table, own: pa.Table) -> pa.Table:
+            results = each_tile(rows.to_batches(), own.combine_chunks(), keys)
+            return pa.Table.from_batches(combine(results))
 
-        both = self._placed_tiles().groupBy("tile").cogroup(routed.groupBy("for_tile"))
+        routed = routed.repartitionById(self._stacks, "for_stack")
+        both = self._placed.groupBy("stack").cogroup(routed.groupBy("for_stack"))
         return both.applyInArrow(with_own_vectors, schema)
 
-    def _placed_tiles(self) -> DataFrame:
+    def _place_stacks(self, movie_count: int) -> None:
         """Partition the tiles once. What is lost with an executor is read again from storage."""
-        if self._placed is None:
-            self._placed = spread(self._tiles, "tile").sortWithinPartitions("tile").persist()
-            self._cleanup.callback(self._placed.unpersist)
-            # Spark knows the layout of cached rows only once they exist.
-            self._placed.count()
-        return self._placed
+        links = MOST_LINKS_PER_STACK if movie_count < MANY_MOVIES else _MOST_LINKS_PER_LOW_STACK
+        height = max(links // MOST_LINKS_PER_TILE, 1)
+        self._stacks = _even_count(self._tiles.sparkSession, self._count, 1, height)
+        marked = self._tiles.select(F.pmod("tile", self._stacks).alias("stack"), "tile", "packed")
+        dealt = marked.repartitionById(self._stacks, "stack")
+        self._placed = dealt.sortWithinPartitions("stack", "tile").persist()
+        self._cleanup.callback(self._placed.unpersist)
+        # Spark knows the layout of cached rows only once they exist.
+        self._placed.count()
 
     def _routed(self, vectors: DataFrame, key: str) -> DataFrame:
         if key not in self._routes:
-            routes = self._tiles.select("tile", F.explode(f"{key}s")).toDF("for_tile", key)
+            routes = self._tiles.select(F.pmod("tile", self._stacks), F.explode(f"{key}s"))
+            routes = routes.toDF("for_stack", key).distinct()
             join = repeated_join(materialize(routes), vectors, key)
             self._routes[key] = self._cleanup.enter_context(join)
         return self._routes[key](vectors.select(key, "factors"))
 
 
+def _even_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """Like `task_count`, but rounded up so that all busy cores get equally many."""
+    count = task_count(spark, rows, least, most)
+    busy_cores = min(count, spark.sparkContext.defaultParallelism)
+    return busy_cores * math.ceil(count / busy_cores)
+
+
 def _pack(links: pa.Table) -> pa.Table:
     # A fixed order makes the floating-point sums the same in every run.
     links = links.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
@@ -134,12 +180,19 @@ def _pack(links: pa.Table) -> pa.Table:
         links["rating"].to_numpy(),
         links["weight"].to_numpy(),
     )
-    columns = {name: [values] for name, values in tile._asdict().items()}
-    return pa.table({"tile": links["tile"][:1], **columns})
-
-
-def _unpack(row: pa.RecordBatch | pa.Table) -> Tile:
-    return Tile(*(row[name][0].values.to_numpy() for name in Tile._fields))
+    lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in tile)
+    row, sink = pa.record_batch(list(lists), list(Tile._fields)), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write(row)
+    ids = {name: row[name] for name in ("user_ids", "movie_ids")}
+    return pa.table({"tile": links["tile"][:1], **ids, "packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: pa.Scalar) -> Tile:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    row = pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch()
+    return Tile(*(column.values.to_numpy() for column in row.columns))
 
 
 def _vectors(tile: Tile, key: str, vectors: pa.Table) -> np.ndarray:

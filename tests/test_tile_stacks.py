@@ -3,8 +3,9 @@
 import pytest
 
 from tastemill.operators import factorization, rating_tiles
+from tastemill.plans.recommendation import recommend_for_all_raters
 from tastemill.settings import ModelSettings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 SETTINGS = ModelSettings(rank=2, iterations=1)
 
@@ -34,3 +35,12 @@ def test_a_movie_sends_one_row_per_core(spark, cores, rows_sent):
     movies = factorization.fit_movies(ratings, SETTINGS)
     assert_same_rows(movies.drop("factors"), [(movie, 30 * cores) for movie in range(3)])
     assert max(rows_sent) <= 3 * cores
+
+
+def test_all_raters_get_lists_from_a_fit_that_sends_few_rows(spark, tmp_path, cores, rows_sent):
+    users = range(45 * cores)
+    ratings = [(user, (user + step) % 3, 4.0) for user in users for step in (1, 2)]
+    data_dir = write_tables(tmp_path, ratings=ratings)
+    lists = recommend_for_all_raters(spark, data_dir, active_over=1, settings=SETTINGS)
+    assert_same_rows(lists.drop("score"), [(user, 1, user % 3) for user in users])
+    assert max(rows_sent) <= 3 * cores

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.partitioning import estimated_bytes
 from tastemill.sources import files
+from tastemill.sources.key_filter import with_keys, without_keys
 from tastemill.sources.scratch import scratch_path
 
 # A table is rewritten as one folder once upserts have spread it over this many.
@@ -83,11 +84,12 @@ class TableStore:
         """Read a table as it is now. Later writes don't affect the returned DataFrame.
 
         With `keys`, a table of some values of the unique key, only those rows are read, and only
-        their buckets are scanned. Buckets that no upsert has touched never take part in a join.
+        their buckets are scanned. Buckets that no upsert has touched never take part in a join,
+        and of the others, hardly any rows but the wanted or changed ones are shuffled.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+            return rows if keys is None else with_keys(rows, keys)
 
         first, *later = self.folders(name)
         table = self._manifest["tables"][name]
@@ -107,7 +109,12 @@ class TableStore:
         rows = wanted(rows)
         if later:
             steps = (read(path).withColumn("_step", F.lit(step)) for step, path in enumerate(later))
-            rows = _overlay(rows, wanted(reduce(DataFrame.union, steps)), table["key"])
+            changes, key = wanted(reduce(DataFrame.union, steps)), table["key"]
+            if keys is None:
+                kept = without_keys(rows, changes.select(key))
+            else:
+                kept = rows.join(changes, key, "left_anti")
+            rows = _newest(changes, key, rows.columns).unionByName(kept)
         rows = reduce(DataFrame.unionByName, map(wanted, untouched), rows)
         return rows.where(f"NOT ({table['deleted']})") if table.get("deleted") else rows
 
@@ -259,8 +266,7 @@ def _buckets_of(rows: DataFrame, table: dict[str, Any]) -> list[int]:
     return rows.agg(F.collect_set(_bucket(table))).first()[0]
 
 
-def _overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Give each key its change with the highest `_step`, or else its row in `base`."""
-    newest = F.max_by(F.struct(*base.columns), "_step").alias("row")
-    changed = changes.groupBy(key).agg(newest).select("row.*")
-    return changed.unionByName(base.join(changes, key, "left_anti"))
+def _newest(changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Give each key its change with the highest `_step`."""
+    newest = F.max_by(F.struct(*columns), "_step").alias("row")
+    return changes.groupBy(key).agg(newest).select("row.*")

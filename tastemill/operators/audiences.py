@@ -1,10 +1,12 @@
 """Count the users that two movies share, without pairing up each user's movies.
 
 The counts are the product A'A of the user-by-movie matrix A of zeros and ones. It is computed in
-tiles of a share of the users by two blocks of movies, and the tiles' counts are added up.
+tiles of a share of the users by two blocks of movies, and the tiles' counts are added up. A tile's
+users stream past its counts, so a task's memory doesn't depend on how many there are.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,17 @@ def shared_audiences(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("part", F.pmod(F.xxhash64("user_id"), parts))
     )
+    tile = ["part", "low", "high"]
+    sides = (
+        F.first(F.when(F.col("block") == F.col(block), F.col("movies")), True).alias(side)
+        for side, block in (("left", "low"), ("right", "high"))
+    )
     counts = materialize(
-        spread(tiled, "part", "low", "high")
-        .groupBy("part", "low", "high")
+        spread(tiled, *tile)
+        .groupBy(*tile, "user_id")
+        .agg(*sides)
+        .dropna(subset=["left", "right"])
+        .groupBy(*tile)
         .applyInArrow(_count_tile, "movie_id BIGINT, neighbor_id BIGINT, users BIGINT")
         .groupBy("movie_id", "neighbor_id")
         .agg(F.sum("users").alias("shared_users"))
@@ -49,25 +59,38 @@ def shared_audiences(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return counts.union(others.select("neighbor_id", "movie_id", "shared_users"))
 
 
-def _count_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-    """Count the shared users of the movies of two blocks, giving each pair in one direction."""
-    _, low, high = key
-    sides = [tile.filter(pc.field("block") == block).sort_by("user_id") for block in (low, high)]
-    left, right = (
-        side.filter(pc.is_in(side["user_id"], other["user_id"]))["movies"].combine_chunks()
-        for side, other in (sides, sides[::-1])
-    )
-    left_ids, right_ids = np.unique(left.flatten()), np.unique(right.flatten())
+def _count_tile(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count the shared users of the movies of two blocks, giving each pair in one direction.
 
-    counts = np.zeros((len(left_ids), len(right_ids)))
-    for first in range(0, len(left), _USERS_PER_PRODUCT):
-        users = slice(first, first + _USERS_PER_PRODUCT)
-        ones = _incidence(left[users], left_ids)
-        counts += ones.T @ (ones if low == high else _incidence(right[users], right_ids))
+    A row lists one user's movies in the two blocks, as `left` and `right`.
+    """
+    _, low, high = key
+    left_ids = right_ids = np.empty(0, np.int64)
+    counts = np.zeros((0, 0))
+    for batch in batches:
+        for first in range(0, len(batch), _USERS_PER_PRODUCT):
+            users = batch.slice(first, _USERS_PER_PRODUCT)
+            left_ids, counts = _with_new_movies(left_ids, counts, users["left"], axis=0)
+            right_ids, counts = _with_new_movies(right_ids, counts, users["right"], axis=1)
+            ones = _incidence(users["left"], left_ids)
+            counts += ones.T @ (ones if low == high else _incidence(users["right"], right_ids))
 
     rows, columns = np.nonzero(np.triu(counts) if low == high else counts)
     found = [left_ids[rows], right_ids[columns], counts[rows, columns].astype(np.int64)]
-    return pa.table(found, ["movie_id", "neighbor_id", "users"])
+    yield pa.record_batch(found, ["movie_id", "neighbor_id", "users"])
+
+
+def _with_new_movies(
+    movie_ids: np.ndarray, counts: np.ndarray, movie_lists: pa.Array, axis: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add the listed movies to the sorted `movie_ids`, and zeros for them to `counts`."""
+    new = np.setdiff1d(pc.unique(movie_lists.flatten()), movie_ids)
+    if not len(new):
+        return movie_ids, counts
+    places = np.searchsorted(movie_ids, new)
+    return np.insert(movie_ids, places, new), np.insert(counts, places, 0, axis)
 
 
 def _incidence(movie_lists: pa.Array, movie_ids: np.ndarray) -> np.ndarray:

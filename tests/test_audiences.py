@@ -3,7 +3,9 @@
 import pyarrow as pa
 
 from tastemill.operators import audiences
-from tests.support import assert_same_rows
+from tastemill.plans.model_free import co_liked_recommendations
+from tastemill.session import session_settings
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def test_counted_users_are_not_kept_and_late_movies_still_count():
@@ -19,3 +21,10 @@ def test_counted_users_are_not_kept_and_late_movies_still_count():
     late = [(*pair, 50_000) for pair in [(1, 1), (1, 5), (1, 7), (5, 7), (7, 7)]]
     assert_same_rows(counts, [(5, 5, 150_000), (5, 9, 100_000), (9, 9, 100_000), *late])
     assert max(held) < 5
+
+
+def test_co_likes_stay_exact_across_batches_and_blocks(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(audiences, "MOVIES_PER_BLOCK", 40)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        result = co_liked_recommendations(spark, odd_dir)
+    assert_matches_sql(result, co_liked_recommendations, odd_dir)

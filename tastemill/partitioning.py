@@ -30,6 +30,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def split_limit(spark: SparkSession) -> int:
+    """Return the session's `spark.sql.files.maxPartitionBytes` in bytes."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether `rows`, uncompressed, is within the session's broadcast limit.
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.partitioning import estimated_bytes
+from tastemill.partitioning import estimated_bytes, split_limit
+from tastemill.session import session_settings
 from tastemill.sources import files
 from tastemill.sources.key_filter import with_keys, without_keys
 from tastemill.sources.scratch import scratch_path
@@ -36,6 +37,10 @@ APPENDS_PER_MERGE = 32
 BYTES_PER_BUCKET = 128 << 20
 _MOST_BUCKETS = 1 << 14
 
+# Tasks that lay out such a table get shares that they can sort in memory.
+_TASKS_PER_BUCKET = 8
+_MOST_SPLIT_BYTES = 32 << 20
+
 _BUCKET, _EXPORTS = "key_bucket", "_exports"
 
 
@@ -137,9 +142,8 @@ class TableStore:
             table = self._manifest["tables"][name]
             table.update(schema=rows.schema.jsonValue(), **({"key": list(key)} if key else {}))
             if key and (buckets := math.ceil(estimated_bytes(rows) / BYTES_PER_BUCKET)) > 1:
-                table.update(buckets=min(buckets, _MOST_BUCKETS), touched=[])
-                by_bucket = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", _BUCKET)
-                by_bucket.write.partitionBy(_BUCKET).parquet(folder)
+                table.update(buckets=min(buckets, _MOST_BUCKETS), touched=[], hashed=list(key))
+                _write_buckets(rows, table, folder)
             else:
                 rows.write.parquet(folder)
         return self.read(name)
@@ -256,10 +260,26 @@ class TableStore:
         return json.loads(files.read_text(self.spark, f"{folder}/{max(names)}"))
 
 
+def _write_buckets(rows: DataFrame, table: dict[str, Any], folder: str) -> None:
+    """Write each shuffle partition to one bucket. Rows just grouped by the key don't move again."""
+    spark, tasks = rows.sparkSession, table["buckets"] * _TASKS_PER_BUCKET
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": str(min(split_limit(spark), _MOST_SPLIT_BYTES)),
+    }
+    with session_settings(spark, settings):
+        by_bucket = rows.repartition(tasks, *table["hashed"]).withColumn(_BUCKET, _bucket(table))
+        by_bucket.write.partitionBy(_BUCKET).parquet(folder)
+
+
 def _bucket(table: dict[str, Any]) -> Column:
+    """Hash the key as a shuffle does. Tables stored without `hashed` keep their own layout."""
     schema = StructType.fromJson(table["schema"])
-    key = (F.col(name).cast(schema[name].dataType) for name in sorted(table["key"]))
-    return F.pmod(F.xxhash64(*key), F.lit(table["buckets"]))
+    names = table.get("hashed", sorted(table["key"]))
+    key = (F.col(name).cast(schema[name].dataType) for name in names)
+    key_hash = F.hash(*key) if "hashed" in table else F.xxhash64(*key)
+    return F.pmod(key_hash, F.lit(table["buckets"]))
 
 
 def _buckets_of(rows: DataFrame, table: dict[str, Any]) -> list[int]:

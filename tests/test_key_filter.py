@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.plans.maintenance import maintain_movie_stats
 from tastemill.sources import key_filter
 from tastemill.sources.store import TableStore
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +41,15 @@ def test_same_rows_as_plain_joins_even_if_the_filter_is_full(
     keys = spark.range(key_count).selectExpr("int(nullif(id % 800, 7)) a", "string(id % 2) b")
     for keep, how in ((key_filter.with_keys, "left_semi"), (key_filter.without_keys, "left_anti")):
         assert_same_rows(keep(rows, keys), rows.join(keys, ["a", "b"], how))
+
+
+def test_each_batch_of_updates_filters_the_history(spark, odd_dir, monkeypatch):
+    filtered = []
+
+    def noted(rows, keys, bloom_filter=key_filter._bloom_filter):
+        filtered.append(keys.columns)
+        return bloom_filter(rows, keys)
+
+    monkeypatch.setattr(key_filter, "_bloom_filter", noted)
+    assert_matches_sql(maintain_movie_stats(spark, odd_dir), maintain_movie_stats, odd_dir)
+    assert filtered.count(["user_id", "movie_id"]) == 2

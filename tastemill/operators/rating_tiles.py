@@ -18,7 +18,7 @@ from tastemill.session import session_settings
 from tastemill.sources.scratch import materialize
 
 LEAST_LINKS_PER_TILE = 5_000
-MOST_LINKS_PER_TILE = 1_000_000
+MOST_LINKS_PER_TILE = 400_000
 LINKS_PER_USER_SHARD = 100_000
 
 # One task works through a stack of tiles. Where vectors come by a join, it holds the compressed

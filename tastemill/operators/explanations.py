@@ -4,13 +4,16 @@ A user's best vector is linear in their ratings, so the parts add up to the scor
 Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (2008), section 5.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemill.functions.vectors import to_matrix
 from tastemill.operators.joins import lookup_join
-from tastemill.partitioning import spread
+from tastemill.partitioning import fits_broadcast, spread
 
 _SCHEMA = (
     "user_id BIGINT, place INT, movie_id BIGINT, score DOUBLE, reason_ids ARRAY<BIGINT>, "
@@ -24,28 +27,73 @@ def explain_scores(
     """Add the leading `reason_ids`, their `contributions` and the rest to each ranked movie.
 
     `evidence` has the ratings that the users' vectors were solved from, at most one per user and
-    movie. So a task holds no more vectors at once than there are movies.
+    movie. So beyond one batch, a task holds no more vectors at once than there are movies.
     """
     shown = ["user_id", "place", "movie_id", "score"]
 
-    def explain(rows: pa.Table) -> pa.Table:
-        picks = rows.filter(rows["place"].is_valid())
-        rated = rows.filter(rows["place"].is_null()).sort_by("movie_id")
-        parts = np.empty((len(picks), len(rated)))
-        if parts.size:
-            wanted, known = (to_matrix(side["factors"]).astype(float) for side in (picks, rated))
-            curvature = known.T @ known + regularization * len(known) * np.eye(known.shape[1])
-            parts = np.linalg.solve(curvature, wanted.T).T @ known.T * rated["rating"].to_numpy()
-
-        order = np.argsort(-parts, axis=1, kind="stable")
-        parts, ids = np.take_along_axis(parts, order, axis=1), rated["movie_id"].to_numpy()[order]
+    def explain(rows: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, ids = to_matrix(rows["factors"]).astype(float), rows["movie_id"].to_numpy()
+        ratings = rows["rating"].to_numpy(zero_copy_only=False)
+        is_pick = rows["place"].is_valid().to_numpy(zero_copy_only=False)
+        _, starts = np.unique(rows["user_id"], return_index=True)
+        reason_ids, contributions, others = [], [], []
+        for start, end in pairwise([*starts, len(rows)]):
+            rated = slice(start, end - np.count_nonzero(is_pick[start:end]))
+            wanted = vectors[rated.stop : end]
+            parts = _influence(wanted, vectors[rated], regularization) * ratings[rated]
+            order = np.argsort(-parts, axis=1, kind="stable")
+            parts = np.take_along_axis(parts, order, axis=1)
+            reason_ids.append(ids[rated][order[:, :reasons]])
+            contributions.append(parts[:, :reasons])
+            others.append(parts[:, reasons:].sum(axis=1))
         explained = {
-            "reason_ids": pa.array(list(ids[:, :reasons]), pa.list_(pa.int64())),
-            "contributions": pa.array(list(parts[:, :reasons]), pa.list_(pa.float64())),
-            "other_contribution": parts[:, reasons:].sum(axis=1),
+            "reason_ids": _rows_as_lists(reason_ids),
+            "contributions": _rows_as_lists(contributions),
+            "other_contribution": np.concatenate(others),
         }
-        return pa.table({name: picks[name] for name in shown} | explained)
+        return pa.record_batch({name: rows[name].filter(is_pick) for name in shown} | explained)
+
+    # A user's evidence sorts before their picks. A broadcast join keeps the order, so then the rows
+    # are sorted only while they are still narrow.
+    order = ["user_id", "place", "movie_id"]
+    rows = ranked.select(shown).unionByName(evidence, allowMissingColumns=True)
+    factors = movies.select("movie_id", "factors")
+    if fits_broadcast(factors):
+        rows = lookup_join(spread(rows, "user_id").sortWithinPartitions(order), factors, "movie_id")
+    else:
+        rows = spread(lookup_join(rows, factors, "movie_id"), "user_id")
+    ordered = rows.sortWithinPartitions(order)
+    return ordered.mapInArrow(lambda batches: map(explain, _whole_users(batches)), _SCHEMA)
+
+
+def _influence(wanted: np.ndarray, known: np.ndarray, regularization: float) -> np.ndarray:
+    """Tell how far one star for each `known` movie moves the score of each `wanted` one."""
+    count, rank = known.shape
+    if not count:
+        return np.empty((len(wanted), 0))
+    ridge = regularization * count
+    if count >= rank:
+        return np.linalg.solve(known.T @ known + ridge * np.eye(rank), wanted.T).T @ known.T
+    # The Woodbury identity needs only one equation per rating.
+    shares = np.linalg.solve(known @ known.T + ridge * np.eye(count), known @ wanted.T)
+    return (wanted - shares.T @ known) / ridge @ known.T
+
+
+def _whole_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `user_id` anew, so that no user's rows span two."""
+    pending = []
+    for batch in filter(len, batches):
+        users = batch["user_id"].to_numpy()
+        last_start = np.searchsorted(users, users[-1])
+        if last_start or (pending and pending[-1]["user_id"][-1].as_py() != users[0]):
+            yield pa.concat_batches([*pending, batch[:last_start]])
+            pending = []
+        pending.append(batch[last_start:])
+    if pending:
+        yield pa.concat_batches(pending)
+
 
-    rows = spread(ranked.select(shown).unionByName(evidence, allowMissingColumns=True), "user_id")
-    with_vectors = lookup_join(rows, movies.select("movie_id", "factors"), "movie_id")
-    return with_vectors.groupBy("user_id").applyInArrow(explain, _SCHEMA)
+def _rows_as_lists(matrices: list[np.ndarray]) -> pa.Array:
+    heights, widths = np.array([matrix.shape for matrix in matrices]).T
+    offsets = np.concatenate([[0], np.cumsum(np.repeat(widths, heights))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(matrices, axis=None))

@@ -10,12 +10,20 @@ All arithmetic is in double precision.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 # Ratings handled by one batched matrix product, so that the operands stay in the CPU's cache.
-_RATINGS_PER_BATCH = 4096
+_RATINGS_PER_BATCH = 2048
+
+# Up to this many movies, the dot products of their vectors are computed once for all users.
+FEW_MOVIES = 1024
+
+# Movies with this share of a tile's users are summed up in dense blocks of users by movies.
+POPULAR_SHARE = 1 / 20
+_CELLS_PER_BLOCK = 1 << 15
 
 # The last columns of a row of `movie_sums`, after its two vectors.
 _RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1
@@ -25,7 +33,8 @@ class Tile(NamedTuple):
     """Some users' links, where a link is a distinct pair of user and movie.
 
     The last four arrays run in parallel, with one entry per link: the positions of its two ids in
-    `user_ids` and `movie_ids`, its mean rating, and the number of rows behind that mean.
+    `user_ids` and `movie_ids`, its mean rating, and the number of rows behind that mean. The links
+    are sorted by user.
     """
 
     user_ids: np.ndarray
@@ -39,18 +48,25 @@ class Tile(NamedTuple):
 def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
     """Return the user vectors that minimize the loss exactly, given the movie vectors."""
     rank = movies.shape[1]
-    users = np.empty((tile.user.max() + 1, rank))
-    for members, positions, weight in _padded_groups(tile.user, tile.weight):
-        scale = np.sqrt(weight / weight.sum(axis=1, keepdims=True))[..., None]
-        rated = movies[tile.movie[positions]]
-        rated *= scale
-        ratings = tile.rating[positions][..., None] * scale
+    users = np.empty((len(tile.user_ids), rank))
+    products = movies @ movies.T if len(movies) <= FEW_MOVIES else None
+    groups = _padded_groups(tile.user, tile.weight, tile.movie, tile.rating, unpadded_below=rank)
+    for members, weight, movie, rating in groups:
+        ratings, ridge = rating[..., None], regularization * weight.sum(axis=1, keepdims=True)
+        rated = movies.take(movie, axis=0)
         # Both forms give the same answer. The first solves one equation per rating and the second
         # one per factor, and most users have far fewer ratings than there are factors.
-        if positions.shape[1] < rank:
-            solved = rated.mT @ _solve_ridge(rated @ rated.mT, ratings, regularization)
+        if movie.shape[1] < rank:
+            if products is None:
+                grams = rated @ rated.mT
+            else:
+                movie = movie.astype(np.intp)
+                grams = products.take((movie * len(movies))[:, :, None] + movie[:, None, :])
+            solved = rated.mT @ _solve_ridge(grams, ratings, ridge / weight)
         else:
-            solved = _solve_ridge(rated.mT @ rated, rated.mT @ ratings, regularization)
+            scale = np.sqrt(weight)[..., None]
+            rated *= scale
+            solved = _solve_ridge(rated.mT @ rated, rated.mT @ (ratings * scale), ridge)
         users[members] = solved[..., 0]
     return users
 
@@ -62,10 +78,11 @@ def user_equations(tile: Tile, movies: np.ndarray) -> np.ndarray:
     """
     rank = movies.shape[1]
     equations = np.empty((len(tile.user_ids), rank * rank + rank + 1))
-    for members, positions, weight in _padded_groups(tile.user, tile.weight):
-        rated = movies[tile.movie[positions]]
+    groups = _padded_groups(tile.user, tile.weight, tile.movie, tile.rating)
+    for members, weight, movie, rating in groups:
+        rated = movies[movie]
         weighted = (rated * weight[..., None]).mT
-        parts = weighted @ rated, weighted @ tile.rating[positions][..., None], weight.sum(axis=1)
+        parts = weighted @ rated, weighted @ rating[..., None], weight.sum(axis=1)
         equations[members] = np.hstack([part.reshape(len(members), -1) for part in parts])
     return equations
 
@@ -84,13 +101,12 @@ def movie_sums(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
     A row holds the sums of error * u, u, |u|^2, error^2 and 1, side by side. Its length doesn't
     depend on the number of ratings, and rows from different tasks can simply be added.
     """
-    sums = np.empty((len(movies), 2 * movies.shape[1] + 3))
-    for members, positions, weight in _padded_groups(tile.movie, tile.weight):
-        raters = users[tile.user[positions]]
-        errors = tile.rating[positions] - (raters @ movies[members, :, None])[..., 0]
-        vectors = np.stack([errors * weight, weight], axis=1) @ raters
-        sums[members, :_RATER_SQUARES] = vectors.reshape(len(members), -1)
-        sums[members, _ERROR_SQUARES] = np.vecdot(errors * weight, errors)
+    sums = np.zeros((len(movies), 2 * movies.shape[1] + 3))
+    is_popular = np.bincount(tile.movie) >= POPULAR_SHARE * len(users)
+    for chosen, add_up in ((is_popular, _sums_by_user_block), (~is_popular, _sums_by_movie)):
+        if chosen.any():
+            parts = add_up(_only_movies(tile, chosen), users, movies[chosen])
+            sums[chosen, :_RATER_SQUARES], sums[chosen, _ERROR_SQUARES] = parts
     squares = np.vecdot(users, users)[tile.user]
     sums[:, _RATER_SQUARES] = np.bincount(tile.movie, tile.weight * squares)
     sums[:, _ROWS] = np.bincount(tile.movie, tile.weight)
@@ -118,33 +134,78 @@ def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) ->
     return (descent - rater * along_rater) / curvature
 
 
-def _solve_ridge(grams: np.ndarray, targets: np.ndarray, regularization: float) -> np.ndarray:
-    ridge = regularization * np.eye(grams.shape[1])
+def _only_movies(tile: Tile, chosen: np.ndarray) -> Tile:
+    if chosen.all():
+        return tile
+    kept = np.flatnonzero(chosen[tile.movie])
+    movie = (np.cumsum(chosen) - 1)[tile.movie[kept]]
+    links = tile.user[kept], movie, tile.rating[kept], tile.weight[kept]
+    return Tile(tile.user_ids, tile.movie_ids[chosen], *links)
+
+
+def _sums_by_user_block(
+    tile: Tile, users: np.ndarray, movies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_sums_by_movie`, but by dense products, which copy no vector for each rating."""
+    vectors, errors = np.zeros((2, *movies.shape)), np.empty(len(tile.user))
+    step = max(_CELLS_PER_BLOCK // len(movies), 1)
+    firsts = np.arange(0, len(users) + step, step)
+    for first, bounds in zip(firsts, pairwise(np.searchsorted(tile.user, firsts))):
+        block, links = users[first : first + step], slice(*bounds)
+        cells = (tile.user[links] - first) * len(movies) + tile.movie[links]
+        errors[links] = tile.rating[links] - (block @ movies.T).take(cells)
+        weights = np.zeros((2, len(block) * len(movies)))
+        weights[0][cells] = errors[links] * tile.weight[links]
+        weights[1][cells] = tile.weight[links]
+        vectors += weights.reshape(2, len(block), -1).mT @ block
+    return np.hstack(vectors), np.bincount(tile.movie, tile.weight * errors**2)
+
+
+def _sums_by_movie(
+    tile: Tile, users: np.ndarray, movies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each movie's sums of error * u and u, side by side, and its sum of error^2."""
+    vectors, squares = np.empty((len(movies), 2, movies.shape[1])), np.empty(len(movies))
+    groups = _padded_groups(tile.movie, tile.weight, tile.user, tile.rating)
+    for members, weight, user, rating in groups:
+        raters = users.take(user, axis=0)
+        errors = rating - (raters @ movies[members, :, None])[..., 0]
+        vectors[members] = np.stack([errors * weight, weight], axis=1) @ raters
+        squares[members] = np.vecdot(errors * weight, errors)
+    return vectors.reshape(len(movies), -1), squares
+
+
+def _solve_ridge(grams: np.ndarray, targets: np.ndarray, ridge: np.ndarray | float) -> np.ndarray:
+    """Add `ridge` to the diagonals of the symmetric `grams`, in place, and solve."""
+    np.einsum("...ii->...i", grams)[...] += ridge
     try:
-        return np.linalg.solve(grams + ridge, targets)
+        # The transpose has the same values, in the order in which LAPACK reads them.
+        return np.linalg.solve(grams.mT, targets)
     except np.linalg.LinAlgError:
         # Next to the vectors of enormous ratings, the ridge is lost in rounding.
-        return np.linalg.pinv(grams + ridge, hermitian=True) @ targets
+        return np.linalg.pinv(grams, hermitian=True) @ targets
 
 
 def _padded_groups(
-    owner: np.ndarray, weight: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    owner: np.ndarray, weight: np.ndarray, *values: np.ndarray, unpadded_below: int = 0
+) -> Iterator[list[np.ndarray]]:
     """Batch owners with similar numbers of links, so that NumPy can handle many at once.
 
-    Yields the owners, a row of link positions for each, and the links' weights. Short rows are
-    padded with links of weight 0.
+    Yields the owners, and for each a row of its links' weights and of each of their `values`. Short
+    rows are padded with links of weight 0, unless they have fewer links than `unpadded_below`.
     """
-    order = np.argsort(owner)
     sizes = np.bincount(owner)
+    # NumPy sorts narrow integers in linear time.
+    order = np.argsort(owner.astype(np.min_scalar_type(len(sizes))), kind="stable")
     starts = np.cumsum(sizes) - sizes
-    size_class = np.ceil(4 * np.log2(sizes))
-    for value in np.unique(size_class):
-        alike = np.flatnonzero(size_class == value)
+    size_class = np.where(sizes < unpadded_below, -sizes, np.ceil(4 * np.log2(sizes)))
+    for size in np.unique(size_class):
+        alike = np.flatnonzero(size_class == size)
         columns = np.arange(sizes[alike].max())
+        is_real = columns < sizes[alike, None]
+        positions = order[starts[alike, None] + columns * is_real]
+        weights = (weight[positions] * is_real).astype(np.float64)
+        group = alike, weights, *(value[positions] for value in values)
         step = max(_RATINGS_PER_BATCH // len(columns), 1)
         for first in range(0, len(alike), step):
-            members = alike[first : first + step]
-            is_real = columns < sizes[members, None]
-            positions = order[starts[members, None] + columns * is_real]
-            yield members, positions, (weight[positions] * is_real).astype(np.float64)
+            yield [rows[first : first + step] for rows in group]

@@ -28,10 +28,11 @@ MANY_MOVIES = 100_000
 _MOST_LINKS_PER_LOW_STACK = 1_000_000
 
 # Spark fills a task with files by their sizes plus a cost for each. A high cost and limit give each
-# core one task with equally many tiles.
+# core one task with equally many tiles, which Python then gets a few at a time.
 _ONE_STACK_PER_CORE = {
     "spark.sql.files.openCostInBytes": "64m",
     "spark.sql.files.maxPartitionBytes": "16g",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 # Rows of `movie_id` and `factors`: in memory if they are small enough to broadcast, else in Spark.

@@ -3,6 +3,8 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tastemill.functions.least_squares import Tile, movie_sums, solve_users
 from tastemill.operators import rating_tiles
@@ -20,3 +22,14 @@ def test_a_full_tile_is_solved_in_little_memory():
     finally:
         tracemalloc.stop()
     assert peak < 64 << 20
+
+
+def test_a_stack_reaches_python_a_few_tiles_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    ratings = spark.range(1).selectExpr("id user_id", "id movie_id", "4D rating")
+    like_tiles = spark.range(24, numPartitions=1).select(F.repeat(F.lit("x"), 1 << 20).alias("x"))
+    with rating_tiles.RatingTiles(ratings) as tiles, tiles.stacked():
+        largest = max(like_tiles.mapInArrow(sizes, "bytes BIGINT").collect())
+    assert largest.bytes < 8 << 20

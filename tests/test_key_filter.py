@@ -52,4 +52,5 @@ def test_each_batch_of_updates_filters_the_history(spark, odd_dir, monkeypatch):
 
     monkeypatch.setattr(key_filter, "_bloom_filter", noted)
     assert_matches_sql(maintain_movie_stats(spark, odd_dir), maintain_movie_stats, odd_dir)
-    assert filtered.count(["user_id", "movie_id"]) == 2
+    # Both batches filter the first copy, and the second also filters what the first one wrote.
+    assert filtered.count(["user_id", "movie_id"]) == 3

@@ -21,7 +21,7 @@ RANKED_SCHEMA = pa.schema(
     }
 )
 
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_PRODUCT = 128
 
 
 def rank_stream(

@@ -28,6 +28,9 @@ _CELLS_PER_BLOCK = 1 << 15
 # The last columns of a row of `movie_sums`, after its two vectors.
 _RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1
 
+# Squares beyond this multiple of the regularization would magnify rounding errors too much.
+_MODERATE = 1000
+
 
 class Tile(NamedTuple):
     """Some users' links, where a link is a distinct pair of user and movie.
@@ -118,6 +121,12 @@ def squared_errors(sums: np.ndarray) -> np.ndarray:
     return sums[:, _ERROR_SQUARES]
 
 
+def are_moderate(sums: np.ndarray, regularization: float) -> np.ndarray:
+    """Tell which rows of `movie_sums` still give the right step when rounded to 32-bit floats."""
+    squares = sums[:, _RATER_SQUARES] + sums[:, _ERROR_SQUARES]
+    return squares <= _MODERATE * min(regularization, 1) * sums[:, _ROWS]
+
+
 def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) -> np.ndarray:
     """Return an approximate Newton step for each movie's vector, given its total `movie_sums`.
 

@@ -37,7 +37,7 @@ def unit_vector(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x, divide)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, packed_as: type = np.float64) -> np.ndarray:
     """View one or more equally long vectors, listed or packed, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
@@ -45,7 +45,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return vectors.flatten().to_numpy().reshape(len(vectors), -1)
     _, offsets, data = vectors.cast(pa.large_binary()).buffers()
     bounds = np.frombuffer(offsets, np.int64)[vectors.offset :]
-    values = np.frombuffer(data[bounds[0] : bounds[len(vectors)]], np.float64)
+    values = np.frombuffer(data[bounds[0] : bounds[len(vectors)]], packed_as)
     return values.reshape(len(vectors), -1)
 
 
@@ -65,8 +65,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, within_floats(matrix).astype(np.float32).ravel())
 
 
-def to_packed(matrix: np.ndarray) -> pa.Array:
-    """Turn the rows of a matrix into `BINARY` values of 64-bit floats."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
-    packed = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
-    return packed.cast(pa.binary())
+def to_packed(matrix: np.ndarray, packed_as: type = np.float64) -> pa.Array:
+    """Turn the rows of a matrix into `BINARY` values, by default of 64-bit floats."""
+    values = np.ascontiguousarray(matrix, packed_as)
+    row = pa.binary(values.itemsize * matrix.shape[1])
+    return pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(values)]).cast(pa.binary())

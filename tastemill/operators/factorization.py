@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.least_squares import (
     Tile,
+    are_moderate,
     movie_steps,
     movie_sums,
     solve_equations,
@@ -44,6 +45,10 @@ from tastemill.sources.scratch import Generations, materialize
 # Up to this size, the sums of all tasks are collected and added directly, which saves a shuffle.
 MOST_COLLECTED_BYTES = 32 << 20
 
+# Beyond this size they travel as 32-bit floats, to which every iteration rounds the vectors anyway.
+# They are still computed and added in double precision.
+MOST_UNROUNDED_BYTES = 128 << 20
+
 # After the large first steps, a movie keeps this share of its last move. That speeds up the slow
 # end of the fit, above all on noisy ratings.
 _MOMENTUM = 0.6
@@ -51,7 +56,7 @@ _ITERATIONS_WITHOUT_MOMENTUM = 5
 
 _SUMS_PER_BATCH = 512
 
-_SUMS_SCHEMA = "id BIGINT, sums BINARY"
+_SUMS_SCHEMA = "id BIGINT, sums BINARY, is_rounded BOOLEAN"
 _USER_SCHEMA = "user_id BIGINT, rows_count BIGINT, factors ARRAY<FLOAT>"
 
 
@@ -71,6 +76,8 @@ class Factorization:
         self._counts = movies.select("movie_id", "rows_count")
         at_rest = F.array_repeat(F.lit(0).cast("float"), settings.rank).alias("last_move")
         self._movies = _movie_vectors(movies, at_rest)
+        count = len(self._movies) if isinstance(self._movies, pa.Table) else movies.count()
+        self._rounds_sums = tiles.tasks * count * 16 * settings.rank > MOST_UNROUNDED_BYTES
         self._stored_movies, self._stored_sharded_users = Generations(), Generations()
 
     def iterate_until(self, iterations: int) -> Self:
@@ -88,6 +95,7 @@ class Factorization:
     def tile_sums(self) -> DataFrame:
         """Plan the next iteration's pass over the tiles: each task's `sums` by movie `id`."""
         tiles, movies, regularization = self._tiles, self._movies, self._regularization
+        rounds_sums = self._rounds_sums
 
         def add_up(tile: Tile, vectors: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
             return _sums_batch(tile.movie_ids, movie_sums(tile, users, vectors))
@@ -95,11 +103,15 @@ class Factorization:
         def solve_and_add_up(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
             return add_up(tile, vectors, solve_users(tile, vectors, regularization))
 
-        sums = tiles.whole.map(solve_and_add_up, _SUMS_SCHEMA, movies, combine=_add_up_stack)
+        def combine(stack: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _add_up_stack(stack):
+                yield _rounded(batch, regularization) if rounds_sums else batch
+
+        sums = tiles.whole.map(solve_and_add_up, _SUMS_SCHEMA, movies, combine=combine)
         if tiles.shards is None:
             return sums
         sharded = self._stored_sharded_users.advance(_sharded_users(tiles, movies, regularization))
-        return sums.union(tiles.shards.map(add_up, _SUMS_SCHEMA, movies, sharded, _add_up_stack))
+        return sums.union(tiles.shards.map(add_up, _SUMS_SCHEMA, movies, sharded, combine))
 
     def squared_error(self) -> float:
         """Return the latest iteration's sum of squared errors against each pair's mean rating."""
@@ -182,7 +194,7 @@ def _with_totals(movies: MovieVectors, sums: DataFrame, tasks: int) -> MovieVect
         return movies.append_column("sums", pa.Table.from_batches(batches)["sums"])
     if isinstance(movies, pa.Table):
         return movies.append_column("sums", _totals(sums).toArrow().sort_by("id")["sums"])
-    return movies.join(_totals(sums).withColumnRenamed("id", "movie_id"), "movie_id")
+    return movies.join(_totals(sums).select(F.col("id").alias("movie_id"), "sums"), "movie_id")
 
 
 def _totals(sums: DataFrame) -> DataFrame:
@@ -215,7 +227,7 @@ def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ids = totals = None
     for batch in filter(len, batches):
         next_ids, starts = np.unique(batch["id"], return_index=True)
-        next_totals = np.add.reduceat(to_matrix(batch["sums"]), starts)
+        next_totals = np.add.reduceat(_sums_matrix(batch), starts)
         if ids is not None:
             if ids[-1] == next_ids[0]:
                 next_totals[0] += totals[-1]
@@ -227,7 +239,25 @@ def _add_up_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sums_batch(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"id": ids, "sums": to_packed(sums)})
+    is_rounded = np.zeros(len(ids), bool)
+    return pa.record_batch({"id": ids, "sums": to_packed(sums), "is_rounded": is_rounded})
+
+
+def _rounded(batch: pa.RecordBatch, regularization: float) -> pa.RecordBatch:
+    """Halve the size of the movies' `sums`, except where huge ratings call for all digits."""
+    sums = to_matrix(batch["sums"])
+    is_rounded = are_moderate(sums, regularization)
+    mixed = pc.replace_with_mask(batch["sums"], is_rounded, to_packed(sums[is_rounded], np.float32))
+    return pa.record_batch({"id": batch["id"], "sums": mixed, "is_rounded": is_rounded})
+
+
+def _sums_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """Give a batch's `sums`, rounded or not, in double precision."""
+    sums, is_rounded = batch["sums"], batch["is_rounded"]
+    if is_rounded.true_count:
+        widened = to_packed(to_matrix(sums.filter(is_rounded), np.float32))
+        sums = pc.replace_with_mask(sums, is_rounded, widened.cast(sums.type))
+    return to_matrix(sums)
 
 
 def _move_movies(summed: MovieVectors, regularization: float, momentum: float) -> MovieVectors:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.least_squares import Tile
 from tastemill.functions.vectors import to_matrix, within_floats
 from tastemill.operators.joins import lookup_join, repeated_join
-from tastemill.partitioning import task_count
+from tastemill.partitioning import even_count
 from tastemill.session import session_settings
 from tastemill.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ class RatingTiles(ExitStack):
         is_sharded = F.col("count") > LINKS_PER_USER_SHARD
         shards = F.when(is_sharded, F.ceil(F.col("count") / LINKS_PER_USER_SHARD))
         total, shard_count = users.agg(F.sum("count"), F.sum(shards)).fillna(0).first()
-        count = _even_count(links.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
+        count = even_count(links.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
 
         self.sharded_users = self.shards = None
         if shard_count:
@@ -144,7 +144,7 @@ class TileSet:
         """Partition the tiles once. What is lost with an executor is read again from storage."""
         links = MOST_LINKS_PER_STACK if movie_count < MANY_MOVIES else _MOST_LINKS_PER_LOW_STACK
         height = max(links // MOST_LINKS_PER_TILE, 1)
-        self._stacks = _even_count(self._tiles.sparkSession, self._count, 1, height)
+        self._stacks = even_count(self._tiles.sparkSession, self._count, 1, height)
         marked = self._tiles.select(F.pmod("tile", self._stacks).alias("stack"), "tile", "packed")
         dealt = marked.repartitionById(self._stacks, "stack")
         self._placed = dealt.sortWithinPartitions("stack", "tile").persist()
@@ -161,13 +161,6 @@ class TileSet:
         return self._routes[key](vectors.select(key, "factors"))
 
 
-def _even_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Like `task_count`, but rounded up so that all busy cores get equally many."""
-    count = task_count(spark, rows, least, most)
-    busy_cores = min(count, spark.sparkContext.defaultParallelism)
-    return busy_cores * math.ceil(count / busy_cores)
-
-
 def _pack(links: pa.Table) -> pa.Table:
     # A fixed order makes the floating-point sums the same in every run.
     links = links.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])

@@ -15,25 +15,30 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tastemill.functions.extremes import RANKED_SCHEMA, rank_stream
 from tastemill.operators.joins import keep_matching, lookup_join
 from tastemill.operators.ranking import top_per_group
-from tastemill.partitioning import shuffle_partitions, spread
+from tastemill.partitioning import even_count, fits_broadcast, shuffle_partitions
+from tastemill.sources.key_filter import possibly_with_keys
 from tastemill.sources.scratch import materialize
 
 TOP = ("top",)
 TOP_AND_BOTTOM = ("top", "bottom")
 
-TARGETS_PER_SHELF = 16_384
+# Each further shelf costs another shuffle of all queries and of their winners.
+TARGETS_PER_SHELF = 32_768
 
 # A part has at least this many queries, and more once there would be several parts per task.
 QUERIES_PER_PART = 2_048
 _PARTS_PER_TASK = 4
 
+# Once all cores are busy, a shelf is copied again only for this many queries per target on it.
+_QUERIES_PER_COPIED_TARGET = 3
+
 
 def top_scores(
     queries: DataFrame,
@@ -43,13 +48,13 @@ def top_scores(
     sides: Sequence[str] = TOP,
 ) -> DataFrame:
     """Give `query_id`, `side`, `place`, `target_id` and `score` of each query's exact winners."""
-    shelves = max(math.ceil(targets.count() / TARGETS_PER_SHELF), 1)
-    query_count = queries.count()
-    parts = max(math.ceil(query_count / _part_size(queries, query_count * shelves)), 1)
+    target_count = targets.count()
+    shelves = max(math.ceil(target_count / TARGETS_PER_SHELF), 1)
+    parts = _part_count(queries, shelves, target_count // shelves)
     shelf = F.pmod(F.xxhash64("target_id"), shelves)
     every_shelf = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1)))
     if excluded is not None:
-        excluded = keep_matching(excluded, targets, "target_id").withColumn("shelf", shelf)
+        excluded = _relevant(excluded, queries, targets).withColumn("shelf", shelf)
     ranked = _rank_tiles(
         queries.withColumn("shelf", every_shelf),
         targets.withColumn("shelf", shelf),
@@ -57,6 +62,8 @@ def top_scores(
         queries.sparkSession.range(shelves).toDF("shelf").withColumn("parts", F.lit(parts)),
         length,
         sides,
+        task=F.col("shelf") * parts + F.col("part"),
+        tasks=shelves * parts,
     )
     if shelves > 1:
         cost = F.when(F.col("side") == "top", -F.col("score")).otherwise(F.col("score"))
@@ -72,7 +79,9 @@ def top_scores_on_shelves(
     visitors = materialize(queries.groupBy("shelf").count())
     size = _part_size(queries, visitors.agg(F.sum("count")).first()[0] or 0)
     parts = visitors.select("shelf", F.ceil(F.col("count") / size).alias("parts"))
-    return _rank_tiles(queries, targets, excluded, parts, length, sides).drop("priority")
+    task, tasks = F.hash("shelf", "part"), shuffle_partitions(queries.sparkSession)
+    ranked = _rank_tiles(queries, targets, excluded, parts, length, sides, task, tasks)
+    return ranked.drop("priority")
 
 
 def shelf_copies(targets: DataFrame, parts: DataFrame) -> DataFrame:
@@ -81,6 +90,22 @@ def shelf_copies(targets: DataFrame, parts: DataFrame) -> DataFrame:
     return lookup_join(targets, parts, "shelf").withColumn("part", every_part)
 
 
+def _relevant(excluded: DataFrame, queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """Drop the pairs of unknown targets and, from a large table, most pairs of unknown queries."""
+    ids = targets.select("target_id")
+    # Stored beside their vectors, the ids are estimated to be far larger than they are.
+    ids = ids if fits_broadcast(ids) else materialize(ids)
+    return keep_matching(possibly_with_keys(excluded, queries.select("query_id")), ids, "target_id")
+
+
+def _part_count(queries: DataFrame, shelves: int, shelf_size: int) -> int:
+    """Choose in how many parts the queries come to a shelf that all of them visit."""
+    count = queries.count()
+    least = _part_size(queries, count * shelves)
+    most = max(least, _QUERIES_PER_COPIED_TARGET * shelf_size)
+    return min(even_count(queries.sparkSession, count, least, most), math.ceil(count / least) or 1)
+
+
 def _part_size(queries: DataFrame, visits: int) -> int:
     most_parts = _PARTS_PER_TASK * shuffle_partitions(queries.sparkSession)
     return max(QUERIES_PER_PART, math.ceil(visits / most_parts))
@@ -93,8 +118,13 @@ def _rank_tiles(
     parts: DataFrame,
     length: int,
     sides: Sequence[str],
+    task: Column,
+    tasks: int,
 ) -> DataFrame:
-    """Rank a shelf for each visit to it. `parts` tells in how many parts its visitors come."""
+    """Rank a shelf for each visit to it. `parts` tells in how many parts its visitors come.
+
+    `task` chooses one of the `tasks` by `shelf` and `part`.
+    """
     nothing = F.lit(None).cast("array<bigint>").alias("excluded")
     visits = visits.select("shelf", "query_id", "factors", nothing)
     if excluded is not None:
@@ -106,10 +136,11 @@ def _rank_tiles(
     visits = lookup_join(visits, parts, "shelf").withColumn("part", part)
 
     # One shuffle brings together the shelf, which sorts first, and each query's vector and list.
-    order = ["shelf", "part", "query_id", "target_id"]
+    order = ["task", "shelf", "part", "query_id", "target_id"]
     rows = visits.unionByName(shelf_copies(targets, parts), allowMissingColumns=True)
     values = (F.first(name, True).alias(name) for name in ("factors", "priority", "excluded"))
-    merged = spread(rows, "shelf", "part").groupBy(order).agg(*values)
+    dealt = rows.withColumn("task", F.pmod(task, tasks).cast("int")).repartitionById(tasks, "task")
+    merged = dealt.groupBy(order).agg(*values)
     stream = merged.where(F.col("factors").isNotNull()).sortWithinPartitions(order)
     rank = partial(rank_stream, length=length, sides=sides)
     return stream.mapInArrow(rank, from_arrow_schema(RANKED_SCHEMA))

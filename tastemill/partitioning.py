@@ -80,6 +80,13 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     return max(math.ceil(rows / most), busy_cores, 1)
 
 
+def even_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+    """Like `task_count`, but rounded up so that all busy cores get equally many."""
+    count = task_count(spark, rows, least, most)
+    busy_cores = min(count, spark.sparkContext.defaultParallelism)
+    return busy_cores * math.ceil(count / busy_cores)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's `spark.sql.shuffle.partitions`."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,6 +29,13 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi")
 
 
+def possibly_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out a large table without shuffling it. All rows that `with_keys` keeps remain."""
+    if estimated_bytes(rows) < LEAST_FILTERED_BYTES:
+        return rows
+    return rows.join(*_bloom_filter(rows, keys), "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that `with_keys` drops."""
     if not _pays_off(rows, keys):

@@ -25,6 +25,23 @@ FEW_MOVIES = 1024
 POPULAR_SHARE = 1 / 20
 _CELLS_PER_BLOCK = 1 << 15
 
+# `iterate_users` pays off from this many links, in all and per movie, and equations per user.
+LEAST_ITERATED_LINKS = 100_000
+_LEAST_ITERATED_LINKS_PER_MOVIE = 8
+_LEAST_ITERATED_EQUATIONS = 33
+
+# A direction is strong if the movie vectors' mean square along it is this share of the
+# regularization. With more than a few of them, iterating is no faster than solving directly.
+_STRONG_SHARE = 1 / 8
+_MOST_STRONG = 12
+
+# A user's residual must fall to this share, which is finer than a 32-bit vector can show.
+_TOLERANCE = 1e-8
+MOST_STEPS = 12
+
+# Keeps a user who has no residual left from dividing zero by zero.
+_TINY = np.finfo(np.float64).tiny
+
 # The last columns of a row of `movie_sums`, after its two vectors.
 _RATER_SQUARES, _ERROR_SQUARES, _ROWS = -3, -2, -1
 
@@ -52,25 +69,47 @@ def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.nda
     """Return the user vectors that minimize the loss exactly, given the movie vectors."""
     rank = movies.shape[1]
     users = np.empty((len(tile.user_ids), rank))
-    products = movies @ movies.T if len(movies) <= FEW_MOVIES else None
+    products = _products(movies)
     groups = _padded_groups(tile.user, tile.weight, tile.movie, tile.rating, unpadded_below=rank)
     for members, weight, movie, rating in groups:
-        ratings, ridge = rating[..., None], regularization * weight.sum(axis=1, keepdims=True)
-        rated = movies.take(movie, axis=0)
-        # Both forms give the same answer. The first solves one equation per rating and the second
-        # one per factor, and most users have far fewer ratings than there are factors.
-        if movie.shape[1] < rank:
-            if products is None:
-                grams = rated @ rated.mT
-            else:
-                movie = movie.astype(np.intp)
-                grams = products.take((movie * len(movies))[:, :, None] + movie[:, None, :])
-            solved = rated.mT @ _solve_ridge(grams, ratings, ridge / weight)
-        else:
-            scale = np.sqrt(weight)[..., None]
-            rated *= scale
-            solved = _solve_ridge(rated.mT @ rated, rated.mT @ (ratings * scale), ridge)
-        users[members] = solved[..., 0]
+        users[members] = _solve_directly(movies, products, weight, movie, rating, regularization)
+    return users
+
+
+def iterate_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
+    """Give the vectors of `solve_users` to eight digits, and on large tiles sooner.
+
+    Regularization leaves the movie vectors long in only a few directions. The equations are solved
+    directly along those, and by conjugate gradients along all others, which takes a few steps.
+    Users with few ratings or a residual that stays too high are solved directly, and so are whole
+    tiles that don't suit this.
+    """
+    least_links = max(LEAST_ITERATED_LINKS, _LEAST_ITERATED_LINKS_PER_MOVIE * len(movies))
+    is_small = len(tile.user) < least_links or movies.shape[1] < _LEAST_ITERATED_EQUATIONS
+    if is_small or np.vecdot(movies, movies).max() > _MODERATE * regularization:
+        return solve_users(tile, movies, regularization)
+    squares, axes = np.linalg.eigh(movies.T @ movies / len(movies))
+    count = max(np.count_nonzero(squares > _STRONG_SHARE * regularization), 1)
+    if count > _MOST_STRONG:
+        return solve_users(tile, movies, regularization)
+
+    weak, strong = movies @ axes[:, :-count], movies @ axes[:, -count:]
+    users = np.empty((len(tile.user_ids), len(axes)))
+    products, is_open = _products(movies), np.zeros(len(users), bool)
+    links = tile.user, tile.weight, tile.movie, tile.rating
+    groups = _padded_groups(*links, unpadded_below=_LEAST_ITERATED_EQUATIONS)
+    for members, weight, movie, rating in groups:
+        if movie.shape[1] < _LEAST_ITERATED_EQUATIONS:
+            solved = _solve_directly(movies, products, weight, movie, rating, regularization)
+            users[members] = solved
+            continue
+        trust = weight / (regularization * weight.sum(axis=1, keepdims=True))
+        rated = weak.take(movie, axis=0), strong.take(movie, axis=0)
+        with np.errstate(over="ignore", invalid="ignore"):
+            solved, is_open[members] = _conjugate_gradients(*rated, rating, trust)
+            users[members] = solved @ axes.T
+    if is_open.any():
+        users[is_open] = solve_users(_only_users(tile, is_open), movies, regularization)
     return users
 
 
@@ -143,6 +182,82 @@ def movie_steps(sums: np.ndarray, movies: np.ndarray, regularization: float) ->
     return (descent - rater * along_rater) / curvature
 
 
+def _products(movies: np.ndarray) -> np.ndarray | None:
+    return movies @ movies.T if len(movies) <= FEW_MOVIES else None
+
+
+def _solve_directly(
+    movies: np.ndarray,
+    products: np.ndarray | None,
+    weight: np.ndarray,
+    movie: np.ndarray,
+    rating: np.ndarray,
+    regularization: float,
+) -> np.ndarray:
+    """Return the best vectors for one of the `_padded_groups` of users."""
+    ratings, ridge = rating[..., None], regularization * weight.sum(axis=1, keepdims=True)
+    rated = movies.take(movie, axis=0)
+    # Both forms give the same answer. The first solves one equation per rating and the second
+    # one per factor, and most users have far fewer ratings than there are factors.
+    if movie.shape[1] < movies.shape[1]:
+        if products is None:
+            grams = rated @ rated.mT
+        else:
+            movie = movie.astype(np.intp)
+            grams = products.take((movie * len(movies))[:, :, None] + movie[:, None, :])
+        solved = rated.mT @ _solve_ridge(grams, ratings, ridge / weight)
+    else:
+        scale = np.sqrt(weight)[..., None]
+        rated *= scale
+        solved = _solve_ridge(rated.mT @ rated, rated.mT @ (ratings * scale), ridge)
+    return solved[..., 0]
+
+
+def _conjugate_gradients(
+    weak: np.ndarray, strong: np.ndarray, ratings: np.ndarray, trust: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve (W W' + M) x = ratings for each user, with M = S S' + 1 / trust as preconditioner.
+
+    W and S are the weak and the strong parts of the rated movies' vectors. Returns each user's
+    vector, which is W' x beside S' x, and whether their residual is still too high.
+    """
+    trusted = (strong * trust[..., None]).mT
+    fit_strong = np.linalg.inv(trusted @ strong + np.eye(strong.shape[2])) @ trusted
+
+    def precondition(residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scaled = trust * (residual - _times(strong, _times(fit_strong, residual)))
+        return scaled, np.vecdot(residual, scaled)
+
+    # `image` is M times `direction`, and `rest` is what the weak part leaves of the ratings.
+    residual = image = rest = ratings
+    direction, size = precondition(residual)
+    goal, weak_part = _TOLERANCE**2 * size, 0
+    for _ in range(MOST_STEPS):
+        move = _times(weak.mT, direction)
+        explained = _times(weak, move)
+        product = image + explained
+        length = (size / (np.vecdot(direction, product) + _TINY))[:, None]
+        weak_part, rest = weak_part + length * move, rest - length * explained
+        residual, last_size = residual - length * product, size
+        scaled, size = precondition(residual)
+        if (is_solved := size <= goal).all():
+            break
+        kept = (size / (last_size + _TINY))[:, None]
+        direction, image = scaled + kept * direction, residual + kept * image
+    return np.hstack([weak_part, _times(fit_strong, rest)]), ~is_solved
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (matrices @ vectors[..., None])[..., 0]
+
+
+def _only_users(tile: Tile, chosen: np.ndarray) -> Tile:
+    kept = np.flatnonzero(chosen[tile.user])
+    user = (np.cumsum(chosen) - 1)[tile.user[kept]]
+    links = user, tile.movie[kept], tile.rating[kept], tile.weight[kept]
+    return Tile(tile.user_ids[chosen], tile.movie_ids, *links)
+
+
 def _only_movies(tile: Tile, chosen: np.ndarray) -> Tile:
     if chosen.all():
         return tile

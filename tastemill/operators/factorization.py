@@ -73,7 +73,7 @@ class Factorization:
         self._regularization = settings.regularization
         self._iterations = 0
         self._tiles = tiles
-        movies = materialize(_starting_movies(tiles.links, settings, start))
+        movies = materialize(_starting_movies(tiles.movies(), settings, start))
         self._counts = movies.select("movie_id", "rows_count")
         at_rest = F.array_repeat(F.lit(0).cast("float"), settings.rank).alias("last_move")
         self._movies = _movie_vectors(movies, at_rest)
@@ -168,16 +168,13 @@ def _movie_vectors(stored: DataFrame, *more: Column) -> MovieVectors:
 
 
 def _starting_movies(
-    links: DataFrame, settings: ModelSettings, start: RatingModel | None
+    movies: DataFrame, settings: ModelSettings, start: RatingModel | None
 ) -> DataFrame:
     """Start the first factor at the size of the movie's ratings, and the rest as seeded noise."""
-    movies = links.groupBy("movie_id").agg(
-        F.sum("weight").alias("rows_count"), F.sqrt(F.avg(F.abs("rating"))).alias("level")
-    )
     noise_scale = 0.2 / settings.rank**0.5 / 2**63
     factors = F.transform(
         F.sequence(F.lit(1), F.lit(settings.rank)),
-        lambda factor: F.when(factor == 1, F.col("level")).otherwise(
+        lambda factor: F.when(factor == 1, F.sqrt("size")).otherwise(
             F.xxhash64(F.lit(settings.start_seed), "movie_id", factor) * noise_scale
         ),
     ).cast("array<float>")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tastemill.functions.vectors import to_matrix, within_floats
 from tastemill.operators.joins import lookup_join, repeated_join
 from tastemill.partitioning import even_count
 from tastemill.session import session_settings
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import as_stored, materialize
 
 LEAST_LINKS_PER_TILE = 5_000
 MOST_LINKS_PER_TILE = 400_000
@@ -40,15 +41,21 @@ MovieVectors = pa.Table | DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
-_TILE_SCHEMA = "tile INT, user_ids ARRAY<BIGINT>, movie_ids ARRAY<BIGINT>, packed BINARY"
+_TILE_SCHEMA = (
+    "user_ids ARRAY<BIGINT>, movie_ids ARRAY<BIGINT>, movie_rows ARRAY<BIGINT>, "
+    "movie_links ARRAY<BIGINT>, movie_sizes ARRAY<DOUBLE>, packed BINARY"
+)
+_UNPACKED_TYPES = Tile(np.int64, np.int64, np.intp, np.intp, np.float64, np.int64)
 
 
 class RatingTiles(ExitStack):
     """Non-null ratings in tiles. Use it in a `with` block, whose end frees what Spark has cached.
 
+    A tile holds links: distinct pairs, with their mean rating and their number of rows as weight.
+    Folding repeats like this leaves the best vectors unchanged. It happens in the tile, so the
+    ratings are shuffled only once. Only users with too many rows for a tile are folded beforehand.
+
     Attributes:
-        links: One row per distinct pair, with its mean `rating` and its number of rows as `weight`.
-            Folding repeats like this leaves the best vectors unchanged.
         tasks: The number of tasks that read the tiles while they are `stacked`.
         whole: The tiles that each hold a share of the users, with all their links.
         sharded_users: The users with too many links for that, if any.
@@ -57,36 +64,46 @@ class RatingTiles(ExitStack):
 
     def __init__(self, ratings: DataFrame) -> None:
         super().__init__()
-        pairs, mean = ratings.groupBy("user_id", "movie_id"), F.avg("rating").alias("rating")
-        self.links = links = materialize(pairs.agg(mean, F.count("*").alias("weight")))
-        users = links.groupBy("user_id").count()
-        is_sharded = F.col("count") > LINKS_PER_USER_SHARD
-        shards = F.when(is_sharded, F.ceil(F.col("count") / LINKS_PER_USER_SHARD))
-        total, shard_count = users.agg(F.sum("count"), F.sum(shards)).fillna(0).first()
-        count = even_count(links.sparkSession, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
+        self._spark = ratings.sparkSession
+        rows = as_stored(ratings.select("user_id", "movie_id", F.col("rating").cast("double")))
+        links = rows.withColumn("weight", F.lit(1).cast("long"))
+        links, total, busy = _set_aside_busy_users(links)
 
         self.sharded_users = self.shards = None
-        if shard_count:
-            self.sharded_users = hot = materialize(users.where(is_sharded))
-            marked = lookup_join(links, hot, "user_id", "left", counts=hot)
-            shard = F.hash("user_id", F.pmod(F.xxhash64("movie_id"), shards))
-            self.shards = TileSet(marked.where(is_sharded), shard, shard_count, self)
-            links = marked.where(F.col("count").isNull())
-        self.whole = TileSet(links, F.pmod(F.xxhash64("user_id"), count), count, self)
+        if busy:
+            pairs, mean = busy.rows.groupBy("user_id", "movie_id"), F.avg("rating").alias("rating")
+            folded = materialize(pairs.agg(mean, F.count("*").alias("weight")))
+            fitting, more, busy = _set_aside_busy_users(folded)
+            links, total = links.unionByName(fitting), total + more
+        if busy:
+            shard = F.hash("user_id", F.pmod(F.xxhash64("movie_id"), _shard_count()))
+            self.sharded_users = busy.users
+            self.shards = TileSet(busy.rows, shard, busy.shards, self)
+        count = even_count(self._spark, total, LEAST_LINKS_PER_TILE, MOST_LINKS_PER_TILE)
+        self.whole = TileSet(links, F.xxhash64("user_id"), count, self)
         with self.stacked():
             self.tasks = sum(tiles.tasks() for tiles in (self.whole, self.shards) if tiles)
 
     def stacked(self) -> AbstractContextManager[None]:
         """Have the passes that run in a block use few tasks, each with a stack of tiles."""
-        return session_settings(self.links.sparkSession, _ONE_STACK_PER_CORE)
+        return session_settings(self._spark, _ONE_STACK_PER_CORE)
+
+    def movies(self) -> DataFrame:
+        """Give each `movie_id` its `rows_count` and its links' mean absolute rating as `size`."""
+        totals = self.whole.movie_totals()
+        if self.shards:
+            totals = totals.union(self.shards.movie_totals())
+        size = (F.sum("movie_sizes") / F.sum("movie_links")).alias("size")
+        return totals.groupBy("movie_id").agg(F.sum("movie_rows").alias("rows_count"), size)
 
 
 class TileSet:
     """Links stored with one row per tile. Vectors travel to the tiles, which stay in place."""
 
     def __init__(self, links: DataFrame, tile: Column, count: int, cleanup: ExitStack) -> None:
-        dealt = links.withColumn("tile", tile.cast("int")).repartitionById(count, "tile")
-        self._tiles = materialize(dealt.groupBy("tile").applyInArrow(_pack, _TILE_SCHEMA))
+        dealt = links.repartitionById(count, F.pmod(tile, count).cast("int"))
+        tiles = dealt["user_id", "movie_id", "rating", "weight"].mapInArrow(_pack, _TILE_SCHEMA)
+        self._tiles = materialize(tiles.withColumn("tile", F.spark_partition_id()))
         self._count = count
         self._cleanup = cleanup
         self._stacks = 0
@@ -97,6 +114,11 @@ class TileSet:
         """Return the number of tasks that read the tiles under the session's present settings."""
         return self._tiles.rdd.getNumPartitions()
 
+    def movie_totals(self) -> DataFrame:
+        """Give one row per tile and movie: its rows, its links and their absolute ratings' sum."""
+        totals = F.arrays_zip("movie_ids", "movie_rows", "movie_links", "movie_sizes")
+        return self._tiles.select(F.inline(totals)).withColumnRenamed("movie_ids", "movie_id")
+
     def map(
         self,
         compute: Callable[..., pa.RecordBatch],
@@ -161,32 +183,76 @@ class TileSet:
         return self._routes[key](vectors.select(key, "factors"))
 
 
-def _pack(links: pa.Table) -> pa.Table:
-    # A fixed order makes the floating-point sums the same in every run.
-    links = links.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    user_ids, user = np.unique(links["user_id"], return_inverse=True)
-    movie_ids, movie = np.unique(links["movie_id"], return_inverse=True)
-    tile = Tile(
-        user_ids,
-        movie_ids,
-        user.astype(np.int32),
-        movie.astype(np.int32),
-        links["rating"].to_numpy(),
-        links["weight"].to_numpy(),
-    )
-    lists = (pa.ListArray.from_arrays([0, len(values)], values) for values in tile)
-    row, sink = pa.record_batch(list(lists), list(Tile._fields)), pa.BufferOutputStream()
+class _Busy(NamedTuple):
+    """The users with more rows than one shard holds, their rows, and the shards that they fill."""
+
+    users: DataFrame
+    rows: DataFrame
+    shards: int
+
+
+def _set_aside_busy_users(stored: DataFrame) -> tuple[DataFrame, int, _Busy | None]:
+    """Return the rows of all other users, the number of those rows, and the busy users, if any."""
+    users, is_busy = stored.groupBy("user_id").count(), F.col("count") > LINKS_PER_USER_SHARD
+    totals = F.sum(F.when(~is_busy, F.col("count"))), F.sum(F.when(is_busy, _shard_count()))
+    total, shards = users.agg(*totals).toDF("total", "shards").fillna(0).first()
+    if not shards:
+        return stored, total, None
+    hot = materialize(users.where(is_busy))
+    marked = lookup_join(stored, hot, "user_id", "left", counts=hot)
+    others = marked.where(F.col("count").isNull()).drop("count")
+    return others, total, _Busy(hot, marked.where(is_busy), shards)
+
+
+def _shard_count() -> Column:
+    return F.ceil(F.col("count") / LINKS_PER_USER_SHARD)
+
+
+def _pack(partition: Batches) -> Batches:
+    """Fold the rows of one partition into one tile."""
+    if not (batches := list(filter(len, partition))):
+        return
+    rows = pa.Table.from_batches(batches)
+    # A fixed order of the links makes the floating-point sums the same in every run.
+    user_ids, user = np.unique(rows["user_id"], return_inverse=True)
+    movie_ids, movie = np.unique(rows["movie_id"], return_inverse=True)
+    pairs, link = np.unique(user * len(movie_ids) + movie, return_inverse=True)
+    user, movie = np.divmod(pairs, len(movie_ids))
+    weight = np.bincount(link, rows["weight"]).astype(np.int64)
+    rating = np.bincount(link, np.multiply(rows["weight"], rows["rating"])) / weight
+    tile = Tile(user_ids, movie_ids, *map(_narrowed, (user, movie, rating, weight)))
+
+    row, sink = _one_row(**tile._asdict()), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
         writer.write(row)
-    ids = {name: row[name] for name in ("user_ids", "movie_ids")}
-    return pa.table({"tile": links["tile"][:1], **ids, "packed": [sink.getvalue().to_pybytes()]})
+    summary = _one_row(
+        user_ids=user_ids,
+        movie_ids=movie_ids,
+        movie_rows=np.bincount(movie, weight).astype(np.int64),
+        movie_links=np.bincount(movie),
+        movie_sizes=np.bincount(movie, np.abs(rating)),
+    )
+    yield summary.append_column("packed", pa.array([sink.getvalue().to_pybytes()]))
+
+
+def _one_row(**lists: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists.values()]
+    return pa.record_batch(columns, list(lists))
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Use a smaller type where nothing is lost by it, since every iteration unpacks the tile."""
+    kind = np.float32 if values.dtype.kind == "f" else np.min_scalar_type(values.max())
+    with np.errstate(over="ignore"):
+        narrow = values.astype(kind)
+    return narrow if np.array_equal(narrow, values) else values
 
 
 def _unpack(packed: pa.Scalar) -> Tile:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     row = pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch()
-    return Tile(*(column.values.to_numpy() for column in row.columns))
+    return Tile(*map(np.asarray, (column.values for column in row.columns), _UNPACKED_TYPES))
 
 
 def _vectors(tile: Tile, key: str, vectors: pa.Table) -> np.ndarray:

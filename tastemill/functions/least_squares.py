@@ -5,7 +5,8 @@ The loss is the sum, over all ratings r of a movie v by a user u, of
     (r - u.v)^2 + regularization * (|u|^2 + |v|^2)
 
 as in Zhou et al., "Large-scale Parallel Collaborative Filtering for the Netflix Prize" (2008).
-All arithmetic is in double precision.
+Arithmetic is in double precision. Only large tiles use single precision: for parts of vectors too
+short to show it, and for sums of a few moderate terms.
 """
 
 import math
@@ -17,6 +18,7 @@ import numpy as np
 
 # Ratings handled by one batched matrix product, so that the operands stay in the CPU's cache.
 _RATINGS_PER_BATCH = 2048
+_RATINGS_PER_ITERATED_BATCH = 8192
 
 # Up to this many movies, the dot products of their vectors are computed once for all users.
 FEW_MOVIES = 1024
@@ -24,11 +26,12 @@ FEW_MOVIES = 1024
 # Movies with this share of a tile's users are summed up in dense blocks of users by movies.
 POPULAR_SHARE = 1 / 20
 _CELLS_PER_BLOCK = 1 << 15
+_USERS_PER_BLOCK = 256
 
-# `iterate_users` pays off from this many links, in all and per movie, and equations per user.
+# Iterating pays off from this many links, in all and per movie, and from this rank.
 LEAST_ITERATED_LINKS = 100_000
 _LEAST_ITERATED_LINKS_PER_MOVIE = 8
-_LEAST_ITERATED_EQUATIONS = 33
+_LEAST_ITERATED_RANK = 33
 
 # A direction is strong if the movie vectors' mean square along it is this share of the
 # regularization. With more than a few of them, iterating is no faster than solving directly.
@@ -39,6 +42,9 @@ _MOST_STRONG = 12
 _TOLERANCE = 1e-8
 MOST_STEPS = 12
 
+# Rounding a part with this share of a vector's square to 32 bits stays within the tolerance.
+_FAINT_SHARE = (_TOLERANCE / float(np.finfo(np.float32).eps)) ** 2
+
 # Keeps a user who has no residual left from dividing zero by zero.
 _TINY = np.finfo(np.float64).tiny
 
@@ -65,6 +71,16 @@ class Tile(NamedTuple):
     weight: np.ndarray
 
 
+class _Directions(NamedTuple):
+    """Movie vectors along their principal `axes`: first the weak ones, then the strong ones."""
+
+    axes: np.ndarray
+    weak: np.ndarray
+    rounded_weak: np.ndarray
+    weak_squares: np.ndarray
+    strong_columns: np.ndarray
+
+
 def solve_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
     """Return the user vectors that minimize the loss exactly, given the movie vectors."""
     rank = movies.shape[1]
@@ -81,36 +97,35 @@ def iterate_users(tile: Tile, movies: np.ndarray, regularization: float) -> np.n
 
     Regularization leaves the movie vectors long in only a few directions. The equations are solved
     directly along those, and by conjugate gradients along all others, which takes a few steps.
-    Users with few ratings or a residual that stays too high are solved directly, and so are whole
-    tiles that don't suit this.
+    Users whose residual stays too high are solved directly, and so are tiles that don't suit this.
     """
-    least_links = max(LEAST_ITERATED_LINKS, _LEAST_ITERATED_LINKS_PER_MOVIE * len(movies))
-    is_small = len(tile.user) < least_links or movies.shape[1] < _LEAST_ITERATED_EQUATIONS
-    if is_small or np.vecdot(movies, movies).max() > _MODERATE * regularization:
-        return solve_users(tile, movies, regularization)
-    squares, axes = np.linalg.eigh(movies.T @ movies / len(movies))
-    count = max(np.count_nonzero(squares > _STRONG_SHARE * regularization), 1)
-    if count > _MOST_STRONG:
+    if (directions := _directions(tile, movies, regularization)) is None:
         return solve_users(tile, movies, regularization)
+    return _iterate(tile, movies, directions, regularization)[0] @ directions.axes.T
 
-    weak, strong = movies @ axes[:, :-count], movies @ axes[:, -count:]
-    users = np.empty((len(tile.user_ids), len(axes)))
-    products, is_open = _products(movies), np.zeros(len(users), bool)
-    links = tile.user, tile.weight, tile.movie, tile.rating
-    groups = _padded_groups(*links, unpadded_below=_LEAST_ITERATED_EQUATIONS)
-    for members, weight, movie, rating in groups:
-        if movie.shape[1] < _LEAST_ITERATED_EQUATIONS:
-            solved = _solve_directly(movies, products, weight, movie, rating, regularization)
-            users[members] = solved
-            continue
-        trust = weight / (regularization * weight.sum(axis=1, keepdims=True))
-        rated = weak.take(movie, axis=0), strong.take(movie, axis=0)
-        with np.errstate(over="ignore", invalid="ignore"):
-            solved, is_open[members] = _conjugate_gradients(*rated, rating, trust)
-            users[members] = solved @ axes.T
-    if is_open.any():
-        users[is_open] = solve_users(_only_users(tile, is_open), movies, regularization)
-    return users
+
+def solved_movie_sums(tile: Tile, movies: np.ndarray, regularization: float) -> np.ndarray:
+    """Give the `movie_sums` of the users of `iterate_users`, whose errors it has found already."""
+    if (directions := _directions(tile, movies, regularization)) is None:
+        return movie_sums(tile, solve_users(tile, movies, regularization), movies)
+    users, pulls = _iterate(tile, movies, directions, regularization)
+    rank = movies.shape[1]
+    sums = np.empty((len(movies), 2 * rank + 3))
+    squares = np.vecdot(users, users)[tile.user]
+    sums[:, _RATER_SQUARES] = np.bincount(tile.movie, tile.weight * squares)
+    sums[:, _ERROR_SQUARES] = np.bincount(tile.movie, pulls**2 / tile.weight)
+    sums[:, _ROWS] = np.bincount(tile.movie, tile.weight)
+    if are_moderate(sums, regularization).all():
+        users = users.astype(np.float32)
+
+    raters, pulled = np.bincount(tile.movie), tile._replace(rating=pulls)
+    is_popular = np.maximum(raters, raters.mean()) >= POPULAR_SHARE * len(users)
+    for chosen, add_up in ((is_popular, _pulls_by_user_block), (~is_popular, _pulls_by_movie)):
+        if len(rows := np.flatnonzero(chosen)):
+            for members, along_axes in add_up(_only_movies(pulled, chosen), users):
+                vectors = along_axes.reshape(-1, rank) @ directions.axes.T
+                sums[rows[members], :_RATER_SQUARES] = vectors.reshape(-1, 2 * rank)
+    return sums
 
 
 def user_equations(tile: Tile, movies: np.ndarray) -> np.ndarray:
@@ -213,38 +228,98 @@ def _solve_directly(
     return solved[..., 0]
 
 
-def _conjugate_gradients(
-    weak: np.ndarray, strong: np.ndarray, ratings: np.ndarray, trust: np.ndarray
+def _directions(tile: Tile, movies: np.ndarray, regularization: float) -> _Directions | None:
+    """Split the movie vectors into weak and strong parts, if the tile is worth iterating on."""
+    least_links = max(LEAST_ITERATED_LINKS, _LEAST_ITERATED_LINKS_PER_MOVIE * len(movies))
+    is_small = len(tile.user) < least_links or movies.shape[1] < _LEAST_ITERATED_RANK
+    if is_small or np.vecdot(movies, movies).max() > _MODERATE * regularization:
+        return None
+    squares, axes = np.linalg.eigh(movies.T @ movies / len(movies))
+    count = max(np.count_nonzero(squares > _STRONG_SHARE * regularization), 1)
+    if count > _MOST_STRONG:
+        return None
+    weak, strong_columns = movies @ axes[:, :-count], axes[:, -count:].T @ movies.T
+    return _Directions(axes, weak, weak.astype(np.float32), np.vecdot(weak, weak), strong_columns)
+
+
+def _iterate(
+    tile: Tile, movies: np.ndarray, directions: _Directions, regularization: float
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Return the users' vectors along the axes, and each link's pull: weight times error."""
+    users, pulls = np.empty((len(tile.user_ids), movies.shape[1])), np.empty(len(tile.user))
+    is_open = np.zeros(len(users), bool)
+    links = tile.user, tile.weight, tile.movie, tile.rating, np.arange(len(pulls))
+    groups = _padded_groups(*links, per_batch=_RATINGS_PER_ITERATED_BATCH)
+    for members, weight, movie, rating, link in groups:
+        ridge, is_real = regularization * weight.sum(axis=1, keepdims=True), weight > 0
+        with np.errstate(over="ignore", invalid="ignore"):
+            found = _conjugate_gradients(directions, movie.astype(np.intp), rating, weight / ridge)
+            users[members], solution, is_open[members] = found
+            pulls[link[is_real]] = (solution * ridge)[is_real]
+    if is_open.any():
+        rest = _only_users(tile, is_open)
+        solved = solve_users(rest, movies, regularization)
+        users[is_open] = solved @ directions.axes
+        pulls[is_open[tile.user]] = rest.weight * (rest.rating - _scores(rest, solved, movies))
+    return users, pulls
+
+
+def _conjugate_gradients(
+    directions: _Directions, movie: np.ndarray, ratings: np.ndarray, trust: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Solve (W W' + M) x = ratings for each user, with M = S S' + 1 / trust as preconditioner.
 
     W and S are the weak and the strong parts of the rated movies' vectors. Returns each user's
-    vector, which is W' x beside S' x, and whether their residual is still too high.
+    vector, which is W' x beside S' x, then x, and whether their residual is still too high.
     """
-    trusted = (strong * trust[..., None]).mT
-    fit_strong = np.linalg.inv(trusted @ strong + np.eye(strong.shape[2])) @ trusted
+    strong = directions.strong_columns.take(movie, axis=1).swapaxes(0, 1)
+    trusted = strong * trust[:, None]
+    inverse = _invert_small(trusted @ strong.mT + np.eye(strong.shape[1]))
 
     def precondition(residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scaled = trust * (residual - _times(strong, _times(fit_strong, residual)))
+        fitted = np.einsum("uij,uj->ui", inverse, _times(trusted, residual))
+        scaled = trust * (residual - _times(strong.mT, fitted))
         return scaled, np.vecdot(residual, scaled)
 
-    # `image` is M times `direction`, and `rest` is what the weak part leaves of the ratings.
-    residual = image = rest = ratings
+    # `image` is M times `direction`.
+    residual = image = ratings
     direction, size = precondition(residual)
-    goal, weak_part = _TOLERANCE**2 * size, 0
+    goal, solution = _TOLERANCE**2 * size, 0
+    weak_squares, strong_part = directions.weak_squares.take(movie), _times(strong, direction)
+    is_faint = np.vdot(direction**2, weak_squares) < _FAINT_SHARE * (strong_part**2).sum()
+    weak = (directions.rounded_weak if is_faint else directions.weak).take(movie, axis=0)
+    # Adding the preconditioned residual at the end leaves at most this share of it.
+    left = np.vecdot(trust, weak_squares)
     for _ in range(MOST_STEPS):
-        move = _times(weak.mT, direction)
-        explained = _times(weak, move)
-        product = image + explained
+        product = image + _times(weak, _times(weak.mT, direction.astype(weak.dtype)))
         length = (size / (np.vecdot(direction, product) + _TINY))[:, None]
-        weak_part, rest = weak_part + length * move, rest - length * explained
-        residual, last_size = residual - length * product, size
-        scaled, size = precondition(residual)
-        if (is_solved := size <= goal).all():
+        solution, residual = solution + length * direction, residual - length * product
+        last_size, (scaled, size) = size, precondition(residual)
+        if (is_solved := size * left**2 <= goal).all():
             break
         kept = (size / (last_size + _TINY))[:, None]
         direction, image = scaled + kept * direction, residual + kept * image
-    return np.hstack([weak_part, _times(fit_strong, rest)]), ~is_solved
+    solution += scaled
+    parts = _times(weak.mT, solution.astype(weak.dtype)), _times(strong, solution)
+    return np.hstack(parts), solution, ~is_solved
+
+
+def _invert_small(matrices: np.ndarray) -> np.ndarray:
+    """Invert many tiny positive definite matrices together, which beats a LAPACK call for each."""
+    cells = matrices.transpose(1, 2, 0).copy()
+    for index, row in enumerate(cells):
+        column = cells[:, index].copy()
+        cells[:, index], row[index] = 0, 1
+        row /= column[index]
+        column[index] = 0
+        cells -= column[:, None] * row
+    return cells.transpose(2, 0, 1)
+
+
+def _scores(tile: Tile, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    cuts = range(_RATINGS_PER_BATCH, len(tile.user), _RATINGS_PER_BATCH)
+    batches = zip(np.split(tile.user, cuts), np.split(tile.movie, cuts))
+    return np.concatenate([np.vecdot(users[user], movies[movie]) for user, movie in batches])
 
 
 def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -299,6 +374,28 @@ def _sums_by_movie(
     return vectors.reshape(len(movies), -1), squares
 
 
+def _pulls_by_user_block(tile: Tile, users: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Like `_pulls_by_movie`, but by dense products, which copy no vector for each rating."""
+    count = len(tile.movie_ids)
+    vectors, step = np.zeros((2 * count, users.shape[1])), _USERS_PER_BLOCK
+    cells = 2 * (tile.user % step * count + tile.movie)
+    firsts = np.arange(0, len(users) + step, step)
+    for first, bounds in zip(firsts, pairwise(np.searchsorted(tile.user, firsts))):
+        block, links = users[first : first + step], slice(*bounds)
+        weights = np.zeros(len(block) * 2 * count, users.dtype)
+        weights[cells[links]], weights[cells[links] + 1] = tile.rating[links], tile.weight[links]
+        vectors += weights.reshape(len(block), -1).T @ block
+    yield slice(count), vectors
+
+
+def _pulls_by_movie(tile: Tile, users: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield movies with their sums of pull * u and u, from a tile that has pulls for ratings."""
+    groups = _padded_groups(tile.movie, tile.weight, tile.user, tile.rating)
+    for members, weight, user, pull in groups:
+        weights = np.stack([pull * (weight > 0), weight], axis=1, dtype=users.dtype)
+        yield members, weights @ users.take(user, axis=0)
+
+
 def _solve_ridge(grams: np.ndarray, targets: np.ndarray, ridge: np.ndarray | float) -> np.ndarray:
     """Add `ridge` to the diagonals of the symmetric `grams`, in place, and solve."""
     np.einsum("...ii->...i", grams)[...] += ridge
@@ -311,7 +408,11 @@ def _solve_ridge(grams: np.ndarray, targets: np.ndarray, ridge: np.ndarray | flo
 
 
 def _padded_groups(
-    owner: np.ndarray, weight: np.ndarray, *values: np.ndarray, unpadded_below: int = 0
+    owner: np.ndarray,
+    weight: np.ndarray,
+    *values: np.ndarray,
+    unpadded_below: int = 0,
+    per_batch: int = _RATINGS_PER_BATCH,
 ) -> Iterator[list[np.ndarray]]:
     """Batch owners with similar numbers of links, so that NumPy can handle many at once.
 
@@ -330,6 +431,6 @@ def _padded_groups(
         positions = order[starts[alike, None] + columns * is_real]
         weights = (weight[positions] * is_real).astype(np.float64)
         group = alike, weights, *(value[positions] for value in values)
-        step = max(_RATINGS_PER_BATCH // len(columns), 1)
+        step = max(per_batch // len(columns), 1)
         for first in range(0, len(alike), step):
             yield [rows[first : first + step] for rows in group]

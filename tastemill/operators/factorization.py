@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from tastemill.functions.least_squares import (
     Tile,
     are_moderate,
-    iterate_users,
     movie_steps,
     movie_sums,
     solve_equations,
     solve_users,
+    solved_movie_sums,
     squared_errors,
     user_equations,
 )
@@ -102,7 +102,7 @@ class Factorization:
             return _sums_batch(tile.movie_ids, movie_sums(tile, users, vectors))
 
         def solve_and_add_up(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
-            return add_up(tile, vectors, iterate_users(tile, vectors, regularization))
+            return _sums_batch(tile.movie_ids, solved_movie_sums(tile, vectors, regularization))
 
         def combine(stack: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _add_up_stack(stack):

@@ -23,6 +23,9 @@ RANKED_SCHEMA = pa.schema(
 
 _QUERIES_PER_PRODUCT = 128
 
+# With this many groups of targets per place, few of a query's winners share a group.
+_GROUPS_PER_PLACE = 8
+
 
 def rank_stream(
     batches: Iterable[pa.RecordBatch], length: int, sides: Sequence[str]
@@ -60,7 +63,7 @@ def _rank_shelf(
         scores = to_matrix(batch["factors"]) @ target_vectors.T
         scores[_cells(batch["excluded"], targets["target_id"])] = np.nan
         for side in sides:
-            rows, columns, places = _lowest(-scores if side == "top" else scores, length)
+            rows, columns, places = _highest(scores if side == "top" else -scores, length)
             found = {
                 "query_id": batch["query_id"].take(rows),
                 "side": pa.repeat(side, len(rows)),
@@ -79,12 +82,16 @@ def _cells(id_lists: pa.Array, target_ids: pa.Array) -> tuple[np.ndarray, np.nda
     return rows.to_numpy(), columns.drop_null().to_numpy()
 
 
-def _lowest(costs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give row, column and place of each row's lowest numbers; ties go to the earlier column."""
-    last = min(length, costs.shape[1]) - 1
-    cutoffs = np.nan_to_num(np.partition(costs, last, axis=1)[:, last], nan=np.inf)
-    rows, columns = np.nonzero(costs <= cutoffs[:, None])
-    columns = columns[np.lexsort((columns, costs[rows, columns], rows))]
+def _highest(gains: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give row, column and place of each row's highest numbers; ties go to the earlier column."""
+    # No winner is worse than the winners among the best of each group, which are quick to find.
+    count, width = gains.shape
+    groups = min(_GROUPS_PER_PLACE * max(length, 1), width)
+    bests = np.fmax.reduce(gains[:, : width - width % groups].reshape(count, -1, groups), axis=1)
+    last = min(length, groups) - 1
+    cutoffs = -np.nan_to_num(np.partition(-bests, last, axis=1)[:, last], nan=np.inf)
+    rows, columns = np.divmod(np.flatnonzero(gains >= cutoffs[:, None]), width)
+    columns = columns[np.lexsort((-gains[rows, columns], rows))]
     places = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
     kept = places <= length
     return rows[kept], columns[kept], places[kept]

@@ -10,8 +10,19 @@ _MOVIE_LAYOUT = "%-40s  %-20.2f %-20d %-20.2f"
 
 HEADING_LINE = _HEADING_LAYOUT % _HEADINGS
 
+# Within this range, a number reads the same as a decimal of two places as it does in the layout.
+_PLAIN_NUMBERS = (0.01, 1e9)
+
 
 def movie_line() -> Column:
     """The line for a row of `title`, `score`, `ratings_count` and `ratings_avg`."""
     score, mean = (F.col(name).cast("double") for name in ("score", "ratings_avg"))
-    return F.format_string(_MOVIE_LAYOUT, "title", score, "ratings_count", mean)
+    title, count = F.col("title"), F.col("ratings_count")
+    # Spark parses a layout anew for every row, so ordinary rows are padded directly.
+    is_plain = (F.octet_length(title) == F.length(title)) & count.isNotNull()
+    is_plain &= F.abs(score).between(*_PLAIN_NUMBERS) & F.abs(mean).between(*_PLAIN_NUMBERS)
+    numbers = score.cast("decimal(12, 2)"), count, mean.cast("decimal(12, 2)")
+    cells = (F.rpad(number.cast("string"), 20, " ") for number in numbers)
+    first_cell = F.rpad(title, F.greatest(F.length(title), F.lit(40)) + 1, " ")
+    laid_out = F.format_string(_MOVIE_LAYOUT, title, score, count, mean)
+    return F.when(is_plain, F.concat_ws(" ", first_cell, *cells)).otherwise(laid_out)

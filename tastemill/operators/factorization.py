@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tastemill.functions.least_squares import (
     Tile,
     are_moderate,
+    iterate_users,
     movie_steps,
     movie_sums,
     solve_equations,
-    solve_users,
     solved_movie_sums,
     squared_errors,
     user_equations,
@@ -286,7 +286,7 @@ def _user_vectors(tiles: RatingTiles, movies: MovieVectors, regularization: floa
 
     def solve(tile: Tile, vectors: np.ndarray) -> pa.RecordBatch:
         rows = np.bincount(tile.user, tile.weight)
-        return _users_batch(tile.user_ids, rows, solve_users(tile, vectors, regularization))
+        return _users_batch(tile.user_ids, rows, iterate_users(tile, vectors, regularization))
 
     users = tiles.whole.map(solve, _USER_SCHEMA, movies)
     if tiles.shards is not None:
